@@ -1,17 +1,18 @@
 """Communities of high modularity, by the Louvain method (Blondel et al., 2008) as joins.
 
-Nodes move to the neighbouring community that suits them best until little is left to gain. Then
-each community becomes a node and the same happens again.
+Nodes move to the neighbouring community that suits them best. Then each community becomes a node
+and the same happens again, until little is left to gain. *Labels* are frames that give each
+``node`` its ``strength``, the weight of its edges, and its ``community``.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators.graphs import both_directions
-from airtally.operators.lookup import WEIGHT, tally
+from airtally.operators.lookup import WEIGHT, tally, weight_where
 from airtally.scratch import materialize
 
-_MAX_SWEEPS = 8
+_SWEEPS_PER_LEVEL = 2
 _WORTHWHILE_GAIN = 0.005
 
 
@@ -22,62 +23,70 @@ def louvain(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     """
     links = materialize(tally(both_directions(edges), "source", "target"))
     total = links.select(F.sum(WEIGHT)).first()[0] or 1
-    penalty = resolution / total
-    members, graph = None, links
-    while True:
-        alone = tally(graph, F.col("source").alias("node"), name="strength").selectExpr(
-            "*", "node AS community"
-        )
-        grouped, moved = _move_nodes(graph, materialize(alone), penalty, total)
-        members = grouped if members is None else _in_community(members, "community", grouped)
-        if not moved:
-            break
-        coarse = _in_community(_in_community(graph, "source", grouped), "target", grouped)
-        graph = materialize(tally(coarse, "source", "target"))
+    chance = resolution / total
+    graph, members, surplus = links, _singletons(links), _surplus(links, chance)
+    gain = total
+    while gain / total >= _WORTHWHILE_GAIN:
+        labels = _singletons(graph)
+        for _ in range(_SWEEPS_PER_LEVEL):
+            labels = materialize(_sweep(graph, labels, chance, only_to_larger=True))
+        merged = materialize(_contracted(graph, labels))
+        gain = _surplus(merged, chance) - surplus
+        if gain > 0:
+            graph, members, surplus = merged, _labelled(members, "community", labels), surplus + gain
     # Merging whole groups strands single nodes on the wrong side; let them move once more.
-    return _move_nodes(links, materialize(members), penalty, total)[0].select("node", "community")
+    members = materialize(members)
+    polished = materialize(_sweep(links, members, chance, only_to_larger=False))
+    is_better = _surplus(_contracted(links, polished), chance) > surplus
+    return (polished if is_better else members).select("node", "community")
+
+
+def _singletons(graph: DataFrame) -> DataFrame:
+    strengths = tally(graph, "source", name="strength")
+    return strengths.selectExpr("source AS node", "strength", "source AS community")
 
 
-def _in_community(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _labelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their communities."""
     names = labels.select("node", "community").toDF(column, "_label")
     return rows.join(names, column).withColumn(column, F.col("_label")).drop("_label")
 
 
-def _move_nodes(graph, labels, penalty, total):
-    import time
-    for sweep in range(_MAX_SWEEPS):
-        t=time.time()
-        proposal = materialize(_sweep(graph, labels, penalty, upward=sweep % 2 == 0))
-        gain, n = proposal.selectExpr("sum(gain)", "count(distinct community)").first()
-        print(sweep, 2*(gain or 0)/total, n, time.time()-t)
-        if 2 * (gain or 0) / total < _WORTHWHILE_GAIN:
-            return proposal.drop("gain"), sweep > 0
-        labels = proposal.drop("gain")
-    return labels, True
+def _contracted(graph: DataFrame, labels: DataFrame) -> DataFrame:
+    return tally(_labelled(_labelled(graph, "source", labels), "target", labels), "source", "target")
 
 
-def _sweep(graph: DataFrame, labels: DataFrame, penalty: float, upward: bool) -> DataFrame:
-    """Move all nodes at once; ``gain`` is what each one's best move would be worth.
+def _surplus(graph: DataFrame, chance: float) -> float:
+    """The weight inside the nodes beyond what chance would put there: modularity, unscaled."""
+    inside = weight_where(F.expr("source = target"))
+    nodes = graph.groupBy("source").agg((inside - F.pow(F.sum(WEIGHT), 2) * chance).alias("surplus"))
+    return nodes.select(F.sum("surplus")).first()[0] or 0.0
 
-    A sweep allows moves in one direction of the communities' hash order only, so that two nodes
-    can't trade places forever.
-    """
-    to_neighbours = _in_community(graph.where("source != target"), "target", labels)
+
+def _sweep(graph: DataFrame, labels: DataFrame, chance: float, only_to_larger: bool) -> DataFrame:
+    """Move all nodes at once. With ``only_to_larger`` no two of them can trade places."""
+    to_neighbours = _labelled(graph.where("source != target"), "target", labels)
     staying = labels.selectExpr("node AS source", "community AS target", f"0L AS {WEIGHT}")
-    ties = tally(to_neighbours.unionByName(staying), "source", "target").toDF("node", "option", "tie")
-    volumes = labels.groupBy(F.col("community").alias("option")).agg(F.expr("sum(strength) AS volume"))
-    others = "volume - if(option = community, strength, 0)"
-    allowed = f"xxhash64(option) {'>=' if upward else '<='} xxhash64(community)"
-    return (
-        ties.join(labels, "node")
+    ties = tally(to_neighbours.unionByName(staying), "source", "target")
+    volumes = labels.groupBy("community").agg(F.sum("strength")).toDF("option", "volume")
+    options = (
+        ties.toDF("node", "option", "tie")
+        .join(labels, "node")
         .join(volumes, "option")
-        .withColumn("fit", F.col("tie") - F.col("strength") * penalty * F.expr(others))
-        .groupBy("node", "strength")
+        .selectExpr(
+            "node",
+            "strength",
+            "option = community AS stays",
+            f"tie - {chance:.17e} * strength * (volume - if(option = community, strength, 0)) AS fit",
+            "struct(volume, xxhash64(option) AS lot, option) AS place",
+        )
+    )
+    moves = "best > own" if only_to_larger else "true"
+    return (
+        options.groupBy("node", "strength")
         .agg(
-            F.expr(
-                f"max_by(option, struct(fit, option = community, option)) FILTER (WHERE {allowed})"
-            ).alias("community"),
-            F.expr("max(fit) - max(fit) FILTER (WHERE option = community) AS gain"),
+            F.expr("max_by(place, struct(fit, stays, place)) AS best"),
+            F.expr("max_by(place, stays) AS own"),
         )
+        .selectExpr("node", "strength", f"if({moves}, best, own).option AS community")
     )
