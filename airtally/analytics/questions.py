@@ -16,7 +16,7 @@ from airtally.operators.enrich import (
     with_distance,
     with_origin,
 )
-from airtally.operators.lookup import look_up, tally, weighted_mean
+from airtally.operators.lookup import WEIGHT, look_up, tally, weighted_mean
 from airtally.operators.ranking import best_per_group, top_n_per_group
 from airtally.schemas import AIRLINE, DESTINATION, ORIGIN
 
@@ -24,7 +24,8 @@ TOP_MODELS = 3
 
 
 def _traffic(flights: DataFrame, *codes: str) -> DataFrame:
-    return tally(clean_flights(flights), "pulled_at", *codes)
+    clean = clean_flights(flights)
+    return clean if WEIGHT in clean.columns else tally(clean, "pulled_at", *codes)
 
 
 def airline_counts(flights: DataFrame) -> DataFrame:

@@ -7,10 +7,9 @@ from airtally.functions.clock import epoch_day, epoch_hour, minutes_between
 from airtally.functions.codes import is_aircraft_address
 from airtally.functions.geo import AIRCRAFT, Position, haversine_km, is_valid_position
 from airtally.operators.cleaning import clean_flights, require_known
-from airtally.operators.sequences import SlicedOrder, by_snapshot
+from airtally.operators.sequences import by_snapshot, in_even_slices
 from airtally.operators.sightings import sightings, whole_flights
 from airtally.schemas import DESTINATION, ORIGIN
-from airtally.scratch import materialize
 
 IMPOSSIBLE_SPEED_KMH = 1500
 SESSION_GAP_MINUTES = 90
@@ -98,12 +97,10 @@ def aircraft_rotations(flights: DataFrame) -> DataFrame:
 
     ``connects`` tells whether a flight starts where that one ended.
     """
-    legs = materialize(
-        whole_flights(clean_flights(flights), ["icao_24bit", ORIGIN, DESTINATION]).where(
-            is_aircraft_address()
-        )
+    flown = whole_flights(clean_flights(flights), ["icao_24bit", ORIGIN, DESTINATION])
+    legs, rotation = in_even_slices(
+        flown.where(is_aircraft_address()), ["icao_24bit"], ["first_seen", "flight_id"]
     )
-    rotation = SlicedOrder(["icao_24bit"], ["first_seen", "flight_id"], epoch_hour("first_seen"))
     numbered = rotation.with_running_sum(legs.withColumn("leg", F.lit(1)), "leg")
     return rotation.with_previous(numbered, "flight_id", "last_seen", DESTINATION).select(
         "flight_id",

@@ -18,7 +18,6 @@ from airtally.operators.sightings import whole_flights
 from airtally.schemas import AIRLINE, DESTINATION, ORIGIN
 
 BUSIEST_ROUTES = 20
-DISTANCE_SLICE_KM = 100.0
 
 
 def _volume() -> list[Column]:
@@ -132,4 +131,4 @@ def model_distance_percentiles(flights: DataFrame, airports: DataFrame) -> DataF
     traffic = tally(clean_flights(flights), "aircraft_code", ORIGIN, DESTINATION)
     fractions = {"p10_km": 0.1, "median_km": 0.5, "p90_km": 0.9, "max_km": 1.0}
     routes = with_known_distance(traffic, airports)
-    return exact_quantiles(routes, ["aircraft_code"], "distance", fractions, DISTANCE_SLICE_KM)
+    return exact_quantiles(routes, ["aircraft_code"], "distance", fractions)

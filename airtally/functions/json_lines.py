@@ -1,17 +1,20 @@
 """Strict reading of JSON lines with ``from_json``.
 
-On its own ``from_json`` ignores whatever follows the first value, and rewrites numbers that it
-reads into strings (1.50 becomes 1.5). The expressions here close both gaps.
+On its own ``from_json`` ignores whatever follows the first value, and when it reads a value as text
+it rewrites numbers (1.50 becomes 1.5) and forgets whether there were quotes. So a line is parsed
+inside a frame that exposes trailing text, and its unquoted values are picked up as written.
 """
 
-import re
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import DataType
 
-from airtally.schemas import INSTANT, TEXT, schema
+from airtally.schemas import DOUBLE, INSTANT, LONG, TEXT
 
+_FRAME = "framed_line array<map<string,string>>, unreadable string"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -21,83 +24,75 @@ _STRICT = {
 # Epoch seconds of the first instant of the year 1 and the last of the year 9999.
 _CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_WRITTEN_FORM_DEPTH = 12
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NESTING_KEPT_AS_WRITTEN = 32
 
 
 def object_members(line: Column) -> Column:
-    """The line's keys and values as a map of text; null unless it is exactly one JSON object.
+    """The line's keys and values in order, as a map of text; null unless it is one JSON object.
 
-    The line is read as the first of two array elements, so trailing text is a syntax error.
+    The line is read as the first of two array elements, so trailing text is a syntax error. The
+    second element holds the line's hash, which text in the line can't stand in for.
     """
-    framed = F.concat(F.lit('{"framed_line":['), line, F.lit(',{"end_of_frame":""}]}'))
-    parsed = F.from_json(framed, "framed_line array<map<string,string>>, unreadable string", _STRICT)
+    seal = F.xxhash64(line).cast("string")
+    framed = F.concat(F.lit('{"framed_line":['), line, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
 
     def sole_object(frame: Column) -> Column:
         values = frame["framed_line"]
-        is_sole = (F.size(values) == 2) & F.get(values, 1)["end_of_frame"].isNotNull()
-        return F.when(frame["unreadable"].isNull() & is_sole, F.get(values, 0))
+        is_sole = frame["unreadable"].isNull() & (F.get(values, 1)["seal"] == seal)
+        return F.when(is_sole, F.get(values, 0))
 
     # The lambda binds the parse to a name, so that it runs once however often it is inspected.
-    return F.transform(F.array(parsed), sole_object)[0]
+    return F.transform(F.array(F.from_json(framed, _FRAME, _STRICT)), sole_object)[0]
 
 
-def undeclared_members(members: Column, declared: StructType) -> Column:
-    """The members that ``declared`` doesn't name. A repeated key's last value wins."""
-    others = F.map_filter(members, lambda key, _: ~key.isin(declared.names))
-    keys, values = F.reverse(F.map_keys(others)), F.reverse(F.map_values(others))
-    names = F.array_sort(F.array_except(F.map_keys(members), F.lit(declared.names)))
-    last_values = F.transform(
-        names, lambda name: F.element_at(values, F.array_position(keys, name).cast("int"))
-    )
-    return F.map_from_arrays(names, last_values)
-
+def unquoted_values(line: Column) -> Column:
+    """For each member of a well-formed object, its value as written; '' for a string or null."""
+    content = rf'(?:[^"\[\]{{}}]++|{_STRING})*+'
+    for _ in range(_NESTING_KEPT_AS_WRITTEN - 1):
+        content = rf'(?:[^"\[\]{{}}]++|{_STRING}|[\[{{]{content}[\]}}])*+'
+    value = rf"{_STRING}|null|([-+.\w]++|[\[{{]{content}[\]}}])"
+    return F.regexp_extract_all(line, F.lit(rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+(?:{value})"))
 
-def declared_members(line: Column, declared: StructType) -> Column:
-    """A struct for ``typed_values`` to read. No value of a wrong type can spoil its neighbours.
 
-    Its fields are numbered, because JSON keys may differ in case alone and column names may not.
-    """
-    loose = [TEXT if field.dataType == TEXT else VariantType() for field in declared]
-    parsed = F.from_json(line, schema(**dict(zip(declared.names, loose))), _STRICT)
-    return parsed.cast(schema(**{f"_{number}": kind for number, kind in enumerate(loose)}))
+def keys_backwards(members: Column) -> Column:
+    """The keys of ``object_members``, last one first."""
+    return F.reverse(F.map_keys(members))
 
 
-def typed_values(line: Column, members: Column, declared: StructType) -> dict[str, Column]:
-    """The fields of ``declared_members`` by key, each in its declared type.
+@dataclass(frozen=True)
+class JsonObject:
+    """Reads values by key from the columns that hold the results of the three functions above.
 
-    A numeric field is null unless it holds a JSON number that fits. Instants are whole epoch
-    seconds. A text field keeps the written form of a value that is not a string.
+    Absent keys and JSON nulls give null, and a repeated key's last value wins. From a value nested
+    over 32 levels deep onwards, values are read as ``from_json`` spells them.
     """
-    return {
-        field.name: _typed(line, members[f"_{number}"], field)
-        for number, field in enumerate(declared)
-    }
-
-
-def _typed(line: Column, member: Column, field: StructField) -> Column:
-    if field.dataType == TEXT:
-        return _as_written(line, member, field.name)
-    # JSON strings keep their quotes here, so "12" is no number.
-    literal = F.to_json(member)
-    if field.dataType == INSTANT:
-        seconds = literal.try_cast("bigint")
-        return F.timestamp_seconds(F.when(seconds.between(*_CALENDAR_SECONDS), seconds))
-    return literal.try_cast(field.dataType)
 
-
-def _as_written(line: Column, decoded: Column, key: str) -> Column:
-    """Only values that may have been rewritten pay for a second look at the line."""
-    maybe_rewritten = decoded.rlike(r'\A(?:[\[{"]|-?[0-9]+\.[0-9]|0\z)')
-    written = F.regexp_extract(line, _last_value_pattern(key), 1)
-    return F.when(maybe_rewritten & written.rlike(r'\A[^"]'), written).otherwise(decoded)
-
-
-def _last_value_pattern(key: str) -> str:
-    """Matches a well-formed object and captures the last top-level value of ``key``."""
-    content = rf'(?:[^"\[\]{{}}]++|{_STRING})*+'
-    for _ in range(_WRITTEN_FORM_DEPTH):
-        content = rf'(?:[^"\[\]{{}}]++|{_STRING}|[\[{{]{content}[\]}}])*+'
-    value = rf'(?:{_STRING}|[\[{{]{content}[\]}}]|[^\s,"\[\]{{}}]++)'
-    member = rf'(?:"{re.escape(key)}"\s*:\s*({value})|{_STRING}\s*:\s*{value})'
-    return rf"\A\s*\{{(?:\s*{member}\s*[,}}])*+\s*\z"
+    members: Column
+    unquoted: Column
+    keys_backwards: Column
+
+    def value(self, key: str, kind: DataType) -> Column:
+        """Text, or a JSON number that fits ``kind``; an instant is given in whole epoch seconds."""
+        if kind == TEXT:
+            return self._text(F.lit(key))
+        if kind == INSTANT:
+            seconds = self.value(key, LONG)
+            return F.timestamp_seconds(F.when(seconds.between(*_CALENDAR_SECONDS), seconds))
+        written = F.coalesce(*self._last(F.lit(key)))
+        number = F.when(written != "", written).try_cast(kind.simpleString())
+        return F.when(F.abs(number) < float("inf"), number) if kind == DOUBLE else number
+
+    def others(self, declared: Sequence[str]) -> Column:
+        """The members that ``declared`` doesn't name, as a map of text."""
+        keys = F.array_except(self.keys_backwards, F.lit(list(declared)))
+        return F.map_from_arrays(keys, F.transform(keys, self._text))
+
+    def _text(self, key: Column) -> Column:
+        written, decoded = self._last(key)
+        return F.when(written != "", written).otherwise(decoded)
+
+    def _last(self, key: Column) -> tuple[Column, Column]:
+        """An absent key has position 0 from the end, which lies outside both arrays."""
+        index = F.size(self.keys_backwards) - F.array_position(self.keys_backwards, key)
+        return F.get(self.unquoted, index), F.get(F.map_values(self.members), index)

@@ -4,30 +4,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.codes import known_or_null
-from airtally.models.choice import Precedents, choose
+from airtally.models.choice import predict_by_vote
 from airtally.models.inputs import cruise_profile, located_airports, newest_day, split
 from airtally.operators.enrich import with_distance
 from airtally.schemas import AIRLINE, DESTINATION, ORIGIN
 from airtally.scratch import materialize
 
-_CONTEXTS = {
-    "overall": [],
-    "by_airline": [AIRLINE],
-    "by_origin": [AIRLINE, ORIGIN],
-    "by_destination": [AIRLINE, DESTINATION],
-    "by_route": [AIRLINE, "airport_a", "airport_b"],
-    "by_altitude": ["altitude_band"],
-    "by_speed": ["speed_band"],
-    "by_length": ["length_band"],
-}
+_CONTEXTS = [
+    [AIRLINE],
+    [AIRLINE, ORIGIN],
+    [AIRLINE, DESTINATION],
+    [AIRLINE, "airport_a", "airport_b"],
+    [AIRLINE, "airport_a", "airport_b", "speed_class"],
+    [AIRLINE, "airport_a", "airport_b", "altitude_band"],
+    [AIRLINE, "speed_band"],
+    [AIRLINE, "altitude_band"],
+    [AIRLINE, "length_band"],
+    [AIRLINE, "altitude_band", "length_band"],
+    [AIRLINE, "altitude_band", "speed_class"],
+    [AIRLINE, "altitude_band", "speed_band"],
+    ["altitude_band", "speed_band"],
+]
 
 
 def predict_aircraft_code(flights: DataFrame, raw_airports: DataFrame) -> DataFrame:
     """Predict each flight's model. The newest date is held out as 'test'.
 
-    The options are the airline's known fleet or, for a new airline, the models known to cruise at
-    the same altitude. They are ranked by precedent on the route and at the flight's cruise
-    altitude, cruise speed and route length.
+    The airline's earlier flights vote for their models: those on the same route or airports, and
+    those of like cruise speed, cruise altitude and route length. For a new airline, the flights of
+    all airlines that cruise alike decide.
     """
     newest = F.max_by(
         F.struct("pulled_at", AIRLINE, ORIGIN, DESTINATION, "aircraft_code"),
@@ -42,6 +47,7 @@ def predict_aircraft_code(flights: DataFrame, raw_airports: DataFrame) -> DataFr
         .withColumn("split", split("actual", "pulled_at", newest_day(flights)))
         .selectExpr(
             "flight_id",
+            "pulled_at",
             "split",
             "actual",
             AIRLINE,
@@ -51,10 +57,8 @@ def predict_aircraft_code(flights: DataFrame, raw_airports: DataFrame) -> DataFr
             f"greatest({ORIGIN}, {DESTINATION}) AS airport_b",
             "floor(cruise_altitude / 1000) AS altitude_band",
             "floor(cruise_speed / 15) AS speed_band",
+            "floor(cruise_speed / 60) AS speed_class",
             "floor(2 * log2(1 + distance)) AS length_band",
         )
     )
-    precedents = Precedents(cases, _CONTEXTS)
-    fleet = precedents.options(cases, "by_airline")
-    newcomers = precedents.options(precedents.without_any(cases, "by_airline"), "by_altitude")
-    return choose(cases, precedents.with_counts(fleet.unionByName(newcomers)), precedents.features)
+    return predict_by_vote(cases, _CONTEXTS)

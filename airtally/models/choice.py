@@ -1,106 +1,98 @@
-"""Predict one of very many labels by ranking a few plausible ones.
+"""Predict one of very many labels by a weighted vote of simple rules.
 
-*Cases* have ``flight_id``, ``split`` and the label ``actual``. *Options* are cases paired with a
-``candidate`` label. One linear score ranks all options, so the model has a handful of weights no
-matter how many labels there are; what is known about each label stays in a distributed table.
+*Cases* have ``flight_id``, ``pulled_at``, ``split`` and the label ``actual``. A *context* is a list
+of their columns, and its rule is to vote for the commonest label among the training cases with the
+same values. An *option* is a case with a ``candidate`` label that got votes. So a case costs one
+lookup per context however many labels there are, and the rules stay in a distributed table.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators.lookup import WEIGHT, look_up, tally
+from airtally.concurrency import run_together
+from airtally.functions.clock import epoch_day
+from airtally.models.inputs import newest_day
+from airtally.operators.lookup import WEIGHT, tally
 from airtally.operators.ranking import best_per_group
 from airtally.scratch import materialize
 
-_UNSEEN_COUNT = 0.1
+Contexts = Sequence[Sequence[str]]
 
+_COMMONEST = f"min_by(actual, struct(-{WEIGHT}, actual))"
 
-class Precedents:
-    """How often each label occurred among the training cases, in several contexts.
 
-    A context is a list of the cases' columns. A training case never counts as its own precedent, so
-    the counts mean the same when learning as when predicting.
+def predict_by_vote(
+    cases: DataFrame,
+    contexts: Contexts,
+    describe: Callable[[DataFrame], DataFrame] = lambda options: options,
+) -> DataFrame:
+    """Each case with its best option as ``predicted``, or else the commonest training label.
+
+    How far to trust each rule is learned in a rehearsal: the rules of the earlier training dates
+    predict the last one. ``describe`` may append finite numbers to the options' array ``features``.
     """
+    training = cases.where("split = 'train'")
 
-    def __init__(self, cases: DataFrame, contexts: Mapping[str, Sequence[str]]):
-        self._keys = {
-            name: F.xxhash64(F.lit(name), *columns, *map(F.isnull, columns))
-            for name, columns in contexts.items()
-        }
-        occurrences = cases.where("split = 'train'").select(
-            F.explode(F.array(*self._keys.values())).alias("context"), "actual"
-        )
-        self._counts = materialize(tally(occurrences, "context", "actual", name="cases"))
-
-    def options(self, cases: DataFrame, context: str) -> DataFrame:
-        """Pair each case with the labels that occurred in its context."""
-        keyed = cases.withColumn("context", self._keys[context])
-        paired = look_up(keyed, self._counts, {"context": "context"}, {"candidate": "actual"}, "inner")
-        return paired.drop("context")
-
-    def without_any(self, cases: DataFrame, context: str) -> DataFrame:
-        """The cases whose context no training case has."""
-        return cases.join(self._counts, self._keys[context] == F.col("context"), "anti")
-
-    def with_counts(self, options: DataFrame) -> DataFrame:
-        """Add the candidate's count in each context, under the context's name."""
-        own = "int(split = 'train' AND candidate <=> actual)"
-        for name, key in self._keys.items():
-            options = look_up(
-                options.withColumn("context", key),
-                self._counts,
-                {"context": "context", "candidate": "actual"},
-                {name: "cases"},
-            )
-        return options.drop("context").withColumns(
-            {name: F.expr(f"coalesce({name}, 0) - {own}") for name in self._keys}
-        )
+    def rehearse() -> Column:
+        is_last = epoch_day("pulled_at") == newest_day(training)
+        earlier_rules = _rules(training.where(~is_last), contexts)
+        return _learned_score(describe(_options(training.where(is_last), contexts, earlier_rules)))
 
-    @property
-    def features(self) -> list[Column]:
-        """The counts of ``with_counts`` on a logarithmic scale."""
-        return [F.log(F.col(name) + _UNSEEN_COUNT) for name in self._keys]
+    score, rules = run_together(cases.sparkSession, [rehearse, lambda: _rules(training, contexts)])
+    options = describe(_options(cases, contexts, rules))
+    scored = options.select("flight_id", "candidate", score.alias("score"))
+    best = best_per_group(scored, ["flight_id"], [F.desc("score"), "candidate"])
+    commonest = tally(training, "actual").selectExpr(_COMMONEST).scalar()
+    return cases.join(best, "flight_id", "left").select(
+        "flight_id", "split", "actual", F.coalesce("candidate", commonest).alias("predicted")
+    )
 
 
-def choose(cases: DataFrame, options: DataFrame, features: Sequence[Column]) -> DataFrame:
-    """Each case with its best option as ``predicted``, or else the commonest training label.
+def _in_contexts(cases: DataFrame, contexts: Contexts) -> DataFrame:
+    keys = (
+        F.xxhash64(F.lit(rule), *columns, *map(F.isnull, columns))
+        for rule, columns in enumerate(contexts)
+    )
+    numbered = F.posexplode(F.array(*keys)).alias("rule", "context")
+    return cases.select("flight_id", "actual", numbered)
 
-    Features must be finite, and should rise with a candidate's plausibility.
-    """
-    names = [f"feature_{number}" for number in range(len(features))]
-    described = materialize(
-        options.select(
-            "flight_id",
-            "candidate",
-            F.expr("if(split = 'train', candidate = actual, NULL) AS is_right"),
-            *(feature.cast("float").alias(name) for name, feature in zip(names, features)),
+
+def _rules(training: DataFrame, contexts: Contexts) -> DataFrame:
+    return materialize(
+        tally(_in_contexts(training, contexts), "context", "actual")
+        .groupBy("context")
+        .agg(
+            F.expr(f"{_COMMONEST} AS candidate"),
+            F.expr(f"max({WEIGHT}) / (sum({WEIGHT}) + 1) AS confidence"),
         )
     )
-    weights = _learn_weights(described, names)
-    score = F.expr(" + ".join(f"{name} * {weight:e}" for name, weight in zip(names, weights)))
-    scored = described.select("flight_id", "candidate", score.alias("score"))
-    best = best_per_group(scored, ["flight_id"], [F.desc("score"), "candidate"])
-    labels = tally(cases.where("split = 'train'"), "actual")
-    commonest = labels.selectExpr(f"min_by(actual, struct(-{WEIGHT}, actual))").scalar()
-    return cases.join(best, "flight_id", "left").select(
-        "flight_id", "split", "actual", F.coalesce("candidate", commonest).alias("predicted")
+
+
+def _options(cases: DataFrame, contexts: Contexts, rules: DataFrame) -> DataFrame:
+    by_rule = [F.expr(f"max(if(rule = {rule}, confidence, 0))") for rule in range(len(contexts))]
+    return (
+        _in_contexts(cases, contexts)
+        .join(rules, "context")
+        .groupBy("flight_id", "actual", "candidate")
+        .agg(F.array(*by_rule, *map(F.sqrt, by_rule)).alias("features"))
     )
 
 
-def _learn_weights(options: DataFrame, names: Sequence[str]) -> list[float]:
+def _learned_score(options: DataFrame) -> Column:
     """Logistic regression on how the right option of a case differs from each wrong one."""
-    right = options.where("is_right").select("flight_id", F.struct(*names).alias("right"))
-    contests = options.where("NOT is_right").join(right, "flight_id")
+    options = materialize(options)
+    right = options.where("candidate = actual").selectExpr("flight_id", "features AS right")
+    contests = options.where("candidate != actual").join(right, "flight_id")
     if contests.isEmpty():
-        return [1.0] * len(names)
+        return F.expr("aggregate(features, 0D, (total, feature) -> total + feature)")
     # Half of the contests are told from the loser's side, so that both classes occur.
-    margins = ", ".join(f"(right.{name} - {name}) * (2 * label - 1)" for name in names)
-    examples = contests.withColumn("label", F.expr("double(hash(flight_id, candidate) > 0)")).select(
-        "label", array_to_vector(F.expr(f"array({margins})")).alias("features")
-    )
-    learner = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=25, tol=1e-4)
-    return learner.fit(examples).coefficients.toArray().tolist()
+    told = contests.withColumn("label", F.expr("double(hash(flight_id, candidate) > 0)"))
+    margins = F.expr("zip_with(right, features, (a, b) -> if(label = 1, a - b, b - a))")
+    learner = LogisticRegression(fitIntercept=False, regParam=1e-2, maxIter=25, tol=1e-4)
+    model = learner.fit(told.select("label", array_to_vector(margins).alias("features")))
+    terms = (f"features[{number}] * {weight:e}" for number, weight in enumerate(model.coefficients))
+    return F.expr(" + ".join(terms))

@@ -14,7 +14,7 @@ from airtally.functions.geo import (
     is_valid_position,
     point_ahead,
 )
-from airtally.models.choice import Precedents, choose
+from airtally.models.choice import predict_by_vote
 from airtally.models.inputs import located_airports, newest_day, split
 from airtally.operators.lookup import look_up
 from airtally.operators.ranking import best_per_group
@@ -22,60 +22,75 @@ from airtally.operators.sightings import sightings
 from airtally.schemas import AIRLINE, DESTINATION, ORIGIN
 from airtally.scratch import materialize
 
-_CONTEXTS = {
-    "overall": [],
-    "by_airline": [AIRLINE],
-    "by_origin": [ORIGIN],
-    "by_route": [AIRLINE, ORIGIN],
-}
 # An ordinary descent of about two degrees covers this much ground per foot of altitude.
 _GLIDE_KM_PER_FOOT = 0.008
 _ASSUMED_ALTITUDE = 20_000
-_CUBE_KM = 100.0
 _AIRPORT: Position = ("airport_latitude", "airport_longitude")
 
+# Grids of cubes in which a glide path may end: edge in km, and offset as a share of the edge.
+_GRIDS = {
+    "spot": (40, 0.0),
+    "locality": (110, 0.25),
+    "other_locality": (110, 0.75),
+    "area": (320, 0.0),
+    "other_area": (320, 0.5),
+    "region": (900, 0.25),
+    "other_region": (900, 0.75),
+}
+_CONTEXTS = [
+    ["spot"],
+    ["locality"],
+    ["other_locality"],
+    ["area"],
+    [AIRLINE, "area"],
+    [AIRLINE, "other_area"],
+    [ORIGIN, "other_area"],
+    [AIRLINE, ORIGIN, "region"],
+    [AIRLINE, ORIGIN, "other_region"],
+    [AIRLINE, ORIGIN, "sector"],
+    [AIRLINE, ORIGIN],
+    ["callsign", ORIGIN],
+]
+
 
 def predict_destination(flights: DataFrame, raw_airports: DataFrame) -> DataFrame:
     """Predict from each flight's newest airborne position. The newest date is held out as 'test'.
 
-    The options are the airline's known destinations from the same origin, and those of any airline
-    that lie around the end of the glide path. They are ranked by precedent and by how well they fit
-    the aircraft's heading and altitude.
+    Earlier flights whose glide paths ended nearby vote for their destinations, above all those of
+    the same airline and origin. The votes are weighed against how well each airport fits the
+    aircraft's heading and altitude.
     """
-    columns = [AIRLINE, ORIGIN, DESTINATION, *AIRCRAFT, "altitude", "heading", "on_ground"]
-    airborne = sightings(flights, columns).where((F.col("on_ground") == 0) & is_valid_position())
+    cases = materialize(_cases(flights))
+    approaches = cases.select("flight_id", *AIRCRAFT, "heading", "glide_km")
+    airports = located_airports(raw_airports)
+
+    def with_approach(options: DataFrame) -> DataFrame:
+        located = look_up(options, airports, {"candidate": "iata"}, dict(zip(_AIRPORT, AIRCRAFT)))
+        features = F.concat("features", F.array(*_approach_features()))
+        return located.join(approaches, "flight_id").withColumn("features", features)
+
+    return predict_by_vote(cases, _CONTEXTS, with_approach)
+
+
+def _cases(flights: DataFrame) -> DataFrame:
+    columns = [AIRLINE, ORIGIN, DESTINATION, "callsign", *AIRCRAFT, "altitude", "heading"]
+    seen = sightings(flights, [*columns, "on_ground"])
+    airborne = seen.where((F.col("on_ground") == 0) & is_valid_position())
     altitude = F.greatest(F.coalesce("altitude", F.lit(_ASSUMED_ALTITUDE)), F.lit(0))
-    cases = materialize(
+    touchdown = cartesian_km(point_ahead(AIRCRAFT, F.zeroifnull("heading"), F.col("glide_km")))
+    cubes = {
+        name: F.xxhash64(*(F.floor(F.col(axis) / edge + offset) for axis in touchdown))
+        for name, (edge, offset) in _GRIDS.items()
+    }
+    return (
         best_per_group(airborne, ["flight_id"], [F.desc("pulled_at")])
         .withColumn("actual", known_or_null(DESTINATION))
         .withColumn("split", split("actual", "pulled_at", newest_day(flights)))
         .withColumn("glide_km", altitude * _GLIDE_KM_PER_FOOT)
-        .drop(DESTINATION)
+        .withColumns(touchdown)
+        .withColumns(cubes | {"sector": F.expr("heading DIV 20")})
+        .drop(DESTINATION, *touchdown)
     )
-    precedents = Precedents(cases, _CONTEXTS)
-    airports = located_airports(raw_airports)
-    flown = precedents.options(cases, "by_route").withColumn("is_flown", F.lit(True))
-    ahead = _airports_ahead(cases, airports).withColumn("is_flown", F.lit(False))
-    # An airport that both sources offer is kept from just one of them.
-    options = precedents.with_counts(flown.unionByName(ahead)).where("is_flown = (by_route > 0)")
-    options = look_up(options, airports, {"candidate": "iata"}, dict(zip(_AIRPORT, AIRCRAFT)))
-    return choose(cases, options, [*precedents.features, *_approach_features()])
-
-
-def _airports_ahead(cases: DataFrame, airports: DataFrame) -> DataFrame:
-    """Training destinations in or next to the cube in which each glide path ends."""
-    cube = {f"cube_{axis}": f"cube_{axis}" for axis in "xyz"}
-
-    def cube_of(position: Position) -> dict[str, Column]:
-        return dict(zip(cube, (F.floor(km / _CUBE_KM) for km in cartesian_km(position).values())))
-
-    destinations = cases.where("split = 'train'").selectExpr("actual AS iata").distinct()
-    reachable = airports.join(destinations, "iata", "semi").withColumns(cube_of(AIRCRAFT))
-    for name in cube:
-        reachable = reachable.withColumn(name, F.expr(f"explode(sequence({name} - 1, {name} + 1))"))
-    touchdown = point_ahead(AIRCRAFT, F.zeroifnull("heading"), F.col("glide_km"))
-    placed = cases.withColumns(cube_of(touchdown))
-    return look_up(placed, reachable, cube, {"candidate": "iata"}, "inner").drop(*cube)
 
 
 def _approach_features() -> list[Column]:
@@ -83,7 +98,7 @@ def _approach_features() -> list[Column]:
     off_course = angle_between(bearing(AIRCRAFT, _AIRPORT), F.col("heading"))
     overshoot = F.log((distance + 20) / (F.col("glide_km") + 20))
     return [
-        F.isnotnull(_AIRPORT[0]),
+        F.isnotnull(_AIRPORT[0]).cast("double"),
         F.zeroifnull(-F.log1p(off_course / 3)),
         -F.greatest(overshoot, F.lit(0)),
         F.least(overshoot, F.lit(0)),

@@ -39,17 +39,20 @@ def weighted_mean(name: str) -> Column:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's decoded size is within the limit.
+    """Whether the session allows broadcasts and the table's decoded size is within the limit.
 
     The size is measured, once per frame: compressed files say little about it, and the
     optimizer's estimate of a joined list is off by orders of magnitude.
     """
+    settings = table.sparkSession.conf
+    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
     if table not in _measured_bytes:
         fields = ", ".join(f"cast(`{name}` AS string)" for name in table.columns)
         overhead = _FIELD_OVERHEAD_BYTES * len(table.columns)
         size = table.selectExpr(f"sum(octet_length(concat_ws('', {fields})) + {overhead})")
         _measured_bytes[table] = size.first()[0] or 0
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    limit = settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     return _measured_bytes[table] <= int(limit)
 
 
@@ -63,14 +66,17 @@ def look_up(
     """Join ``rows`` to a list: ``on`` maps their keys to its keys, ``take`` new names to values.
 
     A key that the list repeats multiplies rows, or weights if ``rows`` is a tally. The list is
-    broadcast if it fits; a larger one is shuffled, and adaptive execution splits hot keys.
+    broadcast if it is small; a larger one is shuffled, and adaptive execution splits hot keys.
+
+    Plain rows must not be shuffled needlessly, so for them the list is measured beforehand. A tally
+    comes out of a shuffle anyway, and by then adaptive execution knows the list's true size.
     """
     wanted = {**on, **take}
     side = table.select(*wanted.values()).toDF(*wanted)
-    weighted = WEIGHT in rows.columns
-    if weighted:
-        side = tally(side, *wanted, name="copies")
-    joined = rows.join(F.broadcast(side) if fits_broadcast(table) else side, list(on), how)
-    if weighted:
-        return joined.withColumn(WEIGHT, F.expr(f"{WEIGHT} * coalesce(copies, 1)")).drop("copies")
-    return joined
+    if WEIGHT not in rows.columns:
+        return rows.join(F.broadcast(side) if fits_broadcast(table) else side, list(on), how)
+    return (
+        rows.join(tally(side, *wanted, name="copies"), list(on), how)
+        .withColumn(WEIGHT, F.expr(f"{WEIGHT} * coalesce(copies, 1)"))
+        .drop("copies")
+    )

@@ -6,26 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators.lookup import WEIGHT, tally
-from airtally.operators.sequences import SlicedOrder
-from airtally.scratch import materialize
+from airtally.operators.sequences import in_even_slices
 
 
 def exact_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    fractions: Mapping[str, float],
-    slice_width: float,
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
     """Per group: ``row_count`` and a column for each fraction p of the non-null ``value``.
 
     A quantile is interpolated linearly at position p * (n - 1) of the sorted values. Each distinct
-    value learns which positions it covers from a running count, taken in slices ``slice_width``
-    wide; the width affects only how the work is spread.
+    value learns which positions it covers from a running count.
     """
-    grouped = rows.withColumn("_group", F.struct(*keys))
-    histogram = materialize(tally(grouped, "_group", value))
-    order = SlicedOrder(["_group"], [value], F.floor(F.col(value) / slice_width))
+    grouped = rows.where(F.isnotnull(value)).withColumn("_group", F.struct(*keys))
+    histogram, order = in_even_slices(tally(grouped, "_group", value), ["_group"], [value])
     covered = order.with_running_sum(histogram.withColumn("_through", F.col(WEIGHT)), "_through")
 
     def value_at(position: Column) -> Column:

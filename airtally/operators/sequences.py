@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import epoch_day
+from airtally.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -85,5 +86,17 @@ class SlicedOrder:
 
 
 def by_snapshot(*keys: str) -> SlicedOrder:
-    """Order by ``pulled_at``, one UTC day per slice."""
+    """Order by ``pulled_at``. A slice is a UTC day: at most one row for each of its snapshots."""
     return SlicedOrder(keys, ["pulled_at"], epoch_day("pulled_at"))
+
+
+def in_even_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, SlicedOrder]:
+    """The rows with a ``slice`` number, and their order, where no calendar bounds a slice.
+
+    The slices are Spark's range partitions, so they are equally large however the rows are spread.
+    The bounds come from a sample; storing the rows makes every later read see the same ones.
+    """
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id())
+    return materialize(ranged), SlicedOrder(keys, order, F.col("slice"))

@@ -24,7 +24,7 @@ from airtally.sources.tables import Tables
 
 def traffic_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run: from landed lines to the six answers of every snapshot."""
-    return run_traffic(spark, data_dir, scratch_folder(spark, "run"))
+    return as_report(run_traffic(spark, data_dir, scratch_folder(spark, "run")))
 
 
 def _ingest(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.analytics.report import as_report, six_answers
+from airtally.analytics.report import six_answers
 from airtally.concurrency import run_together
 from airtally.maintenance.loading import FeedArchive
 from airtally.operators.cleaning import clean_airports
@@ -26,8 +26,8 @@ def run_traffic(
     output_dir: str,
     run_id: str | None = None,
     landed_dir: str | None = None,
-) -> DataFrame:
-    """Run end to end and return the report on every flight snapshot that was loaded.
+) -> dict[str, DataFrame]:
+    """Run end to end and return the six answers, by name, for every flight snapshot loaded.
 
     ``input_dir`` holds the country tables and the landed lines as ``flight_lines`` and
     ``list_lines``; with ``landed_dir``, the lines come from that folder's JSON-lines files instead.
@@ -53,16 +53,20 @@ def run_traffic(
             airlines.latest(),
             clean_airports(airports.latest(), tables.countries),
         )
-        report = _store_report(as_report(answers), f"{output_dir}/answers", run_id)
+        writes = (
+            partial(_store_answer, rows, f"{output_dir}/answers/{question}", run_id)
+            for question, rows in answers.items()
+        )
+        stored = dict(zip(answers, run_together(spark, writes)))
         log.info("Run %s answered all six questions", run_id)
-        return report
+        return stored
     except Exception:
         log.exception("Run %s failed", run_id)
         raise
 
 
-def _store_report(report: DataFrame, path: str, run_id: str) -> DataFrame:
-    rows = report.withColumn("run_id", F.lit(run_id))
-    answers = PartitionedTable(report.sparkSession, path, rows.schema, ["run_id"])
-    answers.append(rows, change=run_id)
-    return answers.read([f"run_id={run_id}"]).drop("run_id")
+def _store_answer(answer: DataFrame, path: str, run_id: str) -> DataFrame:
+    rows = answer.withColumn("run_id", F.lit(run_id))
+    table = PartitionedTable(answer.sparkSession, path, rows.schema, ["run_id"])
+    table.append(rows, change=run_id)
+    return table.read([f"run_id={run_id}"]).drop("run_id")

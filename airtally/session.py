@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tallies compress well, so a megabyte of them is already work for several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Iterative jobs and streams run the same few hundred generated classes over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
 from airtally.functions.json_lines import (
-    declared_members,
+    JsonObject,
+    keys_backwards,
     object_members,
-    typed_values,
-    undeclared_members,
+    unquoted_values,
 )
 from airtally.schemas import AIRCRAFT_REPORT, AIRLINES, AIRPORTS, INSTANT, LONG, TEXT, schema
 
@@ -41,20 +41,19 @@ class Feed:
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """One uncleaned row per readable line."""
-        fallbacks = {key: self.columns[name].dataType for name, key in self.fallback_keys.items()}
-        keys = schema(self.columns, **fallbacks)
-        payload = F.col("payload")
+        payload, members = F.col("payload"), F.col("members")
         # A filter on a generator's output is not pushed down, where it would parse a second time.
         readable = (
             lines.withColumn("members", F.explode(F.array(object_members(payload))))
             .where("members IS NOT NULL")
-            .withColumn("declared", declared_members(payload, keys))
+            .withColumns({"unquoted": unquoted_values(payload), "keys": keys_backwards(members)})
         )
-        values = typed_values(payload, F.col("declared"), keys)
+        line = JsonObject(members, F.col("unquoted"), F.col("keys"))
+        values = {column.name: line.value(column.name, column.dataType) for column in self.columns}
         for name, key in self.fallback_keys.items():
-            values[name] = F.coalesce(values[name], values.pop(key))
+            values[name] = F.coalesce(values[name], line.value(key, self.columns[name].dataType))
         if self.keeps_extra:
-            values["extra"] = undeclared_members(F.col("members"), keys)
+            values["extra"] = line.others([*self.columns.names, *self.fallback_keys.values()])
         return readable.select(
             "line_id", "pulled_at", *(value.alias(name) for name, value in values.items())
         )

@@ -9,8 +9,10 @@ The folder stays plain Parquet for any other reader. One job may use a table at
 """
 
 import json
+import posixpath
 import re
 from collections.abc import Iterable, Sequence
+from itertools import groupby
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -63,7 +65,7 @@ class PartitionedTable:
         if partitions is None:
             folders = _partition_folders(self.root, self.partition_by[0])
         else:
-            folders = [folder for folder in partitions if (self.root / folder).exists()]
+            folders = self._fewest_folders(partitions)
         reader = self.spark.read.schema(self.schema)
         if folders:
             reader = reader.option("basePath", self.root.path)
@@ -124,6 +126,18 @@ class PartitionedTable:
         if self._pending.exists():
             self._pending.move_to(self._changes / self.publish() / "done.json")
 
+    def _fewest_folders(self, partitions: Iterable[str]) -> list[str]:
+        """The stored ones of ``partitions``; a parent stands in where it holds no others.
+
+        Spark starts a job of its own to list a read of more than a few dozen paths.
+        """
+        folders = []
+        for parent, wanted in groupby(sorted(partitions), key=posixpath.dirname):
+            stored = {posixpath.join(parent, name) for name in (self.root / parent).names()}
+            found = stored.intersection(wanted)
+            folders += [parent] if parent and found and found == stored else sorted(found)
+        return folders
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         balanced = rows.selectExpr(*self.schema.names).hint("rebalance", *self.partition_by)

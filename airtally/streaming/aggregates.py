@@ -12,7 +12,7 @@ from airtally.operators.enrich import (
     with_airline_label,
     with_known_distance,
 )
-from airtally.operators.lookup import WEIGHT, tally, weighted_mean
+from airtally.operators.lookup import WEIGHT, tally
 from airtally.operators.ranking import top_n_per_group
 from airtally.schemas import (
     AIRLINE,
@@ -131,11 +131,10 @@ class SlidingDistance(FlightStreamJob):
         self.windows = PartitionedTable(spark, f"{folder}/windows", columns, ["date"])
 
     def prepare(self, flights: DataFrame) -> DataFrame:
-        traffic = clean_flights(flights).withColumn(WEIGHT, F.lit(1))
         return (
-            with_known_distance(traffic, self._airports, ["continent"])
+            with_known_distance(clean_flights(flights), self._airports, ["continent"])
             .groupBy(F.window("pulled_at", "3 hours", "1 hour"), "continent")
-            .agg(F.sum(WEIGHT).alias("row_count"), weighted_mean("distance").alias("avg_distance"))
+            .agg(F.count("*").alias("row_count"), F.avg("distance").alias("avg_distance"))
             .withColumns({"window_start": F.col("window.start"), "date": utc_date("window.start")})
             .drop("window")
         )
