@@ -8,6 +8,7 @@ from airtally.operators.cleaning import clean_flights, require_known
 from airtally.operators.enrich import (
     DESTINATION_POSITION,
     ORIGIN_POSITION,
+    regional_only,
     with_airline,
     with_destination,
     with_distance,
@@ -41,6 +42,11 @@ def flights_with_route_and_airline(
     )
 
 
+def regional_flights(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Flights whose airports lie on the same ``continent``."""
+    return regional_only(clean_flights(flights), airports).select(*_FLIGHT, "continent")
+
+
 def route_progress(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Each position's distance to both airports, and the share of their sum that lies behind."""
     located = with_known_distance(clean_flights(flights).where(is_valid_position()), airports)

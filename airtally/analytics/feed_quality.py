@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import day_text, epoch_day, epoch_hour, is_late
 from airtally.functions.codes import MISSING
 from airtally.operators.lookup import WEIGHT, tally, weight_where
+from airtally.operators.quantiles import exact_quantiles
 from airtally.operators.sequences import by_snapshot
 from airtally.operators.sightings import SIGHTING_KEY
 from airtally.schemas import FLIGHTS, TEXT
@@ -89,3 +90,16 @@ def snapshot_turnover(flights: DataFrame) -> DataFrame:
         .withColumn("vanished", F.expr("coalesce(previous_active, 0) - continued"))
         .drop("previous_active")
     )
+
+
+def delivery_delays(flights: DataFrame) -> DataFrame:
+    """Per date, exact quantiles of the whole seconds that rows take from snapshot to storage.
+
+    They show how long a report has to wait until a given share of its snapshot is in.
+    """
+    seconds = F.expr("(unix_micros(landed_at) - unix_micros(pulled_at)) DIV 1000000 AS seconds")
+    delays = tally(flights, epoch_day("pulled_at").alias("day"), seconds)
+    fractions = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99, "max_seconds": 1.0}
+    return exact_quantiles(delays, ["day"], "seconds", fractions).select(
+        day_text("day").alias("situationdate"), "row_count", *fractions
+    )

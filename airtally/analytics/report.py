@@ -1,16 +1,22 @@
 """All six answers from one pass over the flights, and their layout as one table."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airtally.analytics import questions
+from airtally.concurrency import run_together
 from airtally.operators.cleaning import clean_airlines, clean_flights
 from airtally.operators.lookup import tally
+from airtally.operators.ranking import best_per_group
+from airtally.operators.sightings import sightings
 from airtally.schemas import AIRLINE, DESTINATION, ORIGIN
 from airtally.scratch import materialize
 
+_CODES = [ORIGIN, DESTINATION, AIRLINE, "aircraft_code"]
+
 _REPORT_TYPES = {
     "question": "int",
     "scope": "string",
@@ -50,9 +56,10 @@ def six_answers(
     flights: DataFrame, airlines: DataFrame, airports: DataFrame
 ) -> dict[str, DataFrame]:
     """The answers by name. The flights are scanned once, into a tally that all six share."""
-    codes = [ORIGIN, DESTINATION, AIRLINE, "aircraft_code"]
-    traffic = materialize(tally(clean_flights(flights), "pulled_at", *codes))
-    airlines, airports = clean_airlines(airlines), materialize(airports)
+    shared = [tally(clean_flights(flights), "pulled_at", *_CODES), airports]
+    writes = (partial(materialize, rows) for rows in shared)
+    traffic, airports = run_together(flights.sparkSession, writes)
+    airlines = clean_airlines(airlines)
     return {
         "top_airline": questions.top_airline(traffic, airlines),
         "regional_leader": questions.regional_leader(traffic, airlines, airports),
@@ -63,6 +70,22 @@ def six_answers(
     }
 
 
+def airborne_answers(
+    flights: DataFrame, airlines: DataFrame, airports: DataFrame
+) -> dict[str, DataFrame]:
+    """The six answers with each airborne flight counted exactly once per snapshot.
+
+    Repeated deliveries and grounded aircraft are left out, and each list keeps one row per code:
+    the smallest airline name, and the smallest airport by icao and then its other columns.
+    """
+    airborne = sightings(flights, [*_CODES, "on_ground"]).where("on_ground = 0")
+    return six_answers(
+        airborne,
+        airlines.groupBy("icao").agg(F.min("name").alias("name")),
+        best_per_group(airports, ["iata"], ["icao", *airports.columns]),
+    )
+
+
 def as_report(answers: Mapping[str, DataFrame]) -> DataFrame:
     """One row per answer row, numbered by ``question``. Fields that don't apply are null."""
     sections = []

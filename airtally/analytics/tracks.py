@@ -1,18 +1,19 @@
 """Single flights and aircraft, followed from snapshot to snapshot."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import epoch_day, epoch_hour, minutes_between
-from airtally.functions.codes import is_aircraft_address
+from airtally.functions.codes import is_aircraft_address, known_or_null
 from airtally.functions.geo import AIRCRAFT, Position, haversine_km, is_valid_position
-from airtally.operators.cleaning import clean_flights, require_known
+from airtally.operators.cleaning import FLIGHT_CODES, clean_flights, is_clean_flight, require_known
 from airtally.operators.sequences import by_snapshot, in_even_slices
-from airtally.operators.sightings import sightings, whole_flights
-from airtally.schemas import DESTINATION, ORIGIN
+from airtally.operators.sightings import SIGHTING_KEY, sightings, whole_flights
+from airtally.schemas import AIRLINE, DESTINATION, ORIGIN
 
 IMPOSSIBLE_SPEED_KMH = 1500
 SESSION_GAP_MINUTES = 90
+PARKED_HOURS = 6
 
 _PREVIOUS: Position = ("previous_latitude", "previous_longitude")
 
@@ -114,6 +115,52 @@ def aircraft_rotations(flights: DataFrame) -> DataFrame:
     )
 
 
+def recovered_sightings(flights: DataFrame) -> DataFrame:
+    """The sightings that cleaning drops although the flight's other rows settle what they lack.
+
+    A missing code is filled in only if the flight never names any other.
+    """
+    codes = list(FLIGHT_CODES.values())
+
+    def sole_value(code: str) -> Column:
+        known = known_or_null(code)
+        return F.when(F.min(known) == F.max(known), F.min(known)).alias(f"sole_{code}")
+
+    filings = flights.select("flight_id", *codes).distinct()
+    settled = filings.groupBy("flight_id").agg(*map(sole_value, codes))
+    filled = (F.coalesce(known_or_null(code), f"sole_{code}").alias(code) for code in codes)
+    dropped = sightings(flights, codes).where(~is_clean_flight())
+    return clean_flights(dropped.join(settled, "flight_id").select(*SIGHTING_KEY, *filled))
+
+
+def final_ground_stays(seen: DataFrame) -> DataFrame:
+    """Those of the sightings ``seen`` that are on the ground, with no airborne one after them.
+
+    ``last_aloft`` is the flight's last airborne snapshot, null if there is none.
+    """
+    aloft = seen.groupBy("flight_id").agg(
+        F.expr("max(pulled_at) FILTER (WHERE on_ground = 0) AS last_aloft")
+    )
+    grounded = seen.where("on_ground = 1").join(aloft, "flight_id")
+    return grounded.where("last_aloft IS NULL OR pulled_at > last_aloft")
+
+
+def parked_aircraft(flights: DataFrame, hours: float = PARKED_HOURS) -> DataFrame:
+    """Flights that linger in the feed on the ground, and so go on counting as in progress."""
+    return (
+        final_ground_stays(sightings(flights, ["on_ground", AIRLINE]))
+        .groupBy("flight_id")
+        .agg(
+            F.max_by(AIRLINE, "pulled_at").alias(AIRLINE),
+            F.min("pulled_at").alias("parked_since"),
+            F.max("pulled_at").alias("last_seen"),
+            F.count("*").alias("snapshots"),
+        )
+        .withColumn("parked_hours", minutes_between("parked_since", "last_seen") / 60)
+        .where(F.col("parked_hours") >= hours)
+    )
+
+
 def destination_changes(flights: DataFrame) -> DataFrame:
     """Sightings whose known destination differs from the flight's previous known one."""
     filed = require_known(sightings(flights, [DESTINATION]), DESTINATION)

@@ -59,6 +59,16 @@ def traffic_rollup(flights: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
+def route_lengths(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Each flown route's length, where known. The two differ if airports share a code."""
+    routes = with_known_distance(tally(clean_flights(flights), ORIGIN, DESTINATION), airports)
+    return routes.groupBy(ORIGIN, DESTINATION).agg(
+        F.sum(WEIGHT).alias("row_count"),
+        F.min("distance").alias("least_km"),
+        F.max("distance").alias("greatest_km"),
+    )
+
+
 def busiest_routes(flights: DataFrame, per_day: int = BUSIEST_ROUTES) -> DataFrame:
     """Each date's airport pairs with most distinct flights, and the airline that leads on each."""
     route = ["day", "airport_a", "airport_b"]

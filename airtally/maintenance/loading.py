@@ -20,7 +20,7 @@ class FeedArchive:
         self.quarantine = PartitionedTable(
             spark,
             f"{folder}/quarantine/{feed.name}",
-            schema(TABLES["flight_lines"], situationdate=TEXT),
+            schema(TABLES["flight_lines"], fault=TEXT, situationdate=TEXT),
             ["situationdate"],
         )
 

@@ -51,7 +51,9 @@ def compact(store: SnapshotStore, hours: list[str] | None = None) -> DataFrame:
     Looks at ``hours``, by default all, and rewrites those with surplus rows or small files.
     Returns each hour's ``rows_before``, its ``exact_repeats`` and its ``superseded`` rows.
     """
-    deliveries = tally(store.read(hours), *SIGHTING_KEY, "landed_at")
+    # A store of parsed lines doesn't say which of two versions came later.
+    landed_at = F.coalesce("landed_at", F.raise_error("Rows without landed_at can't be compacted"))
+    deliveries = tally(store.read(hours), *SIGHTING_KEY, landed_at.alias("landed_at"))
     per_sighting = deliveries.groupBy(*SIGHTING_KEY).agg(
         F.sum(WEIGHT).alias("copies"), F.count("*").alias("versions")
     )
@@ -71,7 +73,7 @@ def compact(store: SnapshotStore, hours: list[str] | None = None) -> DataFrame:
         if hour in bloated or _is_fragmented(store, hour)
     ]
     if untidy:
-        store.replace(untidy, stamp(sightings(store.read(untidy).select(*FLIGHTS.names))))
+        store.replace(untidy, stamp(sightings(store.read(untidy))))
     return surplus
 
 

@@ -5,6 +5,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.analytics.tracks import final_ground_stays
 from airtally.functions.clock import minutes_between
 from airtally.functions.geo import AIRCRAFT, angle_between, bearing, haversine_km, is_valid_position
 from airtally.models.inputs import LEVEL_FLIGHT_RATE, located_airports, newest_day, split
@@ -26,13 +27,8 @@ def predict_remaining_minutes(flights: DataFrame, raw_airports: DataFrame) -> Da
     columns = [DESTINATION, *AIRCRAFT, "altitude", "heading", "ground_speed", "vertical_speed"]
     seen = materialize(sightings(flights, [*columns, "on_ground"]))
     airborne = seen.where("on_ground = 0")
-    arrivals = (
-        seen.where("on_ground = 1")
-        .join(airborne.groupBy("flight_id").agg(F.max("pulled_at").alias("last_aloft")), "flight_id")
-        .where("pulled_at > last_aloft")
-        .groupBy("flight_id")
-        .agg(F.min("pulled_at").alias("arrival"))
-    )
+    landings = final_ground_stays(seen).where("last_aloft IS NOT NULL")
+    arrivals = landings.groupBy("flight_id").agg(F.min("pulled_at").alias("arrival"))
     bound = with_destination(airborne, located_airports(raw_airports), located=True)
     cases = materialize(
         bound.join(arrivals, "flight_id", "left").select(

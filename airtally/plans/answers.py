@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.analytics import questions
+from airtally.analytics import questions, report
 from airtally.sources.tables import Tables
 
 
@@ -55,6 +55,13 @@ def top_models_by_airline_country(spark: SparkSession, data_dir: str) -> DataFra
     return questions.top_models_by_airline_country(tables["flights"], tables["airline_homes"])
 
 
+def airborne_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six answers without repeated rows, repeated codes and grounded aircraft."""
+    tables = Tables(spark, data_dir)
+    answers = report.airborne_answers(tables["flights"], tables["airlines"], tables.clean_airports)
+    return report.as_report(answers)
+
+
 def airline_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights in progress of every airline code."""
     return questions.airline_counts(Tables(spark, data_dir)["flights"])

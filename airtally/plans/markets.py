@@ -47,6 +47,12 @@ def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.traffic_rollup(tables["flights"], tables.clean_airports)
 
 
+def route_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The great-circle length of every route that is flown."""
+    tables = Tables(spark, data_dir)
+    return traffic.route_lengths(tables["flights"], tables.clean_airports)
+
+
 def busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's twenty busiest airport pairs."""
     return traffic.busiest_routes(Tables(spark, data_dir)["flights"])

@@ -1,13 +1,29 @@
-"""Cleaned and enriched tables."""
+"""Parsed, cleaned and enriched tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.analytics import enriched
 from airtally.operators import cleaning
+from airtally.sources.landed import AIRLINE_FEED, AIRPORT_FEED, FLIGHT_FEED
 from airtally.sources.snapshots import stamp
 from airtally.sources.tables import Tables
 
 
+def parsed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readable flight lines as typed rows, without storing them."""
+    return FLIGHT_FEED.parse(Tables(spark, data_dir).lines(FLIGHT_FEED)).drop("extra")
+
+
+def parsed_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readable airport lines as rows of text, without storing them."""
+    return AIRPORT_FEED.parse(Tables(spark, data_dir).lines(AIRPORT_FEED))
+
+
+def parsed_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readable airline lines as rows of text, without storing them."""
+    return AIRLINE_FEED.parse(Tables(spark, data_dir).lines(AIRLINE_FEED))
+
+
 def stamped_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights with their snapshot's instant, UTC date and hour."""
     return stamp(Tables(spark, data_dir)["flights"])
@@ -23,6 +39,12 @@ def clean_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_airlines(Tables(spark, data_dir)["airlines"])
 
 
+def airport_continents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed airport with its continent, null where the country has none."""
+    tables = Tables(spark, data_dir)
+    return cleaning.resolve_country(tables["airports"], tables.countries).drop("source", "code")
+
+
 def clean_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports that have an icao code and a continent, with that continent."""
     tables = Tables(spark, data_dir)
@@ -51,6 +73,12 @@ def flights_with_lists_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def regional_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean flights that start and end on the same continent."""
+    tables = Tables(spark, data_dir)
+    return enriched.regional_flights(tables["flights"], tables.clean_airports)
+
+
 def route_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far along its route each clean flight is."""
     tables = Tables(spark, data_dir)

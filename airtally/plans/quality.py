@@ -1,13 +1,35 @@
-"""Checks on the flight feed and on the lists."""
+"""Checks on the landed text, on the flight feed and on the lists."""
+
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airtally.analytics import feed_quality, list_quality
+from airtally.analytics import feed_quality, landing_quality, list_quality
 from airtally.maintenance.validation import ValidatedFlights
 from airtally.scratch import scratch_folder
+from airtally.sources.landed import FEEDS, Feed
 from airtally.sources.tables import Tables
 
 
+def _of_every_feed(check: Callable[[Feed], DataFrame]) -> DataFrame:
+    results = (check(feed).select(F.lit(feed.name).alias("feed"), "*") for feed in FEEDS)
+    return reduce(DataFrame.union, results)
+
+
+def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readable, blank, broken and foreign lines of every landed file."""
+    tables = Tables(spark, data_dir)
+    return _of_every_feed(lambda feed: landing_quality.landing_audit(tables.lines(feed)))
+
+
+def feed_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which keys the landed lines carry from day to day, declared or not."""
+    tables = Tables(spark, data_dir)
+    return _of_every_feed(lambda feed: landing_quality.key_drift(tables.lines(feed), feed))
+
+
 def flight_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the flights into a clean table and a quarantine, and account for both."""
     validated = ValidatedFlights(spark, scratch_folder(spark, "validated"))
@@ -20,6 +42,11 @@ def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.snapshot_completeness(Tables(spark, data_dir)["flights"])
 
 
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each date's rows take to reach storage."""
+    return feed_quality.delivery_delays(Tables(spark, data_dir)["flights"])
+
+
 def snapshot_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights that start, continue, vanish and return from snapshot to snapshot."""
     return feed_quality.snapshot_turnover(Tables(spark, data_dir)["flights"])

@@ -6,20 +6,21 @@ from airtally.scratch import scratch_folder
 from airtally.sources.tables import Tables
 from airtally.streaming.aggregates import AirlineLeaderboard, RegionalCounts, SlidingDistance
 from airtally.streaming.ingest import DistinctReports, SnapshotIngest
+from airtally.streaming.job import replay
 from airtally.streaming.timelines import AircraftSessions, DestinationChanges
 
 
 def streamed_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving flight files to the snapshot store, each exactly once."""
     job = SnapshotIngest(spark, scratch_folder(spark, "ingest"))
-    return job.replay(Tables(spark, data_dir)["flights"])
+    return replay(job, Tables(spark, data_dir)["flights"])
 
 
 def airline_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's three busiest airlines, kept current as rows arrive."""
     tables = Tables(spark, data_dir)
     job = AirlineLeaderboard(spark, scratch_folder(spark, "leaderboard"), tables["airlines"])
-    return job.replay(tables["flights"])
+    return replay(job, tables["flights"])
 
 
 def hourly_regional_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,29 +28,29 @@ def hourly_regional_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     folder = scratch_folder(spark, "regional")
     job = RegionalCounts(spark, folder, tables["airlines"], tables.clean_airports)
-    return job.replay(tables["flights"])
+    return replay(job, tables["flights"])
 
 
 def sliding_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean route length per continent of origin over sliding three-hour windows."""
     tables = Tables(spark, data_dir)
     job = SlidingDistance(spark, scratch_folder(spark, "distance"), tables.clean_airports)
-    return job.replay(tables["flights"])
+    return replay(job, tables["flights"])
 
 
 def distinct_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each position report once, whichever snapshots and deliveries carried it."""
     job = DistinctReports(spark, scratch_folder(spark, "reports"))
-    return job.replay(Tables(spark, data_dir)["flights"])
+    return replay(job, Tables(spark, data_dir)["flights"])
 
 
 def aircraft_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's periods of continuous activity."""
     job = AircraftSessions(spark, scratch_folder(spark, "sessions"))
-    return job.replay(Tables(spark, data_dir)["flights"])
+    return replay(job, Tables(spark, data_dir)["flights"])
 
 
 def destination_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights whose destination changes between snapshots."""
     job = DestinationChanges(spark, scratch_folder(spark, "diversions"))
-    return job.replay(Tables(spark, data_dir)["flights"])
+    return replay(job, Tables(spark, data_dir)["flights"])

@@ -11,14 +11,12 @@ from airtally.analytics.report import six_answers
 from airtally.concurrency import run_together
 from airtally.maintenance.loading import FeedArchive
 from airtally.operators.cleaning import clean_airports
-from airtally.sources.landed import AIRLINE_FEED, AIRPORT_FEED, FLIGHT_FEED, read_landed_files
+from airtally.sources.landed import FEEDS, read_landed_files, with_line_ids
 from airtally.sources.partitioned import PartitionedTable
 from airtally.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-FEEDS = (FLIGHT_FEED, AIRPORT_FEED, AIRLINE_FEED)
-
 
 def run_traffic(
     spark: SparkSession,
@@ -39,7 +37,9 @@ def run_traffic(
     try:
         tables = Tables(spark, input_dir)
         lines = [
-            read_landed_files(spark, landed_dir, feed) if landed_dir else tables.lines(feed)
+            with_line_ids(read_landed_files(spark.read, landed_dir, feed))
+            if landed_dir
+            else tables.lines(feed)
             for feed in FEEDS
         ]
         archives = [FeedArchive(spark, output_dir, feed) for feed in FEEDS]

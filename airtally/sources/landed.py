@@ -7,8 +7,9 @@ that is exactly one JSON object gives one row, whatever it holds; any other line
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import MapType, StructType
 
 from airtally.functions.json_lines import (
@@ -19,6 +20,8 @@ from airtally.functions.json_lines import (
 )
 from airtally.schemas import AIRCRAFT_REPORT, AIRLINES, AIRPORTS, INSTANT, LONG, TEXT, schema
 
+LINE_FAULTS = ("blank", "broken_object", "not_an_object")
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -33,6 +36,11 @@ class Feed:
     fallback_keys: Mapping[str, str] = field(default_factory=dict)
     keeps_extra: bool = False
 
+    @property
+    def keys(self) -> list[str]:
+        """The keys that fill a column."""
+        return [*self.columns.names, *self.fallback_keys.values()]
+
     @property
     def row_schema(self) -> StructType:
         """The schema of ``parse``'s result."""
@@ -41,45 +49,62 @@ class Feed:
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """One uncleaned row per readable line."""
-        payload, members = F.col("payload"), F.col("members")
-        # A filter on a generator's output is not pushed down, where it would parse a second time.
-        readable = (
-            lines.withColumn("members", F.explode(F.array(object_members(payload))))
-            .where("members IS NOT NULL")
-            .withColumns({"unquoted": unquoted_values(payload), "keys": keys_backwards(members)})
-        )
-        line = JsonObject(members, F.col("unquoted"), F.col("keys"))
+        members = F.col("members")
+        parts = {"unquoted": unquoted_values(F.col("payload")), "keys": keys_backwards(members)}
+        line = JsonObject(members, *map(F.col, parts))
         values = {column.name: line.value(column.name, column.dataType) for column in self.columns}
         for name, key in self.fallback_keys.items():
             values[name] = F.coalesce(values[name], line.value(key, self.columns[name].dataType))
         if self.keeps_extra:
-            values["extra"] = line.others([*self.columns.names, *self.fallback_keys.values()])
-        return readable.select(
-            "line_id", "pulled_at", *(value.alias(name) for name, value in values.items())
-        )
+            values["extra"] = line.others(self.keys)
+        named = (value.alias(name) for name, value in values.items())
+        return readable(lines).withColumns(parts).select("line_id", "pulled_at", *named)
 
 
 FLIGHT_FEED = Feed("flights", schema(schema(flight_id=LONG), AIRCRAFT_REPORT), keeps_extra=True)
 AIRPORT_FEED = Feed("airports", AIRPORTS)
 AIRLINE_FEED = Feed("airlines", AIRLINES, {"name": "Name", "code": "Code", "icao": "ICAO"})
+FEEDS = (FLIGHT_FEED, AIRPORT_FEED, AIRLINE_FEED)
+
+
+def readable(lines: DataFrame) -> DataFrame:
+    """The lines that are one JSON object, with its ``members``."""
+    # A filter on a generator's output is not pushed down, where it would parse a second time.
+    members = F.explode(F.array(object_members(F.col("payload"))))
+    return lines.withColumn("members", members).where("members IS NOT NULL")
+
+
+def line_fault() -> Column:
+    """One of ``LINE_FAULTS``, or null for a readable line. Most broken objects are cut off."""
+    payload = F.col("payload")
+    return (
+        F.when(payload.rlike(r"\A\s*+\z"), "blank")
+        .when(payload.rlike(r"\A\s*+[^{]"), "not_an_object")
+        .when(object_members(payload).isNull(), "broken_object")
+    )
 
 
 def unreadable(lines: DataFrame) -> DataFrame:
-    """The lines that ``Feed.parse`` leaves out: blank, cut off, arrays, scalars, error pages."""
-    return lines.where(object_members(F.col("payload")).isNull())
+    """The lines that ``readable`` leaves out, with their ``fault``."""
+    return lines.withColumn("fault", line_fault()).where("fault IS NOT NULL")
 
 
-def read_landed_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """The lines of a feed's files, named ``<feed>-<epoch second of the pull>[-<part>].jsonl``.
+def read_landed_files(
+    reader: DataFrameReader | DataStreamReader, folder: str, feed: Feed
+) -> DataFrame:
+    """Lines, as yet without ids, of the files ``<feed>-<epoch second of the pull>*.jsonl``.
 
-    ``line_id`` is unique within one read.
+    The files may be compressed with gzip. Under any other name they are ignored, so they can be
+    uploaded under a temporary one.
     """
-    files = spark.read.option("pathGlobFilter", f"{feed.name}-[0-9]*.jsonl*").text(folder)
+    files = reader.option("pathGlobFilter", f"{feed.name}-[0-9]*.{{jsonl,jsonl.gz}}").text(folder)
     file_name = F.col("_metadata.file_name")
     second = F.regexp_extract(file_name, "-([0-9]+)", 1).cast("long")
     return files.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        file_name,
-        F.timestamp_seconds(second).alias("pulled_at"),
-        F.col("value").alias("payload"),
+        file_name, F.timestamp_seconds(second).alias("pulled_at"), F.col("value").alias("payload")
     )
+
+
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """Add a ``line_id`` that is unique within one read of the files."""
+    return lines.withColumn("line_id", F.monotonically_increasing_id())

@@ -28,13 +28,13 @@ from airtally.schemas import (
 )
 from airtally.scratch import staged
 from airtally.sources.partitioned import PartitionedTable
-from airtally.streaming.job import FlightStreamJob
+from airtally.streaming.job import StreamJob
 
 LEADERBOARD_PLACES = 3
 OVERDUE_AFTER_MINUTES = 120
 
 
-class AirlineLeaderboard(FlightStreamJob):
+class AirlineLeaderboard(StreamJob):
     """Each snapshot's three busiest airlines, revised by rows however late.
 
     The streaming state is one counter per snapshot and airline. Counts only rise, so the new
@@ -74,14 +74,14 @@ class AirlineLeaderboard(FlightStreamJob):
         return self.board.read().drop("date")
 
 
-class RegionalCounts(FlightStreamJob):
+class RegionalCounts(StreamJob):
     """Regional rows per hour, continent and airline name.
 
     Rows that land more than two hours after their snapshot go to the table ``overdue`` instead.
     The stored counts are the only state: each batch adds its own to them.
     """
 
-    rereads_batch = False
+    stages_batches = False
 
     def __init__(self, spark: SparkSession, folder: str, airlines: DataFrame, airports: DataFrame):
         super().__init__(spark, folder)
@@ -114,7 +114,7 @@ class RegionalCounts(FlightStreamJob):
         return self.counts.read().drop("date")
 
 
-class SlidingDistance(FlightStreamJob):
+class SlidingDistance(StreamJob):
     """Mean route length per continent of origin over three-hour windows that start every hour.
 
     The streaming state is one row per window and continent.

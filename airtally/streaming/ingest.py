@@ -2,25 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from airtally.functions.clock import epoch_hour, utc_date
+from airtally.maintenance.loading import FeedArchive
 from airtally.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, schema
+from airtally.sources.landed import FLIGHT_FEED, Feed, read_landed_files, with_line_ids
 from airtally.sources.partitioned import PartitionedTable
 from airtally.sources.snapshots import SnapshotStore
-from airtally.streaming.job import FlightStreamJob
+from airtally.streaming.job import StreamJob
 
 _REPORT = schema(
     flight_id=LONG, reported_at=INSTANT, latitude=DOUBLE, longitude=DOUBLE, altitude=INT
 )
 
 
-class SnapshotIngest(FlightStreamJob):
+class SnapshotIngest(StreamJob):
     """Stamps arriving rows and appends them to a snapshot store, each file exactly once.
 
     The store is the same as a batch load's, so it can be merged into and compacted.
     """
 
-    rereads_batch = False
+    stages_batches = False
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -33,7 +36,30 @@ class SnapshotIngest(FlightStreamJob):
         return self.store.read().drop("pulled_at")
 
 
-class DistinctReports(FlightStreamJob):
+class LandedLineIngest(StreamJob):
+    """Stores or quarantines the lines of a feed's arriving JSON files, each file exactly once.
+
+    ``folder`` gets the same layout as the output of a scheduled run.
+    """
+
+    stages_batches = False
+
+    def __init__(self, spark: SparkSession, folder: str, feed: Feed = FLIGHT_FEED):
+        super().__init__(spark, f"{folder}/streams/{feed.name}")
+        self._feed = feed
+        self.archive = FeedArchive(spark, folder, feed)
+
+    def source(self, reader: DataStreamReader, landing: str) -> DataFrame:
+        return read_landed_files(reader, landing, self._feed)
+
+    def apply(self, rows: DataFrame, change: str) -> None:
+        self.archive.ingest(with_line_ids(rows), change)
+
+    def result(self) -> DataFrame:
+        return self.archive.store.read()
+
+
+class DistinctReports(StreamJob):
     """Passes on each position report once; null equals null and NaN equals NaN.
 
     A repeat may come at any time, so streaming state would have to hold every report ever seen.

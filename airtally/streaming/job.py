@@ -2,19 +2,22 @@
 
 from abc import ABC, abstractmethod
 from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from airtally.concurrency import run_together
 from airtally.schemas import FLIGHTS
 from airtally.scratch import scratch_folder, staged
 from airtally.sources.deliveries import delivery_waves
+from airtally.sources.files import Location
 
 REPLAY_WAVES = 3
 
 
-class FlightStreamJob(ABC):
-    """Keeps tables in ``folder`` current from Parquet files of flights in a landing folder.
+class StreamJob(ABC):
+    """Keeps tables in ``folder`` current from arriving files, by default Parquet files of flights.
 
     No job uses a watermark: rows arrive up to days late, and none may be dropped silently. A batch
     reaches each table as a change named after the batch, so one that is replayed after a failure
@@ -22,12 +25,16 @@ class FlightStreamJob(ABC):
     """
 
     output_mode = "append"
-    rereads_batch = True
+    stages_batches = True
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    def source(self, reader: DataStreamReader, landing: str) -> DataFrame:
+        """The stream of arriving rows."""
+        return reader.schema(FLIGHTS).parquet(landing)
+
     def prepare(self, flights: DataFrame) -> DataFrame:
         """The streaming part of the job."""
         return flights
@@ -44,11 +51,11 @@ class FlightStreamJob(ABC):
         self, landing: str, max_files: int | None = None, **trigger: str | bool
     ) -> StreamingQuery:
         """Start from the saved progress, for example with ``processingTime="1 minute"``."""
-        source = self.spark.readStream.schema(FLIGHTS)
+        reader = self.spark.readStream
         if max_files:
-            source = source.option("maxFilesPerTrigger", max_files)
+            reader = reader.option("maxFilesPerTrigger", max_files)
         sink = (
-            self.prepare(source.parquet(landing))
+            self.prepare(self.source(reader, landing))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self._on_batch)
@@ -59,18 +66,23 @@ class FlightStreamJob(ABC):
         """Process the files that have landed since the last run, then stop."""
         self.start(landing, max_files, availableNow=True).awaitTermination()
 
-    def replay(self, flights: DataFrame, waves: int = REPLAY_WAVES) -> DataFrame:
-        """Feed a new job with stored flights in order of arrival and return its result.
-
-        The rows land in waves. The job is stopped after each and restarted for the next.
-        """
-        landing = scratch_folder(self.spark, "landing")
-        for wave in delivery_waves(flights, waves):
-            wave.write.mode("append").parquet(landing)
-            self.catch_up(landing)
-        return self.result()
-
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         # Staging runs the streaming plan once, however often the job reads the batch.
-        with staged(self.spark, batch) if self.rereads_batch else nullcontext(batch) as rows:
+        with staged(self.spark, batch) if self.stages_batches else nullcontext(batch) as rows:
             self.apply(rows, f"batch-{number}")
+
+
+def replay(job: StreamJob, flights: DataFrame, waves: int = REPLAY_WAVES) -> DataFrame:
+    """Feed a new job with stored flights in order of arrival and return its result.
+
+    The rows land in waves. The job is stopped after each and restarted for the next.
+    """
+    folder = Location(job.spark, scratch_folder(job.spark, "replay"))
+    landing = folder / "landing"
+    parts = {f"wave-{number}": rows for number, rows in enumerate(delivery_waves(flights, waves))}
+    writes = (partial(rows.write.parquet, (folder / name).path) for name, rows in parts.items())
+    run_together(job.spark, writes)
+    for name in parts:
+        (folder / name).move_to(landing / name)
+        job.catch_up((landing / "*").path)
+    return job.result()

@@ -13,10 +13,10 @@ from airtally.functions.codes import is_aircraft_address
 from airtally.schemas import DESTINATION, INSTANT, LONG, TEXT, schema
 from airtally.scratch import staged
 from airtally.sources.partitioned import PartitionedTable
-from airtally.streaming.job import FlightStreamJob
+from airtally.streaming.job import StreamJob
 
 
-class AircraftSessions(FlightStreamJob):
+class AircraftSessions(StreamJob):
     """Each aircraft's periods of continuous activity, stored by the date on which they end.
 
     A batch reopens the sessions that end no more than the gap before the aircraft's earliest new
@@ -79,7 +79,7 @@ def _from_date(table: PartitionedTable, date: str) -> list[str]:
     return [partition for partition in table.partitions() if partition >= f"date={date}"]
 
 
-class DestinationChanges(FlightStreamJob):
+class DestinationChanges(StreamJob):
     """Diversions. A late or corrected row may add, move or withdraw one.
 
     A batch replaces all changes of its flights. The range of its flight ids reaches the scan of the
