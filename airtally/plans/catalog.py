@@ -42,10 +42,18 @@ def has_sql(name: str) -> bool:
 
 def job_sql(name: str) -> str:
     """One DuckDB statement that returns the job's rows from views named like the input tables."""
-    return f"{_statement('_common')}SELECT * FROM (\n{_statement(name)})"
+    return complete_sql(_read(name))
 
 
-def _statement(name: str) -> str:
-    """A file's text, with each ``${other_job}`` replaced by that job's statement."""
-    text = (_SQL / f"{name}.sql").read_text()
-    return re.sub(r"\$\{(\w+)\}", lambda other: f"(\n{_statement(other[1])})", text)
+def complete_sql(statement: str) -> str:
+    """The statement with the shared definitions before it and each ``${job}`` written out."""
+    return f"{_read('_common')}SELECT * FROM {_subquery(statement)}"
+
+
+def _subquery(statement: str) -> str:
+    expanded = re.sub(r"\$\{(\w+)\}", lambda job: _subquery(_read(job[1])), statement)
+    return f"(\n{expanded})"
+
+
+def _read(name: str) -> str:
+    return (_SQL / f"{name}.sql").read_text()

@@ -1,5 +1,6 @@
 """Small tables for the tests. Every name, code and fault in them is made up."""
 
+import json
 import math
 import random
 from collections.abc import Iterable, Mapping
@@ -38,6 +39,24 @@ TRICKY_TEXTS = [
     "￮",
     "\U0001f6eb",
 ]
+# Deliberately corrupted text, made up for the tests.
+UNREADABLE_LINES = [
+    "",
+    " \t",
+    '{"flight_id": 1, "name": "cut',
+    '{"flight_id": 1} and more',
+    '{"flight_id": 1}{"flight_id": 2}',
+    '{"flight_id": 1},{"flight_id": 2}',
+    '{"flight_id": 1}]}',
+    '[{"flight_id": 1}]',
+    "{'flight_id': 1}",
+    "{flight_id: 1}",
+    '{"altitude": 007}',
+    "null",
+    "17",
+    '"text"',
+    "<html>502</html>",
+]
 
 
 def at(minutes: float) -> datetime:
@@ -98,8 +117,11 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
     """Tables full of nulls, repeats, ties, hot keys and values that lie exactly on a limit."""
     draw = random.Random(seed)
     airports, airlines = _awkward_airports(draw), _awkward_airlines(draw)
+    flights = _awkward_flights(draw)
     return COUNTRIES | {
-        "flights": _awkward_flights(draw),
+        "flights": flights,
+        "flight_lines": _flight_lines(flights),
+        "list_lines": _list_lines(airports, airlines),
         "airports": airports,
         "airlines": airlines,
         "airport_pulls": _pulls(draw, airports, (None, "N/A", "N/A", None, None, None, None)),
@@ -115,6 +137,33 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
     }
 
 
+def _flight_lines(flights: list[dict]) -> list[tuple]:
+    """The flights as landed text, followed by lines that can't be read."""
+
+    def payload(row: dict) -> str:
+        values = row | {"reported_at": row["reported_at"] and int(row["reported_at"].timestamp())}
+        del values["pulled_at"], values["landed_at"]
+        return json.dumps(values).replace("NaN", '"N/A"').replace("Infinity", "1e999")
+
+    landed = [(row["pulled_at"], payload(row)) for row in flights]
+    landed += [(at(0), line) for line in UNREADABLE_LINES]
+    return [(number, f"flights-{number % 2}.jsonl", *line) for number, line in enumerate(landed)]
+
+
+def _list_lines(airports: list[tuple], airlines: list[tuple]) -> list[tuple]:
+    """Two pulls of each list as landed text; the newer one holds the whole list."""
+    feeds = {
+        "airports": (TABLES["airports"].names, airports),
+        "airlines": (["Name", "code", "ICAO"], airlines),
+    }
+    landed = []
+    for feed, (keys, rows) in feeds.items():
+        payloads = [json.dumps(dict(zip(keys, row))) for row in rows]
+        for minute, lines in ((0, payloads[:4]), (20, payloads + UNREADABLE_LINES)):
+            landed += [(feed, f"{feed}-{minute}.jsonl", at(minute), line) for line in lines]
+    return [(number, *line) for number, line in enumerate(landed)]
+
+
 def _awkward_airports(draw: random.Random) -> list[tuple]:
     places = [
         ("AAA", "I1", "10.0", "20.0", "Norland"),

@@ -1,11 +1,13 @@
-"""Compare Spark results with DuckDB's."""
+"""Compare results with their SQL, and stored tables with their earlier selves."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from airtally.plans.catalog import complete_sql, job_sql
 from airtally.schemas import TABLES
 
 
@@ -18,6 +20,16 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated_result(job: str, data_dir: str) -> pa.Table:
+    """What a job's SQL returns."""
+    return connect(data_dir).sql(job_sql(job)).to_arrow_table()
+
+
+def ask(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the definitions which all jobs' SQL shares."""
+    return connect(data_dir).sql(complete_sql(statement)).fetchall()
+
+
 def _plain(table: pa.Table) -> pa.Table:
     """Instants become epoch microseconds, whatever zone they are labelled with."""
     columns = [
@@ -51,3 +63,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert found == wanted or all(map(_same, found, wanted)), f"{found} != {wanted}"
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files below a folder that a reader of its tables sees."""
+    files = (path.relative_to(folder) for path in folder.rglob("*.parquet"))
+    return {path for path in files if not any(part.startswith("_") for part in path.parts)}
