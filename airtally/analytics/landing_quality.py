@@ -29,7 +29,7 @@ def key_drift(lines: DataFrame, feed: Feed) -> DataFrame:
     whose share falls has been dropped or renamed.
     """
     # Every line is also counted under the null key, which gives the date's total in the same pass.
-    keys = F.explode(F.array_append(F.array_distinct(F.map_keys("members")), F.lit(None)))
+    keys = F.expr("explode(array_append(array_distinct(json_object_keys(payload)), NULL))")
     carried = readable(lines).select(epoch_day("pulled_at").alias("day"), keys.alias("key"))
     counts = materialize(tally(carried, "day", "key", name="lines"))
     totals = counts.where("key IS NULL").selectExpr("day", "lines AS total")

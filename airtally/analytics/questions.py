@@ -2,6 +2,9 @@
 
 Every clean row is a flight in progress: repeated rows and grounded aircraft count. Ties go to the
 smallest text by code point, null first. ``flights`` may also be a tally (see ``report``).
+
+With lists of ordinary size the flights are scanned, looked up and counted in one stage, and only
+the counts are shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -16,16 +19,15 @@ from airtally.operators.enrich import (
     with_distance,
     with_origin,
 )
-from airtally.operators.lookup import WEIGHT, look_up, tally, weighted_mean
+from airtally.operators.lookup import look_up, tally, tally_for, weighted_mean
 from airtally.operators.ranking import best_per_group, top_n_per_group
 from airtally.schemas import AIRLINE, DESTINATION, ORIGIN
 
 TOP_MODELS = 3
 
 
-def _traffic(flights: DataFrame, *codes: str) -> DataFrame:
-    clean = clean_flights(flights)
-    return clean if WEIGHT in clean.columns else tally(clean, "pulled_at", *codes)
+def _traffic(flights: DataFrame, codes: list[str], *lists: DataFrame) -> DataFrame:
+    return tally_for(lists, clean_flights(flights), "pulled_at", *codes)
 
 
 def airline_counts(flights: DataFrame) -> DataFrame:
@@ -47,8 +49,8 @@ def top_airline(flights: DataFrame, airlines: DataFrame) -> DataFrame:
 
 def regional_counts(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
     """Flights that stay on one continent, per snapshot, continent and airline name."""
-    regional = regional_only(_traffic(flights, ORIGIN, DESTINATION, AIRLINE), airports)
-    named = with_airline(regional, airlines)
+    traffic = _traffic(flights, [ORIGIN, DESTINATION, AIRLINE], airlines, airports)
+    named = with_airline(regional_only(traffic, airports), airlines)
     return tally(named, "pulled_at", "continent", "airline_name", name="num_regional_flights")
 
 
@@ -63,19 +65,19 @@ def regional_leader(flights: DataFrame, airlines: DataFrame, airports: DataFrame
 
 def longest_route(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """The flight whose airports lie furthest apart; unknown distances come last."""
-    traffic = _traffic(flights, ORIGIN, DESTINATION, "aircraft_code")
+    traffic = _traffic(flights, [ORIGIN, DESTINATION, "aircraft_code"], airports)
     routes = with_distance(traffic, airports, ["name_airport"], ["name_airport"])
-    labels = ["aircraft_code", "name_airport", "dest_airport_name"]
-    return best_per_group(
-        routes.select("pulled_at", *labels, "distance"),
-        ["pulled_at"],
-        [millimetres(F.col("distance")).desc_nulls_last(), *labels],
-    )
+    shortness = F.coalesce(-millimetres(F.col("distance")), F.lit(1)).alias("shortness")
+    entry = F.struct(shortness, "aircraft_code", "name_airport", "dest_airport_name", "distance")
+    # Unlike a ranking window, a minimum doesn't have to sort each task's flights by length.
+    longest = routes.groupBy("pulled_at").agg(F.min(entry).alias("entry"))
+    return longest.select("pulled_at", "entry.*").drop("shortness")
 
 
 def average_distance(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Mean route length per continent of origin; null where no length is known."""
-    routes = with_distance(_traffic(flights, ORIGIN, DESTINATION), airports, ["continent"])
+    traffic = _traffic(flights, [ORIGIN, DESTINATION], airports)
+    routes = with_distance(traffic, airports, ["continent"])
     return routes.groupBy("pulled_at", "continent").agg(
         weighted_mean("distance").alias("avg_distance")
     )
@@ -83,7 +85,7 @@ def average_distance(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 def airline_name_counts(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     """Flights per snapshot and airline name: codes that share a name add up."""
-    named = with_airline(_traffic(flights, AIRLINE), airlines)
+    named = with_airline(_traffic(flights, [AIRLINE], airlines), airlines)
     return tally(named, "pulled_at", "airline_name", name="active_flights_count")
 
 
@@ -96,7 +98,7 @@ def top_airline_name(flights: DataFrame, airlines: DataFrame) -> DataFrame:
 def top_manufacturer(flights: DataFrame, aircraft_types: DataFrame) -> DataFrame:
     """The known manufacturer with most flights. A model listed under two counts for both."""
     built = look_up(
-        _traffic(flights, "aircraft_code"),
+        _traffic(flights, ["aircraft_code"], aircraft_types),
         aircraft_types.where("manufacturer IS NOT NULL"),
         {"aircraft_code": "aircraft_code"},
         {"manufacturer": "manufacturer"},
@@ -112,7 +114,7 @@ def model_counts(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -
     The counts are those of ``flights_with_route_and_airline``: a destination or an airline that is
     listed twice doubles a flight, although none of its columns is used.
     """
-    traffic = _traffic(flights, ORIGIN, DESTINATION, AIRLINE, "aircraft_code")
+    traffic = _traffic(flights, [ORIGIN, DESTINATION, AIRLINE, "aircraft_code"], airlines, airports)
     routes = with_destination(with_origin(traffic, airports, ["country"]), airports)
     operated = look_up(routes, airlines, {AIRLINE: "icao"}, {})
     return tally(operated, "pulled_at", "country", "aircraft_code", name="num_active_flights")
@@ -130,7 +132,7 @@ def top_models(flights: DataFrame, airlines: DataFrame, airports: DataFrame) ->
 
 def top_models_by_airline_country(flights: DataFrame, airline_homes: DataFrame) -> DataFrame:
     """The three most used models per airline home country; null stands for unknown homes."""
-    traffic = _traffic(flights, AIRLINE, "aircraft_code")
+    traffic = _traffic(flights, [AIRLINE, "aircraft_code"], airline_homes)
     homed = look_up(traffic, airline_homes, {AIRLINE: "icao"}, {"airline_country": "country"})
     keys = ["pulled_at", "airline_country", "aircraft_code"]
     return _most_used(tally(homed, *keys, name="num_active_flights"), "airline_country")

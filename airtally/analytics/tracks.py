@@ -16,10 +16,8 @@ SESSION_GAP_MINUTES = 90
 PARKED_HOURS = 6
 
 _PREVIOUS: Position = ("previous_latitude", "previous_longitude")
-
-
-def _position_in(struct: str) -> Position:
-    return f"{struct}.latitude", f"{struct}.longitude"
+_FIRST: Position = ("first_latitude", "first_longitude")
+_LAST: Position = ("last_latitude", "last_longitude")
 
 
 def position_jumps(flights: DataFrame, limit_kmh: float = IMPOSSIBLE_SPEED_KMH) -> DataFrame:
@@ -44,21 +42,22 @@ def flight_tracks(flights: DataFrame) -> DataFrame:
     Each day of a flight is summed up on its own and the days are stitched together afterwards, so
     an aircraft that stays in the feed for months is no burden on any one task.
     """
-    fix = F.when(is_valid_position(), F.struct("pulled_at", *AIRCRAFT))
-    moments = sightings(flights, ["altitude", *AIRCRAFT]).select(
+    seen = sightings(flights, ["altitude", *AIRCRAFT]).withColumns(
+        {"day": epoch_day("pulled_at"), "is_placed": is_valid_position()}
+    )
+    moments = seen.selectExpr(
         "flight_id",
-        epoch_day("pulled_at").alias("day"),
-        F.lit(1).alias("sightings"),
-        F.col("pulled_at").alias("first_seen"),
-        F.col("pulled_at").alias("last_seen"),
-        fix.isNotNull().cast("int").alias("positions"),
-        F.lit(0.0).alias("flown_km"),
-        fix.alias("first_fix"),
-        fix.alias("last_fix"),
-        F.col("altitude").alias("max_altitude"),
+        "day",
+        "1 AS sightings",
+        "pulled_at AS first_seen",
+        "pulled_at AS last_seen",
+        "if(is_placed, 1, 0) AS positions",
+        "0D AS flown_km",
+        "altitude AS max_altitude",
+        *(f"if(is_placed, {axis}, NULL) AS first_{axis}" for axis in AIRCRAFT),
+        *(f"if(is_placed, {axis}, NULL) AS last_{axis}" for axis in AIRCRAFT),
     )
     tracks = _stitch(_stitch(moments, "flight_id", "day"), "flight_id")
-    direct = haversine_km(_position_in("first_fix"), _position_in("last_fix"))
     return tracks.select(
         "flight_id",
         "sightings",
@@ -66,7 +65,7 @@ def flight_tracks(flights: DataFrame) -> DataFrame:
         "last_seen",
         "positions",
         "flown_km",
-        F.zeroifnull(direct).alias("direct_km"),
+        F.zeroifnull(haversine_km(_FIRST, _LAST)).alias("direct_km"),
         "max_altitude",
     )
 
@@ -76,9 +75,11 @@ def _stitch(pieces: DataFrame, *keys: str) -> DataFrame:
     earlier = (
         Window.partitionBy(*keys).orderBy("first_seen").rowsBetween(Window.unboundedPreceding, -1)
     )
-    hop = haversine_km(_position_in("fix_before"), _position_in("first_fix"))
+    left_off = (F.last(name, ignorenulls=True).over(earlier) for name in _LAST)
+    hop = haversine_km(_PREVIOUS, _FIRST)
+    placed_at = F.expr("if(positions > 0, first_seen, NULL)")
     return (
-        pieces.withColumn("fix_before", F.last("last_fix", ignorenulls=True).over(earlier))
+        pieces.withColumns(dict(zip(_PREVIOUS, left_off)))
         .groupBy(*keys)
         .agg(
             F.sum("sightings").alias("sightings"),
@@ -86,8 +87,8 @@ def _stitch(pieces: DataFrame, *keys: str) -> DataFrame:
             F.max("last_seen").alias("last_seen"),
             F.sum("positions").alias("positions"),
             F.sum(F.col("flown_km") + F.zeroifnull(hop)).alias("flown_km"),
-            F.min("first_fix").alias("first_fix"),
-            F.max("last_fix").alias("last_fix"),
+            *(F.min_by(name, placed_at).alias(name) for name in _FIRST),
+            *(F.max_by(name, placed_at).alias(name) for name in _LAST),
             F.max("max_altitude").alias("max_altitude"),
         )
     )

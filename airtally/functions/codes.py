@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 MISSING = "N/A"
 
 
-def is_known(name: str) -> Column:
-    """Whether the column is neither null nor the missing-value mark. Never null itself."""
-    value = F.col(name)
-    return value.isNotNull() & (value != MISSING)
+def is_known(*names: str) -> Column:
+    """Whether none of the columns is null or the missing-value mark. Never null itself."""
+    tests = (f"`{name}` IS NOT NULL AND `{name}` != '{MISSING}'" for name in names)
+    return F.expr(" AND ".join(tests))
 
 
 def known_or_null(name: str) -> Column:

@@ -1,98 +1,111 @@
-"""Strict reading of JSON lines with ``from_json``.
+"""Strict reading of JSON lines with ``from_json``. ``line`` is always the name of a text column.
 
-On its own ``from_json`` ignores whatever follows the first value, and when it reads a value as text
-it rewrites numbers (1.50 becomes 1.5) and forgets whether there were quotes. So a line is parsed
-inside a frame that exposes trailing text, and its unquoted values are picked up as written.
+On its own ``from_json`` ignores whatever follows the first value, reports a mistyped value like a
+syntax error, and respells what it reads as text (1.50 becomes 1.5). So a line is parsed inside a
+frame that exposes trailing text. That one typed parse settles nearly all lines; only those with a
+mistyped or possibly respelled value are read again, member by member.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
-
-from airtally.schemas import DOUBLE, INSTANT, LONG, TEXT
-
-_FRAME = "framed_line array<map<string,string>>, unreadable string"
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
-
-# Epoch seconds of the first instant of the year 1 and the last of the year 9999.
-_CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
 
+_TEXT_MAP = "map<string, string>"
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    " 'columnNameOfCorruptRecord', 'unreadable')"
+)
+# Fractions, arrays, objects, overflows and minus zero are the values that come back respelled.
+_MAYBE_RESPELLED = r'(?m)[.\[{"]|^0$'
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NESTING_KEPT_AS_WRITTEN = 32
 
 
-def object_members(line: Column) -> Column:
-    """The line's keys and values in order, as a map of text; null unless it is one JSON object.
+def is_object(line: str) -> Column:
+    """Whether the line is exactly one JSON object. No value is decoded to tell."""
+    return F.expr(f"{_sole_object(line, _sealed_struct([]))} IS NOT NULL")
 
-    The line is read as the first of two array elements, so trailing text is a syntax error. The
-    second element holds the line's hash, which text in the line can't stand in for.
+
+def object_values(line: str, kinds: Mapping[str, str]) -> Column:
+    """A struct with the value of each key of ``kinds`` in that SQL type; null unless ``is_object``.
+
+    Fields are named by their position, since keys may differ only in case. A text key gives a
+    string as decoded and any other value as written. A numeric key gives null unless it holds a
+    JSON number that fits. Absent keys and JSON nulls give null; a repeated key's last value wins.
     """
-    seal = F.xxhash64(line).cast("string")
-    framed = F.concat(F.lit('{"framed_line":['), line, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    numbered = list(enumerate(kinds.values()))
+    result = _sealed_struct(numbered)
+    typed = f"cast({_sole_object(line, _sealed_struct(kinds.items()))} AS {result})"
+    texts = "".join(f", typed.`{number}`" for number, kind in numbered if kind == "string")
+    if_faithful = f"if(concat_ws(char(10){texts}) RLIKE r'{_MAYBE_RESPELLED}', NULL, typed)"
+    fields = ", ".join(f"try_cast(texts[{number}] AS {kind})" for number, kind in numbered)
+    exact = _let("texts", _exact_texts(line, kinds), f"cast(struct({fields}, NULL) AS {result})")
+    return F.expr(f"coalesce({_let('typed', typed, if_faithful)}, {exact})")
 
-    def sole_object(frame: Column) -> Column:
-        values = frame["framed_line"]
-        is_sole = frame["unreadable"].isNull() & (F.get(values, 1)["seal"] == seal)
-        return F.when(is_sole, F.get(values, 0))
 
-    # The lambda binds the parse to a name, so that it runs once however often it is inspected.
-    return F.transform(F.array(F.from_json(framed, _FRAME, _STRICT)), sole_object)[0]
+def other_members(line: str, keys: Iterable[str]) -> Column:
+    """An object's members under other keys, as a map of text in the spelling of ``from_json``."""
+    others = f"map_filter(from_json({line}, '{_TEXT_MAP}'), (k, v) -> k NOT IN ({_quoted(keys)}))"
+    once_each = "filter(backwards, (entry, i) -> array_position(backwards.key, entry.key) = i + 1)"
+    backwards = f"reverse(map_entries({others}))"
+    return F.expr(_let("backwards", backwards, f"map_from_entries({once_each})"))
 
 
-def unquoted_values(line: Column) -> Column:
-    """For each member of a well-formed object, its value as written; '' for a string or null."""
-    content = rf'(?:[^"\[\]{{}}]++|{_STRING})*+'
-    for _ in range(_NESTING_KEPT_AS_WRITTEN - 1):
-        content = rf'(?:[^"\[\]{{}}]++|{_STRING}|[\[{{]{content}[\]}}])*+'
-    value = rf"{_STRING}|null|([-+.\w]++|[\[{{]{content}[\]}}])"
-    return F.regexp_extract_all(line, F.lit(rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+(?:{value})"))
+def most_members(line: str) -> Column:
+    """An upper bound on an object's members that takes no parse: each has a colon."""
+    return F.expr(f"octet_length({line}) - octet_length(replace({line}, ':'))")
 
 
-def keys_backwards(members: Column) -> Column:
-    """The keys of ``object_members``, last one first."""
-    return F.reverse(F.map_keys(members))
+def _let(name: str, value: str, result: str) -> str:
+    """``result``, or null if ``value`` is. That is computed once, however often it is named."""
+    return f"transform(array({value}), {name} -> if({name} IS NULL, NULL, {result}))[0]"
 
 
-@dataclass(frozen=True)
-class JsonObject:
-    """Reads values by key from the columns that hold the results of the three functions above.
+def _quoted(keys: Iterable[str]) -> str:
+    return ", ".join(f"'{key}'" for key in keys)
 
-    Absent keys and JSON nulls give null, and a repeated key's last value wins. From a value nested
-    over 32 levels deep onwards, values are read as ``from_json`` spells them.
-    """
 
-    members: Column
-    unquoted: Column
-    keys_backwards: Column
-
-    def value(self, key: str, kind: DataType) -> Column:
-        """Text, or a JSON number that fits ``kind``; an instant is given in whole epoch seconds."""
-        if kind == TEXT:
-            return self._text(F.lit(key))
-        if kind == INSTANT:
-            seconds = self.value(key, LONG)
-            return F.timestamp_seconds(F.when(seconds.between(*_CALENDAR_SECONDS), seconds))
-        written = F.coalesce(*self._last(F.lit(key)))
-        number = F.when(written != "", written).try_cast(kind.simpleString())
-        return F.when(F.abs(number) < float("inf"), number) if kind == DOUBLE else number
-
-    def others(self, declared: Sequence[str]) -> Column:
-        """The members that ``declared`` doesn't name, as a map of text."""
-        keys = F.array_except(self.keys_backwards, F.lit(list(declared)))
-        return F.map_from_arrays(keys, F.transform(keys, self._text))
-
-    def _text(self, key: Column) -> Column:
-        written, decoded = self._last(key)
-        return F.when(written != "", written).otherwise(decoded)
-
-    def _last(self, key: Column) -> tuple[Column, Column]:
-        """An absent key has position 0 from the end, which lies outside both arrays."""
-        index = F.size(self.keys_backwards) - F.array_position(self.keys_backwards, key)
-        return F.get(self.unquoted, index), F.get(F.map_values(self.members), index)
+def _sealed_struct(fields: Iterable[tuple[str | int, str]]) -> str:
+    declared = "".join(f"`{name}` {kind}, " for name, kind in fields)
+    return f"struct<{declared}_seal string>"
+
+
+def _sole_object(line: str, kind: str) -> str:
+    """The line as ``kind``; null unless it is one JSON object that fits.
+
+    The line is read as the first of two array elements, so trailing text is a syntax error. The
+    second element's ``_seal`` is the line's hash, which text in the line can't stand in for.
+    """
+    seal = f"string(xxhash64({line}))"
+    framed = f"""concat('{{"pair":[', {line}, ',{{"_seal":"', {seal}, '"}}]}}')"""
+    frame = f"from_json({framed}, 'pair array<{kind}>, unreadable string', {_STRICT})"
+    is_sealed = f"frame.unreadable IS NULL AND get(frame.pair, 1)['_seal'] = {seal}"
+    return _let("frame", frame, f"if({is_sealed}, get(frame.pair, 0), NULL)")
+
+
+def _exact_texts(line: str, kinds: Mapping[str, str]) -> str:
+    """An array with the text of each key's last value; strings count for text keys only."""
+    lists = (
+        "struct(reverse(map_keys(members)) AS keys_backwards, map_values(members) AS decoded,"
+        f" {_unquoted_values(line)} AS written)"
+    )
+    # An absent key has position 0 from the end, which lies outside both arrays.
+    last = "size(lists.decoded) - array_position(lists.keys_backwards, wanted)"
+    written, decoded = f"get(lists.written, {last})", f"get(lists.decoded, {last})"
+    text = f"if({written} = '', if(kind = 'string', {decoded}, NULL), nvl({written}, {decoded}))"
+    arrays = f"array({_quoted(kinds)}), array({_quoted(kinds.values())})"
+    found = _let("members", _sole_object(line, _TEXT_MAP), lists)
+    return _let("lists", found, f"zip_with({arrays}, (wanted, kind) -> {text})")
+
+
+def _unquoted_values(line: str) -> str:
+    """For each member of a well-formed object, its value as written; '' for a string or null.
+
+    The list ends early at a value that is nested over 32 levels deep.
+    """
+    content = rf'(?:[^"\[\]{{}}]++|{_STRING})*+'
+    for _ in range(_NESTING_KEPT_AS_WRITTEN - 1):
+        content = rf'(?:[^"\[\]{{}}]++|{_STRING}|[\[{{]{content}[\]}}])*+'
+    value = rf"{_STRING}|null|([-+.\w]++|[\[{{]{content}[\]}}])"
+    return rf"regexp_extract_all({line}, r'\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+(?:{value})')"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import instant_at, utc_date
 from airtally.operators.cleaning import clean_airlines, require_known
 from airtally.operators.sequences import by_snapshot
-from airtally.operators.sightings import combine_flights, whole_flights
+from airtally.operators.sightings import as_spans, combine_flights
 from airtally.schemas import DOUBLE, FLAG, INSTANT, INT, LONG, TEXT, schema
 from airtally.scratch import staged
 from airtally.sources.partitioned import PartitionedTable
@@ -47,13 +47,15 @@ class FlightStates:
 
     def upsert(self, flights: DataFrame) -> None:
         """Fold in a batch of rows. Replays and the order of batches make no difference."""
-        table, last_date = self.table, utc_date("last_seen")
-        batch = whole_flights(flights, _FLIGHT_STATE.names).withColumn("last_date", last_date)
-        with staged(table.spark, batch) as updates:
-            known = table.read().join(updates, "flight_id", "semi")
-            dates = table.partitions_of(known.unionByName(updates))
-            merged = combine_flights(table.read(dates).unionByName(updates), _FLIGHT_STATE.names)
-            table.replace(dates, merged.withColumn("last_date", last_date))
+        table, columns = self.table, _FLIGHT_STATE.names
+        seen = flights.groupBy("flight_id").agg(utc_date(F.max("pulled_at")).alias("seen_on"))
+        old_and_new = seen.join(table.read(), "flight_id", "left").selectExpr(
+            "stack(2, seen_on, coalesce(last_date, seen_on)) AS last_date"
+        )
+        dates = table.partitions_of(old_and_new)
+        stored = table.read(dates).drop("last_date")
+        merged = combine_flights(stored.union(as_spans(flights).to(stored.schema)), columns)
+        table.replace(dates, merged.withColumn("last_date", utc_date("last_seen")))
 
     def read(self) -> DataFrame:
         """One row per flight."""

@@ -1,8 +1,5 @@
 """Drop the rows that would distort the analyses, and give airports their continent."""
 
-from collections.abc import Iterable
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,18 +19,14 @@ class Countries(NamedTuple):
     continents: DataFrame
 
 
-def _all_known(columns: Iterable[str]) -> Column:
-    return reduce(and_, map(is_known, columns))
-
-
 def is_clean_flight() -> Column:
     """Whether a row's origin, destination and airline are all known."""
-    return _all_known(FLIGHT_CODES.values())
+    return is_known(*FLIGHT_CODES.values())
 
 
 def require_known(rows: DataFrame, *columns: str) -> DataFrame:
     """Keep the rows in which none of ``columns`` is null or 'N/A'."""
-    return rows.where(_all_known(columns))
+    return rows.where(is_known(*columns))
 
 
 def clean_flights(flights: DataFrame) -> DataFrame:
@@ -54,16 +47,15 @@ def resolve_country(rows: DataFrame, countries: Countries) -> DataFrame:
     overrides = countries.overrides.selectExpr("country", "code AS override_code")
     standard = countries.codes.selectExpr("country", "code AS standard_code")
     source = (
-        F.when(F.isnotnull("override_code"), "override")
-        .when(F.isnotnull("standard_code"), "standard")
-        .otherwise("none")
+        "CASE WHEN override_code IS NOT NULL THEN 'override'"
+        " WHEN standard_code IS NOT NULL THEN 'standard' ELSE 'none' END AS source"
     )
     return (
         rows.join(overrides, "country", "left")
         .join(standard, "country", "left")
-        .withColumn("code", F.coalesce("override_code", "standard_code"))
+        .withColumn("code", F.expr("coalesce(override_code, standard_code)"))
         .join(countries.continents, "code", "left")
-        .select(*rows.columns, source.alias("source"), "code", "continent")
+        .selectExpr(*rows.columns, source, "code", "continent")
     )
 
 

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from airtally.operators.lookup import WEIGHT, tally
 from airtally.scratch import materialize
 
-_ITERATIONS_PER_WRITE = 5
-_HOPS_PER_WRITE = 2
+_STEPS_PER_WRITE = 5
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -30,7 +29,8 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
     sum by receiving whatever they receive, so an iteration is one join and one aggregation.
     """
     # Real nodes get a prefix, which leaves the empty name free for the pool.
-    edges = materialize(edges.selectExpr("'+' || source AS source", "'+' || target AS target", WEIGHT))
+    prefixed = edges.selectExpr("'+' || source AS source", "'+' || target AS target", WEIGHT)
+    edges = materialize(prefixed)
     ends = edges.selectExpr(f"stack(2, source, {WEIGHT}, target, 0L) AS (node, {WEIGHT})")
     nodes = materialize(tally(ends, "node", name="outgoing"))
     flows = (
@@ -55,7 +55,7 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
     for done in range(1, iterations + 1):
         passed = transitions.join(scores, "source").groupBy("target").agg(received)
         scores = passed.toDF("source", "score")
-        if done % _ITERATIONS_PER_WRITE == 0:
+        if done % _STEPS_PER_WRITE == 0:
             scores = materialize(scores)
     return scores.where("source != ''").selectExpr("substring(source, 2) AS node", "score")
 
@@ -69,28 +69,24 @@ def least_costs(
     edge can't be taken. A lower cost at the source must never raise it, and no cycle may lower it.
     Only nodes that have just improved make new offers.
     """
-    state = materialize(starts.selectExpr(*by, "node", "cost", "true AS improved"))
-    while not state.where("improved").isEmpty():
-        for _ in range(_HOPS_PER_WRITE):
-            state = _relax(state, edges, cost_at_target, by)
+    # Every node passes its cost to itself along a loop, so a hop is one join and one aggregation.
+    nodes = edges.select(*by, "target").union(starts.select(*by, "node")).distinct()
+    loops = nodes.selectExpr("*", "target AS source", "true AS stays")
+    onward = edges.withColumn("stays", F.lit(False))
+    moves = materialize(onward.unionByName(loops, allowMissingColumns=True))
+    kept = F.min(F.when(F.col("stays"), F.col("cost")))
+    offered = F.min(F.when(~F.col("stays"), cost_at_target))
+    outcome = [F.least(kept, offered), F.coalesce(offered < kept, kept.isNull())]
+    is_open = F.col("stays") | (F.col("improved") & cost_at_target.isNotNull())
+
+    state = starts.selectExpr(*by, "node AS source", "cost", "true AS improved")
+    while True:
+        for _ in range(_STEPS_PER_WRITE):
+            offers = moves.join(state, [*by, "source"]).where(is_open)
+            state = offers.groupBy(*by, "target").agg(*outcome).toDF(*state.columns)
         state = materialize(state)
-    return state.drop("improved")
-
-
-def _relax(
-    state: DataFrame, edges: DataFrame, cost_at_target: Column, by: Sequence[str]
-) -> DataFrame:
-    frontier = state.where("improved").selectExpr(*by, "node AS source", "cost")
-    offers = edges.join(frontier, [*by, "source"]).withColumn("offer", cost_at_target)
-    return (
-        state.selectExpr(*by, "node", "cost", "NULL AS offer")
-        .union(offers.where("offer IS NOT NULL").selectExpr(*by, "target", "NULL", "offer"))
-        .groupBy(*by, "node")
-        .agg(
-            F.expr("least(min(cost), min(offer)) AS cost"),
-            F.expr("coalesce(min(offer) < min(cost), min(cost) IS NULL) AS improved"),
-        )
-    )
+        if state.where("improved").isEmpty():
+            return state.selectExpr(*by, "source AS node", "cost")
 
 
 def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -1,30 +1,45 @@
-"""Count first, look up afterwards.
+"""Weighted counting, and lookups in lists that may repeat their keys.
 
-A *tally* is a frame with a ``weight`` column: each row stands for that many equal rows. Tallying
-flights by the few codes that a question needs shrinks them before any shuffle or join, however
-skewed those codes are. Lookups keep a tally exact: a key listed twice doubles the weight instead
-of the row.
+A *tally* is a frame with a ``weight`` column: each row stands for that many equal rows. Lookups
+keep a tally exact and small: a list row that occurs twice doubles the weight instead of the row.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.sources.files import is_stored_within
+
 WEIGHT = "weight"
 
 BROADCAST_LIMIT_SETTING = "spark.airtally.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+# Files this many times smaller than the limit are not worth a job that measures their rows.
+_COMPRESSION_ALLOWANCE = 128
 _FIELD_OVERHEAD_BYTES = 16
 
-_measured_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_verdicts: WeakKeyDictionary[DataFrame, bool] = WeakKeyDictionary()
 
 
 def tally(rows: DataFrame, *keys: Column | str, name: str = WEIGHT) -> DataFrame:
     """How many rows share each combination of ``keys``. ``rows`` may be a tally already."""
-    amount = F.sum(WEIGHT) if WEIGHT in rows.columns else F.count("*")
-    return rows.groupBy(*keys).agg(amount.alias(name))
+    amount = f"sum({WEIGHT})" if WEIGHT in rows.columns else "count(*)"
+    return rows.groupBy(*keys).agg(F.expr(f"{amount} AS {name}"))
+
+
+def tally_for(lists: Sequence[DataFrame], rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """A tally on ``keys`` that is about to be looked up in ``lists`` and summed up further.
+
+    Broadcast lists come to the rows, so nothing is shuffled yet and each row weighs 1. If the rows
+    have to be shuffled to a larger list, they are counted first, which shrinks hot keys.
+    """
+    if WEIGHT in rows.columns:
+        return rows
+    if all(map(fits_broadcast, lists)):
+        return rows.select(*keys, F.expr(f"1L AS {WEIGHT}"))
+    return tally(rows, *keys)
 
 
 def weight_where(condition: Column) -> Column:
@@ -34,26 +49,32 @@ def weight_where(condition: Column) -> Column:
 
 def weighted_mean(name: str) -> Column:
     """Aggregate of a tally: the mean of a column's non-null values, null if there is none."""
-    value = F.col(name)
-    return F.try_divide(F.sum(value * F.col(WEIGHT)), weight_where(value.isNotNull()))
+    return F.expr(f"try_divide(sum({name} * {WEIGHT}), sum(if({name} IS NULL, 0, {WEIGHT})))")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the session allows broadcasts and the table's decoded size is within the limit.
+    """Whether the session allows broadcasts and the list is within the limit; decided once.
 
-    The size is measured, once per frame: compressed files say little about it, and the
-    optimizer's estimate of a joined list is off by orders of magnitude.
+    The optimizer multiplies the sizes of joined tables, so it takes a list with a few looked-up
+    columns for terabytes. Here a list counts as small if all its input files together are tiny,
+    and otherwise its decoded size is measured. It must not come from a join that multiplies rows.
     """
-    settings = table.sparkSession.conf
-    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    if table not in _measured_bytes:
-        fields = ", ".join(f"cast(`{name}` AS string)" for name in table.columns)
-        overhead = _FIELD_OVERHEAD_BYTES * len(table.columns)
-        size = table.selectExpr(f"sum(octet_length(concat_ws('', {fields})) + {overhead})")
-        _measured_bytes[table] = size.first()[0] or 0
-    limit = settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return _measured_bytes[table] <= int(limit)
+    if table not in _verdicts:
+        settings = table.sparkSession.conf
+        limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        is_allowed = not settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        _verdicts[table] = is_allowed and (
+            is_stored_within(table, limit // _COMPRESSION_ALLOWANCE)
+            or _decoded_bytes(table) <= limit
+        )
+    return _verdicts[table]
+
+
+def _decoded_bytes(table: DataFrame) -> int:
+    fields = ", ".join(f"cast(`{name}` AS string)" for name in table.columns)
+    overhead = _FIELD_OVERHEAD_BYTES * len(table.columns)
+    size = table.selectExpr(f"sum(octet_length(concat_ws('', {fields})) + {overhead})")
+    return size.first()[0] or 0
 
 
 def look_up(
@@ -67,16 +88,13 @@ def look_up(
 
     A key that the list repeats multiplies rows, or weights if ``rows`` is a tally. The list is
     broadcast if it is small; a larger one is shuffled, and adaptive execution splits hot keys.
-
-    Plain rows must not be shuffled needlessly, so for them the list is measured beforehand. A tally
-    comes out of a shuffle anyway, and by then adaptive execution knows the list's true size.
     """
     wanted = {**on, **take}
+    is_tally = WEIGHT in rows.columns
     side = table.select(*wanted.values()).toDF(*wanted)
-    if WEIGHT not in rows.columns:
-        return rows.join(F.broadcast(side) if fits_broadcast(table) else side, list(on), how)
-    return (
-        rows.join(tally(side, *wanted, name="copies"), list(on), how)
-        .withColumn(WEIGHT, F.expr(f"{WEIGHT} * coalesce(copies, 1)"))
-        .drop("copies")
-    )
+    if is_tally:
+        side = tally(side, *wanted, name="copies")
+    found = rows.join(F.broadcast(side) if fits_broadcast(table) else side, list(on), how)
+    if not is_tally:
+        return found
+    return found.withColumn(WEIGHT, F.expr(f"{WEIGHT} * coalesce(copies, 1)")).drop("copies")

@@ -1,6 +1,6 @@
 """From delivered rows, with their repeats and corrections, to sightings and whole flights.
 
-Both reductions are aggregations, so copies collapse inside each task before the shuffle.
+In both reductions copies collapse inside each task, before the shuffle.
 """
 
 from collections.abc import Sequence
@@ -8,31 +8,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.operators.ranking import best_per_group
+from airtally.schemas import TEXT
+
 SIGHTING_KEY = ("flight_id", "pulled_at")
 
 
-def sightings(
-    flights: DataFrame, columns: Sequence[str] | None = None, key: Sequence[str] = SIGHTING_KEY
-) -> DataFrame:
+def sightings(flights: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per flight and snapshot: ``columns``, by default all, of its last delivery.
 
-    A delivery holds one version of a flight, so rows that tie on ``landed_at`` are equal and each
-    column may be picked on its own. That lets unused columns be pruned from the scan.
+    A delivery holds one version of a flight, so rows that tie on ``landed_at`` are equal.
     """
     if columns is None:
-        columns = [name for name in flights.columns if name not in key]
+        columns = [name for name in flights.columns if name not in SIGHTING_KEY]
+    # Text doesn't fit Spark's hash aggregation, and picking whole rows is the cheaper way to sort.
+    if any(flights.schema[name].dataType == TEXT for name in columns):
+        last = best_per_group(flights, SIGHTING_KEY, [F.desc("landed_at")])
+        return last.select(*SIGHTING_KEY, *columns)
     picked = (F.expr(f"max_by(`{name}`, landed_at) AS `{name}`") for name in columns)
-    return flights.groupBy(*key).agg(*picked)
+    return flights.groupBy(*SIGHTING_KEY).agg(*picked)
 
 
 def whole_flights(flights: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per flight: ``first_seen``, ``last_seen`` and ``columns`` of its newest row."""
-    seen = flights.withColumns({"first_seen": F.col("pulled_at"), "last_seen": F.col("pulled_at")})
-    return combine_flights(seen, columns)
+    return combine_flights(as_spans(flights), columns)
+
+
+def as_spans(flights: DataFrame) -> DataFrame:
+    """Each row as a part of its flight that is first and last seen in the row's snapshot."""
+    return flights.selectExpr("*", "pulled_at AS first_seen", "pulled_at AS last_seen")
 
 
 def combine_flights(parts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Combine results of ``whole_flights`` that include ``landed_at``, in any order."""
+    """Combine spans, and results of ``whole_flights`` that include ``landed_at``, in any order."""
     newest = F.max_by(F.struct(*columns), F.struct("last_seen", "landed_at"))
     return (
         parts.groupBy("flight_id")

@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
+import posixpath
 from copy import copy
+from functools import lru_cache
+from itertools import accumulate
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
+
+
+@lru_cache(maxsize=1)
+def _path_class(context: SparkContext):
+    return context._jvm.org.apache.hadoop.fs.Path
 
 
 class Location:
@@ -12,7 +22,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._parse = context._jvm.org.apache.hadoop.fs.Path
+        self._parse = _path_class(context)
         self._system = self._parse(path).getFileSystem(context._jsc.hadoopConfiguration())
         self.path = path.rstrip("/")
 
@@ -34,6 +44,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._handle))
 
+    def size(self) -> int:
+        """The bytes of this file."""
+        return self._system.getFileStatus(self._handle).getLen()
+
     def usage(self) -> tuple[int, int]:
         """How many files lie below this folder, and their bytes."""
         summary = self._system.getContentSummary(self._handle)
@@ -72,3 +86,10 @@ class Location:
     def remove(self) -> None:
         """Delete this folder. Meant for scratch space that the running process made."""
         self._system.delete(self._handle, True)
+
+
+def is_stored_within(rows: DataFrame, limit: int) -> bool:
+    """Whether the rows are read from files, and those add up to at most ``limit`` bytes."""
+    files = rows.inputFiles()
+    sizes = (Location(rows.sparkSession, unquote(file)).size() for file in files)
+    return bool(files) and all(total <= limit for total in accumulate(sizes))

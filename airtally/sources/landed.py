@@ -10,18 +10,25 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import MapType, StructType
-
-from airtally.functions.json_lines import (
-    JsonObject,
-    keys_backwards,
-    object_members,
-    unquoted_values,
+from pyspark.sql.types import DataType, MapType, StructType
+
+from airtally.functions import json_lines
+from airtally.schemas import (
+    AIRCRAFT_REPORT,
+    AIRLINES,
+    AIRPORTS,
+    DOUBLE,
+    INSTANT,
+    LONG,
+    TEXT,
+    schema,
 )
-from airtally.schemas import AIRCRAFT_REPORT, AIRLINES, AIRPORTS, INSTANT, LONG, TEXT, schema
 
 LINE_FAULTS = ("blank", "broken_object", "not_an_object")
 
+# Epoch seconds of the first instant of the year 1 and the last of the year 9999.
+_EARLIEST, _LATEST = -62_135_596_800, 253_402_300_799
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -48,17 +55,34 @@ class Feed:
         return schema(schema(line_id=LONG, pulled_at=INSTANT), self.columns, **extra)
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        """One uncleaned row per readable line."""
-        members = F.col("members")
-        parts = {"unquoted": unquoted_values(F.col("payload")), "keys": keys_backwards(members)}
-        line = JsonObject(members, *map(F.col, parts))
-        values = {column.name: line.value(column.name, column.dataType) for column in self.columns}
+        """One uncleaned row per readable line. Instants are written as whole epoch seconds."""
+        kinds = {column.name: column.dataType for column in self.columns}
+        kinds |= {key: kinds[name] for name, key in self.fallback_keys.items()}
+        written = {key: _written_type(kind) for key, kind in kinds.items()}
+        # A filter on a generator's output is not pushed down, where it would parse a second time.
+        found = F.explode(F.array(json_lines.object_values("payload", written)))
+        objects = lines.withColumn("found", found).where("found IS NOT NULL")
+
+        fields = {key: f"found.`{number}`" for number, key in enumerate(kinds)}
+        values = {key: F.expr(_in_range(fields[key], kind)) for key, kind in kinds.items()}
         for name, key in self.fallback_keys.items():
-            values[name] = F.coalesce(values[name], line.value(key, self.columns[name].dataType))
+            values[name] = F.coalesce(values[name], values.pop(key))
         if self.keeps_extra:
-            values["extra"] = line.others(self.keys)
-        named = (value.alias(name) for name, value in values.items())
-        return readable(lines).withColumns(parts).select("line_id", "pulled_at", *named)
+            filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in fields.values()))
+            is_exhausted = json_lines.most_members("payload") == filled
+            others = json_lines.other_members("payload", self.keys)
+            values["extra"] = F.when(is_exhausted, F.create_map()).otherwise(others)
+        return objects.select("line_id", "pulled_at", *values.values()).toDF(*self.row_schema.names)
+
+
+def _written_type(kind: DataType) -> str:
+    return (LONG if kind == INSTANT else kind).simpleString()
+
+
+def _in_range(value: str, kind: DataType) -> str:
+    if kind == INSTANT:
+        return f"timestamp_seconds(if({value} BETWEEN {_EARLIEST} AND {_LATEST}, {value}, NULL))"
+    return f"if(abs({value}) < double('inf'), {value}, NULL)" if kind == DOUBLE else value
 
 
 FLIGHT_FEED = Feed("flights", schema(schema(flight_id=LONG), AIRCRAFT_REPORT), keeps_extra=True)
@@ -68,10 +92,8 @@ FEEDS = (FLIGHT_FEED, AIRPORT_FEED, AIRLINE_FEED)
 
 
 def readable(lines: DataFrame) -> DataFrame:
-    """The lines that are one JSON object, with its ``members``."""
-    # A filter on a generator's output is not pushed down, where it would parse a second time.
-    members = F.explode(F.array(object_members(F.col("payload"))))
-    return lines.withColumn("members", members).where("members IS NOT NULL")
+    """The lines that are one JSON object."""
+    return lines.where(json_lines.is_object("payload"))
 
 
 def line_fault() -> Column:
@@ -80,7 +102,7 @@ def line_fault() -> Column:
     return (
         F.when(payload.rlike(r"\A\s*+\z"), "blank")
         .when(payload.rlike(r"\A\s*+[^{]"), "not_an_object")
-        .when(object_members(payload).isNull(), "broken_object")
+        .when(~json_lines.is_object("payload"), "broken_object")
     )
 
 

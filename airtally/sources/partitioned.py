@@ -103,7 +103,7 @@ class PartitionedTable:
         if not re.fullmatch(r"\w[\w.-]*", change):
             raise ValueError(f"A change's name must be usable as a folder name: {change!r}")
         self.finish()
-        plan = {"change": change, "attempt": uuid4().hex, "retired": list(retired)}
+        plan = {"change": change, "attempt": uuid4().hex, "retired": self._fewest_folders(retired)}
         attempt = self._changes / change / plan["attempt"]
         self._writer(rows).parquet((attempt / "new").path)
         (attempt / "plan.json").write_text(json.dumps(plan))

@@ -12,7 +12,7 @@ from airtally.operators.enrich import (
     with_airline_label,
     with_known_distance,
 )
-from airtally.operators.lookup import WEIGHT, tally
+from airtally.operators.lookup import WEIGHT, tally, tally_for
 from airtally.operators.ranking import top_n_per_group
 from airtally.schemas import (
     AIRLINE,
@@ -33,6 +33,8 @@ from airtally.streaming.job import StreamJob
 LEADERBOARD_PLACES = 3
 OVERDUE_AFTER_MINUTES = 120
 
+_CODES = ("pulled_at", ORIGIN, DESTINATION, AIRLINE)
+
 
 class AirlineLeaderboard(StreamJob):
     """Each snapshot's three busiest airlines, revised by rows however late.
@@ -41,6 +43,7 @@ class AirlineLeaderboard(StreamJob):
     leaders are among the old leaders and the airlines whose counts have just changed.
     """
 
+    columns = _CODES
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, airlines: DataFrame):
@@ -81,8 +84,6 @@ class RegionalCounts(StreamJob):
     The stored counts are the only state: each batch adds its own to them.
     """
 
-    stages_batches = False
-
     def __init__(self, spark: SparkSession, folder: str, airlines: DataFrame, airports: DataFrame):
         super().__init__(spark, folder)
         self._airlines, self._airports = airlines, airports
@@ -100,7 +101,8 @@ class RegionalCounts(StreamJob):
 
         hour_start = F.timestamp_seconds(epoch_hour("pulled_at") * 3600).alias("hour_start")
         timely = clean_flights(rows.where(~is_overdue))
-        traffic = tally(timely, hour_start, ORIGIN, DESTINATION, AIRLINE)
+        lists = [self._airlines, self._airports]
+        traffic = tally_for(lists, timely, hour_start, ORIGIN, DESTINATION, AIRLINE)
         named = with_airline(regional_only(traffic, self._airports), self._airlines)
         keys = ["date", "hour_start", "continent", "airline_name"]
         counted = tally(named.withColumn("date", utc_date("hour_start")), *keys)
@@ -120,6 +122,7 @@ class SlidingDistance(StreamJob):
     The streaming state is one row per window and continent.
     """
 
+    columns = _CODES
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, airports: DataFrame):

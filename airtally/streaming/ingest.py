@@ -23,8 +23,6 @@ class SnapshotIngest(StreamJob):
     The store is the same as a batch load's, so it can be merged into and compacted.
     """
 
-    stages_batches = False
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.store = SnapshotStore(spark, f"{folder}/flights")
@@ -42,8 +40,6 @@ class LandedLineIngest(StreamJob):
     ``folder`` gets the same layout as the output of a scheduled run.
     """
 
-    stages_batches = False
-
     def __init__(self, spark: SparkSession, folder: str, feed: Feed = FLIGHT_FEED):
         super().__init__(spark, f"{folder}/streams/{feed.name}")
         self._feed = feed
@@ -66,6 +62,8 @@ class DistinctReports(StreamJob):
     Instead a batch is compared with the stored reports, and only with those of its own hours.
     """
 
+    columns = tuple(_REPORT.names)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         columns = schema(_REPORT, report_hour=LONG, report_date=TEXT)

@@ -1,6 +1,7 @@
 """What all streaming jobs share: the file source, saved progress and replay of stored flights."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from contextlib import nullcontext
 from functools import partial
 
@@ -24,8 +25,9 @@ class StreamJob(ABC):
     takes effect once. The saved progress lies next to the tables and must stay with them.
     """
 
+    # The flight columns that the job uses. A batch is decoded whole, so no others are read.
+    columns: Sequence[str] = tuple(FLIGHTS.names)
     output_mode = "append"
-    stages_batches = True
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -33,7 +35,7 @@ class StreamJob(ABC):
 
     def source(self, reader: DataStreamReader, landing: str) -> DataFrame:
         """The stream of arriving rows."""
-        return reader.schema(FLIGHTS).parquet(landing)
+        return reader.schema(FLIGHTS).parquet(landing).select(*self.columns)
 
     def prepare(self, flights: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -67,8 +69,9 @@ class StreamJob(ABC):
         self.start(landing, max_files, availableNow=True).awaitTermination()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        # Staging runs the streaming plan once, however often the job reads the batch.
-        with staged(self.spark, batch) if self.stages_batches else nullcontext(batch) as rows:
+        # Staging updates the streaming state exactly once, however often the job reads the batch.
+        has_state = self.output_mode == "update"
+        with staged(self.spark, batch) if has_state else nullcontext(batch) as rows:
             self.apply(rows, f"batch-{number}")
 
 
@@ -80,7 +83,10 @@ def replay(job: StreamJob, flights: DataFrame, waves: int = REPLAY_WAVES) -> Dat
     folder = Location(job.spark, scratch_folder(job.spark, "replay"))
     landing = folder / "landing"
     parts = {f"wave-{number}": rows for number, rows in enumerate(delivery_waves(flights, waves))}
-    writes = (partial(rows.write.parquet, (folder / name).path) for name, rows in parts.items())
+    writes = (
+        partial(rows.select(*job.columns).write.parquet, (folder / name).path)
+        for name, rows in parts.items()
+    )
     run_together(job.spark, writes)
     for name in parts:
         (folder / name).move_to(landing / name)

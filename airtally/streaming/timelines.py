@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from airtally.analytics.tracks import SESSION_GAP_MINUTES, aircraft_sessions, destination_changes
 from airtally.functions.clock import utc_date
 from airtally.functions.codes import is_aircraft_address
+from airtally.operators.lookup import look_up
+from airtally.operators.sightings import sightings
 from airtally.schemas import DESTINATION, INSTANT, LONG, TEXT, schema
 from airtally.scratch import staged
 from airtally.sources.partitioned import PartitionedTable
@@ -23,6 +25,8 @@ class AircraftSessions(StreamJob):
     appearance, or later. Older sessions are neither read nor rewritten.
     """
 
+    columns = ("icao_24bit", "pulled_at", "flight_id")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         appearance = schema(icao_24bit=TEXT, pulled_at=INSTANT, flight_id=LONG, date=TEXT)
@@ -38,9 +42,7 @@ class AircraftSessions(StreamJob):
         self.sessions = PartitionedTable(spark, f"{folder}/sessions", session, ["date"])
 
     def prepare(self, flights: DataFrame) -> DataFrame:
-        return flights.where(is_aircraft_address()).select(
-            "icao_24bit", "pulled_at", "flight_id", utc_date("pulled_at").alias("date")
-        )
+        return flights.where(is_aircraft_address()).withColumn("date", utc_date("pulled_at"))
 
     def apply(self, rows: DataFrame, change: str) -> None:
         reach = F.min("pulled_at") - F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES")
@@ -50,7 +52,7 @@ class AircraftSessions(StreamJob):
         self.log.append(rows, change)
         dates = _from_date(self.sessions, first_date)
         recent = self.sessions.read(dates)
-        earliest_start = F.min(F.when(F.col("session_end") >= F.col("reach"), F.col("session_start")))
+        earliest_start = F.expr("min(session_start) FILTER (WHERE session_end >= reach)")
         reopened = (
             rows.groupBy("icao_24bit")
             .agg(reach.alias("reach"))
@@ -59,15 +61,14 @@ class AircraftSessions(StreamJob):
             .agg(F.least(F.min("reach"), earliest_start).alias("since"))
         )
         with staged(self.spark, reopened) as aircraft:
-            logged = self.log.read(
-                _from_date(self.log, aircraft.select(utc_date(F.min("since"))).first()[0])
-            )
-            rebuilt = aircraft_sessions(logged.join(aircraft, "icao_24bit").where("pulled_at >= since"))
-            closed = (
-                recent.join(aircraft, "icao_24bit", "left")
-                .where("since IS NULL OR session_end < since")
-                .drop("since")
-            )
+
+            def with_since(table: DataFrame) -> DataFrame:
+                return look_up(table, aircraft, {"icao_24bit": "icao_24bit"}, {"since": "since"})
+
+            oldest_date = aircraft.select(utc_date(F.min("since"))).first()[0]
+            logged = self.log.read(_from_date(self.log, oldest_date))
+            rebuilt = aircraft_sessions(with_since(logged).where("pulled_at >= since"))
+            closed = with_since(recent).where("since IS NULL OR session_end < since").drop("since")
             current = closed.unionByName(rebuilt.withColumn("date", utc_date("session_end")))
             self.sessions.replace(dates, current, change)
 
@@ -86,6 +87,8 @@ class DestinationChanges(StreamJob):
     log, which skips the files of older flights wherever ids rise with time.
     """
 
+    columns = ("flight_id", "pulled_at", "landed_at", DESTINATION)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         filing = schema(
@@ -102,14 +105,11 @@ class DestinationChanges(StreamJob):
         self.log = PartitionedTable(spark, f"{folder}/destinations", filing, ["date"])
         self.changes = PartitionedTable(spark, f"{folder}/changes", diversion, ["date"])
 
-    def prepare(self, flights: DataFrame) -> DataFrame:
-        return flights.withColumn("date", utc_date("pulled_at")).select(*self.log.schema.names)
-
     def apply(self, rows: DataFrame, change: str) -> None:
         lowest, highest = rows.select(F.min("flight_id"), F.max("flight_id")).first()
         if lowest is None:
             return
-        self.log.append(rows, change)
+        self.log.append(sightings(rows).withColumn("date", utc_date("pulled_at")), change)
         flight_ids = rows.select("flight_id").distinct()
 
         def of_these_flights(table: PartitionedTable) -> DataFrame:
