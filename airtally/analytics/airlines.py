@@ -66,40 +66,47 @@ def airline_leader_streaks(flights: DataFrame) -> DataFrame:
 def airline_trailing_activity(flights: DataFrame) -> DataFrame:
     """Every airline at every snapshot, zeros included, with its mean and peak of 24 hours.
 
-    The result is dense by definition. It is laid out day by day: each airline is dealt to the days
-    with data and meets that day's snapshots in an equi-join.
+    The last 24 hours are today so far and the rest of yesterday. Both are running aggregates
+    within one day, so a row costs the same however close together the snapshots lie.
     """
+    both_days = _activity_grid(flights).selectExpr(
+        AIRLINE,
+        "pulled_at",
+        f"pmod(unix_micros(pulled_at), {DAY_MICROS}) AS time",
+        "stack(2, day, active_flights, NULL, day + 1, NULL, active_flights)"
+        " AS (day, today, yesterday)",
+    )
+    day = Window.partitionBy(AIRLINE, "day")
+    so_far = day.orderBy("time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    the_rest = day.orderBy(F.desc("time")).rangeBetween(Window.unboundedPreceding, -1)
+    total = F.sum("today").over(so_far) + F.zeroifnull(F.sum("yesterday").over(the_rest))
+    snapshots = F.count("today").over(so_far) + F.count("yesterday").over(the_rest)
+    peak = F.greatest(F.max("today").over(so_far), F.max("yesterday").over(the_rest))
+    return (
+        both_days.select(AIRLINE, "pulled_at", "today", F.try_divide(total, snapshots), peak)
+        .toDF(AIRLINE, "pulled_at", "active_flights", "avg_24h", "peak_24h")
+        .where("active_flights IS NOT NULL")
+    )
+
+
+def _activity_grid(flights: DataFrame) -> DataFrame:
+    """Each airline is dealt to the days with data and meets that day's snapshots there."""
     # Rejected rows are counted under a null airline, so that their snapshots aren't lost.
     airline = F.when(is_clean_flight(), F.col(AIRLINE)).alias(AIRLINE)
     counts = materialize(tally(flights, "pulled_at", airline, name="active_flights"))
-    snapshots = counts.select("pulled_at", epoch_day("pulled_at").alias("day")).distinct()
-    days = snapshots.select(F.collect_set("day")).scalar()
-    # A fixed task count: the airlines are few, and would be merged into one task before they grow.
+    counts = counts.withColumn("day", epoch_day("pulled_at"))
+    # A fixed task count: these few rows would be merged into one task before they multiply.
     tasks = int(flights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grid = (
+    return (
         counts.select(AIRLINE)
         .dropna()
         .distinct()
-        .repartition(tasks, AIRLINE)
-        .withColumn("days", days)
+        .withColumn("days", counts.select(F.collect_set("day")).scalar())
         .select(AIRLINE, F.explode("days").alias("day"))
-        .join(snapshots, "day")
-    )
-    last_24_hours = (
-        Window.partitionBy(AIRLINE)
-        .orderBy(F.unix_micros("pulled_at"))
-        .rangeBetween(1 - DAY_MICROS, Window.currentRow)
-    )
-    return (
-        grid.join(counts, [AIRLINE, "pulled_at"], "left")
+        .repartition(tasks, AIRLINE, "day")
+        .join(counts.select("pulled_at", "day").distinct(), "day")
+        .join(counts.drop("day"), [AIRLINE, "pulled_at"], "left")
         .fillna({"active_flights": 0})
-        .select(
-            AIRLINE,
-            "pulled_at",
-            "active_flights",
-            F.avg("active_flights").over(last_24_hours).alias("avg_24h"),
-            F.max("active_flights").over(last_24_hours).alias("peak_24h"),
-        )
     )
 
 

@@ -143,6 +143,7 @@ def airport_list_changes(airport_pulls: DataFrame) -> DataFrame:
             "compared_at AS pulled_at",
             "iata",
             "change",
-            "if(change = 'changed', concat_ws(',', sort_array(differing)), NULL) AS changed_columns",
+            "if(change = 'changed', concat_ws(',', sort_array(differing)), NULL)"
+            " AS changed_columns",
         )
     )

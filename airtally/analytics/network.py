@@ -124,8 +124,8 @@ def earliest_arrival_from_hub(
 def airport_communities(flights: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Regions of airports that mostly exchange flights among themselves.
 
-    One row per airport on a route. ``community`` is the region's busiest airport, ``flights`` counts
-    the airport's arrivals and departures, and ``internal_share`` those that stay in the region.
+    One row per airport on a route. ``community`` is the region's busiest airport. ``flights`` are
+    the airport's arrivals and departures, of which ``internal_share`` stay in the region.
     """
     routes = materialize(_routes_by_flights(flights))
     labels = louvain(routes, resolution)

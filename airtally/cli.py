@@ -104,11 +104,11 @@ def _stream(spark: SparkSession, options: Options) -> None:
     tables = Tables(spark, options.input)
     lists = [tables.clean_airports if name == "airports" else tables[name] for name in needed]
     job = job_class(spark, options.output, *lists)
+    source = (options.landing, options.max_files, options.horizon)
     if options.every:
-        query = job.start(options.landing, options.max_files, processingTime=options.every)
-        query.awaitTermination()
+        job.start(*source, processingTime=options.every).awaitTermination()
     else:
-        job.catch_up(options.landing, options.max_files)
+        job.catch_up(*source)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -159,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--input", help=folders["--input"])
     stream.add_argument("--every", help="keep running at an interval such as '1 minute'")
     stream.add_argument("--max-files", type=int, help="most files to take into one batch")
+    stream.add_argument("--horizon", help="drop state and rows older than, for example, '7 days'")
     return parser
 
 

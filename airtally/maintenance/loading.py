@@ -1,8 +1,10 @@
 """Load feeds into the snapshot store."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtally.concurrency import run_together
 from airtally.schemas import TABLES, TEXT, schema
@@ -33,6 +35,23 @@ class FeedArchive:
         run_together(self.store.spark, writes)
 
 
+def append_feeds(
+    spark: SparkSession, folder: str, feeds: Mapping[str, Sequence[DataFrame]]
+) -> DataFrame:
+    """Append each feed's batches, in turn, to the store of its name.
+
+    Returns what the stores then hold per hour, with the feed's name as ``dataset``.
+    """
+
+    def append(name: str) -> DataFrame:
+        store = SnapshotStore(spark, f"{folder}/{name}", feeds[name][0].schema)
+        for batch in feeds[name]:
+            store.add(batch)
+        return store.inventory().select(F.lit(name).alias("dataset"), "*")
+
+    return reduce(DataFrame.union, run_together(spark, (partial(append, name) for name in feeds)))
+
+
 def load_batches(store: SnapshotStore, batches: Mapping[str, DataFrame]) -> list[str]:
     """Append the batches that the store hasn't recorded as done, and return their names.
 

@@ -13,17 +13,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.concurrency import run_together
 from airtally.functions.clock import epoch_day
 from airtally.models.inputs import newest_day
-from airtally.operators.lookup import WEIGHT, tally
+from airtally.operators.lookup import WEIGHT, look_up, tally
 from airtally.operators.ranking import best_per_group
 from airtally.scratch import materialize
 
 Contexts = Sequence[Sequence[str]]
 
-_COMMONEST = f"min_by(actual, struct(-{WEIGHT}, actual))"
-
 
 def predict_by_vote(
     cases: DataFrame,
@@ -36,17 +33,17 @@ def predict_by_vote(
     predict the last one. ``describe`` may append finite numbers to the options' array ``features``.
     """
     training = cases.where("split = 'train'")
-
-    def rehearse() -> Column:
-        is_last = epoch_day("pulled_at") == newest_day(training)
-        earlier_rules = _rules(training.where(~is_last), contexts)
-        return _learned_score(describe(_options(training.where(is_last), contexts, earlier_rules)))
-
-    score, rules = run_together(cases.sparkSession, [rehearse, lambda: _rules(training, contexts)])
-    options = describe(_options(cases, contexts, rules))
+    training = training.withColumn("is_last", epoch_day("pulled_at") == newest_day(training))
+    rules = _rules(training, contexts)
+    rehearsal = _options(training.where("is_last"), contexts, rules.select("context", "earlier.*"))
+    score = _learned_score(describe(rehearsal))
+
+    # With broadcast rules, a case's votes are then counted and compared where they arise.
+    cases = cases.repartition("flight_id")
+    options = describe(_options(cases, contexts, rules.select("context", "overall.*")))
     scored = options.select("flight_id", "candidate", score.alias("score"))
     best = best_per_group(scored, ["flight_id"], [F.desc("score"), "candidate"])
-    commonest = tally(training, "actual").selectExpr(_COMMONEST).scalar()
+    commonest = tally(training, "actual").selectExpr(_commonest(WEIGHT)).scalar()
     return cases.join(best, "flight_id", "left").select(
         "flight_id", "split", "actual", F.coalesce("candidate", commonest).alias("predicted")
     )
@@ -58,28 +55,41 @@ def _in_contexts(cases: DataFrame, contexts: Contexts) -> DataFrame:
         for rule, columns in enumerate(contexts)
     )
     numbered = F.posexplode(F.array(*keys)).alias("rule", "context")
-    return cases.select("flight_id", "actual", numbered)
+    return cases.select("*", numbered)
 
 
 def _rules(training: DataFrame, contexts: Contexts) -> DataFrame:
+    """Each context's rule twice, from one count: ``overall``, and from the ``earlier`` dates."""
+
+    def rule(votes: str) -> Column:
+        confidence = f"max({votes}) / (sum({votes}) + 1) AS confidence"
+        return F.expr(f"struct({_commonest(votes)} AS candidate, {confidence}) AS {votes}")
+
     return materialize(
-        tally(_in_contexts(training, contexts), "context", "actual")
+        _in_contexts(training, contexts)
+        .groupBy("context", "actual")
+        .agg(F.expr("count(*) AS overall"), F.expr("count_if(NOT is_last) AS earlier"))
         .groupBy("context")
-        .agg(
-            F.expr(f"{_COMMONEST} AS candidate"),
-            F.expr(f"max({WEIGHT}) / (sum({WEIGHT}) + 1) AS confidence"),
-        )
+        .agg(rule("overall"), rule("earlier"))
     )
 
 
+def _commonest(votes: str) -> str:
+    return f"min_by(actual, struct(-{votes}, actual))"
+
+
 def _options(cases: DataFrame, contexts: Contexts, rules: DataFrame) -> DataFrame:
-    by_rule = [F.expr(f"max(if(rule = {rule}, confidence, 0))") for rule in range(len(contexts))]
-    return (
-        _in_contexts(cases, contexts)
-        .join(rules, "context")
-        .groupBy("flight_id", "actual", "candidate")
-        .agg(F.array(*by_rule, *map(F.sqrt, by_rule)).alias("features"))
+    votes = look_up(
+        _in_contexts(cases, contexts),
+        rules.where("confidence > 0"),
+        {"context": "context"},
+        {"candidate": "candidate", "confidence": "confidence"},
+        "inner",
     )
+    by_rule = [f"max(if(rule = {rule}, confidence, 0))" for rule in range(len(contexts))]
+    features = ", ".join([*by_rule, *(f"sqrt({vote})" for vote in by_rule)])
+    options = votes.groupBy("flight_id", "actual", "candidate")
+    return options.agg(F.expr(f"array({features}) AS features"))
 
 
 def _learned_score(options: DataFrame) -> Column:

@@ -23,10 +23,11 @@ _STARTS = 6
 def flight_phase_clusters(flights: DataFrame, phases: int = PHASES) -> DataFrame:
     """Each sighting's ``cluster`` by standardised altitude, ground speed and vertical speed.
 
-    Clusters are numbered from 0 by rising mean altitude. Sightings that lack a reading are left out.
+    Clusters are numbered from 0 by rising mean altitude. Incomplete sightings are left out.
     """
     readings = materialize(sightings(flights, _READINGS).dropna(subset=_READINGS))
-    moments = readings.selectExpr(*(f"(avg({name}), stddev_pop({name}))" for name in _READINGS)).first()
+    spreads = (f"(avg({name}), stddev_pop({name}))" for name in _READINGS)
+    moments = readings.selectExpr(*spreads).first()
     if moments[0][0] is None:
         return readings.selectExpr(*SIGHTING_KEY, "0 AS cluster")
     scaled = readings.withColumns(

@@ -43,8 +43,9 @@ def predict_remaining_minutes(flights: DataFrame, raw_airports: DataFrame) -> Da
     training = cases.where("split = 'train'")
     if training.isEmpty():
         return cases.selectExpr(*known, "double(NULL) AS predicted_minutes")
-    model = LinearRegression(labelCol="actual_minutes", solver="normal", regParam=1e-3).fit(training)
-    return model.transform(cases).selectExpr(*known, "greatest(prediction, 0) AS predicted_minutes")
+    learner = LinearRegression(labelCol="actual_minutes", solver="normal", regParam=1e-3)
+    predicted = learner.fit(training).transform(cases)
+    return predicted.selectExpr(*known, "greatest(prediction, 0) AS predicted_minutes")
 
 
 def _situation() -> list[Column]:
@@ -52,7 +53,9 @@ def _situation() -> list[Column]:
     to_go = F.when(is_valid_position(), haversine_km(AIRCRAFT, DESTINATION_POSITION))
     off_course = angle_between(bearing(AIRCRAFT, DESTINATION_POSITION), F.col("heading"))
     guidance = (
-        F.when(to_go.isNull(), "none").when(off_course <= _ON_COURSE_DEGREES, "sure").otherwise("vague")
+        F.when(to_go.isNull(), "none")
+        .when(off_course <= _ON_COURSE_DEGREES, "sure")
+        .otherwise("vague")
     )
     rate = F.col("vertical_speed")
     phase = (

@@ -33,7 +33,8 @@ def louvain(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
         merged = materialize(_contracted(graph, labels))
         gain = _surplus(merged, chance) - surplus
         if gain > 0:
-            graph, members, surplus = merged, _labelled(members, "community", labels), surplus + gain
+            graph, surplus = merged, surplus + gain
+            members = _labelled(members, "community", labels)
     # Merging whole groups strands single nodes on the wrong side; let them move once more.
     members = materialize(members)
     polished = materialize(_sweep(links, members, chance, only_to_larger=False))
@@ -53,13 +54,14 @@ def _labelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def _contracted(graph: DataFrame, labels: DataFrame) -> DataFrame:
-    return tally(_labelled(_labelled(graph, "source", labels), "target", labels), "source", "target")
+    between_communities = _labelled(_labelled(graph, "source", labels), "target", labels)
+    return tally(between_communities, "source", "target")
 
 
 def _surplus(graph: DataFrame, chance: float) -> float:
     """The weight inside the nodes beyond what chance would put there: modularity, unscaled."""
-    inside = weight_where(F.expr("source = target"))
-    nodes = graph.groupBy("source").agg((inside - F.pow(F.sum(WEIGHT), 2) * chance).alias("surplus"))
+    inside, expected = weight_where(F.expr("source = target")), F.pow(F.sum(WEIGHT), 2) * chance
+    nodes = graph.groupBy("source").agg((inside - expected).alias("surplus"))
     return nodes.select(F.sum("surplus")).first()[0] or 0.0
 
 
@@ -69,6 +71,7 @@ def _sweep(graph: DataFrame, labels: DataFrame, chance: float, only_to_larger: b
     staying = labels.selectExpr("node AS source", "community AS target", f"0L AS {WEIGHT}")
     ties = tally(to_neighbours.unionByName(staying), "source", "target")
     volumes = labels.groupBy("community").agg(F.sum("strength")).toDF("option", "volume")
+    expected = f"{chance:.17e} * strength * (volume - if(option = community, strength, 0))"
     options = (
         ties.toDF("node", "option", "tie")
         .join(labels, "node")
@@ -77,7 +80,7 @@ def _sweep(graph: DataFrame, labels: DataFrame, chance: float, only_to_larger: b
             "node",
             "strength",
             "option = community AS stays",
-            f"tie - {chance:.17e} * strength * (volume - if(option = community, strength, 0)) AS fit",
+            f"tie - {expected} AS fit",
             "struct(volume, xxhash64(option) AS lot, option) AS place",
         )
     )

@@ -1,4 +1,4 @@
-SELECT *, CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AS is_object
+SELECT *, if(json_valid(payload), json_type(payload) = 'OBJECT', false) AS is_object
 FROM (
     SELECT 'flights' AS feed, file_name, make_timestamp(epoch_us(pulled_at)) AS pulled_at, payload
     FROM flight_lines

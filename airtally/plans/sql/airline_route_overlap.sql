@@ -1,5 +1,6 @@
 WITH served AS (
-    SELECT DISTINCT airline_icao, list_sort([origin_airport_iata, destination_airport_iata]) AS route
+    SELECT DISTINCT airline_icao,
+           list_sort([origin_airport_iata, destination_airport_iata]) AS route
     FROM clean
     WHERE origin_airport_iata <> destination_airport_iata
 ), sized AS (

@@ -1,6 +1,7 @@
 WITH fixes AS (
     SELECT flight_id, pulled_at, lat, lon,
-           coalesce(lag(lat) OVER w, lat) AS lat_before, coalesce(lag(lon) OVER w, lon) AS lon_before,
+           coalesce(lag(lat) OVER w, lat) AS lat_before,
+           coalesce(lag(lon) OVER w, lon) AS lon_before,
            first(lat) OVER w AS first_lat, first(lon) OVER w AS first_lon
     FROM sightings
     WHERE has_position

@@ -2,13 +2,9 @@ WITH loaded AS (
     SELECT 'flights' AS dataset, pulled_at FROM feed
     UNION ALL SELECT 'airports', pulled_at FROM airport_lists
     UNION ALL SELECT 'airlines', pulled_at FROM airline_lists
-), appended AS (
-    SELECT * FROM loaded
-    UNION ALL
-    SELECT * FROM loaded QUALIFY pulled_at = max(pulled_at) OVER (PARTITION BY dataset)
 )
 SELECT dataset, strftime(pulled_at, '%Y-%m-%d') AS situationdate,
        strftime(pulled_at, '%H') AS heure, count(*) AS row_count,
        count(DISTINCT pulled_at) AS snapshots, max(pulled_at) AS newest
-FROM appended
+FROM loaded
 GROUP BY ALL

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from airtally.analytics.report import as_report, six_answers
 from airtally.concurrency import run_together
-from airtally.functions.clock import instant_at, is_late, utc_date
-from airtally.maintenance.loading import FeedArchive, load_batches
+from airtally.functions.clock import is_late, utc_date
+from airtally.maintenance.loading import FeedArchive, append_feeds, load_batches
 from airtally.maintenance.masters import AirlineNameHistory, AirportMaster, FlightStates
 from airtally.maintenance.rewriting import compact, merge_flights
 from airtally.operators.lookup import tally
@@ -81,20 +81,9 @@ def published_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the three stores hold per hour after a full load and a rerun of the newest pull."""
-    tables = Tables(spark, data_dir)
-
-    def load(dataset: str, table: str) -> DataFrame:
-        rows = tables[table]
-        store = SnapshotStore(spark, scratch_folder(spark, dataset), rows.schema)
-        store.add(rows)
-        newest = rows.select(F.unix_micros(F.max("pulled_at"))).first()[0]
-        store.add(rows.where(F.col("pulled_at") == instant_at(newest)))
-        return store.inventory().select(F.lit(dataset).alias("dataset"), "*")
-
-    sources = {"flights": "flights", "airports": "airport_pulls", "airlines": "airline_pulls"}
-    loads = (partial(load, dataset, table) for dataset, table in sources.items())
-    return reduce(DataFrame.union, run_together(spark, loads))
+    """Append all snapshots of the three feeds to their stores and report what each hour holds."""
+    feeds = {name: [rows] for name, rows in Tables(spark, data_dir).pulled_feeds().items()}
+    return append_feeds(spark, scratch_folder(spark, "stores"), feeds)
 
 
 def resumed_load(spark: SparkSession, data_dir: str) -> DataFrame:

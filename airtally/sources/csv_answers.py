@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from airtally.concurrency import run_together
+from airtally.sources.files import Location
 
 _DIALECT = {
     "header": "true",
@@ -20,7 +21,7 @@ _DIALECT = {
 }
 
 # The leading airline's folder shows the latest publication; the other folders accumulate.
-_SAVE_MODES = {"top_airline": "overwrite"}
+_OVERWRITTEN = "top_airline"
 
 
 def write_csv(rows: DataFrame, folder: str, mode: str = "append") -> None:
@@ -36,12 +37,23 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 
 
 def publish_answers(spark: SparkSession, answers: Mapping[str, DataFrame], folder: str) -> None:
-    """Write each answer to the subfolder of its name."""
-    writes = (
-        partial(write_csv, rows, f"{folder}/{name}", _SAVE_MODES.get(name, "append"))
-        for name, rows in answers.items()
-    )
-    run_together(spark, writes)
+    """Write each answer to the subfolder of its name: one overwrites it, the others append."""
+    root = Location(spark, folder)
+
+    def publish(name: str) -> None:
+        if name == _OVERWRITTEN:
+            _overwrite(answers[name], root / name, root / "_replaced" / uuid4().hex)
+        else:
+            write_csv(answers[name], (root / name).path)
+
+    run_together(spark, (partial(publish, name) for name in answers))
+
+
+def _overwrite(rows: DataFrame, folder: Location, aside: Location) -> None:
+    """Spark's own overwrite deletes first, so a failed write would leave no answer at all."""
+    write_csv(rows, (aside / "new").path)
+    folder.move_to(aside / "old")
+    (aside / "new").move_to(folder)
 
 
 def read_answers(

@@ -27,6 +27,11 @@ class Tables:
             return self["flight_lines"]
         return self["list_lines"].where(F.col("feed") == feed.name)
 
+    def pulled_feeds(self) -> dict[str, DataFrame]:
+        """All snapshots of the three feeds, by the feed's name."""
+        tables = {"flights": "flights", "airports": "airport_pulls", "airlines": "airline_pulls"}
+        return {feed: self[table] for feed, table in tables.items()}
+
     @cached_property
     def countries(self) -> Countries:
         """The three tables that lead from a country's name to its continent."""

@@ -20,7 +20,7 @@ REPLAY_WAVES = 3
 class StreamJob(ABC):
     """Keeps tables in ``folder`` current from arriving files, by default Parquet files of flights.
 
-    No job uses a watermark: rows arrive up to days late, and none may be dropped silently. A batch
+    Rows arrive up to days late, so by default there is no watermark and no row is too late. A batch
     reaches each table as a change named after the batch, so one that is replayed after a failure
     takes effect once. The saved progress lies next to the tables and must stay with them.
     """
@@ -50,28 +50,44 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def start(
-        self, landing: str, max_files: int | None = None, **trigger: str | bool
+        self,
+        landing: str,
+        max_files: int | None = None,
+        horizon: str | None = None,
+        **trigger: str | bool,
     ) -> StreamingQuery:
-        """Start from the saved progress, for example with ``processingTime="1 minute"``."""
+        """Start from the saved progress, for example with ``processingTime="1 minute"``.
+
+        A ``horizon`` such as '7 days' bounds the streaming state of the jobs that have one: they
+        forget snapshots that lie further behind the newest, and ignore rows that come for them.
+        """
         reader = self.spark.readStream
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
+        rows = self.source(reader, landing)
+        if horizon and self._has_state:
+            rows = rows.withWatermark("pulled_at", horizon)
         sink = (
-            self.prepare(self.source(reader, landing))
+            self.prepare(rows)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self._on_batch)
         )
         return (sink.trigger(**trigger) if trigger else sink).start()
 
-    def catch_up(self, landing: str, max_files: int | None = None) -> None:
+    def catch_up(
+        self, landing: str, max_files: int | None = None, horizon: str | None = None
+    ) -> None:
         """Process the files that have landed since the last run, then stop."""
-        self.start(landing, max_files, availableNow=True).awaitTermination()
+        self.start(landing, max_files, horizon, availableNow=True).awaitTermination()
+
+    @property
+    def _has_state(self) -> bool:
+        return self.output_mode == "update"
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         # Staging updates the streaming state exactly once, however often the job reads the batch.
-        has_state = self.output_mode == "update"
-        with staged(self.spark, batch) if has_state else nullcontext(batch) as rows:
+        with staged(self.spark, batch) if self._has_state else nullcontext(batch) as rows:
             self.apply(rows, f"batch-{number}")
 
 

@@ -69,3 +69,8 @@ def data_files(folder: Path) -> set[Path]:
     """The Parquet files below a folder that a reader of its tables sees."""
     files = (path.relative_to(folder) for path in folder.rglob("*.parquet"))
     return {path for path in files if not any(part.startswith("_") for part in path.parts)}
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()

@@ -47,7 +47,8 @@ def test_a_long_chain_is_one_component_and_a_loop_is_its_own(spark):
 
 def test_many_short_edges_beat_one_long_one(spark):
     chain = "abcdefghijkl"
-    edges = [(*link, 1) for link in pairwise(chain)] + [("a", "k", 50), ("l", "a", 0), ("z", "a", 1)]
+    edges = [(*link, 1) for link in pairwise(chain)]
+    edges += [("a", "k", 50), ("l", "a", 0), ("z", "a", 1)]
     start = spark.createDataFrame([("a", 0)], "node string, cost long")
     reached = least_costs(start, spark.createDataFrame(edges, EDGES), F.expr("cost + weight"))
     assert rows_of(reached) == [(node, cost) for cost, node in enumerate(chain)]

@@ -1,14 +1,16 @@
 """Every ready-made job on realistic, awkward and empty tables, against its SQL where it has any."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
 
 from airtally.plans.catalog import all_jobs, has_sql
-from tests.comparison import assert_same_rows, stated_result
+from tests.comparison import assert_same_rows, plan_of, stated_result
 
 JOBS = all_jobs()
+UNSCALABLE = "CartesianProduct|NestedLoopJoin|EvalPython"
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +23,10 @@ def results(request, spark, folders):
     """The selected jobs, started together: one at a time would leave most cores idle."""
 
     def run(job: str, tables: str) -> pa.Table:
-        return JOBS[job](spark, folders[tables]).toArrow()
+        result = JOBS[job](spark, folders[tables])
+        rows = result.toArrow()
+        assert not re.search(UNSCALABLE, plan_of(result))
+        return rows
 
     selected = dict.fromkeys(
         (test.callspec.params["job"], test.callspec.params["tables"])

@@ -117,7 +117,8 @@ def test_held_out_labels_are_never_learned(spark, predict, label):
     newest = [flight(number, 3000, **{label: "NEW"}) for number in range(1, 9)]
     with_past = frame(spark, "flights", [flight(0, **{label: "OLD"}), *newest])
     assert set(rows_of(predict(with_past, airports), "predicted")) == {("OLD",)}
-    assert set(rows_of(predict(frame(spark, "flights", newest), airports), "predicted")) == {(None,)}
+    without_past = frame(spark, "flights", newest)
+    assert set(rows_of(predict(without_past, airports), "predicted")) == {(None,)}
 
 
 def test_remaining_minutes_are_unknown_without_earlier_arrivals(spark):

@@ -14,7 +14,7 @@ from airtally.streaming.aggregates import AirlineLeaderboard, RegionalCounts, Sl
 from airtally.streaming.ingest import DistinctReports, LandedLineIngest, SnapshotIngest
 from airtally.streaming.job import StreamJob
 from airtally.streaming.timelines import AircraftSessions, DestinationChanges
-from tests.builders import TICK, arrow_table, at, awkward_tables, flight, rows_of
+from tests.builders import TICK, arrow_table, at, awkward_tables, flight, frame, rows_of
 from tests.comparison import ask, assert_same_rows, data_files, stated_result
 
 STREAMS = {
@@ -34,11 +34,11 @@ STREAMS = {
 }
 
 
-def deliver(job: StreamJob, landing: Path, *rows: dict) -> None:
+def deliver(job: StreamJob, landing: Path, *rows: dict, horizon: str | None = None) -> None:
     landing.mkdir(exist_ok=True)
     name = f"{len(list(landing.iterdir()))}.parquet"
     pq.write_table(arrow_table("flights", rows), landing / name)
-    job.catch_up(str(landing))
+    job.catch_up(str(landing), horizon=horizon)
 
 
 def failing_after_its_work(job: StreamJob) -> StreamJob:
@@ -90,6 +90,13 @@ def test_overdue_rows_are_set_aside_whole(finished, awkward_dir):
     assert rows_of(set_aside, "flight_id") == sorted(ask(awkward_dir, overdue))
 
 
+def test_a_horizon_closes_old_snapshots_and_leaves_recent_ones_open(spark, tmp_path):
+    job = AirlineLeaderboard(spark, f"{tmp_path}/job", frame(spark, "airlines", []))
+    for number in (1, 2):
+        deliver(job, tmp_path / "landing", flight(number), flight(number, 3000), horizon="1 day")
+    assert rows_of(job.result(), "pulled_at", "active_flights") == [(at(0), 1), (at(3000), 2)]
+
+
 def test_a_late_row_joins_two_sessions(spark, tmp_path):
     job = AircraftSessions(spark, f"{tmp_path}/job")
     deliver(job, tmp_path / "landing", flight(1, 1350), flight(2, 1530), flight(2, 1620 + TICK))
