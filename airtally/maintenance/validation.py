@@ -23,8 +23,11 @@ class ValidatedFlights:
 
     def add(self, flights: DataFrame, change: str | None = None) -> None:
         """Validate and append rows, unchanged."""
-        faults = (F.when(~is_known(code), f"bad_{role}") for role, code in FLIGHT_CODES.items())
-        judged = flights.withColumn("reasons", F.array_compact(F.array(*faults))).withColumns(
+        faults = (
+            F.when(is_known(code), "").otherwise(f"bad_{role}")
+            for role, code in FLIGHT_CODES.items()
+        )
+        judged = flights.withColumn("reasons", F.array_remove(F.array(*faults), "")).withColumns(
             {
                 "verdict": F.expr("if(size(reasons) = 0, 'clean', 'quarantine')"),
                 "situationdate": utc_date("pulled_at"),

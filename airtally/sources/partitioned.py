@@ -11,8 +11,8 @@ The folder stays plain Parquet for any other reader. One job may use a table at
 import json
 import posixpath
 import re
-from collections.abc import Iterable, Sequence
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, islice
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -40,14 +40,12 @@ class PartitionedTable:
     def partitions(self) -> list[str]:
         """The stored partitions in sorted order."""
         self.finish()
-        folders = [""]
-        for column in self.partition_by:
-            folders = [
-                f"{folder}{name}/"
-                for folder in folders
-                for name in _partition_folders(self.root / folder, column)
-            ]
-        return [folder.rstrip("/") for folder in folders]
+        return sorted(self._last_first("", self.partition_by))
+
+    def last_partitions(self, count: int) -> list[str]:
+        """The end of ``partitions``, found without listing the earlier ones."""
+        self.finish()
+        return sorted(islice(self._last_first("", self.partition_by), count))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to. The calendar bounds their number."""
@@ -126,6 +124,13 @@ class PartitionedTable:
         if self._pending.exists():
             self._pending.move_to(self._changes / self.publish() / "done.json")
 
+    def _last_first(self, folder: str, columns: Sequence[str]) -> Iterator[str]:
+        if not columns:
+            yield folder
+            return
+        for name in reversed(_partition_folders(self.root / folder, columns[0])):
+            yield from self._last_first(posixpath.join(folder, name), columns[1:])
+
     def _fewest_folders(self, partitions: Iterable[str]) -> list[str]:
         """The stored ones of ``partitions``; a parent stands in where it holds no others.
 

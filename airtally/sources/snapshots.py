@@ -36,7 +36,7 @@ class SnapshotStore(PartitionedTable):
 
     def latest(self) -> DataFrame:
         """The newest snapshot. Its hour is found from folder names, and only that hour is read."""
-        hour = self.read(self.partitions()[-1:])
+        hour = self.read(self.last_partitions(1))
         newest = hour.select(F.max("current_datetime")).scalar()
         return hour.where(F.col("current_datetime") == newest)
 

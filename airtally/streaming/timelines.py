@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from airtally.analytics.tracks import SESSION_GAP_MINUTES, aircraft_sessions, destination_changes
 from airtally.functions.clock import utc_date
-from airtally.functions.codes import is_aircraft_address
+from airtally.functions.codes import is_aircraft_address, known_or_null
 from airtally.operators.lookup import look_up
-from airtally.operators.sightings import sightings
 from airtally.schemas import DESTINATION, INSTANT, LONG, TEXT, schema
 from airtally.scratch import staged
 from airtally.sources.partitioned import PartitionedTable
@@ -83,8 +82,9 @@ def _from_date(table: PartitionedTable, date: str) -> list[str]:
 class DestinationChanges(StreamJob):
     """Diversions. A late or corrected row may add, move or withdraw one.
 
-    A batch replaces all changes of its flights. The range of its flight ids reaches the scan of the
-    log, which skips the files of older flights wherever ids rise with time.
+    Only the few flights that have ever filed two destinations can have changes, and a batch
+    recomputes just those among its own. To find them, the range of its flight ids reaches the scan
+    of the log, which skips the files of older flights wherever ids rise with time.
     """
 
     columns = ("flight_id", "pulled_at", "landed_at", DESTINATION)
@@ -92,7 +92,12 @@ class DestinationChanges(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         filing = schema(
-            flight_id=LONG, pulled_at=INSTANT, landed_at=INSTANT, **{DESTINATION: TEXT}, date=TEXT
+            flight_id=LONG,
+            pulled_at=INSTANT,
+            landed_at=INSTANT,
+            destination_airport_iata=TEXT,
+            batch=TEXT,
+            date=TEXT,
         )
         diversion = schema(
             flight_id=LONG,
@@ -109,18 +114,29 @@ class DestinationChanges(StreamJob):
         lowest, highest = rows.select(F.min("flight_id"), F.max("flight_id")).first()
         if lowest is None:
             return
-        self.log.append(sightings(rows).withColumn("date", utc_date("pulled_at")), change)
-        flight_ids = rows.select("flight_id").distinct()
-
-        def of_these_flights(table: PartitionedTable) -> DataFrame:
-            in_range = table.read().where(F.col("flight_id").between(lowest, highest))
-            return in_range.join(flight_ids, "flight_id", "semi")
-
-        recomputed = destination_changes(of_these_flights(self.log))
-        with staged(self.spark, recomputed.withColumn("date", utc_date("pulled_at"))) as revised:
-            dates = self.changes.partitions_of(of_these_flights(self.changes).unionByName(revised))
-            others = self.changes.read(dates).join(flight_ids, "flight_id", "anti")
-            self.changes.replace(dates, others.unionByName(revised), change)
+        filings = rows.withColumns({"batch": F.lit(change), "date": utc_date("pulled_at")})
+        self.log.append(filings, change)
+        wavering = (
+            self.log.read()
+            .where(F.col("flight_id").between(lowest, highest))
+            .groupBy("flight_id")
+            .agg(
+                F.count_distinct(known_or_null(DESTINATION)).alias("destinations"),
+                F.bool_or(F.col("batch") == change).alias("is_affected"),
+                F.min("pulled_at").alias("first_seen"),
+            )
+            .where("is_affected AND destinations > 1")
+        )
+        with staged(self.spark, wavering) as affected:
+            first_date = affected.select(utc_date(F.min("first_seen"))).first()[0]
+            if first_date is not None:
+                self._recompute(affected, _from_date(self.log, first_date), change)
+
+    def _recompute(self, flights: DataFrame, dates: list[str], change: str) -> None:
+        filings = look_up(self.log.read(dates), flights, {"flight_id": "flight_id"}, {}, "inner")
+        revised = destination_changes(filings).withColumn("date", utc_date("pulled_at"))
+        others = self.changes.read(dates).join(flights, "flight_id", "anti")
+        self.changes.replace(dates, others.unionByName(revised), change)
 
     def result(self) -> DataFrame:
         return self.changes.read().drop("date")

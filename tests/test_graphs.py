@@ -14,6 +14,8 @@ from tests.builders import rows_of
 from tests.comparison import ask
 
 EDGES = "source string, target string, weight long"
+ROUTES = """SELECT origin_airport_iata, destination_airport_iata, count(DISTINCT flight_id)
+    FROM clean WHERE origin_airport_iata <> destination_airport_iata GROUP BY ALL"""
 
 
 @pytest.mark.parametrize(
@@ -63,12 +65,25 @@ def test_a_ring_of_cliques_falls_into_its_cliques(spark):
     assert found == set(map(frozenset, cliques))
 
 
+def test_the_figures_of_airport_communities_follow_from_the_routes(spark, awkward_dir):
+    found = rows_of(airport_communities(spark, awkward_dir))
+    labels = {iata: community for iata, community, *_ in found}
+    flights, internal = Counter(), Counter()
+    for *ends, count in ask(awkward_dir, ROUTES):
+        for end in ends:
+            flights[end] += count
+            internal[end] += count * (labels[ends[0]] == labels[ends[1]])
+
+    def expected(iata: str) -> tuple:
+        members = sorted(other for other in flights if labels[other] == labels[iata])
+        share = pytest.approx(internal[iata] / flights[iata])
+        return iata, max(members, key=flights.get), len(members), flights[iata], share
+
+    assert found == [expected(iata) for iata in sorted(flights)]
+
+
 def test_airport_communities_divide_the_traffic_at_least_as_well_as_continents(spark, sample_dir):
-    routes = ask(
-        sample_dir,
-        "SELECT origin_airport_iata, destination_airport_iata, count(DISTINCT flight_id) FROM clean"
-        " WHERE origin_airport_iata <> destination_airport_iata GROUP BY ALL",
-    )
+    routes = ask(sample_dir, ROUTES)
 
     def modularity(labels: dict[str, str]) -> float:
         inside, volumes = 0, Counter()
