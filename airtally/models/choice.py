@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import epoch_day
-from airtally.models.inputs import newest_day
+from airtally.models.inputs import newest_day, weighted_sum
 from airtally.operators.lookup import WEIGHT, look_up, tally
 from airtally.operators.ranking import best_per_group
 from airtally.scratch import materialize
@@ -104,5 +104,5 @@ def _learned_score(options: DataFrame) -> Column:
     margins = F.expr("zip_with(right, features, (a, b) -> if(label = 1, a - b, b - a))")
     learner = LogisticRegression(fitIntercept=False, regParam=1e-2, maxIter=25, tol=1e-4)
     model = learner.fit(told.select("label", array_to_vector(margins).alias("features")))
-    terms = (f"features[{number}] * {weight:e}" for number, weight in enumerate(model.coefficients))
-    return F.expr(" + ".join(terms))
+    terms = (f"features[{number}]" for number in range(model.numFeatures))
+    return weighted_sum(terms, model.coefficients)

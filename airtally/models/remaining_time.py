@@ -8,14 +8,33 @@ from pyspark.sql import functions as F
 from airtally.analytics.tracks import final_ground_stays
 from airtally.functions.clock import minutes_between
 from airtally.functions.geo import AIRCRAFT, angle_between, bearing, haversine_km, is_valid_position
-from airtally.models.inputs import LEVEL_FLIGHT_RATE, located_airports, newest_day, split
+from airtally.models.inputs import (
+    LEVEL_FLIGHT_RATE,
+    located_airports,
+    newest_day,
+    split,
+    weighted_sum,
+)
 from airtally.operators.enrich import DESTINATION_POSITION, with_destination
 from airtally.operators.sightings import SIGHTING_KEY, sightings
 from airtally.schemas import DESTINATION
 from airtally.scratch import materialize
 
 _ON_COURSE_DEGREES = 20
-_KM_PER_MINUTE_AT_ONE_KNOT = 1.852 / 60
+
+# Distance is only as telling as the aircraft's heading confirms its filed destination.
+_NO_BEARING, _OFF_COURSE, _ON_COURSE = range(3)
+_TERMS = {
+    _NO_BEARING: ["1", "feet"],
+    _OFF_COURSE: ["1", "feet", "km_to_go"],
+    _ON_COURSE: ["1", "feet", "km_to_go", "km_to_go / knots"],
+}
+_FEATURES = [
+    f"double(if(guidance = {guidance} AND trend = {trend}, {term}, 0))"
+    for guidance, terms in _TERMS.items()
+    for trend in (-1, 0, 1)
+    for term in terms
+]
 
 
 def predict_remaining_minutes(flights: DataFrame, raw_airports: DataFrame) -> DataFrame:
@@ -30,6 +49,8 @@ def predict_remaining_minutes(flights: DataFrame, raw_airports: DataFrame) -> Da
     landings = final_ground_stays(seen).where("last_aloft IS NOT NULL")
     arrivals = landings.groupBy("flight_id").agg(F.min("pulled_at").alias("arrival"))
     bound = with_destination(airborne, located_airports(raw_airports), located=True)
+    to_go = F.when(is_valid_position(), haversine_km(AIRCRAFT, DESTINATION_POSITION))
+    bound = bound.withColumn("to_go", to_go)
     cases = materialize(
         bound.join(arrivals, "flight_id", "left").select(
             *SIGHTING_KEY,
@@ -37,48 +58,36 @@ def predict_remaining_minutes(flights: DataFrame, raw_airports: DataFrame) -> Da
             minutes_between("pulled_at", "arrival").alias("actual_minutes"),
             *_situation(),
         )
-    ).withColumn("features", _features())
+    )
 
     known = [*SIGHTING_KEY, "split", "actual_minutes"]
     training = cases.where("split = 'train'")
     if training.isEmpty():
         return cases.selectExpr(*known, "double(NULL) AS predicted_minutes")
     learner = LinearRegression(labelCol="actual_minutes", solver="normal", regParam=1e-3)
-    predicted = learner.fit(training).transform(cases)
-    return predicted.selectExpr(*known, "greatest(prediction, 0) AS predicted_minutes")
+    features = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})"))
+    model = learner.fit(training.withColumn("features", features))
+    predicted = F.greatest(weighted_sum(_FEATURES, model.coefficients) + model.intercept, F.lit(0))
+    return cases.select(*known, predicted.alias("predicted_minutes"))
 
 
 def _situation() -> list[Column]:
-    """A sighting in finite numbers: gaps get typical values and wild readings are clipped."""
-    to_go = F.when(is_valid_position(), haversine_km(AIRCRAFT, DESTINATION_POSITION))
+    """A sighting in finite numbers: gaps get typical values and wild readings are clipped.
+
+    ``trend`` is 1 in a climb, -1 in a descent and otherwise 0.
+    """
     off_course = angle_between(bearing(AIRCRAFT, DESTINATION_POSITION), F.col("heading"))
     guidance = (
-        F.when(to_go.isNull(), "none")
-        .when(off_course <= _ON_COURSE_DEGREES, "sure")
-        .otherwise("vague")
+        F.when(F.isnull("to_go"), _NO_BEARING)
+        .when(off_course <= _ON_COURSE_DEGREES, _ON_COURSE)
+        .otherwise(_OFF_COURSE)
     )
     rate = F.col("vertical_speed")
-    phase = (
-        F.when(rate > LEVEL_FLIGHT_RATE, "climb")
-        .when(rate < -LEVEL_FLIGHT_RATE, "descent")
-        .otherwise("level")
-    )
+    trend = F.when(rate > LEVEL_FLIGHT_RATE, 1).when(rate < -LEVEL_FLIGHT_RATE, -1).otherwise(0)
     return [
         guidance.alias("guidance"),
-        phase.alias("phase"),
-        F.zeroifnull(to_go).alias("km_to_go"),
+        trend.alias("trend"),
+        F.expr("coalesce(to_go, 0) AS km_to_go"),
         F.expr("least(greatest(coalesce(altitude, 20000), 0), 50000) AS feet"),
         F.expr("least(greatest(coalesce(ground_speed, 400), 100), 700) AS knots"),
     ]
-
-
-def _features() -> Column:
-    """Distance is only as telling as the aircraft's heading confirms its filed destination."""
-    terms = ["1", "feet", "km_to_go", f"km_to_go / (knots * {_KM_PER_MINUTE_AT_ONE_KNOT:e})"]
-    products = (
-        f"double(if(guidance = '{guidance}' AND phase = '{phase}', {term}, 0))"
-        for guidance, usable in (("sure", terms), ("vague", terms[:3]), ("none", terms[:2]))
-        for phase in ("climb", "level", "descent")
-        for term in usable
-    )
-    return array_to_vector(F.expr(f"array({', '.join(products)})"))

@@ -44,6 +44,14 @@ def test_nearest_neighbours_are_exact_at_any_density(spark, crowd):
     assert rows_of(found, "group", "id", "nearest.id", "nearest.distance_km") == expected
 
 
+def test_a_huge_crowd_on_one_spot_is_not_paired_up(spark):
+    crowd = spark.range(200_000).selectExpr(
+        "1 AS group", "id", "0D AS latitude", "0D AS longitude", "id AS payload"
+    )
+    found = nearest_neighbours(crowd, 100).groupBy("nearest.id", "nearest.distance_km").count()
+    assert rows_of(found) == [(0, 0, 199_999), (1, 0, 1)]
+
+
 @pytest.mark.parametrize("site_count", [0, 1, 60])
 def test_the_nearest_site_is_exact_however_far(spark, site_count):
     draw = random.Random(site_count)
