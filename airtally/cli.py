@@ -101,7 +101,7 @@ def _stream(spark: SparkSession, options: Options) -> None:
     job_class, needed = _STREAMS[options.name]
     if needed and not options.input:
         raise SystemExit(f"{options.name} needs --input for its {' and '.join(needed)}")
-    tables = Tables(spark, options.input)
+    tables = Tables(spark, options.input) if needed else None
     lists = [tables.clean_airports if name == "airports" else tables[name] for name in needed]
     job = job_class(spark, options.output, *lists)
     source = (options.landing, options.max_files, options.horizon)
@@ -167,8 +167,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A failure ends the process with its error."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, job in all_jobs().items():
-            print(f"{name:32}{job.__doc__}")
+        print("\n".join(f"{name:32}{job.__doc__}" for name, job in all_jobs().items()))
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("airtally").setLevel(logging.INFO)

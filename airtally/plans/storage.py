@@ -1,12 +1,9 @@
 """Loading, storing, maintaining and publishing. Each job returns what it reads back."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.analytics.report import as_report, six_answers
-from airtally.concurrency import run_together
 from airtally.functions.clock import is_late, utc_date
 from airtally.maintenance.loading import FeedArchive, append_feeds, load_batches
 from airtally.maintenance.masters import AirlineNameHistory, AirportMaster, FlightStates

@@ -51,13 +51,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, for the length of a block: endless jobs must not pile up files."""
-    folder = scratch_folder(spark, "staged")
+def passing_folder(spark: SparkSession, label: str) -> Iterator[Location]:
+    """A new folder in shared storage that is removed at the end of the block."""
+    folder = Location(spark, scratch_folder(spark, label))
     try:
-        yield _write_and_read(spark, rows, folder)
+        yield folder
     finally:
-        Location(spark, folder).remove()
+        folder.remove()
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for the length of a block: endless jobs must not pile up files."""
+    with passing_folder(spark, "staged") as folder:
+        yield _write_and_read(spark, rows, folder.path)
 
 
 def release_scratch(spark: SparkSession) -> None:

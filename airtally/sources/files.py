@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
 from copy import copy
 from functools import lru_cache
 from itertools import accumulate

@@ -1,4 +1,8 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""The input tables of a data folder.
+
+A table is stored as ``<name>.parquet``. Where that is absent, the flights and the two lists come
+from the snapshot stores that a scheduled run keeps in the same folder.
+"""
 
 from functools import cached_property
 
@@ -7,7 +11,13 @@ from pyspark.sql import functions as F
 
 from airtally import schemas
 from airtally.operators.cleaning import Countries, clean_airports
+from airtally.sources.files import Location
 from airtally.sources.landed import FLIGHT_FEED, Feed
+from airtally.sources.snapshots import SnapshotStore
+
+# The tables that hold all snapshots of a feed, and that feed.
+_HISTORIES = {"flights": "flights", "airport_pulls": "airports", "airline_pulls": "airlines"}
+_CURRENT_LISTS = ("airports", "airlines")
 
 
 class Tables:
@@ -15,11 +25,21 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder
+        self._folder = Location(spark, folder)
 
     def __getitem__(self, name: str) -> DataFrame:
-        reader = self._spark.read.schema(schemas.TABLES[name])
-        return reader.parquet(f"{self._folder}/{name}.parquet")
+        table, store = self._folder / f"{name}.parquet", self._folder / _HISTORIES.get(name, name)
+        if name in (*_HISTORIES, *_CURRENT_LISTS) and not table.exists() and store.exists():
+            return self._from_store(name, store)
+        return self._spark.read.schema(schemas.TABLES[name]).parquet(table.path)
+
+    def _from_store(self, name: str, folder: Location) -> DataFrame:
+        """Landed lines don't say when they arrived, so their rows count as punctual."""
+        columns = schemas.TABLES[name]
+        store = SnapshotStore(self._spark, folder.path, columns)
+        rows = store.latest() if name in _CURRENT_LISTS else store.read()
+        times = {"pulled_at": "current_datetime", "landed_at": "nvl(landed_at, current_datetime)"}
+        return rows.selectExpr(*(f"{times.get(c, c)} AS {c}" for c in columns.names))
 
     def lines(self, feed: Feed) -> DataFrame:
         """A feed's landed lines."""
@@ -29,8 +49,7 @@ class Tables:
 
     def pulled_feeds(self) -> dict[str, DataFrame]:
         """All snapshots of the three feeds, by the feed's name."""
-        tables = {"flights": "flights", "airports": "airport_pulls", "airlines": "airline_pulls"}
-        return {feed: self[table] for feed, table in tables.items()}
+        return {feed: self[table] for table, feed in _HISTORIES.items()}
 
     @cached_property
     def countries(self) -> Countries:

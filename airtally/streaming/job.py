@@ -10,9 +10,8 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from airtally.concurrency import run_together
 from airtally.schemas import FLIGHTS
-from airtally.scratch import scratch_folder, staged
+from airtally.scratch import passing_folder, staged
 from airtally.sources.deliveries import delivery_waves
-from airtally.sources.files import Location
 
 REPLAY_WAVES = 3
 
@@ -96,15 +95,14 @@ def replay(job: StreamJob, flights: DataFrame, waves: int = REPLAY_WAVES) -> Dat
 
     The rows land in waves. The job is stopped after each and restarted for the next.
     """
-    folder = Location(job.spark, scratch_folder(job.spark, "replay"))
-    landing = folder / "landing"
     parts = {f"wave-{number}": rows for number, rows in enumerate(delivery_waves(flights, waves))}
-    writes = (
-        partial(rows.select(*job.columns).write.parquet, (folder / name).path)
-        for name, rows in parts.items()
-    )
-    run_together(job.spark, writes)
-    for name in parts:
-        (folder / name).move_to(landing / name)
-        job.catch_up((landing / "*").path)
+    with passing_folder(job.spark, "replay") as folder:
+        writes = (
+            partial(rows.select(*job.columns).write.parquet, (folder / name).path)
+            for name, rows in parts.items()
+        )
+        run_together(job.spark, writes)
+        for name in parts:
+            (folder / name).move_to(folder / "landing" / name)
+            job.catch_up((folder / "landing" / "*").path)
     return job.result()

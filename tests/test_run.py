@@ -2,12 +2,14 @@
 
 import gzip
 import logging
+import shutil
 from collections import defaultdict
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from airtally.analytics.report import as_report
+from airtally.plans import markets, quality
 from airtally.run import run_traffic
 from tests.builders import COUNTRIES, UNREADABLE_LINES, at, awkward_tables, rows_of, write_tables
 from tests.comparison import assert_same_rows, data_files, stated_result
@@ -26,6 +28,16 @@ def test_landed_text_gives_the_same_answers_as_tables_and_a_retry_adds_nothing(
         assert spark.read.parquet(f"{tmp_path}/quarantine/{feed}").count() == len(UNREADABLE_LINES)
 
 
+def test_jobs_can_read_the_stores_of_a_run_in_place_of_tables(spark, awkward_dir, tmp_path):
+    for table in ("flight_lines", "list_lines", *COUNTRIES):
+        shutil.copy(f"{awkward_dir}/{table}.parquet", tmp_path)
+    run_traffic(spark, str(tmp_path), str(tmp_path))
+    for job in (markets.continent_flows, markets.airline_daily_ranking, quality.unmatched_codes):
+        assert_same_rows(job(spark, str(tmp_path)), stated_result(job.__name__, awkward_dir))
+    changes = quality.airport_list_changes(spark, str(tmp_path))
+    assert set(rows_of(changes, "pulled_at")) == {(at(20),)}
+
+
 def test_a_later_run_answers_for_its_own_snapshots_with_the_stored_lists(spark, tmp_path):
     line = '{"airline_icao": "ONE", "origin_airport_iata": "A", "destination_airport_iata": "B"}\n'
     first, second = (int(at(minute).timestamp()) for minute in (0, 30))
