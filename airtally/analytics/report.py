@@ -12,20 +12,21 @@ from airtally.operators.cleaning import clean_airlines, clean_flights
 from airtally.operators.lookup import tally
 from airtally.operators.ranking import best_per_group
 from airtally.operators.sightings import sightings
-from airtally.schemas import AIRLINE, DESTINATION, ORIGIN
+from airtally.schemas import AIRLINE, DESTINATION, DOUBLE, INSTANT, INT, ORIGIN, TEXT, schema
 from airtally.scratch import materialize
 
 _CODES = [ORIGIN, DESTINATION, AIRLINE, "aircraft_code"]
 
-_REPORT_TYPES = {
-    "question": "int",
-    "scope": "string",
-    "rank": "int",
-    "name": "string",
-    "code": "string",
-    "dest_airport_name": "string",
-    "value": "double",
-}
+REPORT = schema(
+    pulled_at=INSTANT,
+    question=INT,
+    scope=TEXT,
+    rank=INT,
+    name=TEXT,
+    code=TEXT,
+    dest_airport_name=TEXT,
+    value=DOUBLE,
+)
 
 # For questions 1 to 6, which column of the answer fills which field of the report.
 _REPORT_FIELDS = {
@@ -52,13 +53,24 @@ _REPORT_FIELDS = {
 }
 
 
+def snapshot_traffic(flights: DataFrame) -> DataFrame:
+    """The tally that all six questions can be answered from. Such tallies may be added up again."""
+    return tally(clean_flights(flights), "pulled_at", *_CODES)
+
+
 def six_answers(
     flights: DataFrame, airlines: DataFrame, airports: DataFrame
 ) -> dict[str, DataFrame]:
     """The answers by name. The flights are scanned once, into a tally that all six share."""
-    shared = [tally(clean_flights(flights), "pulled_at", *_CODES), airports]
-    writes = (partial(materialize, rows) for rows in shared)
+    writes = (partial(materialize, rows) for rows in (snapshot_traffic(flights), airports))
     traffic, airports = run_together(flights.sparkSession, writes)
+    return answers_from(traffic, airlines, airports)
+
+
+def answers_from(
+    traffic: DataFrame, airlines: DataFrame, airports: DataFrame
+) -> dict[str, DataFrame]:
+    """The answers by name. Each reads ``traffic``, a stored ``snapshot_traffic``, on its own."""
     airlines = clean_airlines(airlines)
     return {
         "top_airline": questions.top_airline(traffic, airlines),
@@ -88,12 +100,10 @@ def airborne_answers(
 
 def as_report(answers: Mapping[str, DataFrame]) -> DataFrame:
     """One row per answer row, numbered by ``question``. Fields that don't apply are null."""
+    kinds = [(field.name, field.dataType.simpleString()) for field in REPORT]
     sections = []
     for number, (question, fields) in enumerate(_REPORT_FIELDS.items(), start=1):
-        sources = {"question": number, "rank": 1, **fields}
-        columns = (
-            f"cast({sources.get(name, 'NULL')} AS {kind}) AS {name}"
-            for name, kind in _REPORT_TYPES.items()
-        )
-        sections.append(answers[question].selectExpr("pulled_at", *columns))
+        sources = {"pulled_at": "pulled_at", "question": number, "rank": 1, **fields}
+        columns = (f"cast({sources.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in kinds)
+        sections.append(answers[question].selectExpr(*columns))
     return reduce(DataFrame.union, sections)

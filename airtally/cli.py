@@ -19,6 +19,7 @@ from airtally.sources.deliveries import daily_deliveries, pull_times
 from airtally.sources.snapshots import SnapshotStore
 from airtally.sources.tables import Tables
 from airtally.streaming.aggregates import AirlineLeaderboard, RegionalCounts, SlidingDistance
+from airtally.streaming.answers import LiveAnswers
 from airtally.streaming.ingest import DistinctReports, LandedLineIngest, SnapshotIngest
 from airtally.streaming.timelines import AircraftSessions, DestinationChanges
 
@@ -31,6 +32,7 @@ _STREAMS = {
     "landed_lines": (LandedLineIngest, []),
     "snapshots": (SnapshotIngest, []),
     "distinct_reports": (DistinctReports, []),
+    "answers": (LiveAnswers, ["airlines", "airports"]),
     "airline_leaderboard": (AirlineLeaderboard, ["airlines"]),
     "regional_counts": (RegionalCounts, ["airlines", "airports"]),
     "sliding_distance": (SlidingDistance, ["airports"]),

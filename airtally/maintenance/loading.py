@@ -12,6 +12,8 @@ from airtally.sources.landed import Feed, unreadable
 from airtally.sources.partitioned import PartitionedTable
 from airtally.sources.snapshots import SnapshotStore, stamp
 
+BATCHES_AT_ONCE = 6
+
 
 class FeedArchive:
     """Every landed line of one feed: as a row in ``store``, or as it came in ``quarantine``."""
@@ -55,10 +57,15 @@ def append_feeds(
 def load_batches(store: SnapshotStore, batches: Mapping[str, DataFrame]) -> list[str]:
     """Append the batches that the store hasn't recorded as done, and return their names.
 
-    Wherever an earlier load stopped, every row ends up stored once. Hand over only complete
-    batches: one that is recorded is never looked at again.
+    A few batches are written at a time, but they enter the store one by one and in order. Wherever
+    an earlier load stopped, every row ends up stored once. Hand over only complete batches: one
+    that is recorded is never looked at again.
     """
     outstanding = [name for name in batches if not store.has_applied(name)]
-    for name in outstanding:
-        store.add(batches[name], change=name)
+    for first in range(0, len(outstanding), BATCHES_AT_ONCE):
+        names = outstanding[first : first + BATCHES_AT_ONCE]
+        writes = (partial(store.stage, stamp(batches[name]), name) for name in names)
+        for plan in run_together(store.spark, writes):
+            store.begin(plan)
+            store.finish()
     return outstanding

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import instant_at, utc_date
 from airtally.operators.cleaning import clean_airlines, require_known
 from airtally.operators.sequences import by_snapshot
-from airtally.operators.sightings import as_spans, combine_flights
+from airtally.operators.sightings import as_spans, combine_flights, in_id_range
 from airtally.schemas import DOUBLE, FLAG, INSTANT, INT, LONG, TEXT, schema
 from airtally.scratch import staged
 from airtally.sources.partitioned import PartitionedTable
@@ -49,9 +49,8 @@ class FlightStates:
         """Fold in a batch of rows. Replays and the order of batches make no difference."""
         table, columns = self.table, _FLIGHT_STATE.names
         seen = flights.groupBy("flight_id").agg(utc_date(F.max("pulled_at")).alias("seen_on"))
-        old_and_new = seen.join(table.read(), "flight_id", "left").selectExpr(
-            "stack(2, seen_on, coalesce(last_date, seen_on)) AS last_date"
-        )
+        known = seen.join(in_id_range(table.read(), flights), "flight_id", "left")
+        old_and_new = known.selectExpr("stack(2, nvl(last_date, seen_on), seen_on) AS last_date")
         dates = table.partitions_of(old_and_new)
         stored = table.read(dates).drop("last_date")
         merged = combine_flights(stored.union(as_spans(flights).to(stored.schema)), columns)

@@ -94,9 +94,8 @@ def _options(cases: DataFrame, contexts: Contexts, rules: DataFrame) -> DataFram
 
 def _learned_score(options: DataFrame) -> Column:
     """Logistic regression on how the right option of a case differs from each wrong one."""
-    options = materialize(options)
     right = options.where("candidate = actual").selectExpr("flight_id", "features AS right")
-    contests = options.where("candidate != actual").join(right, "flight_id")
+    contests = materialize(options.where("candidate != actual").join(right, "flight_id"))
     if contests.isEmpty():
         return F.expr("aggregate(features, 0D, (total, feature) -> total + feature)")
     # Half of the contests are told from the loser's side, so that both classes occur.

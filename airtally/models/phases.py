@@ -45,12 +45,13 @@ def flight_phase_clusters(flights: DataFrame, phases: int = PHASES) -> DataFrame
 
 def _centres(scaled: DataFrame, phases: int) -> list[list[float]]:
     """The best of several starts. They iterate over a fine weighted grid, not over all rows."""
-    cell = F.array(*(F.floor(F.col(name) * _CELLS_PER_DEVIATION) for name in _SCALED))
-    grid = materialize(
-        scaled.groupBy(cell.alias("cell"))
-        .agg(F.array(*map(F.avg, _SCALED)).alias("mean"), F.count("*").alias(WEIGHT))
-        .sortWithinPartitions("cell")
-    ).select(array_to_vector(F.col("mean")).alias("features"), WEIGHT)
+    cells = _cells(scaled, [F.floor(F.col(name) * _CELLS_PER_DEVIATION) for name in _SCALED])
+    if cells.count() <= phases:
+        # Wild readings can squeeze all others into one cell, so fall back on the exact values.
+        cells = _cells(scaled, [F.col(name) for name in _SCALED])
+        if len(values := cells.take(phases + 1)) <= phases:
+            return [value["mean"] for value in values]
+    grid = cells.select(array_to_vector(F.col("mean")).alias("features"), WEIGHT)
     fits = (
         partial(KMeans(k=phases, seed=seed, weightCol=WEIGHT, maxIter=50, tol=1e-3).fit, grid)
         for seed in range(_STARTS)
@@ -59,6 +60,14 @@ def _centres(scaled: DataFrame, phases: int) -> list[list[float]]:
     return [centre.tolist() for centre in best.clusterCenters()]
 
 
+def _cells(scaled: DataFrame, coordinates: list[Column]) -> DataFrame:
+    return materialize(
+        scaled.groupBy(F.array(*coordinates).alias("cell"))
+        .agg(F.array(*map(F.avg, _SCALED)).alias("mean"), F.count("*").alias(WEIGHT))
+        .sortWithinPartitions("cell")
+    )
+
+
 def _nearest(centres: list[list[float]]) -> Column:
     def squared_distance(centre: list[float]) -> Column:
         return sum(F.pow(F.col(name) - value, 2) for name, value in zip(_SCALED, centre))

@@ -91,7 +91,7 @@ def resumed_load(spark: SparkSession, data_dir: str) -> DataFrame:
         *finished, unrecorded = list(batches)[: len(batches) // 2 + 1]
         stopped = SnapshotStore(spark, folder)
         load_batches(stopped, {date: batches[date] for date in finished})
-        stopped.stage(stamp(batches[unrecorded]), unrecorded)
+        stopped.begin(stopped.stage(stamp(batches[unrecorded]), unrecorded))
         stopped.publish()
     restarted = SnapshotStore(spark, folder)
     load_batches(restarted, batches)
@@ -121,8 +121,7 @@ def merge_late_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the flight store by several appends, compact it and report the effect on each hour."""
     store = _empty_store(spark)
-    for wave in delivery_waves(Tables(spark, data_dir)["flights"], waves=3):
-        store.add(wave)
+    load_batches(store, delivery_waves(Tables(spark, data_dir)["flights"], waves=3))
     surplus = compact(store)
     return surplus.join(tally(store.read(), *HOUR, name="rows_after"), list(HOUR), "left")
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.scratch import scratch_folder
 from airtally.sources.tables import Tables
 from airtally.streaming.aggregates import AirlineLeaderboard, RegionalCounts, SlidingDistance
+from airtally.streaming.answers import LiveAnswers
 from airtally.streaming.ingest import DistinctReports, SnapshotIngest
 from airtally.streaming.job import replay
 from airtally.streaming.timelines import AircraftSessions, DestinationChanges
@@ -16,6 +17,14 @@ def streamed_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, Tables(spark, data_dir)["flights"])
 
 
+def live_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every snapshot's six answers, kept current as rows arrive."""
+    tables = Tables(spark, data_dir)
+    folder = scratch_folder(spark, "answers")
+    job = LiveAnswers(spark, folder, tables["airlines"], tables.clean_airports)
+    return replay(job, tables["flights"])
+
+
 def airline_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's three busiest airlines, kept current as rows arrive."""
     tables = Tables(spark, data_dir)

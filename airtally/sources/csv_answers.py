@@ -41,7 +41,7 @@ def publish_answers(spark: SparkSession, answers: Mapping[str, DataFrame], folde
     root = Location(spark, folder)
 
     def publish(name: str) -> None:
-        if name == _OVERWRITTEN:
+        if name == _OVERWRITTEN and (root / name).exists():
             _overwrite(answers[name], root / name, root / "_replaced" / uuid4().hex)
         else:
             write_csv(answers[name], (root / name).path)

@@ -26,14 +26,17 @@ def daily_deliveries(flights: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def delivery_waves(flights: DataFrame, waves: int) -> list[DataFrame]:
+def delivery_waves(flights: DataFrame, waves: int) -> dict[str, DataFrame]:
     """All rows in up to ``waves`` equally long periods of ``landed_at``, oldest first."""
     landed = F.unix_micros("landed_at")
     first, last = flights.select(F.min(landed), F.max(landed)).first()
     if first is None:
-        return []
+        return {}
     bounds = sorted({first + (last + 1 - first) * wave // waves for wave in range(waves + 1)})
-    return [_landed_between(flights, start, end) for start, end in pairwise(bounds)]
+    return {
+        f"wave-{number}": _landed_between(flights, start, end)
+        for number, (start, end) in enumerate(pairwise(bounds))
+    }
 
 
 def pull_times(pulls: DataFrame) -> list[int]:

@@ -84,7 +84,7 @@ class PartitionedTable:
         """Retire ``partitions`` and add ``rows``, which may be computed from them."""
         change = change or uuid4().hex
         if not self.has_applied(change):
-            self.stage(rows, change, partitions)
+            self.begin(self.stage(rows, change, partitions))
             self.finish()
 
     def has_applied(self, change: str) -> bool:
@@ -96,19 +96,23 @@ class PartitionedTable:
         """The names of all changes that are recorded as done."""
         return [change for change in self._changes.names() if self.has_applied(change)]
 
-    def stage(self, rows: DataFrame, change: str, retired: Iterable[str] = ()) -> None:
-        """First step of a change: write it aside. Up to the last line, a stop has no effect."""
+    def stage(self, rows: DataFrame, change: str, retired: Iterable[str] = ()) -> Location:
+        """First step of a change: write it aside and return its plan. The table stays as it is."""
         if not re.fullmatch(r"\w[\w.-]*", change):
             raise ValueError(f"A change's name must be usable as a folder name: {change!r}")
-        self.finish()
         plan = {"change": change, "attempt": uuid4().hex, "retired": self._fewest_folders(retired)}
         attempt = self._changes / change / plan["attempt"]
         self._writer(rows).parquet((attempt / "new").path)
         (attempt / "plan.json").write_text(json.dumps(plan))
-        (attempt / "plan.json").move_to(self._pending)
+        return attempt / "plan.json"
+
+    def begin(self, plan: Location) -> None:
+        """Second step: note the change as pending. From here on it will happen, stops or not."""
+        self.finish()
+        plan.move_to(self._pending)
 
     def publish(self) -> str:
-        """Second step: swap the staged files in and return the change's name. Safe to repeat."""
+        """Third step: swap the staged files in and return the change's name. Safe to repeat."""
         plan = json.loads(self._pending.read_text())
         attempt = self._changes / plan["change"] / plan["attempt"]
         if plan["retired"] and not (attempt / "retired").exists():
@@ -120,7 +124,7 @@ class PartitionedTable:
         return plan["change"]
 
     def finish(self) -> None:
-        """Complete the pending change, if there is one, and record it as done."""
+        """Last step: complete the pending change, if there is one, and record it as done."""
         if self._pending.exists():
             self._pending.move_to(self._changes / self.publish() / "done.json")
 

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from airtally.functions.clock import utc_date, utc_hour
 from airtally.schemas import FLIGHTS, INSTANT, TEXT, schema
+from airtally.scratch import materialize
 from airtally.sources.partitioned import PartitionedTable
 
 HOUR = ("situationdate", "heure")
@@ -42,7 +43,8 @@ class SnapshotStore(PartitionedTable):
 
     def snapshots_of(self, rows: DataFrame) -> DataFrame:
         """All stored rows of the snapshots that ``rows`` name in ``pulled_at``."""
-        snapshots = rows.select("pulled_at").distinct()
+        # Stored, the few instants are known to be few, and the store isn't shuffled to meet them.
+        snapshots = materialize(rows.select("pulled_at").distinct())
         return self.read(self.partitions_of(stamp(snapshots))).join(snapshots, "pulled_at", "semi")
 
     def inventory(self) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.analytics.questions import airline_counts
+from airtally.concurrency import run_together
 from airtally.functions.clock import epoch_hour, is_late, utc_date
 from airtally.operators.cleaning import clean_flights
 from airtally.operators.enrich import (
@@ -97,10 +98,14 @@ class RegionalCounts(StreamJob):
     def apply(self, rows: DataFrame, change: str) -> None:
         is_overdue = is_late(OVERDUE_AFTER_MINUTES)
         overdue = rows.where(is_overdue).withColumn("landing_date", utc_date("landed_at"))
-        self.overdue.append(overdue, change)
+        updates = [
+            lambda: self.overdue.append(overdue, change),
+            lambda: self._count(clean_flights(rows.where(~is_overdue)), change),
+        ]
+        run_together(self.spark, updates)
 
+    def _count(self, timely: DataFrame, change: str) -> None:
         hour_start = F.timestamp_seconds(epoch_hour("pulled_at") * 3600).alias("hour_start")
-        timely = clean_flights(rows.where(~is_overdue))
         lists = [self._airlines, self._airports]
         traffic = tally_for(lists, timely, hour_start, ORIGIN, DESTINATION, AIRLINE)
         named = with_airline(regional_only(traffic, self._airports), self._airlines)

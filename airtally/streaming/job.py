@@ -95,7 +95,7 @@ def replay(job: StreamJob, flights: DataFrame, waves: int = REPLAY_WAVES) -> Dat
 
     The rows land in waves. The job is stopped after each and restarted for the next.
     """
-    parts = {f"wave-{number}": rows for number, rows in enumerate(delivery_waves(flights, waves))}
+    parts = delivery_waves(flights, waves)
     with passing_folder(job.spark, "replay") as folder:
         writes = (
             partial(rows.select(*job.columns).write.parquet, (folder / name).path)

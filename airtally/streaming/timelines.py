@@ -11,6 +11,7 @@ from airtally.analytics.tracks import SESSION_GAP_MINUTES, aircraft_sessions, de
 from airtally.functions.clock import utc_date
 from airtally.functions.codes import is_aircraft_address, known_or_null
 from airtally.operators.lookup import look_up
+from airtally.operators.sightings import in_id_range
 from airtally.schemas import DESTINATION, INSTANT, LONG, TEXT, schema
 from airtally.scratch import staged
 from airtally.sources.partitioned import PartitionedTable
@@ -83,8 +84,7 @@ class DestinationChanges(StreamJob):
     """Diversions. A late or corrected row may add, move or withdraw one.
 
     Only the few flights that have ever filed two destinations can have changes, and a batch
-    recomputes just those among its own. To find them, the range of its flight ids reaches the scan
-    of the log, which skips the files of older flights wherever ids rise with time.
+    recomputes just those among its own.
     """
 
     columns = ("flight_id", "pulled_at", "landed_at", DESTINATION)
@@ -111,14 +111,10 @@ class DestinationChanges(StreamJob):
         self.changes = PartitionedTable(spark, f"{folder}/changes", diversion, ["date"])
 
     def apply(self, rows: DataFrame, change: str) -> None:
-        lowest, highest = rows.select(F.min("flight_id"), F.max("flight_id")).first()
-        if lowest is None:
-            return
         filings = rows.withColumns({"batch": F.lit(change), "date": utc_date("pulled_at")})
         self.log.append(filings, change)
         wavering = (
-            self.log.read()
-            .where(F.col("flight_id").between(lowest, highest))
+            in_id_range(self.log.read(), rows)
             .groupBy("flight_id")
             .agg(
                 F.count_distinct(known_or_null(DESTINATION)).alias("destinations"),

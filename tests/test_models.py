@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airtally.concurrency import run_together
 from airtally.functions.clock import utc_date
 from airtally.models import aircraft_code, anomalies, destination, forecast, remaining_time
+from airtally.models.phases import flight_phase_clusters
 from airtally.plans import learning
 from airtally.sources.tables import Tables
 from tests.builders import at, flight, frame, rows_of
@@ -176,6 +177,18 @@ def test_phases_are_tight_clusters_in_order_of_altitude(results, folders, tables
         assert squared.min(axis=1).sum() <= 0.3 * (scaled**2).sum()
 
 
+def test_equal_sightings_form_one_phase(spark):
+    clusters = flight_phase_clusters(frame(spark, "flights", [flight(1), flight(2)]))
+    assert rows_of(clusters, "cluster") == [(0,), (0,)]
+
+
+def test_one_wild_reading_leaves_room_for_the_other_phases(spark):
+    altitudes = [0, 10, 20_000, 20_010, 35_000, 35_010, 2**31 - 1]
+    rows = [flight(number, altitude=feet) for number, feet in enumerate(altitudes)]
+    clusters = rows_of(flight_phase_clusters(frame(spark, "flights", rows)))
+    assert [cluster for *_, cluster in clusters] == [0, 0, 1, 1, 2, 2, 3]
+
+
 def test_every_flight_gets_one_finite_or_missing_score(results, folders):
     for tables, folder in folders.items():
         result = results[learning.unusual_flights, tables]

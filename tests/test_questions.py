@@ -7,7 +7,9 @@ import pytest
 from airtally.analytics import questions, report
 from airtally.functions.geo import EARTH_RADIUS_KM
 from airtally.operators.cleaning import Countries, clean_airlines, clean_airports, clean_flights
-from tests.builders import COUNTRIES, flight, frame, rows_of
+from airtally.plans.answers import airborne_report
+from tests.builders import COUNTRIES, awkward_tables, flight, frame, rows_of, write_tables
+from tests.comparison import ask, assert_same_rows, stated_result
 
 DEGREE_KM = math.radians(1) * EARTH_RADIUS_KM
 
@@ -129,3 +131,19 @@ def test_airborne_answers_count_each_airborne_flight_once(spark, airports):
         (5, None, "One", 2),
         (6, "Norland", None, 2),
     ]
+
+
+def test_the_airborne_report_equals_the_plain_one_on_tidied_tables(spark, awkward_dir, tmp_path):
+    by_arrival = sorted(awkward_tables()["flights"], key=lambda row: row["landed_at"])
+    last = {(row["flight_id"], row["pulled_at"]): row for row in by_arrival}
+    one_per_code = """SELECT DISTINCT ON (iata) name, iata, icao, latitude, longitude, country
+        FROM usable_airports ORDER BY icao"""
+    tidied = write_tables(
+        tmp_path,
+        flights=[row for row in last.values() if row["on_ground"] == 0],
+        airlines=ask(awkward_dir, "SELECT min(name), NULL, icao FROM airlines GROUP BY icao"),
+        airports=ask(awkward_dir, one_per_code),
+        **COUNTRIES,
+    )
+    expected = stated_result("published_answers", tidied)
+    assert_same_rows(airborne_report(spark, awkward_dir), expected)

@@ -88,7 +88,7 @@ def test_deliveries_split_the_rows_without_loss(spark):
     flights = frame(spark, "flights", rows)
     sizes = {date: batch.count() for date, batch in daily_deliveries(flights).items()}
     assert list(sizes.items()) == [("2024-03-30", 2), ("2024-03-31", 1), ("2024-04-05", 1)]
-    assert [wave.count() for wave in delivery_waves(flights, 3)] == [3, 0, 1]
+    assert [wave.count() for wave in delivery_waves(flights, 3).values()] == [3, 0, 1]
 
 
 def test_csv_loses_nothing(spark, tmp_path):

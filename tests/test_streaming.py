@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from airtally.concurrency import run_together
 from airtally.sources.tables import Tables
 from airtally.streaming.aggregates import AirlineLeaderboard, RegionalCounts, SlidingDistance
+from airtally.streaming.answers import LiveAnswers
 from airtally.streaming.ingest import DistinctReports, LandedLineIngest, SnapshotIngest
 from airtally.streaming.job import StreamJob
 from airtally.streaming.timelines import AircraftSessions, DestinationChanges
@@ -25,6 +26,9 @@ STREAMS = {
     "airline_leaderboard": lambda spark, folder, tables: AirlineLeaderboard(
         spark, folder, tables["airlines"]
     ),
+    "live_answers": lambda spark, folder, tables: LiveAnswers(
+        spark, folder, tables["airlines"], tables.clean_airports
+    ),
     "sliding_distance": lambda spark, folder, tables: SlidingDistance(
         spark, folder, tables.clean_airports
     ),
