@@ -21,8 +21,11 @@ def merge_flights(store: SnapshotStore, flights: DataFrame) -> DataFrame:
     """
     hours = store.partitions_of(stamp(flights.select("pulled_at").distinct()))
     content = F.struct(*AIRCRAFT_REPORT.names)
-    stored = store.read(hours).select(
-        *SIGHTING_KEY, F.col("landed_at").alias("stored_at"), content.alias("stored")
+    # Unlike the outer join below, this one can pick a small batch's rows without a shuffle.
+    stored = (
+        store.read(hours)
+        .join(flights.select(*SIGHTING_KEY).distinct(), list(SIGHTING_KEY), "semi")
+        .select(*SIGHTING_KEY, F.col("landed_at").alias("stored_at"), content.alias("stored"))
     )
     comparison = sightings(flights).join(stored, list(SIGHTING_KEY), "left")
     comparison = comparison.select(

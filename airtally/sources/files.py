@@ -10,6 +10,9 @@ from urllib.parse import unquote
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+# Asking for the size of more files than this, one by one, takes longer than it saves.
+_FEW_FILES = 200
+
 
 @lru_cache(maxsize=1)
 def _path_class(context: SparkContext):
@@ -22,8 +25,8 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
         self._parse = _path_class(context)
-        self._system = self._parse(path).getFileSystem(context._jsc.hadoopConfiguration())
-        self.path = path.rstrip("/")
+        self._system = self._parse(str(path)).getFileSystem(context._jsc.hadoopConfiguration())
+        self.path = str(path).rstrip("/")
 
     def __truediv__(self, name: str) -> Location:
         child = copy(self)
@@ -88,7 +91,8 @@ class Location:
 
 
 def is_stored_within(rows: DataFrame, limit: int) -> bool:
-    """Whether the rows are read from files, and those add up to at most ``limit`` bytes."""
-    files = rows.inputFiles()
+    """Whether the rows are read from a few files that add up to at most ``limit`` bytes."""
+    # Unlike ``rows.inputFiles()``, this leaves a long list of names in the JVM.
+    files = rows._jdf.inputFiles()
     sizes = (Location(rows.sparkSession, unquote(file)).size() for file in files)
-    return bool(files) and all(total <= limit for total in accumulate(sizes))
+    return 0 < len(files) <= _FEW_FILES and all(total <= limit for total in accumulate(sizes))

@@ -23,11 +23,14 @@ from airtally.schemas import (
     TEXT,
     schema,
 )
+from airtally.sources.files import is_stored_within
 
 LINE_FAULTS = ("blank", "broken_object", "not_an_object")
 
 # Epoch seconds of the first instant of the year 1 and the last of the year 9999.
 _EARLIEST, _LATEST = -62_135_596_800, 253_402_300_799
+# By default Spark doesn't cut files into pieces smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,7 @@ class Feed:
         written = {key: _written_type(kind) for key, kind in kinds.items()}
         # A filter on a generator's output is not pushed down, where it would parse a second time.
         found = F.explode(F.array(json_lines.object_values("payload", written)))
-        objects = lines.withColumn("found", found).where("found IS NOT NULL")
+        objects = _on_all_cores(lines).withColumn("found", found).where("found IS NOT NULL")
 
         fields = {key: f"found.`{number}`" for number, key in enumerate(kinds)}
         values = {key: F.expr(_in_range(fields[key], kind)) for key, kind in kinds.items()}
@@ -75,6 +78,13 @@ class Feed:
         return objects.select("line_id", "pulled_at", *values.values()).toDF(*self.row_schema.names)
 
 
+def _on_all_cores(lines: DataFrame) -> DataFrame:
+    """A few compressed files give few tasks but hold much text. Larger inputs aren't shuffled."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    is_small = is_stored_within(lines, cores * _SMALLEST_SPLIT_BYTES)
+    return lines.repartition(cores, "line_id") if is_small else lines
+
+
 def _written_type(kind: DataType) -> str:
     return (LONG if kind == INSTANT else kind).simpleString()
 

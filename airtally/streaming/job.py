@@ -12,6 +12,7 @@ from airtally.concurrency import run_together
 from airtally.schemas import FLIGHTS
 from airtally.scratch import passing_folder, staged
 from airtally.sources.deliveries import delivery_waves
+from airtally.sources.files import Location
 
 REPLAY_WAVES = 3
 
@@ -60,6 +61,10 @@ class StreamJob(ABC):
         A ``horizon`` such as '7 days' bounds the streaming state of the jobs that have one: they
         forget snapshots that lie further behind the newest, and ignore rows that come for them.
         """
+        entries = Location(self.spark, self.folder).names()
+        if entries and "progress" not in entries:
+            # Batches would be numbered from 0 again, and the tables would skip them as done.
+            raise FileExistsError(f"{self.folder} is not empty, but holds no saved progress")
         reader = self.spark.readStream
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)

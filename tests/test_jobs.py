@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -10,6 +11,7 @@ from airtally.plans.catalog import all_jobs, has_sql
 from tests.comparison import assert_same_rows, plan_of, stated_result
 
 JOBS = all_jobs()
+GUIDE = Path(__file__).parents[1] / "docs" / "jobs.md"
 UNSCALABLE = "CartesianProduct|NestedLoopJoin|EvalPython"
 
 
@@ -50,5 +52,12 @@ def test_no_input_gives_no_rows(results, job, tables):
     assert results[job, tables].result().num_rows == 0
 
 
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("job", JOBS)
+def test_the_guide_lists_the_columns(results, job, tables):
+    [line] = [line for line in GUIDE.read_text().splitlines() if line.startswith(f"| `{job}` |")]
+    assert line.split("|")[-2].strip() == ", ".join(results[job, tables].result().column_names)
+
+
 def test_every_job_says_what_it_does():
     assert all(job.__doc__ for job in JOBS.values())

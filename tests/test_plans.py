@@ -10,6 +10,7 @@ from airtally.concurrency import run_together
 from airtally.operators.lookup import BROADCAST_LIMIT_SETTING, fits_broadcast
 from airtally.operators.sightings import sightings
 from airtally.plans import answers, preparation
+from airtally.sources.landed import FLIGHT_FEED
 from airtally.sources.tables import Tables
 from tests.builders import write_tables
 from tests.comparison import assert_same_rows, plan_of, stated_result
@@ -61,6 +62,15 @@ def test_copies_collapse_before_the_shuffle(spark, small_dir, columns):
     assert "partial" in before_the_shuffle.lower()
 
 
+def test_parsing_uses_all_cores_in_methods_that_the_jvm_will_compile(spark, small_dir, capsys):
+    parsed = FLIGHT_FEED.parse(Tables(spark, small_dir)["flight_lines"])
+    parsed.collect()
+    parsed.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000
+    assert re.search(r"(?s)Generate .*Exchange hashpartitioning\(line_id", plan_of(parsed))
+
+
 def test_results_are_the_same_without_broadcasts(spark, awkward_dir):
     def check(job):
         result = job(spark, awkward_dir)

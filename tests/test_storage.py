@@ -6,12 +6,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from airtally import scratch
+from airtally.plans.answers import top_airline
 from airtally.sources.csv_answers import publish_answers, read_answers, read_csv, write_csv
 from airtally.sources.deliveries import daily_deliveries, delivery_waves
 from airtally.sources.files import Location
-from airtally.sources.snapshots import SnapshotStore, stamp
+from airtally.sources.snapshots import HOUR, SnapshotStore, stamp
 from tests.builders import TICK, TRICKY_TEXTS, at, awkward_tables, flight, frame, rows_of
 from tests.comparison import assert_same_rows, data_files
 
@@ -83,6 +85,17 @@ def test_a_rewrite_that_stops_at_any_move_loses_and_doubles_nothing(spark, tmp_p
     assert attempt > 4
 
 
+def test_stores_from_other_writers_need_only_the_stamps_and_the_columns_in_use(spark, tmp_path):
+    codes = "airline_icao string, origin_airport_iata string, destination_airport_iata string"
+    feeds = {
+        "flights": spark.createDataFrame([("ONE", "AAA", "BBB", 5)], f"{codes}, altitude long"),
+        "airlines": spark.createDataFrame([("One", "ONE")], "Name string, ICAO string"),
+    }
+    for name, rows in feeds.items():
+        stamp(rows, F.lit(at(0))).write.partitionBy(*HOUR).parquet(f"{tmp_path}/{name}")
+    assert rows_of(top_airline(spark, str(tmp_path))) == [(at(0), "One", "ONE", 1)]
+
+
 def test_deliveries_split_the_rows_without_loss(spark):
     rows = [flight(1, 0, 0), flight(2, 0, 1440 - TICK), flight(3, 0, 1440), flight(4, 0, 9000)]
     flights = frame(spark, "flights", rows)

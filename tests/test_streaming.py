@@ -101,6 +101,13 @@ def test_a_horizon_closes_old_snapshots_and_leaves_recent_ones_open(spark, tmp_p
     assert rows_of(job.result(), "pulled_at", "active_flights") == [(at(0), 1), (at(3000), 2)]
 
 
+def test_tables_without_their_saved_progress_are_refused(spark, tmp_path):
+    job = SnapshotIngest(spark, f"{tmp_path}/job")
+    job.store.add(frame(spark, "flights", [flight(1)]), "batch-0")
+    with pytest.raises(FileExistsError, match="no saved progress"):
+        deliver(job, tmp_path / "landing", flight(2))
+
+
 def test_a_late_row_joins_two_sessions(spark, tmp_path):
     job = AircraftSessions(spark, f"{tmp_path}/job")
     deliver(job, tmp_path / "landing", flight(1, 1350), flight(2, 1530), flight(2, 1620 + TICK))
