@@ -23,7 +23,7 @@ def merge_flights(store: SnapshotStore, flights: DataFrame) -> DataFrame:
     content = F.struct(*AIRCRAFT_REPORT.names)
     # Unlike the outer join below, this one can pick a small batch's rows without a shuffle.
     stored = (
-        store.read(hours)
+        _delivered(store, hours)
         .join(flights.select(*SIGHTING_KEY).distinct(), list(SIGHTING_KEY), "semi")
         .select(*SIGHTING_KEY, F.col("landed_at").alias("stored_at"), content.alias("stored"))
     )
@@ -38,7 +38,7 @@ def merge_flights(store: SnapshotStore, flights: DataFrame) -> DataFrame:
         winners = stamp(compared.where("wins").select(*FLIGHTS.names))
         changed_hours = store.partitions_of(winners)
         if changed_hours:
-            kept = store.read(changed_hours).join(winners, list(SIGHTING_KEY), "anti")
+            kept = _delivered(store, changed_hours).join(winners, list(SIGHTING_KEY), "anti")
             store.replace(changed_hours, kept.unionByName(winners))
         outcome = compared.groupBy("pulled_at").agg(
             F.expr("count_if(is_new) AS inserted"),
@@ -54,9 +54,7 @@ def compact(store: SnapshotStore, hours: list[str] | None = None) -> DataFrame:
     Looks at ``hours``, by default all, and rewrites those with surplus rows or small files.
     Returns each hour's ``rows_before``, its ``exact_repeats`` and its ``superseded`` rows.
     """
-    # A store of parsed lines doesn't say which of two versions came later.
-    landed_at = F.coalesce("landed_at", F.raise_error("Rows without landed_at can't be compacted"))
-    deliveries = tally(store.read(hours), *SIGHTING_KEY, landed_at.alias("landed_at"))
+    deliveries = tally(_delivered(store, hours), *SIGHTING_KEY, "landed_at")
     per_sighting = deliveries.groupBy(*SIGHTING_KEY).agg(
         F.sum(WEIGHT).alias("copies"), F.count("*").alias("versions")
     )
@@ -80,6 +78,12 @@ def compact(store: SnapshotStore, hours: list[str] | None = None) -> DataFrame:
     return surplus
 
 
+def _delivered(store: SnapshotStore, hours: list[str] | None) -> DataFrame:
+    """Fails on a store of parsed lines, which doesn't say which of two versions came later."""
+    refusal = F.raise_error("Rows without landed_at can't be merged into or compacted")
+    return store.read(hours).withColumn("landed_at", F.coalesce("landed_at", refusal))
+
+
 def _is_fragmented(store: SnapshotStore, hour: str) -> bool:
     files, size = (store.root / hour).usage()
     return files > 1 and size < files * SMALL_FILE_BYTES

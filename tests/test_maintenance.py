@@ -1,6 +1,7 @@
 """Loads, merges, compaction and master tables: what they rewrite, and that repeats are harmless."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from airtally.maintenance.loading import load_batches
 from airtally.maintenance.masters import AirlineNameHistory, AirportMaster, FlightStates
@@ -63,6 +64,20 @@ def test_compaction_keeps_the_last_delivery_in_one_file_and_then_rests(spark, tm
     assert data_files(tmp_path) == stored
 
 
+@pytest.mark.parametrize(
+    "rewrite",
+    [compact, lambda store: merge_flights(store, flights(store.spark, flight(2)))],
+    ids=["compact", "merge"],
+)
+def test_a_store_without_landing_times_is_not_rewritten(spark, tmp_path, rewrite):
+    store = SnapshotStore(spark, str(tmp_path))
+    store.add(flights(spark, flight(1, landed_at=None)))
+    stored = data_files(tmp_path)
+    with pytest.raises(SparkRuntimeException, match="without landed_at"):
+        rewrite(store)
+    assert data_files(tmp_path) == stored
+
+
 def test_rejected_rows_keep_all_their_reasons(spark, tmp_path):
     validated = ValidatedFlights(spark, str(tmp_path))
     validated.add(flights(spark, flight(1), flight(2, route="N/A-BBB", airline_icao=None)))
