@@ -101,6 +101,23 @@ def test_a_horizon_closes_old_snapshots_and_leaves_recent_ones_open(spark, tmp_p
     assert rows_of(job.result(), "pulled_at", "active_flights") == [(at(0), 1), (at(3000), 2)]
 
 
+def test_a_running_stream_picks_up_new_files_one_batch_at_a_time(spark, tmp_path):
+    job, landing = SnapshotIngest(spark, f"{tmp_path}/job"), tmp_path / "landing"
+    landing.mkdir()
+    query = job.start(str(landing), max_files=1, processingTime="200 milliseconds")
+    try:
+        for number in (1, 2):
+            pq.write_table(arrow_table("flights", [flight(number)]), tmp_path / "upload")
+            (tmp_path / "upload").rename(landing / f"{number}.parquet")
+        # The first wait may end with a poll that began before the files were there.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result(), "flight_id") == [(1,), (2,)]
+    assert job.store.applied_changes() == ["batch-0", "batch-1"]
+
+
 def test_tables_without_their_saved_progress_are_refused(spark, tmp_path):
     job = SnapshotIngest(spark, f"{tmp_path}/job")
     job.store.add(frame(spark, "flights", [flight(1)]), "batch-0")
