@@ -70,6 +70,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return _verdicts[table]
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """One side of a join: marked for broadcast if it fits, and otherwise left to be shuffled."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def _decoded_bytes(table: DataFrame) -> int:
     fields = ", ".join(f"cast(`{name}` AS string)" for name in table.columns)
     overhead = _FIELD_OVERHEAD_BYTES * len(table.columns)

@@ -39,6 +39,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_scratch_root(spark)}/{label}-{uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession) -> Location:
+    """This process's folder for files that executors may ask for even after ``release_scratch``."""
+    return Location(spark, f"{_scratch_root(spark)}-lasting")
+
+
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
