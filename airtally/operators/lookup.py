@@ -10,14 +10,10 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.sources.files import is_stored_within
-
 WEIGHT = "weight"
 
 BROADCAST_LIMIT_SETTING = "spark.airtally.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-# Files this many times smaller than the limit are not worth a job that measures their rows.
-_COMPRESSION_ALLOWANCE = 128
 _FIELD_OVERHEAD_BYTES = 16
 
 _verdicts: WeakKeyDictionary[DataFrame, bool] = WeakKeyDictionary()
@@ -56,17 +52,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether the session allows broadcasts and the list is within the limit; decided once.
 
     The optimizer multiplies the sizes of joined tables, so it takes a list with a few looked-up
-    columns for terabytes. Here a list counts as small if all its input files together are tiny,
-    and otherwise its decoded size is measured. It must not come from a join that multiplies rows.
+    columns for terabytes. The size of its files proves nothing either, since repeated rows
+    compress thousandfold. So its decoded size is measured.
     """
     if table not in _verdicts:
         settings = table.sparkSession.conf
         limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         is_allowed = not settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        _verdicts[table] = is_allowed and (
-            is_stored_within(table, limit // _COMPRESSION_ALLOWANCE)
-            or _decoded_bytes(table) <= limit
-        )
+        _verdicts[table] = is_allowed and _decoded_bytes(table) <= limit
     return _verdicts[table]
 
 
