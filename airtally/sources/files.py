@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import closing
 from copy import copy
 from functools import lru_cache
 from itertools import accumulate
+from typing import Any, TypeVar
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 # Asking for the size of more files than this, one by one, takes longer than it saves.
 _FEW_FILES = 200
 
@@ -55,23 +61,44 @@ class Location:
         summary = self._system.getContentSummary(self._handle)
         return summary.getFileCount(), summary.getLength()
 
-    def read_text(self) -> str:
-        stream = self._system.open(self._handle)
+    def modified_at(self) -> int | None:
+        """The epoch millisecond of the last change; none if this doesn't exist."""
+        return self._unless_absent(lambda at: self._system.getFileStatus(at).getModificationTime())
+
+    def read_text(self) -> str | None:
+        """The content of this file; none if it doesn't exist."""
+
+        def read(handle) -> str:
+            with closing(self._system.open(handle)) as stream:
+                return bytes(stream.readAllBytes()).decode()
+
+        return self._unless_absent(read)
+
+    def _unless_absent(self, inspect: Callable[[Any], Result]) -> Result | None:
+        """Another job may move the file away between the test and the use."""
+        handle = self._handle
         try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+            return inspect(handle) if self._system.exists(handle) else None
+        except Py4JJavaError:
+            if self._system.exists(handle):
+                raise
+            return None
+
+    def create_if_absent(self) -> bool:
+        """Create this file, empty, and tell whether this call was the one that did."""
+        return self._system.createNewFile(self._handle)
+
+    def touch(self) -> None:
+        """Write this empty file anew. Unlike setting its time, that works on object stores too."""
+        self._system.create(self._handle, True).close()
 
     def write_text(self, text: str) -> None:
         self.write_bytes(text.encode())
 
     def write_bytes(self, content: bytes) -> None:
         """Create this file; it must not exist yet."""
-        stream = self._system.create(self._handle, False)
-        try:
+        with closing(self._system.create(self._handle, False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
 
     def move_to(self, target: Location) -> None:
         """Move this file or folder, merging folders. Repeating it completes a stopped move."""
@@ -89,7 +116,7 @@ class Location:
             raise FileExistsError(target.path)
 
     def remove(self) -> None:
-        """Delete this folder. Meant for scratch space that the running process made."""
+        """Delete this file or folder. Meant only for what the running process has made."""
         self._system.delete(self._handle, True)
 
 

@@ -2,23 +2,47 @@
 
 Spark's own save modes leave two gaps: a repeated append doubles rows, and a stopped partition
 overwrite loses them. So a *change* is first written whole below ``_changes``, then noted in
-``_pending.json``, then moved into place. Whoever opens the table next completes a stopped move.
-Replaced files are kept with their change; nothing is deleted.
+``_pending.json``, then moved into place. Replaced files are kept with their change.
 
-The folder stays plain Parquet for any other reader. One job may use a table at a time.
+One writer at a time holds the table's lock, and completes any stopped move first. Readers take no
+lock and change nothing: from the moment a change is noted, they read its files wherever those lie.
+Between changes, the folder is plain Parquet for any other reader.
 """
 
 import json
 import posixpath
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
 from itertools import groupby, islice
+from typing import NamedTuple, TypeVar
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from airtally.sources.files import Location
+from airtally.sources.lock import sole_writer
+
+Result = TypeVar("Result")
+
+
+class _Plan(NamedTuple):
+    """A change, the attempt that wrote it, and the folders that it replaces."""
+
+    change: str
+    attempt: str
+    retired: list[str]
+
+
+class _Layer(NamedTuple):
+    """A folder of partitions, without those in or below the ``hidden`` folders."""
+
+    base: Location
+    hidden: Sequence[str] = ()
 
 
 class PartitionedTable:
@@ -36,16 +60,19 @@ class PartitionedTable:
         self.partition_by = list(partition_by)
         self._changes = self.root / "_changes"
         self._pending = self.root / "_pending.json"
+        self._is_writing = False
 
     def partitions(self) -> list[str]:
         """The stored partitions in sorted order."""
-        self.finish()
-        return sorted(self._last_first("", self.partition_by))
+        return self.last_partitions(None)
 
-    def last_partitions(self, count: int) -> list[str]:
+    def last_partitions(self, count: int | None) -> list[str]:
         """The end of ``partitions``, found without listing the earlier ones."""
-        self.finish()
-        return sorted(islice(self._last_first("", self.partition_by), count))
+
+        def listed(layers: list[_Layer]) -> set[str]:
+            return {name for layer in layers for name in islice(self._last_first(layer), count)}
+
+        return sorted(sorted(self._look(listed), reverse=True)[:count])
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to. The calendar bounds their number."""
@@ -57,92 +84,153 @@ class PartitionedTable:
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions; the others' files are not even listed.
 
-        The declared schema keeps partition values as written: hour '07' doesn't become 7.
+        The declared schema keeps partition values as written: hour '07' doesn't become 7. If a
+        writer moves the files before the rows are used, that use fails; it never misses rows.
         """
-        self.finish()
-        if partitions is None:
-            folders = _partition_folders(self.root, self.partition_by[0])
-        else:
-            folders = self._fewest_folders(partitions)
-        reader = self.spark.read.schema(self.schema)
-        if folders:
-            reader = reader.option("basePath", self.root.path)
-        rows = reader.parquet(*((self.root / folder).path for folder in folders))
-        return rows.selectExpr(*self.schema.names)
+        wanted = None if partitions is None else set(partitions)
+
+        def rows_of(layer: _Layer) -> DataFrame:
+            folders = self._folders(layer, wanted)
+            reader = self.spark.read.schema(self.schema)
+            if folders:
+                reader = reader.option("basePath", layer.base.path)
+            rows = reader.parquet(*((layer.base / folder).path for folder in folders))
+            return rows.selectExpr(*self.schema.names)
+
+        return self._look(lambda layers: reduce(DataFrame.union, map(rows_of, layers)))
+
+    def has_applied(self, change: str) -> bool:
+        """Whether readers see a change of this name."""
+        # In this order, a change that is completed in between is found in one place or the other.
+        pending = _read_plan(self._pending)
+        return bool(pending and pending.change == change) or self._record(change).exists()
+
+    def applied_changes(self) -> list[str]:
+        """The names of all changes that readers see."""
+        return [change for change in self._changes.names() if self.has_applied(change)]
+
+    def retired_by(self, change: str) -> Location:
+        """The folder that holds the partitions which a completed change has replaced."""
+        return self._attempt(_read_plan(self._record(change))) / "old"
+
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Be the only writer for the block. Use it around the reads that a change is made from."""
+        if self._is_writing:
+            yield
+            return
+        with sole_writer(self.root):
+            self._is_writing = True
+            try:
+                self.finish()
+                yield
+            finally:
+                self._is_writing = False
 
     def append(self, rows: DataFrame, change: str | None = None) -> None:
         """Add rows. Under the name of a ``change`` that happens once, however often it is tried."""
-        if change is None:
-            self.finish()
-            self._writer(rows).parquet(self.root.path)
-        else:
-            self.replace([], rows, change)
+        with self.writing():
+            if change is None:
+                self._writer(rows).parquet(self.root.path)
+            else:
+                self.replace([], rows, change)
 
     def replace(
         self, partitions: Iterable[str], rows: DataFrame, change: str | None = None
     ) -> None:
         """Retire ``partitions`` and add ``rows``, which may be computed from them."""
         change = change or uuid4().hex
-        if not self.has_applied(change):
-            self.begin(self.stage(rows, change, partitions))
+        with self.writing():
+            if not self.has_applied(change):
+                self.begin(self.stage(rows, change, partitions))
             self.finish()
 
-    def has_applied(self, change: str) -> bool:
-        """Whether a change of this name is recorded as done."""
-        self.finish()
-        return (self._changes / change / "done.json").exists()
-
-    def applied_changes(self) -> list[str]:
-        """The names of all changes that are recorded as done."""
-        return [change for change in self._changes.names() if self.has_applied(change)]
-
     def stage(self, rows: DataFrame, change: str, retired: Iterable[str] = ()) -> Location:
         """First step of a change: write it aside and return its plan. The table stays as it is."""
-        if not re.fullmatch(r"\w[\w.-]*", change):
-            raise ValueError(f"A change's name must be usable as a folder name: {change!r}")
-        plan = {"change": change, "attempt": uuid4().hex, "retired": self._fewest_folders(retired)}
-        attempt = self._changes / change / plan["attempt"]
+        folders = self._folders(_Layer(self.root), set(retired))
+        plan = _Plan(folder_name(change), uuid4().hex, folders)
+        attempt = self._attempt(plan)
         self._writer(rows).parquet((attempt / "new").path)
-        (attempt / "plan.json").write_text(json.dumps(plan))
+        (attempt / "plan.json").write_text(json.dumps(plan._asdict()))
         return attempt / "plan.json"
 
     def begin(self, plan: Location) -> None:
-        """Second step: note the change as pending. From here on it will happen, stops or not."""
-        self.finish()
-        plan.move_to(self._pending)
-
-    def publish(self) -> str:
-        """Third step: swap the staged files in and return the change's name. Safe to repeat."""
-        plan = json.loads(self._pending.read_text())
-        attempt = self._changes / plan["change"] / plan["attempt"]
-        if plan["retired"] and not (attempt / "retired").exists():
-            for folder in plan["retired"]:
-                (self.root / folder).move_to(attempt / "old" / folder)
-            (attempt / "retired").write_text("")
-        for folder in _partition_folders(attempt / "new", self.partition_by[0]):
-            (attempt / "new" / folder).move_to(self.root / folder)
-        return plan["change"]
+        """Second step: note the change as pending. From here on it holds, stops or not."""
+        with self.writing():
+            self.finish()
+            plan.move_to(self._pending)
+
+    def publish(self) -> str | None:
+        """Third step: swap the pending change's files in and return its name. Safe to repeat."""
+        with self.writing():
+            if not (plan := _read_plan(self._pending)):
+                return None
+            attempt = self._attempt(plan)
+            if plan.retired and not (attempt / "retired").exists():
+                for folder in plan.retired:
+                    (self.root / folder).move_to(attempt / "old" / folder)
+                (attempt / "retired").write_text("")
+            for folder in _partition_folders(attempt / "new", self.partition_by[0]):
+                (attempt / "new" / folder).move_to(self.root / folder)
+            return plan.change
 
     def finish(self) -> None:
         """Last step: complete the pending change, if there is one, and record it as done."""
-        if self._pending.exists():
-            self._pending.move_to(self._changes / self.publish() / "done.json")
+        with self.writing():
+            if change := self.publish():
+                self._pending.move_to(self._record(change))
+
+    def _attempt(self, plan: _Plan) -> Location:
+        return self._changes / plan.change / plan.attempt
+
+    def _record(self, change: str) -> Location:
+        return self._changes / change / "done.json"
+
+    def _look(self, at_layers: Callable[[list[_Layer]], Result]) -> Result:
+        """List files, and do so again if a writer has moved on meanwhile.
 
-    def _last_first(self, folder: str, columns: Sequence[str]) -> Iterator[str]:
-        if not columns:
+        Staged files are listed before the table's own, so one that moves is never missed.
+        """
+
+        def phase() -> tuple[int | None, _Plan | None, bool]:
+            changed_at, plan = self.root.modified_at(), _read_plan(self._pending)
+            return changed_at, plan, bool(plan) and (self._attempt(plan) / "retired").exists()
+
+        while True:
+            before = _, plan, has_retired = phase()
+            layers = [_Layer(self._attempt(plan) / "new")] if plan else []
+            layers.append(_Layer(self.root, plan.retired if plan and not has_retired else ()))
+            try:
+                result = at_layers(layers)
+            except (AnalysisException, Py4JJavaError):
+                if phase() == before:
+                    raise
+            else:
+                if self._is_writing or phase() == before:
+                    return result
+
+    def _last_first(self, layer: _Layer, folder: str = "", depth: int = 0) -> Iterator[str]:
+        if folder in layer.hidden:
+            return
+        if depth == len(self.partition_by):
             yield folder
             return
-        for name in reversed(_partition_folders(self.root / folder, columns[0])):
-            yield from self._last_first(posixpath.join(folder, name), columns[1:])
+        for name in reversed(_partition_folders(layer.base / folder, self.partition_by[depth])):
+            yield from self._last_first(layer, posixpath.join(folder, name), depth + 1)
 
-    def _fewest_folders(self, partitions: Iterable[str]) -> list[str]:
-        """The stored ones of ``partitions``; a parent stands in where it holds no others.
+    def _folders(self, layer: _Layer, partitions: set[str] | None) -> list[str]:
+        """A layer's folders with ``partitions``; a parent stands in where it holds no others.
 
         Spark starts a job of its own to list a read of more than a few dozen paths.
         """
+        if layer.hidden:
+            visible = set(self._last_first(layer))
+            partitions = visible if partitions is None else partitions & visible
+        if partitions is None:
+            return _partition_folders(layer.base, self.partition_by[0])
         folders = []
         for parent, wanted in groupby(sorted(partitions), key=posixpath.dirname):
-            stored = {posixpath.join(parent, name) for name in (self.root / parent).names()}
+            stored = {posixpath.join(parent, name) for name in (layer.base / parent).names()}
             found = stored.intersection(wanted)
             folders += [parent] if parent and found and found == stored else sorted(found)
         return folders
@@ -153,5 +241,17 @@ class PartitionedTable:
         return balanced.write.mode("append").partitionBy(*self.partition_by)
 
 
+def folder_name(name: str) -> str:
+    """The name itself, if it can name a folder that readers don't take for hidden."""
+    if not re.fullmatch(r"[^\W_][\w.-]*", name):
+        raise ValueError(f"Not usable as a folder name: {name!r}")
+    return name
+
+
+def _read_plan(file: Location) -> _Plan | None:
+    text = file.read_text()
+    return None if text is None else _Plan(**json.loads(text))
+
+
 def _partition_folders(parent: Location, column: str) -> list[str]:
     return [name for name in parent.names() if name.startswith(f"{column}=")]
