@@ -64,8 +64,13 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """One side of a join: marked for broadcast if it fits, and otherwise left to be shuffled."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+    """One side of a join: marked for broadcast if it fits, and otherwise for a shuffle."""
+    return table.hint(_strategy(table))
+
+
+def _strategy(table: DataFrame) -> str:
+    """Without a hint, Spark would broadcast a large list on the evidence of its small files."""
+    return "broadcast" if fits_broadcast(table) else "merge"
 
 
 def _decoded_bytes(table: DataFrame) -> int:
@@ -92,7 +97,7 @@ def look_up(
     side = table.select(*wanted.values()).toDF(*wanted)
     if is_tally:
         side = tally(side, *wanted, name="copies")
-    found = rows.join(F.broadcast(side) if fits_broadcast(table) else side, list(on), how)
+    found = rows.join(side.hint(_strategy(table)), list(on), how)
     if not is_tally:
         return found
     return found.withColumn(WEIGHT, F.expr(f"{WEIGHT} * coalesce(copies, 1)")).drop("copies")

@@ -26,3 +26,8 @@ def build_session(
     """Get or create a session. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("airtally").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of tasks per shuffle. Asked for outright, they are never coalesced."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
