@@ -53,14 +53,15 @@ class _Flow:
         self.is_item = is_item
         self.next_number: int | None = None
         self._parts: list[str] = []
-        self._breaks = 0
+        self._breaks = self._forced_breaks = 0
         self._space = False
 
     def ask_breaks(self, count: int) -> None:
         self._breaks = max(self._breaks, count)
 
-    def force_break(self) -> None:
-        self._breaks += 1
+    def force_breaks(self, count: int) -> None:
+        self._forced_breaks += count
+        self.ask_breaks(self._forced_breaks)
 
     def write(self, text: str) -> None:
         """Add text as it is."""
@@ -69,7 +70,7 @@ class _Flow:
         if self._parts:
             self._parts.append("\n" * self._breaks or " " * self._space)
         self._parts.append(text)
-        self._breaks, self._space = 0, False
+        self._breaks, self._forced_breaks, self._space = 0, 0, False
 
     def write_collapsed(self, text: str) -> None:
         if "  " in text or not text.isprintable():
@@ -79,13 +80,11 @@ class _Flow:
         self._space |= text.endswith(" ")
 
     def write_preformatted(self, text: str) -> None:
-        inner = text.strip("\n")
-        if not inner:
-            self._breaks += len(text)
-            return
-        self.ask_breaks(len(text) - len(text.lstrip("\n")))
+        trimmed = text.rstrip("\n")
+        inner = trimmed.lstrip("\n")
+        self.force_breaks(len(trimmed) - len(inner))
         self.write(inner)
-        self.ask_breaks(len(text) - len(text.rstrip("\n")))
+        self.force_breaks(len(text) - len(trimmed))
 
     def lines(self) -> list[str]:
         return "".join(self._parts).split("\n") if self._parts else []
@@ -120,7 +119,7 @@ def _render(nodes: list[Element | str], flow: _Flow, keeps_spacing: bool) -> Non
 
 def _render_element(element: Element, flow: _Flow, keeps_spacing: bool) -> None:
     if element.tag == "br":
-        flow.force_break()
+        flow.force_breaks(1)
     elif element.tag == "table":
         _render_table(element, flow)
     elif element.tag == "li":
