@@ -103,6 +103,8 @@ class _Outline:
         self._spans = spans
         self._edges = [0, *accumulate(span.size for span in spans)]
         self._total = self._edges[-1]
+        single = ((span.size, at) for span, at in zip(spans, self._edges) if span.groups == 1)
+        self._largest_first = sorted(single, reverse=True)
 
     def least_capacity(self, shards: int) -> int:
         def is_feasible(capacity: int) -> bool:
@@ -122,7 +124,7 @@ class _Outline:
         cuts = [0]
         for left in range(shards, 1, -1):
             start = cuts[-1]
-            share = start + max((self._total - start) // left, 1)
+            share = start + self._even_share(start, left)
             below, above = self._around(share)
             nearest = below if start < below and share - below <= above - share else above
             cuts.append(min(max(nearest, earliest[left - 1]), self._around(start + capacity)[0]))
@@ -137,6 +139,15 @@ class _Outline:
         inner = (cut for cut in cuts if cut < self._total)
         return [self._spans[bisect_left(self._edges, cut)].first for cut in inner]
 
+    def _even_share(self, start: int, shards: int) -> int:
+        """The bytes per shard after ``start``, once each larger group has a shard of its own."""
+        rest = self._total - start
+        for size in (size for size, at in self._largest_first if at >= start):
+            if size * shards <= rest:
+                break
+            rest, shards = rest - size, shards - 1
+        return max(rest // shards, 1)
+
     def _greedy_cuts(self, shards: int, capacity: int) -> list[int]:
         cuts = [0]
         for _ in range(shards):
