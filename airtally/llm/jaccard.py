@@ -24,6 +24,7 @@ from airtally.llm.set_trie import Block, similar_sets
 from airtally.llm.shingles import FINGERPRINT, Similarity, screen, shingle_postings
 from airtally.operators.lookup import broadcast_if_small
 from airtally.scratch import materialize, staged
+from airtally.session import shuffle_partitions
 
 BLOCK_SHINGLES = 500_000
 
@@ -197,13 +198,12 @@ class _TileJoin:
 
         prefix = F.slice("elements", 1, F.size("leaders"))
         openers = F.filter(prefix, lambda _, at: F.col("leaders")[at] == F.col("leader"))
-        tasks = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return materialize(
             seats.join(self._sets, "id")
             .withColumn("openers", openers)
             .drop("leaders")
             # Near copies compress so well that tiles would be merged into few tasks by their bytes.
-            .repartition(tasks, *_TILE)
+            .repartition(shuffle_partitions(seats.sparkSession), *_TILE)
             .groupBy(*_TILE)
             .applyInArrow(join_tile, "leader long, id long, root long, links long")
         )
