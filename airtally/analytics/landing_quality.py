@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import day_text, epoch_day
+from airtally.functions.json_lines import object_keys
 from airtally.operators.lookup import tally, weight_where
 from airtally.scratch import materialize
 from airtally.sources.landed import LINE_FAULTS, Feed, line_fault, readable
@@ -29,7 +30,7 @@ def key_drift(lines: DataFrame, feed: Feed) -> DataFrame:
     whose share falls has been dropped or renamed.
     """
     # Every line is also counted under the null key, which gives the date's total in the same pass.
-    keys = F.expr("explode(array_append(array_distinct(json_object_keys(payload)), NULL))")
+    keys = F.explode(F.array_append(object_keys("payload"), F.lit(None).cast("string")))
     carried = readable(lines).select(epoch_day("pulled_at").alias("day"), keys.alias("key"))
     counts = materialize(tally(carried, "day", "key", name="lines"))
     totals = counts.where("key IS NULL").selectExpr("day", "lines AS total")

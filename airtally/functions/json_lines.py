@@ -1,9 +1,9 @@
-"""Strict reading of JSON lines with ``from_json``. ``line`` is always the name of a text column.
+"""Strict reading of JSON lines. ``line`` is always the name of a text column.
 
 On its own ``from_json`` ignores whatever follows the first value, reports a mistyped value like a
-syntax error, and respells what it reads as text (1.50 becomes 1.5). So a line is parsed inside a
-frame that exposes trailing text. That one typed parse settles nearly all lines; only those with a
-mistyped or possibly respelled value are read again, member by member.
+syntax error, respells what it reads as text (1.50 becomes 1.5), and refuses deep nesting and long
+numbers. So a line is parsed inside a frame that exposes trailing text, and that one typed parse
+settles nearly all lines. The others are cut into their members as written, at any depth or length.
 """
 
 from collections.abc import Iterable, Mapping
@@ -16,15 +16,25 @@ _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'unreadable')"
 )
+_ANY_LENGTH = f"map('maxStringLen', '{2**31 - 1}')"
 # Fractions, arrays, objects, overflows and minus zero are the values that come back respelled.
 _MAYBE_RESPELLED = r'(?m)[.\[{"]|^0$'
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_NESTING_KEPT_AS_WRITTEN = 32
+
+# The tokens of JSON, after RFC 8259.
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_SCALAR = rf"{_STRING}|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?|true|false|null"
+# An item is a scalar or an opening bracket, with its key if it has one, or a closing bracket. The
+# pattern takes care of commas. Its groups are the colon, the opening and the closing bracket.
+_KEY = rf"(?:{_STRING}{_SPACE}(:){_SPACE})?+"
+_VALUE_END = rf"{_SPACE}(?:,(?!{_SPACE}(?:[\]}}]|\z))|(?=[\]}}]|\z))"
+_ITEM = rf"{_SPACE}(?:{_KEY}(?:([\[{{])|(?:{_SCALAR}){_VALUE_END})|([\]}}]){_VALUE_END})"
 
 
 def is_object(line: str) -> Column:
     """Whether the line is exactly one JSON object. No value is decoded to tell."""
-    return F.expr(f"{_sole_object(line, _sealed_struct([]))} IS NOT NULL")
+    parsed = _sole_object(line, _sealed_struct([]))
+    return F.expr(f"if({parsed} IS NULL, {_member_starts(line)} IS NOT NULL, true)")
 
 
 def object_values(line: str, kinds: Mapping[str, str]) -> Column:
@@ -39,19 +49,35 @@ def object_values(line: str, kinds: Mapping[str, str]) -> Column:
     typed = f"cast({_sole_object(line, _sealed_struct(kinds.items()))} AS {result})"
     texts = "".join(f", typed.`{number}`" for number, kind in numbered if kind == "string")
     if_faithful = f"if(concat_ws(char(10){texts}) RLIKE r'{_MAYBE_RESPELLED}', NULL, typed)"
-    fields = ", ".join(f"try_cast(texts[{number}] AS {kind})" for number, kind in numbered)
-    exact = _let("texts", _exact_texts(line, kinds), f"cast(struct({fields}, NULL) AS {result})")
+
+    # An absent key has position 0, which gives an index outside the array.
+    at = "int(array_position(members.keys, wanted)) - 1"
+    text = f"get(if(kind = 'string', members.texts, members.written), {at})"
+    arrays = f"array({_quoted(kinds)}), array({_quoted(kinds.values())})"
+    found = _let("members", _members(line), f"zip_with({arrays}, (wanted, kind) -> {text})")
+    fields = ", ".join(f"try_cast(found[{number}] AS {kind})" for number, kind in numbered)
+    exact = _let("found", found, f"cast(struct({fields}, NULL) AS {result})")
     return F.expr(f"coalesce({_let('typed', typed, if_faithful)}, {exact})")
 
 
 def other_members(line: str, keys: Iterable[str]) -> Column:
-    """An object's members under other keys, as a map of text in the spelling of ``from_json``."""
-    others = f"map_filter(from_json({line}, '{_TEXT_MAP}'), (k, v) -> k NOT IN ({_quoted(keys)}))"
+    """A map of an object's members under other keys: strings as decoded, all else as written."""
+    is_other = f"entry -> entry.key NOT IN ({_quoted(keys)})"
+    parsed = f"filter(reverse(map_entries(from_json({line}, '{_TEXT_MAP}'))), {is_other})"
+    if_faithful = f"if(concat_ws(char(10), parsed.value) RLIKE r'{_MAYBE_RESPELLED}', NULL, parsed)"
+    pairs = "zip_with(members.keys, members.texts, (k, v) -> named_struct('key', k, 'value', v))"
+    exact = _let("members", _members(line), f"filter({pairs}, {is_other})")
+    backwards = f"coalesce({_let('parsed', parsed, if_faithful)}, {exact})"
     once_each = "filter(backwards, (entry, i) -> array_position(backwards.key, entry.key) = i + 1)"
-    backwards = f"reverse(map_entries({others}))"
     return F.expr(_let("backwards", backwards, f"map_from_entries({once_each})"))
 
 
+def object_keys(line: str) -> Column:
+    """An object's distinct keys."""
+    exact = _let("members", _members(line), "members.keys")
+    return F.expr(f"array_distinct(coalesce(json_object_keys({line}), {exact}))")
+
+
 def most_members(line: str) -> Column:
     """An upper bound on an object's members that takes no parse: each has a colon."""
     return F.expr(f"octet_length({line}) - octet_length(replace({line}, ':'))")
@@ -84,28 +110,47 @@ def _sole_object(line: str, kind: str) -> str:
     return _let("frame", frame, f"if({is_sealed}, get(frame.pair, 0), NULL)")
 
 
-def _exact_texts(line: str, kinds: Mapping[str, str]) -> str:
-    """An array with the text of each key's last value; strings count for text keys only."""
-    lists = (
-        "struct(reverse(map_keys(members)) AS keys_backwards, map_values(members) AS decoded,"
-        f" {_unquoted_values(line)} AS written)"
-    )
-    # An absent key has position 0 from the end, which lies outside both arrays.
-    last = "size(lists.decoded) - array_position(lists.keys_backwards, wanted)"
-    written, decoded = f"get(lists.written, {last})", f"get(lists.decoded, {last})"
-    text = f"if({written} = '', if(kind = 'string', {decoded}, NULL), nvl({written}, {decoded}))"
-    arrays = f"array({_quoted(kinds)}), array({_quoted(kinds.values())})"
-    found = _let("members", _sole_object(line, _TEXT_MAP), lists)
-    return _let("lists", found, f"zip_with({arrays}, (wanted, kind) -> {text})")
-
+def _member_starts(line: str) -> str:
+    """The items, counted from 0, that begin a member or close the object; null if it isn't one.
 
-def _unquoted_values(line: str) -> str:
-    """For each member of a well-formed object, its value as written; '' for a string or null.
-
-    The list ends early at a value that is nested over 32 levels deep.
+    Items are reduced to their shapes, such as ``:[``, and folded over a stack of open brackets.
+    """
+    reduced = f"substring(regexp_replace({line}, r'{_ITEM}', ';$1$2$3'), 2)"
+    shapes = rf"if({line} RLIKE r'\A(?:{_ITEM})++\z', split({reduced}, ';'), NULL)"
+    opened = """CASE
+        WHEN seen.open = '' THEN if(seen.items = 0 AND shape = '{', shape, NULL)
+        WHEN shape IN ('}', ']')
+            THEN if(startswith(seen.open, '{') = (shape = '}'), substring(seen.open, 2), NULL)
+        WHEN startswith(seen.open, '{') = startswith(shape, ':') THEN ltrim(':', shape) || seen.open
+        END"""
+    starts = "if(seen.open = '{', array_append(seen.starts, seen.items), seen.starts)"
+    return f"""aggregate(
+        {shapes},
+        struct('' AS open, 0 AS items, cast(array() AS array<int>) AS starts),
+        (seen, shape) -> struct({opened} AS open, seen.items + 1 AS items, {starts} AS starts),
+        seen -> if(seen.open = '', seen.starts, NULL))"""
+
+
+def _members(line: str) -> str:
+    """Arrays over an object's members, last first; null if the line isn't one object.
+
+    They hold the decoded ``keys``, the ``written`` values, and ``texts``, in which strings are
+    decoded and nulls are null.
     """
-    content = rf'(?:[^"\[\]{{}}]++|{_STRING})*+'
-    for _ in range(_NESTING_KEPT_AS_WRITTEN - 1):
-        content = rf'(?:[^"\[\]{{}}]++|{_STRING}|[\[{{]{content}[\]}}])*+'
-    value = rf"{_STRING}|null|([-+.\w]++|[\[{{]{content}[\]}}])"
-    return rf"regexp_extract_all({line}, r'\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+(?:{value})')"
+    member = "array_join(slice(items, starts[i] + 1, stop - starts[i]), '')"
+    cut = f"reverse(transform(slice(starts, 2, size(starts)), (stop, i) -> {member}))"
+    items = f"regexp_extract_all({line}, r'{_ITEM}', 0)"
+    sources = _let("starts", _member_starts(line), _let("items", items, cut))
+
+    key = f"regexp_extract(source, r'{_STRING}', 0)"
+    value = rf"btrim(regexp_replace(source, r'\A{_SPACE}{_KEY}', ''), ' \t\r\n,')"
+    unless_null = "if(value = 'null', NULL, value)"
+    text = f"""if(startswith(value, '"'), {_decoded("value")}[0], {unless_null})"""
+    keys = _decoded(f"array_join(transform(sources, source -> {key}), ',')")
+    arrays = f"struct({keys} AS keys, raw AS written, transform(raw, value -> {text}) AS texts)"
+    return _let("sources", sources, _let("raw", f"transform(sources, source -> {value})", arrays))
+
+
+def _decoded(strings: str) -> str:
+    """An array of the JSON strings in a list that commas separate."""
+    return f"from_json('[' || {strings} || ']', 'array<string>', {_ANY_LENGTH})"

@@ -1,6 +1,7 @@
 """Load feeds into the snapshot store."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from airtally.concurrency import run_together
 from airtally.schemas import TABLES, TEXT, schema
-from airtally.sources.landed import Feed, unreadable
+from airtally.scratch import staged
+from airtally.sources.landed import Feed
 from airtally.sources.partitioned import PartitionedTable
-from airtally.sources.snapshots import SnapshotStore, stamp
+from airtally.sources.snapshots import HOUR, SnapshotStore, stamp
 
 BATCHES_AT_ONCE = 6
 
@@ -19,7 +21,7 @@ class FeedArchive:
     """Every landed line of one feed: as a row in ``store``, or as it came in ``quarantine``."""
 
     def __init__(self, spark: SparkSession, folder: str, feed: Feed):
-        self._feed = feed
+        self.feed = feed
         self.store = SnapshotStore(spark, f"{folder}/{feed.name}", feed.row_schema)
         self.quarantine = PartitionedTable(
             spark,
@@ -30,12 +32,44 @@ class FeedArchive:
 
     def ingest(self, lines: DataFrame, change: str | None = None) -> None:
         """Append the lines. Name the ``change`` to make a retry harmless."""
+        with self.parsed(lines) as parsed:
+            self.keep(parsed, change)
+
+    def parsed(self, lines: DataFrame) -> AbstractContextManager[DataFrame]:
+        """First step: read and parse the lines, once, into a table that lasts for a block."""
+        return staged(self.store.spark, self.feed.sort_out(lines))
+
+    def keep(self, parsed: DataFrame, change: str | None = None) -> None:
+        """Second step: append each of the parsed lines to the store or to the quarantine."""
         writes = [
-            lambda: self.store.add(self._feed.parse(lines), change),
-            lambda: self.quarantine.append(stamp(unreadable(lines)), change),
+            lambda: self.store.add(parsed.where("fault IS NULL"), change),
+            lambda: self.quarantine.append(stamp(parsed.where("fault IS NOT NULL")), change),
         ]
         run_together(self.store.spark, writes)
 
+    def lines(self) -> DataFrame:
+        """Every line as read back, stamped, with its ``feed`` and its ``status``."""
+        stored = self.store.read().withColumn("status", F.lit("stored"))
+        quarantined = stamp(self.quarantine.read()).withColumn("status", F.lit("quarantined"))
+        both = stored.unionByName(quarantined, allowMissingColumns=True)
+        return both.withColumn("feed", F.lit(self.feed.name))
+
+
+def archived_lines(flights: FeedArchive, airports: FeedArchive, airlines: FeedArchive) -> DataFrame:
+    """The lines of all three feeds in one table; columns that don't apply to a line are null.
+
+    An airport's position is text, so it has columns of its own beside those of an aircraft.
+    """
+    position = {name: f"airport_{name}" for name in ("latitude", "longitude", "altitude")}
+    lines = flights.lines()
+    for more in (airports.lines().withColumnsRenamed(position), airlines.lines()):
+        lines = lines.unionByName(more, allowMissingColumns=True)
+    return lines.select(
+        *("feed", "line_id", "status", "file_name", "payload", "current_datetime", *HOUR),
+        *flights.feed.columns.names,
+        *("name", "code", "iata", "icao", "country", *position.values()),
+    )
+
 
 def append_feeds(
     spark: SparkSession, folder: str, feeds: Mapping[str, Sequence[DataFrame]]
@@ -61,11 +95,12 @@ def load_batches(store: SnapshotStore, batches: Mapping[str, DataFrame]) -> list
     an earlier load stopped, every row ends up stored once. Hand over only complete batches: one
     that is recorded is never looked at again.
     """
-    outstanding = [name for name in batches if not store.has_applied(name)]
-    for first in range(0, len(outstanding), BATCHES_AT_ONCE):
-        names = outstanding[first : first + BATCHES_AT_ONCE]
-        writes = (partial(store.stage, stamp(batches[name]), name) for name in names)
-        for plan in run_together(store.spark, writes):
-            store.begin(plan)
-            store.finish()
+    with store.writing():
+        outstanding = [name for name in batches if not store.has_applied(name)]
+        for first in range(0, len(outstanding), BATCHES_AT_ONCE):
+            names = outstanding[first : first + BATCHES_AT_ONCE]
+            writes = (partial(store.stage, stamp(batches[name]), name) for name in names)
+            for plan in run_together(store.spark, writes):
+                store.begin(plan)
+                store.finish()
     return outstanding

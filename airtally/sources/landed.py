@@ -51,21 +51,53 @@ class Feed:
         """The keys that fill a column."""
         return [*self.columns.names, *self.fallback_keys.values()]
 
+    @property
+    def table(self) -> str:
+        """The input table that holds this feed's lines."""
+        return "flight_lines" if self.name == "flights" else "list_lines"
+
+    @property
+    def file_patterns(self) -> list[str]:
+        """The names of this feed's landed text files, as glob patterns."""
+        return [f"{self.name}-[0-9]*.{ending}" for ending in ("jsonl", "jsonl.gz")]
+
     @property
     def row_schema(self) -> StructType:
         """The schema of ``parse``'s result."""
         extra = {"extra": MapType(TEXT, TEXT)} if self.keeps_extra else {}
         return schema(schema(line_id=LONG, pulled_at=INSTANT), self.columns, **extra)
 
+    def own_lines(self, table: DataFrame) -> DataFrame:
+        """This feed's lines among the rows of its ``table``."""
+        return table.where(F.col("feed") == self.name) if "feed" in table.columns else table
+
     def parse(self, lines: DataFrame) -> DataFrame:
         """One uncleaned row per readable line. Instants are written as whole epoch seconds."""
+        return self._with_values(self._found(lines).where("found IS NOT NULL"))
+
+    def sort_out(self, lines: DataFrame) -> DataFrame:
+        """One row per line, from a single pass: the columns of ``parse`` if it is readable.
+
+        An unreadable line has its ``fault``, ``file_name`` and ``payload`` instead.
+        """
+        evidence = {name: F.col(name) for name in ("file_name", "payload")}
+        evidence["fault"] = _kind_of_fault()
+        if_unreadable = (F.when(F.isnull("found"), value).alias(n) for n, value in evidence.items())
+        return self._with_values(self._found(lines), *if_unreadable)
+
+    @property
+    def _kinds(self) -> dict[str, DataType]:
         kinds = {column.name: column.dataType for column in self.columns}
-        kinds |= {key: kinds[name] for name, key in self.fallback_keys.items()}
-        written = {key: _written_type(kind) for key, kind in kinds.items()}
+        return kinds | {key: kinds[name] for name, key in self.fallback_keys.items()}
+
+    def _found(self, lines: DataFrame) -> DataFrame:
+        written = {key: _written_type(kind) for key, kind in self._kinds.items()}
         # A filter on a generator's output is not pushed down, where it would parse a second time.
         found = F.explode(F.array(json_lines.object_values("payload", written)))
-        objects = _on_all_cores(lines).withColumn("found", found).where("found IS NOT NULL")
+        return _on_all_cores(lines).withColumn("found", found)
 
+    def _with_values(self, objects: DataFrame, *others: Column) -> DataFrame:
+        kinds = self._kinds
         fields = {key: f"found.`{number}`" for number, key in enumerate(kinds)}
         values = {key: F.expr(_in_range(fields[key], kind)) for key, kind in kinds.items()}
         for name, key in self.fallback_keys.items():
@@ -73,9 +105,10 @@ class Feed:
         if self.keeps_extra:
             filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in fields.values()))
             is_exhausted = json_lines.most_members("payload") == filled
-            others = json_lines.other_members("payload", self.keys)
-            values["extra"] = F.when(is_exhausted, F.create_map()).otherwise(others)
-        return objects.select("line_id", "pulled_at", *values.values()).toDF(*self.row_schema.names)
+            extra = json_lines.other_members("payload", self.keys)
+            values["extra"] = F.when(is_exhausted, F.create_map()).when(F.isnotnull("found"), extra)
+        named = (value.alias(name) for name, value in values.items())
+        return objects.select("line_id", "pulled_at", *named, *others)
 
 
 def _on_all_cores(lines: DataFrame) -> DataFrame:
@@ -108,28 +141,27 @@ def readable(lines: DataFrame) -> DataFrame:
 
 def line_fault() -> Column:
     """One of ``LINE_FAULTS``, or null for a readable line. Most broken objects are cut off."""
+    return F.when(~json_lines.is_object("payload"), _kind_of_fault())
+
+
+def _kind_of_fault() -> Column:
     payload = F.col("payload")
     return (
         F.when(payload.rlike(r"\A\s*+\z"), "blank")
         .when(payload.rlike(r"\A\s*+[^{]"), "not_an_object")
-        .when(~json_lines.is_object("payload"), "broken_object")
+        .otherwise("broken_object")
     )
 
 
-def unreadable(lines: DataFrame) -> DataFrame:
-    """The lines that ``readable`` leaves out, with their ``fault``."""
-    return lines.withColumn("fault", line_fault()).where("fault IS NOT NULL")
-
-
 def read_landed_files(
-    reader: DataFrameReader | DataStreamReader, folder: str, feed: Feed
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], feed: Feed
 ) -> DataFrame:
     """Lines, as yet without ids, of the files ``<feed>-<epoch second of the pull>*.jsonl``.
 
     The files may be compressed with gzip. Under any other name they are ignored, so they can be
     uploaded under a temporary one.
     """
-    files = reader.option("pathGlobFilter", f"{feed.name}-[0-9]*.{{jsonl,jsonl.gz}}").text(folder)
+    files = reader.option("pathGlobFilter", f"{{{','.join(feed.file_patterns)}}}").text(paths)
     file_name = F.col("_metadata.file_name")
     second = F.regexp_extract(file_name, "-([0-9]+)", 1).cast("long")
     return files.select(

@@ -7,12 +7,11 @@ from the snapshot stores that a scheduled run keeps in the same folder.
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airtally import schemas
 from airtally.operators.cleaning import Countries, clean_airports
 from airtally.sources.files import Location
-from airtally.sources.landed import FLIGHT_FEED, Feed
+from airtally.sources.landed import Feed
 from airtally.sources.snapshots import SnapshotStore
 
 # The tables that hold all snapshots of a feed, and that feed.
@@ -43,9 +42,7 @@ class Tables:
 
     def lines(self, feed: Feed) -> DataFrame:
         """A feed's landed lines."""
-        if feed is FLIGHT_FEED:
-            return self["flight_lines"]
-        return self["list_lines"].where(F.col("feed") == feed.name)
+        return feed.own_lines(self[feed.table])
 
     def pulled_feeds(self) -> dict[str, DataFrame]:
         """All snapshots of the three feeds, by the feed's name."""
