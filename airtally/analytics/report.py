@@ -12,11 +12,29 @@ from airtally.operators.cleaning import clean_airlines, clean_flights
 from airtally.operators.lookup import tally
 from airtally.operators.ranking import best_per_group
 from airtally.operators.sightings import sightings
-from airtally.schemas import AIRLINE, DESTINATION, DOUBLE, INSTANT, INT, ORIGIN, TEXT, schema
+from airtally.schemas import AIRLINE, DESTINATION, DOUBLE, INSTANT, INT, LONG, ORIGIN, TEXT, schema
 from airtally.scratch import materialize
 
 _CODES = [ORIGIN, DESTINATION, AIRLINE, "aircraft_code"]
 
+ANSWERS = {
+    "top_airline": schema(pulled_at=INSTANT, name=TEXT, icao=TEXT, active_flights=LONG),
+    "regional_leader": schema(
+        pulled_at=INSTANT, continent=TEXT, airline_name=TEXT, num_regional_flights=LONG
+    ),
+    "longest_route": schema(
+        pulled_at=INSTANT,
+        aircraft_code=TEXT,
+        name_airport=TEXT,
+        dest_airport_name=TEXT,
+        distance=DOUBLE,
+    ),
+    "average_distance": schema(pulled_at=INSTANT, continent=TEXT, avg_distance=DOUBLE),
+    "top_airline_name": schema(pulled_at=INSTANT, airline_name=TEXT, active_flights_count=LONG),
+    "top_models": schema(
+        pulled_at=INSTANT, country=TEXT, aircraft_code=TEXT, num_active_flights=LONG, rank=INT
+    ),
+}
 REPORT = schema(
     pulled_at=INSTANT,
     question=INT,

@@ -1,12 +1,16 @@
 """Rewrite hours of the flight store: merge late rows into them, or compact them."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airtally.operators.lookup import WEIGHT, tally
 from airtally.operators.sightings import SIGHTING_KEY, sightings
 from airtally.schemas import AIRCRAFT_REPORT, FLIGHTS
 from airtally.scratch import materialize, staged
+from airtally.sources.partitioned import PartitionedTable
 from airtally.sources.snapshots import HOUR, SnapshotStore, stamp
 
 SMALL_FILE_BYTES = 8 * 1024 * 1024
@@ -19,6 +23,40 @@ def merge_flights(store: SnapshotStore, flights: DataFrame) -> DataFrame:
     Returns how many keys of each snapshot were ``inserted``, ``updated`` or ``unchanged``; a row
     that differs in ``landed_at`` alone counts as unchanged.
     """
+    with store.writing():
+        return _merge(store, flights)
+
+
+def compact(store: SnapshotStore, hours: list[str] | None = None) -> DataFrame:
+    """Keep one row per flight and snapshot, the last delivered, in as few files as suit its size.
+
+    Looks at ``hours``, by default all, and rewrites those with surplus rows or small files.
+    Returns each hour's ``rows_before``, its ``exact_repeats`` and its ``superseded`` rows.
+    """
+    with store.writing():
+        return _compact(store, hours)
+
+
+def repack(table: PartitionedTable, partitions: list[str] | None = None) -> list[str]:
+    """Merge the small files of ``partitions``, by default all, and return those that had some.
+
+    Every row and every stored column is kept, declared or not. So this suits any table, among them
+    the stores of a scheduled run, which ``compact`` refuses.
+    """
+    with table.writing():
+        stored = table.partitions() if partitions is None else partitions
+        fragmented = [partition for partition in stored if _is_fragmented(table, partition)]
+        if fragmented:
+            folders = ((table.root / partition).path for partition in fragmented)
+            in_files = table.spark.read.parquet(*folders, mergeSchema=True).schema
+            columns = StructType([*in_files, *(table.schema[name] for name in table.partition_by)])
+            whole = PartitionedTable(table.spark, table.root.path, columns, table.partition_by)
+            table.begin(whole.stage(whole.read(fragmented), uuid4().hex, fragmented))
+            table.finish()
+    return fragmented
+
+
+def _merge(store: SnapshotStore, flights: DataFrame) -> DataFrame:
     hours = store.partitions_of(stamp(flights.select("pulled_at").distinct()))
     content = F.struct(*AIRCRAFT_REPORT.names)
     # Unlike the outer join below, this one can pick a small batch's rows without a shuffle.
@@ -48,12 +86,7 @@ def merge_flights(store: SnapshotStore, flights: DataFrame) -> DataFrame:
         return materialize(outcome)
 
 
-def compact(store: SnapshotStore, hours: list[str] | None = None) -> DataFrame:
-    """Keep one row per flight and snapshot, the last delivered, in as few files as suit its size.
-
-    Looks at ``hours``, by default all, and rewrites those with surplus rows or small files.
-    Returns each hour's ``rows_before``, its ``exact_repeats`` and its ``superseded`` rows.
-    """
+def _compact(store: SnapshotStore, hours: list[str] | None) -> DataFrame:
     deliveries = tally(_delivered(store, hours), *SIGHTING_KEY, "landed_at")
     per_sighting = deliveries.groupBy(*SIGHTING_KEY).agg(
         F.sum(WEIGHT).alias("copies"), F.count("*").alias("versions")
@@ -84,6 +117,6 @@ def _delivered(store: SnapshotStore, hours: list[str] | None) -> DataFrame:
     return store.read(hours).withColumn("landed_at", F.coalesce("landed_at", refusal))
 
 
-def _is_fragmented(store: SnapshotStore, hour: str) -> bool:
-    files, size = (store.root / hour).usage()
+def _is_fragmented(table: PartitionedTable, partition: str) -> bool:
+    files, size = (table.root / partition).usage()
     return files > 1 and size < files * SMALL_FILE_BYTES

@@ -1,4 +1,4 @@
-"""The scheduled run: land three feeds, store them, clean them and answer the six questions."""
+"""The scheduled run: store the newly landed files of three feeds, and answer the six questions."""
 
 import logging
 from functools import partial
@@ -7,11 +7,18 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.analytics.report import six_answers
+from airtally.analytics.report import ANSWERS, six_answers
 from airtally.concurrency import run_together
+from airtally.maintenance.journal import Claim, RunJournal
 from airtally.maintenance.loading import FeedArchive
 from airtally.operators.cleaning import clean_airports
-from airtally.sources.landed import FEEDS, read_landed_files, with_line_ids
+from airtally.schemas import TEXT, schema
+from airtally.scratch import materialize
+from airtally.sources.csv_answers import publish_answers
+from airtally.sources.files import Location
+from airtally.sources.landed import FEEDS
+from airtally.sources.landing import LandedTables, LandedText, Landing
+from airtally.sources.lock import sole_writer
 from airtally.sources.partitioned import PartitionedTable
 from airtally.sources.tables import Tables
 
@@ -24,49 +31,114 @@ def run_traffic(
     output_dir: str,
     run_id: str | None = None,
     landed_dir: str | None = None,
+    csv_dir: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Run end to end and return the six answers, by name, for every flight snapshot loaded.
+    """Run end to end, and return the six answers for the flight snapshots that have gained rows.
 
     ``input_dir`` holds the country tables and the landed lines as ``flight_lines`` and
     ``list_lines``; with ``landed_dir``, the lines come from that folder's JSON-lines files instead.
-    ``output_dir`` gains a store per feed, ``quarantine`` and ``answers``. The newest stored
-    snapshot of each list is used. Repeating a failed run under its ``run_id`` does only what is
-    missing. A failure is logged and raised.
+    ``TrafficRuns`` describes the rest.
     """
-    run_id = run_id or uuid4().hex
-    try:
-        tables = Tables(spark, input_dir)
-        lines = [
-            with_line_ids(read_landed_files(spark.read, landed_dir, feed))
-            if landed_dir
-            else tables.lines(feed)
-            for feed in FEEDS
-        ]
-        archives = [FeedArchive(spark, output_dir, feed) for feed in FEEDS]
-        loads = (partial(archive.ingest, part, run_id) for archive, part in zip(archives, lines))
-        run_together(spark, loads)
-        log.info("Run %s stored its feeds in %s", run_id, output_dir)
-
-        flights, airports, airlines = (archive.store for archive in archives)
+    landing = LandedText(spark, landed_dir) if landed_dir else LandedTables(spark, input_dir)
+    runs = TrafficRuns(spark, landing, input_dir, output_dir, csv_dir)
+    return runs.run(run_id or uuid4().hex)
+
+
+class TrafficRuns:
+    """Runs that take turns on one growing landing place and one output folder.
+
+    ``output_dir`` gains a store per feed, ``quarantine``, ``answers`` by run, and the journal
+    ``_runs``. With ``csv_dir``, each run's answers are also published there, once.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing: Landing,
+        countries_dir: str,
+        output_dir: str,
+        csv_dir: str | None = None,
+    ):
+        self._spark = spark
+        self._landing = landing
+        self._tables = Tables(spark, countries_dir)
+        self._csv_dir = csv_dir
+        self._journal_folder = Location(spark, output_dir) / "_runs"
+        self._journal = RunJournal(self._journal_folder)
+        self._archives = [FeedArchive(spark, output_dir, feed) for feed in FEEDS]
+        self._answers = {
+            name: PartitionedTable(
+                spark, f"{output_dir}/answers/{name}", schema(columns, run_id=TEXT), ["run_id"]
+            )
+            for name, columns in ANSWERS.items()
+        }
+
+    def run(self, run_id: str) -> dict[str, DataFrame]:
+        """Load the files that no run has, and answer for the snapshots to which they add rows.
+
+        Answers cover all stored rows of those snapshots, and use the newest stored lists. Without
+        new files nothing is written and the answers are empty. Repeating a ``run_id`` does only
+        what is missing, and a run that failed is completed before the next. A failure is logged.
+        """
+        try:
+            with sole_writer(self._journal_folder):
+                if failed := self._journal.unfinished():
+                    self._complete(failed)
+                if claim := self.claim(run_id):
+                    self._complete(claim)
+                else:
+                    log.info("Run %s found no new files", run_id)
+            return self.answers(run_id)
+        except Exception:
+            log.exception("Run %s failed", run_id)
+            raise
+
+    def answers(self, run_id: str) -> dict[str, DataFrame]:
+        """A run's stored answers, by name."""
+        own = [f"run_id={run_id}"]
+        return {name: table.read(own).drop("run_id") for name, table in self._answers.items()}
+
+    def claim(self, run_id: str) -> Claim | None:
+        """First step of a run: settle which files are its own."""
+        return self._journal.claim_of(run_id) or self._journal.claim(
+            run_id, {feed.name: self._landing.files(feed) for feed in FEEDS}
+        )
+
+    def load(self, claim: Claim) -> DataFrame:
+        """Second step: store the files, and return the ``pulled_at`` of their readable flights."""
+        flights, *lists = self._archives
+
+        def lines(archive: FeedArchive) -> DataFrame:
+            return self._landing.lines(archive.feed, claim.files[archive.feed.name])
+
+        def load_flights() -> DataFrame:
+            with flights.parsed(lines(flights)) as parsed:
+                snapshots = parsed.where("fault IS NULL").select("pulled_at").distinct()
+                steps = partial(materialize, snapshots), partial(flights.keep, parsed, claim.run_id)
+                return run_together(self._spark, steps)[0]
+
+        others = [partial(archive.ingest, lines(archive), claim.run_id) for archive in lists]
+        return run_together(self._spark, [load_flights, *others])[0]
+
+    def _complete(self, claim: Claim) -> None:
+        if not self._journal.has_finished(claim):
+            snapshots = self.load(claim)
+            log.info("Run %s stored its feeds", claim.run_id)
+            self._answer(snapshots, claim.run_id)
+            log.info("Run %s answered all six questions", claim.run_id)
+        if self._csv_dir:
+            publish_answers(self._spark, self.answers(claim.run_id), self._csv_dir, claim.run_id)
+        self._journal.finish(claim)
+
+    def _answer(self, snapshots: DataFrame, run_id: str) -> None:
+        flights, airports, airlines = (archive.store for archive in self._archives)
         answers = six_answers(
-            flights.snapshots_of(lines[0]),
+            flights.snapshots_of(snapshots),
             airlines.latest(),
-            clean_airports(airports.latest(), tables.countries),
+            clean_airports(airports.latest(), self._tables.countries),
         )
         writes = (
-            partial(_store_answer, rows, f"{output_dir}/answers/{question}", run_id)
-            for question, rows in answers.items()
+            partial(self._answers[name].append, rows.withColumn("run_id", F.lit(run_id)), run_id)
+            for name, rows in answers.items()
         )
-        stored = dict(zip(answers, run_together(spark, writes)))
-        log.info("Run %s answered all six questions", run_id)
-        return stored
-    except Exception:
-        log.exception("Run %s failed", run_id)
-        raise
-
-
-def _store_answer(answer: DataFrame, path: str, run_id: str) -> DataFrame:
-    rows = answer.withColumn("run_id", F.lit(run_id))
-    table = PartitionedTable(answer.sparkSession, path, rows.schema, ["run_id"])
-    table.append(rows, change=run_id)
-    return table.read([f"run_id={run_id}"]).drop("run_id")
+        run_together(self._spark, writes)

@@ -1,5 +1,6 @@
 """Publish answers as CSV with headers, one folder per question, and read them back unchanged."""
 
+import fnmatch
 from collections.abc import Mapping
 from functools import partial
 from uuid import uuid4
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from airtally.concurrency import run_together
 from airtally.sources.files import Location
+from airtally.sources.partitioned import folder_name
 
 _DIALECT = {
     "header": "true",
@@ -36,26 +38,36 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     return reader.schema(schema).csv(folder, mode="FAILFAST")
 
 
-def publish_answers(spark: SparkSession, answers: Mapping[str, DataFrame], folder: str) -> None:
-    """Write each answer to the subfolder of its name: one overwrites it, the others append."""
+def publish_answers(
+    spark: SparkSession,
+    answers: Mapping[str, DataFrame],
+    folder: str,
+    publication: str | None = None,
+) -> None:
+    """Write each answer to the subfolder of its name: one overwrites it, the others append.
+
+    Under the name of a ``publication`` that happens once, wherever an earlier try stopped. Each
+    answer is written aside and then moved, as Spark's own overwrite would delete before it writes.
+    """
     root = Location(spark, folder)
+    records = root / "_publications" / folder_name(publication or uuid4().hex)
 
     def publish(name: str) -> None:
-        if name == _OVERWRITTEN and (root / name).exists():
-            _overwrite(answers[name], root / name, root / "_replaced" / uuid4().hex)
-        else:
-            write_csv(answers[name], (root / name).path)
+        ready = records / name
+        if not ready.exists():
+            attempt = records / f"{name}-{uuid4().hex}"
+            write_csv(answers[name], (attempt / "new").path)
+            attempt.move_to(ready)
+        if name != _OVERWRITTEN:
+            for file in fnmatch.filter((ready / "new").names(), "*.csv"):
+                (ready / "new" / file).move_to(root / name / file)
+        elif (ready / "new").exists():
+            (root / name).move_to(ready / "old")
+            (ready / "new").move_to(root / name)
 
     run_together(spark, (partial(publish, name) for name in answers))
 
 
-def _overwrite(rows: DataFrame, folder: Location, aside: Location) -> None:
-    """Spark's own overwrite deletes first, so a failed write would leave no answer at all."""
-    write_csv(rows, (aside / "new").path)
-    folder.move_to(aside / "old")
-    (aside / "new").move_to(folder)
-
-
 def read_answers(
     spark: SparkSession, schemas: Mapping[str, StructType], folder: str
 ) -> dict[str, DataFrame]:

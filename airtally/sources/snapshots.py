@@ -6,7 +6,6 @@ from pyspark.sql.types import StructType
 
 from airtally.functions.clock import utc_date, utc_hour
 from airtally.schemas import FLIGHTS, INSTANT, TEXT, schema
-from airtally.scratch import materialize
 from airtally.sources.partitioned import PartitionedTable
 
 HOUR = ("situationdate", "heure")
@@ -41,10 +40,8 @@ class SnapshotStore(PartitionedTable):
         newest = hour.select(F.max("current_datetime")).scalar()
         return hour.where(F.col("current_datetime") == newest)
 
-    def snapshots_of(self, rows: DataFrame) -> DataFrame:
-        """All stored rows of the snapshots that ``rows`` name in ``pulled_at``."""
-        # Stored, the few instants are known to be few, and the store isn't shuffled to meet them.
-        snapshots = materialize(rows.select("pulled_at").distinct())
+    def snapshots_of(self, snapshots: DataFrame) -> DataFrame:
+        """All stored rows with a ``pulled_at`` of ``snapshots``; only their hours are read."""
         return self.read(self.partitions_of(stamp(snapshots))).join(snapshots, "pulled_at", "semi")
 
     def inventory(self) -> DataFrame:

@@ -3,17 +3,28 @@
 import gzip
 import logging
 import shutil
-from collections import defaultdict
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from airtally import run
 from airtally.analytics.report import as_report
+from airtally.maintenance import journal
+from airtally.maintenance.rewriting import repack
 from airtally.plans import markets, quality
 from airtally.run import run_traffic
+from airtally.sources.files import Location
+from airtally.sources.snapshots import SnapshotStore
 from tests.builders import COUNTRIES, UNREADABLE_LINES, at, awkward_tables, rows_of, write_tables
 from tests.comparison import assert_same_rows, data_files, stated_result
 
+# A made-up line of the flight feed.
+LINE = (
+    b'{"airline_icao": "ONE", "origin_airport_iata": "A", "destination_airport_iata": "B",'
+    b' "squawk": 7000}\n'
+)
+FIRST, SECOND = (int(at(minute).timestamp()) for minute in (0, 30))
+
 
 def test_landed_text_gives_the_same_answers_as_tables_and_a_retry_adds_nothing(
     spark, awkward_dir, tmp_path
@@ -38,24 +49,67 @@ def test_jobs_can_read_the_stores_of_a_run_in_place_of_tables(spark, awkward_dir
     assert set(rows_of(changes, "pulled_at")) == {(at(20),)}
 
 
-def test_a_later_run_answers_for_its_own_snapshots_with_the_stored_lists(spark, tmp_path):
-    line = '{"airline_icao": "ONE", "origin_airport_iata": "A", "destination_airport_iata": "B"}\n'
-    first, second = (int(at(minute).timestamp()) for minute in (0, 30))
-    files = defaultdict(dict)
-    files["early"][f"airlines-{first}.jsonl"] = b'{"Name": "One", "ICAO": "ONE"}'
-    files["early"][f"flights-{first}.jsonl"] = line.encode()
-    files["late"][f"flights-{second}-a.jsonl"] = line.encode()
-    files["late"][f"flights-{second}-b.jsonl.gz"] = gzip.compress(line.encode() * 2)
-    files["late"][f"flights-{second}-c.jsonl.part"] = line.encode()
-    tables = write_tables(tmp_path / "tables", **COUNTRIES)
-    for folder, contents in files.items():
-        (tmp_path / folder).mkdir()
-        for name, content in contents.items():
-            (tmp_path / folder / name).write_bytes(content)
-        answers = run_traffic(spark, tables, f"{tmp_path}/out", landed_dir=f"{tmp_path}/{folder}")
+@pytest.fixture
+def schedule(spark, tmp_path):
+    """Land files in one folder, and then run over it."""
+    tables, landing = write_tables(tmp_path / "tables", **COUNTRIES), tmp_path / "landing"
+    landing.mkdir()
+
+    def land_and_run(run_id: str, files: dict[str, bytes]) -> dict:
+        for name, content in files.items():
+            (landing / name).write_bytes(content)
+        folders = {"landed_dir": str(landing), "csv_dir": f"{tmp_path}/out/csv"}
+        return run_traffic(spark, tables, f"{tmp_path}/out", run_id, **folders)
+
+    return land_and_run
+
+
+def test_runs_over_one_growing_folder_take_each_file_once(spark, schedule, tmp_path):
+    early = {f"airlines-{FIRST}.jsonl": b'{"Name": "One", "ICAO": "ONE"}'}
+    schedule("early", early | {f"flights-{FIRST}.jsonl": LINE})
+    late = {
+        f"flights-{SECOND}-[a].jsonl": LINE,
+        f"flights-{SECOND}-b.jsonl.gz": gzip.compress(LINE * 2),
+        f"flights-{SECOND}-c.jsonl.part": LINE,
+        f"flights-{FIRST}-cut.jsonl": LINE[:9],
+    }
+    answers = schedule("late", late)
     assert rows_of(answers["top_airline"]) == [(at(30), "One", "ONE", 3)]
     assert answers["longest_route"].isEmpty()
 
+    files = set(tmp_path.rglob("*"))
+    assert rows_of(schedule("early", {})["top_airline"]) == [(at(0), "One", "ONE", 1)]
+    assert schedule("idle", {})["top_airline"].isEmpty()
+    assert set(tmp_path.rglob("*")) == files
+    assert spark.read.csv(f"{tmp_path}/out/csv/top_airline_name", header=True).count() == 2
+
+
+def test_a_failed_run_is_completed_by_the_next_and_the_store_can_be_repacked(
+    spark, schedule, tmp_path, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(run, "six_answers", None)
+        schedule("failing", {f"flights-{FIRST}-a.jsonl": LINE})
+    answers = schedule("next", {f"flights-{FIRST}-b.jsonl": LINE})
+    assert rows_of(answers["top_airline"], "active_flights") == [(2,)]
+    assert rows_of(schedule("failing", {})["top_airline"], "active_flights") == [(1,)]
+
+    store = tmp_path / "out" / "flights"
+    before = spark.read.parquet(str(store)).collect()
+    assert len(repack(SnapshotStore(spark, str(store)))) == len(data_files(store)) == 1
+    assert spark.read.parquet(str(store)).collect() == before
+    assert [row.extra for row in before] == [{"squawk": "7000"}] * 2
+
+
+def test_the_journal_remembers_files_across_its_summaries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "_ENTRIES_PER_SUMMARY", 3)
+    runs = journal.RunJournal(Location(spark, str(tmp_path)))
+    for number in range(8):
+        landed = {"flights": [f"file-{n}" for n in range(number + 1)]}
+        assert runs.claim(f"run-{number}", landed).files == {"flights": [f"file-{number}"]}
+    assert runs.claim("idle", landed) is None
+    assert runs.claim_of("run-2").files == {"flights": ["file-2"]}
+
 
 def test_a_failure_is_logged_and_raised(spark, tmp_path, caplog):
     with caplog.at_level(logging.ERROR), pytest.raises(AnalysisException):

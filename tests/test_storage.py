@@ -1,7 +1,8 @@
 """Stored tables, scratch space and CSV reports."""
 
 import math
-from itertools import count
+from contextlib import suppress
+from itertools import count, cycle
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airtally import scratch
 from airtally.plans.answers import top_airline
+from airtally.sources import lock
 from airtally.sources.csv_answers import publish_answers, read_answers, read_csv, write_csv
 from airtally.sources.deliveries import daily_deliveries, delivery_waves
 from airtally.sources.files import Location
@@ -85,6 +87,38 @@ def test_a_rewrite_that_stops_at_any_move_loses_and_doubles_nothing(spark, tmp_p
     assert attempt > 4
 
 
+def test_a_reader_between_any_two_moves_sees_all_rows_and_moves_none(spark, tmp_path, monkeypatch):
+    store, reader = (SnapshotStore(spark, str(tmp_path)) for _ in range(2))
+    store.add(frame(spark, "flights", [flight(1, 0), flight(2, 60), flight(3, 1440)]))
+    new = frame(spark, "flights", [flight(11, 0), flight(12, 60), flight(14, 3000)])
+    move, seen = Location.move_to, []
+
+    def read_and_move(source: Location, target: Location) -> None:
+        files = set(tmp_path.rglob("*"))
+        ids = [row[0] for row in rows_of(reader.read(), "flight_id")]
+        seen.append((ids, reader.last_partitions(1)[0][14:24], reader.has_applied("rewrite")))
+        assert set(tmp_path.rglob("*")) == files
+        move(source, target)
+
+    monkeypatch.setattr(Location, "move_to", read_and_move)
+    hours = ["situationdate=2024-03-30/heure=00", "situationdate=2024-03-31/heure=00"]
+    store.replace(hours, stamp(new), "rewrite")
+    assert seen[0] == ([1, 2, 3], "2024-03-31", False) and len(seen) > 6
+    assert all(view == ([2, 11, 12, 14], "2024-04-01", True) for view in seen[1:])
+
+
+def test_a_second_writer_is_refused_but_a_killed_one_blocks_nobody(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lock, "HEARTBEAT_SECONDS", 0.05)
+    first, second = (SnapshotStore(spark, str(tmp_path)) for _ in range(2))
+    rows = frame(spark, "flights", [flight(1)])
+    with first.writing(), pytest.raises(lock.ConcurrentWriteError):
+        second.add(rows)
+    monkeypatch.setattr(lock, "LEASE_SECONDS", 0.2)
+    (tmp_path / "_writer.lock").touch()
+    second.add(rows)
+    assert first.read().count() == 1
+
+
 def test_stores_from_other_writers_need_only_the_stamps_and_the_columns_in_use(spark, tmp_path):
     codes = "airline_icao string, origin_airport_iata string, destination_airport_iata string"
     feeds = {
@@ -121,6 +155,25 @@ def test_only_the_leading_airline_is_replaced_by_a_new_publication(spark, tmp_pa
     assert [rows.count() for rows in published.values()] == [1, 2]
 
 
+@pytest.mark.parametrize(("name", "kept"), [("top_airline", [2, 3]), ("top_models", [0, 1, 2, 3])])
+def test_a_publication_happens_once_wherever_it_stops(spark, tmp_path, monkeypatch, name, kept):
+    first, second = ({name: spark.range(start, start + 2, 1, 2)} for start in (0, 2))
+    publish_answers(spark, first, str(tmp_path), "first")
+    move, allowed = Location.move_to, cycle([False, True])
+
+    def fragile_move(source: Location, target: Location) -> None:
+        if source.exists() and not next(allowed):
+            raise Stopped
+        move(source, target)
+
+    monkeypatch.setattr(Location, "move_to", fragile_move)
+    for answers, publication in [(second, "second")] * 5 + [(first, "first")]:
+        with suppress(Stopped):
+            publish_answers(spark, answers, str(tmp_path), publication)
+    published = read_csv(spark, f"{tmp_path}/{name}", first[name].schema)
+    assert [row[0] for row in rows_of(published)] == kept
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_and_staged_ones_go_away(spark):
     shared = spark.conf.get(scratch.CHECKPOINT_SETTING)
     with scratch.staged(spark, spark.range(3)) as rows:
