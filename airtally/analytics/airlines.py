@@ -12,6 +12,7 @@ from airtally.operators.ranking import best_per_group
 from airtally.operators.sequences import by_snapshot
 from airtally.schemas import AIRLINE, DESTINATION, ORIGIN
 from airtally.scratch import materialize
+from airtally.session import shuffle_partitions
 
 AIRLINES_PER_BLOCK = 256
 
@@ -128,17 +129,13 @@ def airline_route_mix(flights: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
-def airline_route_overlap(flights: DataFrame, block_size: int = AIRLINES_PER_BLOCK) -> DataFrame:
-    """Pairs of airlines that share an airport pair, with the Jaccard ``overlap`` of their networks.
+def route_rivals(served: DataFrame, block_size: int = AIRLINES_PER_BLOCK) -> DataFrame:
+    """Each pair of the distinct airlines that have ``served`` a pair of airports.
 
-    Flights are first reduced to distinct airlines per route, and only airlines on the same route
-    meet, so every pair formed is a row of the result. A route flown by many airlines is split into
-    blocks of about ``block_size``, which different tasks pair up.
+    A route flown by many airlines is split into blocks of about ``block_size``, which different
+    tasks pair up.
     """
     route = ["airport_a", "airport_b"]
-    served = materialize(
-        with_airport_pair(clean_flights(flights)).select(*route, AIRLINE).distinct()
-    )
     contested = (
         tally(served, *route, name="rivals")
         .where("rivals > 1")
@@ -151,7 +148,21 @@ def airline_route_overlap(flights: DataFrame, block_size: int = AIRLINES_PER_BLO
     in_every_block = rivals.selectExpr(
         *route, "explode(sequence(0, blocks - 1)) AS block", f"{AIRLINE} AS airline_b"
     )
-    meetings = in_own_block.join(in_every_block, [*route, "block"]).where("airline_a < airline_b")
+    # Both sides are tiny beside their pairs. Left to Spark, they would be joined in a single task.
+    block, tasks = [*route, "block"], shuffle_partitions(served.sparkSession)
+    left, right = (side.repartition(tasks, *block) for side in (in_own_block, in_every_block))
+    return left.join(right, block).where("airline_a < airline_b")
+
+
+def airline_route_overlap(flights: DataFrame, block_size: int = AIRLINES_PER_BLOCK) -> DataFrame:
+    """Pairs of airlines that share an airport pair, with the Jaccard ``overlap`` of their networks.
+
+    Flights are first reduced to distinct airlines per route, and only airlines on the same route
+    meet, so every pair formed is a row of the result.
+    """
+    routes = with_airport_pair(clean_flights(flights))
+    served = materialize(routes.select("airport_a", "airport_b", AIRLINE).distinct())
+    meetings = route_rivals(served, block_size)
     sizes = tally(served, AIRLINE)
     return (
         tally(meetings, "airline_a", "airline_b", name="shared_routes")

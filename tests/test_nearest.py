@@ -2,8 +2,11 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from airtally.functions.geo import AIRCRAFT, EARTH_RADIUS_KM
 from airtally.operators.nearest_neighbour import nearest_neighbours
 from airtally.operators.nearest_site import site_candidates, with_nearest_site
 from tests.builders import rows_of
@@ -15,7 +18,7 @@ def scattered(draw: random.Random, count: int) -> list[tuple[float, float]]:
 
     def position() -> tuple[float, float]:
         latitude, longitude = draw.choice([(0, 0), (89.9, 0), (-30, 179.99), (48, 2)])
-        spread = draw.choice([0, 1e-4, 0.01, 0.3, 3, 200])
+        spread = draw.choice([0, 1e-8, 1e-4, 0.01, 0.3, 3, 200])
         latitude = max(-90.0, min(90.0, latitude + draw.uniform(-spread, spread) / 2))
         return latitude, (longitude + draw.uniform(-spread, spread) + 180) % 360 - 180
 
@@ -52,6 +55,18 @@ def test_a_huge_crowd_on_one_spot_is_not_paired_up(spark):
     assert rows_of(found) == [(0, 0, 199_999), (1, 0, 1)]
 
 
+def test_a_huge_crowd_of_distinct_points_within_a_millimetre_is_not_paired_up(spark):
+    degrees = np.random.default_rng(0).random((100_000, 2)) * 9e-9
+    crowd = spark.createDataFrame(pa.table([range(100_000), *degrees.T], ["id", *AIRCRAFT]))
+    found = nearest_neighbours(crowd.selectExpr("*", "1 AS group", "0 AS payload"), 100)
+    nearest = dict(rows_of(found, "id", "nearest.id"))
+    assert len(nearest) == 100_000
+    for number in range(0, 100_000, 500):
+        millimetres = np.radians(np.hypot(*(degrees - degrees[number]).T)) * EARTH_RADIUS_KM * 1e6
+        millimetres[number] = 1
+        assert nearest[number] == np.argmax(millimetres < 0.5)
+
+
 @pytest.mark.parametrize("site_count", [0, 1, 60])
 def test_the_nearest_site_is_exact_however_far(spark, site_count):
     draw = random.Random(site_count)

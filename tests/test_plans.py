@@ -5,11 +5,15 @@ from contextlib import contextmanager
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
+from airtally.analytics.airlines import route_rivals
 from airtally.concurrency import run_together
+from airtally.operators.enrich import with_airline
 from airtally.operators.lookup import BROADCAST_LIMIT_SETTING, fits_broadcast
 from airtally.operators.sightings import sightings
 from airtally.plans import answers, preparation
+from airtally.scratch import materialize
 from airtally.sources.landed import FLIGHT_FEED
 from airtally.sources.tables import Tables
 from tests.builders import write_tables
@@ -87,3 +91,21 @@ def test_a_list_that_compresses_well_is_judged_by_its_decoded_size(spark, tmp_pa
     for limit, fits in [("100000", False), ("2000000", True)]:
         with setting(spark, BROADCAST_LIMIT_SETTING, limit):
             assert fits_broadcast(Tables(spark, folder)["airlines"]) == fits
+
+
+def test_a_huge_list_in_a_tiny_file_is_not_broadcast_under_the_default_limit(spark, tmp_path):
+    folder = write_tables(tmp_path, airlines=[("long name " * 10_000, None, "ONE")] * 800)
+    assert (tmp_path / "airlines.parquet").stat().st_size < 100_000
+    tables = Tables(spark, folder)
+    plan = plan_of(with_airline(tables["flights"], tables["airlines"]))
+    assert "Broadcast" not in plan
+
+
+def test_the_airlines_of_one_route_are_paired_by_several_tasks(spark):
+    served = spark.range(2_000, numPartitions=1).selectExpr(
+        "string(id) AS airline_icao", "'A' AS airport_a", "'B' AS airport_b"
+    )
+    pairs = route_rivals(materialize(served), block_size=64)
+    by_task = [row[1] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 2_000 * 1_999 // 2 and max(by_task) < sum(by_task) / 3
+    assert re.search(r"Exchange hashpartitioning\([^)]*block", plan_of(pairs))
