@@ -60,12 +60,15 @@ def traffic_rollup(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def route_lengths(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """Each flown route's length, where known. The two differ if airports share a code."""
-    routes = with_known_distance(tally(clean_flights(flights), ORIGIN, DESTINATION), airports)
-    return routes.groupBy(ORIGIN, DESTINATION).agg(
-        F.sum(WEIGHT).alias("row_count"),
-        F.min("distance").alias("least_km"),
-        F.max("distance").alias("greatest_km"),
+    """Every flown route's clean rows and its length, which is null if an airport has no position.
+
+    The least and the greatest length differ where airports share a code; the count is unaffected.
+    """
+    flown = tally(clean_flights(flights), ORIGIN, DESTINATION, name="row_count")
+    return (
+        with_distance(flown, airports, how=("left", "left"))
+        .groupBy(*flown.columns)
+        .agg(F.min("distance").alias("least_km"), F.max("distance").alias("greatest_km"))
     )
 
 
