@@ -147,18 +147,31 @@ def final_ground_stays(seen: DataFrame) -> DataFrame:
 
 
 def parked_aircraft(flights: DataFrame, hours: float = PARKED_HOURS) -> DataFrame:
-    """Flights that linger in the feed on the ground, and so go on counting as in progress."""
+    """Stays on the ground of at least ``hours`` during which a flight counts as in progress.
+
+    A stay is a run of grounded sightings without an airborne one between them: before take-off,
+    between two legs or after landing. It counts if at least one of its sightings is clean.
+    """
+    seen = sightings(flights, ["on_ground", *FLIGHT_CODES.values()]).select(
+        *SIGHTING_KEY,
+        *("on_ground", AIRLINE),
+        is_clean_flight().alias("is_clean"),
+        F.expr("if(on_ground = 0, pulled_at, NULL) AS last_aloft"),
+    )
     return (
-        final_ground_stays(sightings(flights, ["on_ground", AIRLINE]))
-        .groupBy("flight_id")
+        by_snapshot("flight_id")
+        .with_running_max(seen, "last_aloft")
+        .where("on_ground = 1")
+        .groupBy("flight_id", "last_aloft")
         .agg(
-            F.max_by(AIRLINE, "pulled_at").alias(AIRLINE),
+            F.expr(f"max_by({AIRLINE}, pulled_at) FILTER (WHERE is_clean) AS {AIRLINE}"),
             F.min("pulled_at").alias("parked_since"),
             F.max("pulled_at").alias("last_seen"),
             F.count("*").alias("snapshots"),
         )
         .withColumn("parked_hours", minutes_between("parked_since", "last_seen") / 60)
-        .where(F.col("parked_hours") >= hours)
+        .where(F.isnotnull(AIRLINE) & (F.col("parked_hours") >= hours))
+        .drop("last_aloft")
     )
 
 
@@ -179,28 +192,46 @@ def destination_changes(flights: DataFrame) -> DataFrame:
     )
 
 
-def aircraft_sessions(appearances: DataFrame) -> DataFrame:
-    """Each ``icao_24bit``'s runs of snapshots that lie at most 90 minutes apart.
+def extend_sessions(sessions: DataFrame, appearances: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Add appearances to each ``icao_24bit``'s runs of snapshots at most 90 minutes apart.
 
-    Sessions are found on an aircraft's active hours, which can't contain a gap that long. Only
-    those, at most 24 a day, are ordered in one task, however many rows share an address.
+    ``sessions`` and the result have a row per session and ``flight_id``. ``fresh`` holds the
+    distinct pairs of address and snapshot, among the appearances, that no session counts yet.
+
+    An hour can't contain so long a gap, so stored sessions and appearances are first merged by the
+    hour in which they start. Only those, at most 24 a day, are ordered in one task.
     """
     hour = ["icao_24bit", "hour"]
-    seen = appearances.withColumn("hour", epoch_hour("pulled_at"))
+
+    def parts(rows: DataFrame, *first_last_and_counts: str) -> DataFrame:
+        named = rows.selectExpr("icao_24bit", *first_last_and_counts)
+        return named.toDF("icao_24bit", "first", "last", "counted", "added")
+
+    def members(rows: DataFrame, start: str) -> DataFrame:
+        return rows.select("icao_24bit", epoch_hour(start).alias("hour"), "flight_id")
+
     in_order = Window.partitionBy("icao_24bit").orderBy("hour")
-    continues = minutes_between(F.lag("last").over(in_order), "first") <= SESSION_GAP_MINUTES
-    starts = (
-        seen.groupBy(*hour)
-        .agg(F.min("pulled_at").alias("first"), F.max("pulled_at").alias("last"))
-        .withColumn("opens", F.when(continues, None).otherwise(F.col("first")))
-        .select(*hour, F.max("opens").over(in_order).alias("session_start"))
-    )
-    return (
-        seen.join(starts, hour)
-        .groupBy("icao_24bit", "session_start")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = minutes_between(reached, "first") <= SESSION_GAP_MINUTES
+    session = Window.partitionBy("icao_24bit", "session_start")
+    bounds = (
+        parts(sessions, "session_start", "session_end", "snapshots", "0L")
+        .union(parts(appearances, "pulled_at", "pulled_at", "0L", "0L"))
+        .union(parts(fresh, "pulled_at", "pulled_at", "0L", "1L"))
+        .groupBy("icao_24bit", epoch_hour("first").alias("hour"))
         .agg(
-            F.max("pulled_at").alias("session_end"),
-            F.count_distinct("pulled_at").alias("snapshots"),
-            F.count_distinct("flight_id").alias("flights"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.expr("max(counted) + sum(added) AS snapshots"),
+        )
+        .withColumn("opens", F.when(continues, None).otherwise(F.col("first")))
+        .withColumn("session_start", F.max("opens").over(in_order))
+        .select(
+            *hour,
+            "session_start",
+            F.max("last").over(session).alias("session_end"),
+            F.sum("snapshots").over(session).alias("snapshots"),
         )
     )
+    flights = members(sessions, "session_start").union(members(appearances, "pulled_at"))
+    return flights.distinct().join(bounds, hour).drop("hour").distinct()

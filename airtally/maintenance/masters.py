@@ -1,14 +1,18 @@
 """Stored tables that sum up all deliveries so far and are updated from each new one."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import instant_at, utc_date
+from airtally.concurrency import run_together
+from airtally.functions.clock import day_text, epoch_day, instant_at, utc_date
 from airtally.operators.cleaning import clean_airlines, require_known
 from airtally.operators.sequences import by_snapshot
-from airtally.operators.sightings import as_spans, combine_flights, in_id_range
+from airtally.operators.sightings import as_spans, combine_flights
 from airtally.schemas import DOUBLE, FLAG, INSTANT, INT, LONG, TEXT, schema
 from airtally.scratch import staged
+from airtally.sources.flight_index import FlightIndex
 from airtally.sources.partitioned import PartitionedTable
 
 _SEEN = schema(first_seen=INSTANT, last_seen=INSTANT)
@@ -37,24 +41,45 @@ def _newest_pull(table: PartitionedTable) -> int | None:
 class FlightStates:
     """Each flight's newest row and the span in which it was seen.
 
-    The table is partitioned by the date of ``last_seen``. A batch rewrites only the dates that
-    hold or receive its flights, so finished flights stay where they are.
+    The table is partitioned by the date of ``last_seen``. An index tells on which dates a batch's
+    flights are stored, so it reads and rewrites only the dates that hold or receive them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         columns = schema(schema(flight_id=LONG), _SEEN, _FLIGHT_STATE, last_date=TEXT)
         self.table = PartitionedTable(spark, path, columns, ["last_date"])
+        self.index = FlightIndex(spark, f"{path}/_index", schema(from_day=INT, to_day=INT))
 
     def upsert(self, flights: DataFrame) -> None:
-        """Fold in a batch of rows. Replays and the order of batches make no difference."""
-        table, columns = self.table, _FLIGHT_STATE.names
-        seen = flights.groupBy("flight_id").agg(utc_date(F.max("pulled_at")).alias("seen_on"))
-        known = seen.join(in_id_range(table.read(), flights), "flight_id", "left")
-        old_and_new = known.selectExpr("stack(2, nvl(last_date, seen_on), seen_on) AS last_date")
-        dates = table.partitions_of(old_and_new)
-        stored = table.read(dates).drop("last_date")
-        merged = combine_flights(stored.union(as_spans(flights).to(stored.schema)), columns)
-        table.replace(dates, merged.withColumn("last_date", utc_date("last_seen")))
+        """Fold in a batch of rows. Replays and the order of batches make no difference.
+
+        A move is noted in the index before it is made, so it may have been stopped. But a flight
+        was surely on the day that it moved from, and only ever moves to later days.
+        """
+        table = self.table
+        seen = flights.groupBy("flight_id").agg(epoch_day(F.max("pulled_at")).alias("to_day"))
+        with table.writing(), self.index.writing():
+            moves = (
+                self.index.around(flights)
+                .join(seen, "flight_id", "semi")
+                .groupBy("flight_id")
+                .agg(F.collect_set("to_day").alias("days"), F.max("from_day").alias("surely"))
+            )
+            possible = moves.selectExpr("explode(filter(days, day -> nvl(day >= surely, true)))")
+            days = seen.select("to_day").union(possible)
+            dates = table.partitions_of(days.select(day_text("to_day").alias("last_date")))
+            stored = table.read(dates).drop("last_date")
+
+            found = stored.select("flight_id", epoch_day("last_seen").alias("from_day"))
+            parts = stored.union(as_spans(flights).to(stored.schema))
+            merged = combine_flights(parts, _FLIGHT_STATE.names)
+            dated = merged.withColumn("last_date", utc_date("last_seen"))
+            writes = [
+                lambda: table.stage(dated, uuid4().hex, dates),
+                lambda: self.index.add(seen.join(found, "flight_id", "left")),
+            ]
+            table.begin(run_together(table.spark, writes)[0])
+            table.finish()
 
     def read(self) -> DataFrame:
         """One row per flight."""
@@ -74,6 +99,11 @@ class AirportMaster:
         Rows lacking either code are skipped. Of a repeated ``iata`` the smallest row wins, by icao
         and then by the other columns.
         """
+        with self.table.writing():
+            merged = self._with_pull(airport_pulls, pulled_at)
+            self.table.replace(self.table.partitions(), merged, f"{_PULL}{pulled_at}")
+
+    def _with_pull(self, airport_pulls: DataFrame, pulled_at: int) -> DataFrame:
         table = self.table
         pull = airport_pulls.where(F.col("pulled_at") == instant_at(pulled_at))
         listed = require_known(pull, "iata", "icao").selectExpr(
@@ -83,7 +113,7 @@ class AirportMaster:
         precedence = F.struct(-F.unix_micros("last_seen"), "icao", details)
         known = _newest_pull(table)
         newest = instant_at(pulled_at if known is None else max(known, pulled_at))
-        merged = (
+        return (
             listed.unionByName(table.read().drop("active"))
             .groupBy("iata")
             .agg(
@@ -93,7 +123,6 @@ class AirportMaster:
             )
             .select("*", "details.*", (F.col("last_seen") == newest).alias("active"))
         )
-        table.replace(table.partitions(), merged, f"{_PULL}{pulled_at}")
 
     def read(self) -> DataFrame:
         """One row per airport."""
@@ -115,6 +144,10 @@ class AirlineNameHistory:
 
     def extend(self, airline_pulls: DataFrame, through: int) -> None:
         """Apply, in one pass, the pulls after the last applied one up to that epoch microsecond."""
+        with self.table.writing():
+            self._extend(airline_pulls, through)
+
+    def _extend(self, airline_pulls: DataFrame, through: int) -> None:
         table = self.table
         applied = _newest_pull(table)
         pulls = airline_pulls.where(F.col("pulled_at") <= instant_at(through))

@@ -51,12 +51,3 @@ def combine_flights(parts: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         .select("flight_id", "first_seen", "last_seen", "newest.*")
     )
-
-
-def in_id_range(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows within the batch's range of flight ids.
-
-    The range reaches the scan, which skips the files of older flights wherever ids rise with time.
-    """
-    lowest, highest = batch.selectExpr("min(flight_id)", "max(flight_id)").first()
-    return stored.where(F.col("flight_id").between(lowest, highest))

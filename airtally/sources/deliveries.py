@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import DAY_MICROS, day_text, epoch_day, instant_at
 
 
-def _landed_between(flights: DataFrame, start: int, end: int) -> DataFrame:
-    landed_at = F.col("landed_at")
-    return flights.where((landed_at >= instant_at(start)) & (landed_at < instant_at(end)))
+def _landed_between(rows: DataFrame, start: int, end: int, arrival: str = "landed_at") -> DataFrame:
+    return rows.where((F.col(arrival) >= instant_at(start)) & (F.col(arrival) < instant_at(end)))
 
 
 def daily_deliveries(flights: DataFrame) -> dict[str, DataFrame]:
@@ -26,15 +25,15 @@ def daily_deliveries(flights: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def delivery_waves(flights: DataFrame, waves: int) -> dict[str, DataFrame]:
-    """All rows in up to ``waves`` equally long periods of ``landed_at``, oldest first."""
-    landed = F.unix_micros("landed_at")
-    first, last = flights.select(F.min(landed), F.max(landed)).first()
+def delivery_waves(rows: DataFrame, waves: int, arrival: str = "landed_at") -> dict[str, DataFrame]:
+    """All rows in up to ``waves`` equally long periods of ``arrival``, oldest first."""
+    landed = F.unix_micros(arrival)
+    first, last = rows.select(F.min(landed), F.max(landed)).first()
     if first is None:
         return {}
     bounds = sorted({first + (last + 1 - first) * wave // waves for wave in range(waves + 1)})
     return {
-        f"wave-{number}": _landed_between(flights, start, end)
+        f"wave-{number}": _landed_between(rows, start, end, arrival)
         for number, (start, end) in enumerate(pairwise(bounds))
     }
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airtally.analytics.questions import airline_counts
 from airtally.concurrency import run_together
@@ -13,7 +14,7 @@ from airtally.operators.enrich import (
     with_airline_label,
     with_known_distance,
 )
-from airtally.operators.lookup import WEIGHT, tally, tally_for
+from airtally.operators.lookup import WEIGHT, tally_for
 from airtally.operators.ranking import top_n_per_group
 from airtally.schemas import (
     AIRLINE,
@@ -37,41 +38,43 @@ OVERDUE_AFTER_MINUTES = 120
 _CODES = ("pulled_at", ORIGIN, DESTINATION, AIRLINE)
 
 
-class AirlineLeaderboard(StreamJob):
-    """Each snapshot's three busiest airlines, revised by rows however late.
+class StoredSums(PartitionedTable):
+    """Running ``sums`` by ``keys``, of which the first is the instant that gives the ``date``."""
 
-    The streaming state is one counter per snapshot and airline. Counts only rise, so the new
-    leaders are among the old leaders and the airlines whose counts have just changed.
-    """
+    def __init__(self, spark: SparkSession, path: str, keys: StructType, sums: StructType):
+        super().__init__(spark, path, schema(keys, sums, date=TEXT), ["date"])
+        self._keys, self._sums = keys.names, sums.names
+
+    def add(self, rows: DataFrame, change: str) -> list[str]:
+        """Add a batch's sums to the stored ones, and return the partitions that they fall in."""
+        dated = rows.withColumn("date", utc_date(self._keys[0]))
+        with staged(self.spark, self._totals(dated)) as added, self.writing():
+            dates = self.partitions_of(added)
+            self.replace(dates, self._totals(self.read(dates).unionByName(added)), change)
+        return dates
+
+    def _totals(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._keys, "date").agg(*(F.sum(n).alias(n) for n in self._sums))
+
+
+class AirlineLeaderboard(StreamJob):
+    """Each snapshot's three busiest airlines, revised by rows however late."""
 
     columns = _CODES
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, airlines: DataFrame):
         super().__init__(spark, folder)
         self._airlines = airlines
-        columns = schema(
-            pulled_at=INSTANT,
-            rank=INT,
-            airline_icao=TEXT,
-            airline_name=TEXT,
-            active_flights=LONG,
-            date=TEXT,
-        )
+        keys, sums = schema(pulled_at=INSTANT, airline_icao=TEXT), schema(active_flights=LONG)
+        place = schema(pulled_at=INSTANT, rank=INT, airline_icao=TEXT, airline_name=TEXT)
+        columns = schema(place, sums, date=TEXT)
+        self.counts = StoredSums(spark, f"{folder}/counts", keys, sums)
         self.board = PartitionedTable(spark, f"{folder}/leaderboard", columns, ["date"])
 
-    def prepare(self, flights: DataFrame) -> DataFrame:
-        return airline_counts(flights).withColumn("date", utc_date("pulled_at"))
-
     def apply(self, rows: DataFrame, change: str) -> None:
-        dates = self.board.partitions_of(rows)
-        standing = self.board.read(dates).join(rows, ["pulled_at", AIRLINE], "anti")
-        leaders = top_n_per_group(
-            standing.select(*rows.columns).union(rows),
-            ["pulled_at"],
-            [F.desc("active_flights"), AIRLINE],
-            LEADERBOARD_PLACES,
-        )
+        dates = self.counts.add(airline_counts(rows), change)
+        order = [F.desc("active_flights"), AIRLINE]
+        leaders = top_n_per_group(self.counts.read(dates), ["pulled_at"], order, LEADERBOARD_PLACES)
         self.board.replace(dates, with_airline_label(leaders, self._airlines), change)
 
     def result(self) -> DataFrame:
@@ -82,16 +85,13 @@ class RegionalCounts(StreamJob):
     """Regional rows per hour, continent and airline name.
 
     Rows that land more than two hours after their snapshot go to the table ``overdue`` instead.
-    The stored counts are the only state: each batch adds its own to them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, airlines: DataFrame, airports: DataFrame):
         super().__init__(spark, folder)
         self._airlines, self._airports = airlines, airports
-        columns = schema(
-            hour_start=INSTANT, continent=TEXT, airline_name=TEXT, regional_rows=LONG, date=TEXT
-        )
-        self.counts = PartitionedTable(spark, f"{folder}/counts", columns, ["date"])
+        keys = schema(hour_start=INSTANT, continent=TEXT, airline_name=TEXT)
+        self.counts = StoredSums(spark, f"{folder}/counts", keys, schema(regional_rows=LONG))
         set_aside = schema(FLIGHTS, landing_date=TEXT)
         self.overdue = PartitionedTable(spark, f"{folder}/overdue", set_aside, ["landing_date"])
 
@@ -109,48 +109,33 @@ class RegionalCounts(StreamJob):
         lists = [self._airlines, self._airports]
         traffic = tally_for(lists, timely, hour_start, ORIGIN, DESTINATION, AIRLINE)
         named = with_airline(regional_only(traffic, self._airports), self._airlines)
-        keys = ["date", "hour_start", "continent", "airline_name"]
-        counted = tally(named.withColumn("date", utc_date("hour_start")), *keys)
-        with staged(self.spark, counted) as added:
-            dates = self.counts.partitions_of(added)
-            stored = self.counts.read(dates).withColumnsRenamed({"regional_rows": WEIGHT})
-            totals = tally(stored.unionByName(added), *keys, name="regional_rows")
-            self.counts.replace(dates, totals, change)
+        self.counts.add(named.withColumnsRenamed({WEIGHT: "regional_rows"}), change)
 
     def result(self) -> DataFrame:
         return self.counts.read().drop("date")
 
 
 class SlidingDistance(StreamJob):
-    """Mean route length per continent of origin over three-hour windows that start every hour.
-
-    The streaming state is one row per window and continent.
-    """
+    """Mean route length per continent of origin over three-hour windows that start every hour."""
 
     columns = _CODES
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, airports: DataFrame):
         super().__init__(spark, folder)
         self._airports = airports
-        columns = schema(
-            window_start=INSTANT, continent=TEXT, row_count=LONG, avg_distance=DOUBLE, date=TEXT
-        )
-        self.windows = PartitionedTable(spark, f"{folder}/windows", columns, ["date"])
-
-    def prepare(self, flights: DataFrame) -> DataFrame:
-        return (
-            with_known_distance(clean_flights(flights), self._airports, ["continent"])
-            .groupBy(F.window("pulled_at", "3 hours", "1 hour"), "continent")
-            .agg(F.count("*").alias("row_count"), F.avg("distance").alias("avg_distance"))
-            .withColumns({"window_start": F.col("window.start"), "date": utc_date("window.start")})
-            .drop("window")
-        )
+        keys = schema(window_start=INSTANT, continent=TEXT)
+        sums = schema(row_count=LONG, total_km=DOUBLE)
+        self.windows = StoredSums(spark, f"{folder}/windows", keys, sums)
 
     def apply(self, rows: DataFrame, change: str) -> None:
-        dates = self.windows.partitions_of(rows)
-        unchanged = self.windows.read(dates).join(rows, ["window_start", "continent"], "anti")
-        self.windows.replace(dates, unchanged.unionByName(rows), change)
+        snapshots = (
+            with_known_distance(clean_flights(rows), self._airports, ["continent"])
+            .groupBy("pulled_at", "continent")
+            .agg(F.count("*").alias("row_count"), F.sum("distance").alias("total_km"))
+        )
+        window = F.window("pulled_at", "3 hours", "1 hour")
+        self.windows.add(snapshots.withColumn("window_start", window["start"]), change)
 
     def result(self) -> DataFrame:
-        return self.windows.read().drop("date")
+        mean = F.expr("total_km / row_count AS avg_distance")
+        return self.windows.read().select("window_start", "continent", "row_count", mean)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from airtally.functions.clock import epoch_hour, utc_date
 from airtally.maintenance.loading import FeedArchive
-from airtally.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, schema
+from airtally.schemas import DOUBLE, INSTANT, INT, LONG, TABLES, TEXT, schema
 from airtally.sources.landed import FLIGHT_FEED, Feed, read_landed_files, with_line_ids
 from airtally.sources.partitioned import PartitionedTable
 from airtally.sources.snapshots import SnapshotStore
@@ -55,6 +55,20 @@ class LandedLineIngest(StreamJob):
         return self.archive.store.read()
 
 
+class LandedTableIngest(LandedLineIngest):
+    """Like ``LandedLineIngest``, for lines that arrive as Parquet files of their feed's table."""
+
+    def __init__(self, spark: SparkSession, folder: str, feed: Feed = FLIGHT_FEED):
+        super().__init__(spark, folder, feed)
+        self.columns = TABLES[feed.table].names
+
+    def source(self, reader: DataStreamReader, landing: str) -> DataFrame:
+        return self._feed.own_lines(reader.schema(TABLES[self._feed.table]).parquet(landing))
+
+    def apply(self, rows: DataFrame, change: str) -> None:
+        self.archive.ingest(rows, change)
+
+
 class DistinctReports(StreamJob):
     """Passes on each position report once; null equals null and NaN equals NaN.
 

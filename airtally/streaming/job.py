@@ -2,7 +2,6 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from airtally.concurrency import run_together
 from airtally.schemas import FLIGHTS
-from airtally.scratch import passing_folder, staged
+from airtally.scratch import passing_folder
 from airtally.sources.deliveries import delivery_waves
 from airtally.sources.files import Location
 
@@ -20,14 +19,14 @@ REPLAY_WAVES = 3
 class StreamJob(ABC):
     """Keeps tables in ``folder`` current from arriving files, by default Parquet files of flights.
 
-    Rows arrive up to days late, so by default there is no watermark and no row is too late. A batch
-    reaches each table as a change named after the batch, so one that is replayed after a failure
+    Rows arrive up to days late and none is too late. Spark's state store would then grow for ever,
+    so a job keeps its state in tables by date, and a batch reads only the dates that it bears on.
+    It reaches each table as a change named after the batch, so one that is replayed after a failure
     takes effect once. The saved progress lies next to the tables and must stay with them.
     """
 
     # The flight columns that the job uses. A batch is decoded whole, so no others are read.
     columns: Sequence[str] = tuple(FLIGHTS.names)
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -50,17 +49,9 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def start(
-        self,
-        landing: str,
-        max_files: int | None = None,
-        horizon: str | None = None,
-        **trigger: str | bool,
+        self, landing: str, max_files: int | None = None, **trigger: str | bool
     ) -> StreamingQuery:
-        """Start from the saved progress, for example with ``processingTime="1 minute"``.
-
-        A ``horizon`` such as '7 days' bounds the streaming state of the jobs that have one: they
-        forget snapshots that lie further behind the newest, and ignore rows that come for them.
-        """
+        """Start from the saved progress, for example with ``processingTime="1 minute"``."""
         entries = Location(self.spark, self.folder).names()
         if entries and "progress" not in entries:
             # Batches would be numbered from 0 again, and the tables would skip them as done.
@@ -68,43 +59,30 @@ class StreamJob(ABC):
         reader = self.spark.readStream
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        rows = self.source(reader, landing)
-        if horizon and self._has_state:
-            rows = rows.withWatermark("pulled_at", horizon)
         sink = (
-            self.prepare(rows)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(self._on_batch)
+            self.prepare(self.source(reader, landing))
+            .writeStream.option("checkpointLocation", f"{self.folder}/progress")
+            .foreachBatch(lambda rows, number: self.apply(rows, f"batch-{number}"))
         )
         return (sink.trigger(**trigger) if trigger else sink).start()
 
-    def catch_up(
-        self, landing: str, max_files: int | None = None, horizon: str | None = None
-    ) -> None:
+    def catch_up(self, landing: str, max_files: int | None = None) -> None:
         """Process the files that have landed since the last run, then stop."""
-        self.start(landing, max_files, horizon, availableNow=True).awaitTermination()
-
-    @property
-    def _has_state(self) -> bool:
-        return self.output_mode == "update"
-
-    def _on_batch(self, batch: DataFrame, number: int) -> None:
-        # Staging updates the streaming state exactly once, however often the job reads the batch.
-        with staged(self.spark, batch) if self._has_state else nullcontext(batch) as rows:
-            self.apply(rows, f"batch-{number}")
+        self.start(landing, max_files, availableNow=True).awaitTermination()
 
 
-def replay(job: StreamJob, flights: DataFrame, waves: int = REPLAY_WAVES) -> DataFrame:
-    """Feed a new job with stored flights in order of arrival and return its result.
+def replay(
+    job: StreamJob, rows: DataFrame, arrival: str = "landed_at", waves: int = REPLAY_WAVES
+) -> DataFrame:
+    """Feed a new job with stored rows in the order of their ``arrival`` and return its result.
 
     The rows land in waves. The job is stopped after each and restarted for the next.
     """
-    parts = delivery_waves(flights, waves)
+    parts = delivery_waves(rows, waves, arrival)
     with passing_folder(job.spark, "replay") as folder:
         writes = (
-            partial(rows.select(*job.columns).write.parquet, (folder / name).path)
-            for name, rows in parts.items()
+            partial(part.select(*job.columns).write.parquet, (folder / name).path)
+            for name, part in parts.items()
         )
         run_together(job.spark, writes)
         for name in parts:

@@ -1,104 +1,90 @@
 """Streams whose earlier results a late row can overturn.
 
-Each keeps the few columns that it needs as an append-only log, and recomputes from the log only
-what a batch can have affected.
+Each keeps just enough history to revise them, laid out so that a batch reads and rewrites only the
+dates that its own rows bear on, however long the history is.
 """
 
+from bisect import bisect_left
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.analytics.tracks import SESSION_GAP_MINUTES, aircraft_sessions, destination_changes
+from airtally.analytics.tracks import SESSION_GAP_MINUTES, destination_changes, extend_sessions
+from airtally.concurrency import run_together
 from airtally.functions.clock import utc_date
 from airtally.functions.codes import is_aircraft_address, known_or_null
-from airtally.operators.lookup import look_up
-from airtally.operators.sightings import in_id_range
+from airtally.operators.lookup import broadcast_if_small
 from airtally.schemas import DESTINATION, INSTANT, LONG, TEXT, schema
 from airtally.scratch import staged
+from airtally.sources.flight_index import FlightIndex
 from airtally.sources.partitioned import PartitionedTable
 from airtally.streaming.job import StreamJob
 
+_SESSION = schema(icao_24bit=TEXT, session_start=INSTANT, session_end=INSTANT, snapshots=LONG)
+
 
 class AircraftSessions(StreamJob):
-    """Each aircraft's periods of continuous activity, stored by the date on which they end.
+    """Each aircraft's periods of continuous activity.
 
-    A batch reopens the sessions that end no more than the gap before the aircraft's earliest new
-    appearance, or later. Older sessions are neither read nor rewritten.
+    A session is stored with a row for each of its flights, under the ``dates`` on which it starts
+    and ends. A batch extends and joins the stored sessions that reach its own dates, from their
+    bounds and flights alone. ``log`` tells which of its snapshots have been counted before.
     """
 
     columns = ("icao_24bit", "pulled_at", "flight_id")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        appearance = schema(icao_24bit=TEXT, pulled_at=INSTANT, flight_id=LONG, date=TEXT)
-        session = schema(
-            icao_24bit=TEXT,
-            session_start=INSTANT,
-            session_end=INSTANT,
-            snapshots=LONG,
-            flights=LONG,
-            date=TEXT,
-        )
+        appearance = schema(icao_24bit=TEXT, pulled_at=INSTANT, date=TEXT)
+        member = schema(_SESSION, flight_id=LONG, dates=TEXT)
         self.log = PartitionedTable(spark, f"{folder}/appearances", appearance, ["date"])
-        self.sessions = PartitionedTable(spark, f"{folder}/sessions", session, ["date"])
+        self.sessions = PartitionedTable(spark, f"{folder}/sessions", member, ["dates"])
 
     def prepare(self, flights: DataFrame) -> DataFrame:
         return flights.where(is_aircraft_address()).withColumn("date", utc_date("pulled_at"))
 
     def apply(self, rows: DataFrame, change: str) -> None:
-        reach = F.min("pulled_at") - F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES")
-        first_date = rows.select(utc_date(reach)).first()[0]
-        if first_date is None:
+        gap = F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES")
+        around = utc_date(F.col("pulled_at") - gap), utc_date(F.col("pulled_at") + gap)
+        calendar = rows.select("date", *around).distinct().collect()
+        if not calendar:
             return
-        self.log.append(rows, change)
-        dates = _from_date(self.sessions, first_date)
-        recent = self.sessions.read(dates)
-        earliest_start = F.expr("min(session_start) FILTER (WHERE session_end >= reach)")
-        reopened = (
-            rows.groupBy("icao_24bit")
-            .agg(reach.alias("reach"))
-            .join(recent, "icao_24bit", "left")
-            .groupBy("icao_24bit")
-            .agg(F.least(F.min("reach"), earliest_start).alias("since"))
-        )
-        with staged(self.spark, reopened) as aircraft:
-
-            def with_since(table: DataFrame) -> DataFrame:
-                return look_up(table, aircraft, {"icao_24bit": "icao_24bit"}, {"since": "since"})
-
-            oldest_date = aircraft.select(utc_date(F.min("since"))).first()[0]
-            logged = self.log.read(_from_date(self.log, oldest_date))
-            rebuilt = aircraft_sessions(with_since(logged).where("pulled_at >= since"))
-            closed = with_since(recent).where("since IS NULL OR session_end < since").drop("since")
-            current = closed.unionByName(rebuilt.withColumn("date", utc_date("session_end")))
-            self.sessions.replace(dates, current, change)
+        with self.sessions.writing(), self.log.writing():
+            counted = self.log.read(f"date={dates.date}" for dates in calendar)
+            unseen = rows.select(*counted.columns).subtract(counted)
+            with staged(self.spark, unseen) as fresh:
+                spans = self._spans_reaching(sorted({date for dates in calendar for date in dates}))
+                extended = extend_sessions(self.sessions.read(spans), rows, fresh)
+                dates = F.concat_ws("_", utc_date("session_start"), utc_date("session_end"))
+                # The log comes second, so that a replay still finds the same snapshots fresh.
+                self.sessions.replace(spans, extended.withColumn("dates", dates), change)
+                self.log.append(fresh, change)
+
+    def _spans_reaching(self, dates: list[str]) -> list[str]:
+        def holds_a_date(partition: str) -> bool:
+            first, last = partition.removeprefix("dates=").split("_")
+            following = bisect_left(dates, first)
+            return following < len(dates) and dates[following] <= last
+
+        return list(filter(holds_a_date, self.sessions.partitions()))
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop("date")
-
-
-def _from_date(table: PartitionedTable, date: str) -> list[str]:
-    return [partition for partition in table.partitions() if partition >= f"date={date}"]
+        return self.sessions.read().groupBy(*_SESSION.names).agg(F.count("*").alias("flights"))
 
 
 class DestinationChanges(StreamJob):
     """Diversions. A late or corrected row may add, move or withdraw one.
 
-    Only the few flights that have ever filed two destinations can have changes, and a batch
-    recomputes just those among its own.
+    Only the few flights that have ever filed two destinations can have changes. ``index`` tells
+    which of a batch's flights those are, and on which dates the ``log`` has their rows.
     """
 
     columns = ("flight_id", "pulled_at", "landed_at", DESTINATION)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        filing = schema(
-            flight_id=LONG,
-            pulled_at=INSTANT,
-            landed_at=INSTANT,
-            destination_airport_iata=TEXT,
-            batch=TEXT,
-            date=TEXT,
-        )
+        filed = schema(destination_airport_iata=TEXT, date=TEXT)
+        filing = schema(schema(flight_id=LONG, pulled_at=INSTANT, landed_at=INSTANT), filed)
         diversion = schema(
             flight_id=LONG,
             pulled_at=INSTANT,
@@ -107,29 +93,33 @@ class DestinationChanges(StreamJob):
             new_destination=TEXT,
             date=TEXT,
         )
+        self.index = FlightIndex(spark, f"{folder}/index", filed)
         self.log = PartitionedTable(spark, f"{folder}/destinations", filing, ["date"])
         self.changes = PartitionedTable(spark, f"{folder}/changes", diversion, ["date"])
 
     def apply(self, rows: DataFrame, change: str) -> None:
-        filings = rows.withColumns({"batch": F.lit(change), "date": utc_date("pulled_at")})
-        self.log.append(filings, change)
+        filings = rows.withColumn("date", utc_date("pulled_at"))
+        filed = filings.select("flight_id", known_or_null(DESTINATION).alias(DESTINATION), "date")
+        appends = [
+            lambda: self.log.append(filings, change),
+            lambda: self.index.add(filed.distinct(), change),
+        ]
+        run_together(self.spark, appends)
+        history = self.index.around(rows).join(rows.select("flight_id").distinct(), "flight_id")
         wavering = (
-            in_id_range(self.log.read(), rows)
-            .groupBy("flight_id")
+            history.groupBy("flight_id")
             .agg(
-                F.count_distinct(known_or_null(DESTINATION)).alias("destinations"),
-                F.bool_or(F.col("batch") == change).alias("is_affected"),
-                F.min("pulled_at").alias("first_seen"),
+                F.collect_set("date").alias("dates"),
+                (F.min(DESTINATION) != F.max(DESTINATION)).alias("wavers"),
             )
-            .where("is_affected AND destinations > 1")
+            .where("wavers")
         )
-        with staged(self.spark, wavering) as affected:
-            first_date = affected.select(utc_date(F.min("first_seen"))).first()[0]
-            if first_date is not None:
-                self._recompute(affected, _from_date(self.log, first_date), change)
+        with staged(self.spark, wavering) as affected, self.changes.writing():
+            if dates := self.log.partitions_of(affected.select(F.explode("dates").alias("date"))):
+                self._recompute(broadcast_if_small(affected.select("flight_id")), dates, change)
 
     def _recompute(self, flights: DataFrame, dates: list[str], change: str) -> None:
-        filings = look_up(self.log.read(dates), flights, {"flight_id": "flight_id"}, {}, "inner")
+        filings = self.log.read(dates).join(flights, "flight_id", "semi")
         revised = destination_changes(filings).withColumn("date", utc_date("pulled_at"))
         others = self.changes.read(dates).join(flights, "flight_id", "anti")
         self.changes.replace(dates, others.unionByName(revised), change)

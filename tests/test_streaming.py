@@ -38,11 +38,11 @@ STREAMS = {
 }
 
 
-def deliver(job: StreamJob, landing: Path, *rows: dict, horizon: str | None = None) -> None:
+def deliver(job: StreamJob, landing: Path, *rows: dict) -> None:
     landing.mkdir(exist_ok=True)
     name = f"{len(list(landing.iterdir()))}.parquet"
     pq.write_table(arrow_table("flights", rows), landing / name)
-    job.catch_up(str(landing), horizon=horizon)
+    job.catch_up(str(landing))
 
 
 def failing_after_its_work(job: StreamJob) -> StreamJob:
@@ -94,11 +94,11 @@ def test_overdue_rows_are_set_aside_whole(finished, awkward_dir):
     assert rows_of(set_aside, "flight_id") == sorted(ask(awkward_dir, overdue))
 
 
-def test_a_horizon_closes_old_snapshots_and_leaves_recent_ones_open(spark, tmp_path):
-    job = AirlineLeaderboard(spark, f"{tmp_path}/job", frame(spark, "airlines", []))
+def test_a_row_revises_its_snapshot_however_late(spark, tmp_path):
+    job, year = AirlineLeaderboard(spark, f"{tmp_path}/job", frame(spark, "airlines", [])), 525_600
     for number in (1, 2):
-        deliver(job, tmp_path / "landing", flight(number), flight(number, 3000), horizon="1 day")
-    assert rows_of(job.result(), "pulled_at", "active_flights") == [(at(0), 1), (at(3000), 2)]
+        deliver(job, tmp_path / "landing", flight(number), flight(number, year))
+    assert rows_of(job.result(), "pulled_at", "active_flights") == [(at(0), 2), (at(year), 2)]
 
 
 def test_a_running_stream_picks_up_new_files_one_batch_at_a_time(spark, tmp_path):
