@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.maintenance.loading import load_batches
 from airtally.maintenance.masters import AirlineNameHistory, AirportMaster, FlightStates
-from airtally.maintenance.rewriting import compact, merge_flights
+from airtally.maintenance.retention import RETAINED_DAYS, RetainedFlights
+from airtally.maintenance.rewriting import compact, merge_flights, repack
 from airtally.plans.catalog import all_jobs
 from airtally.run import run_traffic
 from airtally.scratch import release_scratch
 from airtally.session import build_session
-from airtally.sources.csv_answers import publish_answers, write_csv
+from airtally.sources.csv_answers import write_csv
 from airtally.sources.deliveries import daily_deliveries, pull_times
+from airtally.sources.landed import FEEDS
 from airtally.sources.snapshots import SnapshotStore
 from airtally.sources.tables import Tables
 from airtally.streaming.aggregates import AirlineLeaderboard, RegionalCounts, SlidingDistance
@@ -47,10 +49,10 @@ def _show(title: str, rows: DataFrame, options: Options) -> None:
 
 
 def _run(spark: SparkSession, options: Options) -> None:
-    """Store the landed feeds and answer the six questions."""
-    answers = run_traffic(spark, options.input, options.output, options.run_id, options.landed)
-    if options.csv:
-        publish_answers(spark, answers, options.csv)
+    """Store the newly landed files and answer the six questions."""
+    answers = run_traffic(
+        spark, options.input, options.output, options.run_id, options.landed, options.csv
+    )
     for question, rows in answers.items():
         _show(question, rows.orderBy(rows["pulled_at"].desc(), *rows.columns[1:]), options)
 
@@ -83,7 +85,16 @@ def _compact(spark: SparkSession, options: Options) -> None:
     """Rewrite a flight store without repeated and superseded rows."""
     store = SnapshotStore(spark, options.store)
     hours = [hour for hour in store.partitions() if hour >= f"situationdate={options.since}"]
-    _show("compacted", compact(store, hours), options)
+    if options.keep_rows:
+        log.info("Merged the small files of %d hours", len(repack(store, hours)))
+    else:
+        _show("compacted", compact(store, hours), options)
+
+
+def _expire(spark: SparkSession, options: Options) -> None:
+    """Fold the old dates of a flight store into a daily summary, and set their files aside."""
+    for folder in RetainedFlights(spark, options.store, options.summary, options.days).expire():
+        log.info("Summarised, and safe to delete: %s", folder.path)
 
 
 def _masters(spark: SparkSession, options: Options) -> None:
@@ -105,12 +116,14 @@ def _stream(spark: SparkSession, options: Options) -> None:
         raise SystemExit(f"{options.name} needs --input for its {' and '.join(needed)}")
     tables = Tables(spark, options.input) if needed else None
     lists = [tables.clean_airports if name == "airports" else tables[name] for name in needed]
-    job = job_class(spark, options.output, *lists)
-    source = (options.landing, options.max_files, options.horizon)
+    arguments = [[feed] for feed in FEEDS] if job_class is LandedLineIngest else [lists]
+    for job in (job_class(spark, options.output, *own) for own in arguments):
+        if options.every:
+            job.start(options.landing, options.max_files, processingTime=options.every)
+        else:
+            job.catch_up(options.landing, options.max_files)
     if options.every:
-        job.start(*source, processingTime=options.every).awaitTermination()
-    else:
-        job.catch_up(*source)
+        spark.streams.awaitAnyTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -121,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
         "--input": "folder of the input tables",
         "--output": "folder of the tables to keep",
         "--store": "folder of the flight store",
+        "--summary": "folder of the daily summary of expired dates",
         "--landing": "folder in which files arrive",
     }
 
@@ -151,9 +165,16 @@ def _parser() -> argparse.ArgumentParser:
         help="the first UTC date whose deliveries are incomplete; today by default",
     )
     command(_merge, "--input", "--store")
-    command(_compact, "--store").add_argument(
+    compaction = command(_compact, "--store")
+    compaction.add_argument(
         "--since", type=date.fromisoformat, default=date.min, help="leave earlier dates alone"
     )
+    compaction.add_argument(
+        "--keep-rows", action="store_true", help="only merge small files; suits the stores of run"
+    )
+    command(_expire, "--store", "--summary").add_argument(
+        "--days", type=int, default=RETAINED_DAYS, help="how many dates to keep in detail"
+    )
     command(_masters, "--input", "--output")
 
     stream = command(_stream, "--landing", "--output")
@@ -161,7 +182,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--input", help=folders["--input"])
     stream.add_argument("--every", help="keep running at an interval such as '1 minute'")
     stream.add_argument("--max-files", type=int, help="most files to take into one batch")
-    stream.add_argument("--horizon", help="drop state and rows older than, for example, '7 days'")
     return parser
 
 

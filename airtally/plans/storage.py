@@ -7,6 +7,7 @@ from airtally.analytics.report import as_report, six_answers
 from airtally.functions.clock import is_late, utc_date
 from airtally.maintenance.loading import FeedArchive, append_feeds, load_batches
 from airtally.maintenance.masters import AirlineNameHistory, AirportMaster, FlightStates
+from airtally.maintenance.retention import RetainedFlights
 from airtally.maintenance.rewriting import compact, merge_flights
 from airtally.operators.lookup import tally
 from airtally.operators.sightings import sightings
@@ -91,8 +92,9 @@ def resumed_load(spark: SparkSession, data_dir: str) -> DataFrame:
         *finished, unrecorded = list(batches)[: len(batches) // 2 + 1]
         stopped = SnapshotStore(spark, folder)
         load_batches(stopped, {date: batches[date] for date in finished})
-        stopped.begin(stopped.stage(stamp(batches[unrecorded]), unrecorded))
-        stopped.publish()
+        with stopped.writing():
+            stopped.begin(stopped.stage(stamp(batches[unrecorded]), unrecorded))
+            stopped.publish()
     restarted = SnapshotStore(spark, folder)
     load_batches(restarted, batches)
     return (
@@ -126,6 +128,16 @@ def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return surplus.join(tally(store.read(), *HOUR, name="rows_after"), list(HOUR), "left")
 
 
+def retained_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append flights in batches, keep two dates in detail and fold older ones into a summary."""
+    folder = scratch_folder(spark, "retained")
+    retained = RetainedFlights(spark, f"{folder}/flights", f"{folder}/daily_traffic")
+    for name, batch in delivery_waves(Tables(spark, data_dir)["flights"], waves=3).items():
+        retained.store.add(batch, name)
+        retained.expire()
+    return retained.daily_traffic()
+
+
 def flight_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every flight, upserted from each day's deliveries."""
     states = FlightStates(spark, scratch_folder(spark, "states"))

@@ -1,12 +1,17 @@
-"""The streaming jobs, fed with the stored flights in order of arrival and restarted on the way."""
+"""The streaming jobs, fed with stored rows in order of arrival and restarted on the way."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally.concurrency import run_together
+from airtally.maintenance.loading import archived_lines
 from airtally.scratch import scratch_folder
+from airtally.sources.landed import FEEDS
 from airtally.sources.tables import Tables
 from airtally.streaming.aggregates import AirlineLeaderboard, RegionalCounts, SlidingDistance
 from airtally.streaming.answers import LiveAnswers
-from airtally.streaming.ingest import DistinctReports, SnapshotIngest
+from airtally.streaming.ingest import DistinctReports, LandedTableIngest, SnapshotIngest
 from airtally.streaming.job import replay
 from airtally.streaming.timelines import AircraftSessions, DestinationChanges
 
@@ -17,6 +22,15 @@ def streamed_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, Tables(spark, data_dir)["flights"])
 
 
+def streamed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store or quarantine the arriving lines of all three feeds, each file exactly once."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "lines")
+    jobs = [LandedTableIngest(spark, folder, feed) for feed in FEEDS]
+    replays = (partial(replay, job, tables.lines(job.archive.feed), "pulled_at") for job in jobs)
+    run_together(spark, replays)
+    return archived_lines(*(job.archive for job in jobs))
+
+
 def live_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot's six answers, kept current as rows arrive."""
     tables = Tables(spark, data_dir)

@@ -2,13 +2,14 @@
 
 import json
 import random
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
 
 from airtally.maintenance.loading import FeedArchive
-from airtally.plans import preparation, storage
-from airtally.sources.landed import AIRLINE_FEED, AIRPORT_FEED, FLIGHT_FEED, unreadable
+from airtally.plans import preparation, storage, streams
+from airtally.sources.landed import AIRLINE_FEED, AIRPORT_FEED, FEEDS, FLIGHT_FEED, line_fault
 from tests.builders import TRICKY_TEXTS, UNREADABLE_LINES, at, frame, rows_of
 from tests.plain import parse_line
 
@@ -56,7 +57,44 @@ def test_random_lines_are_read_as_a_strict_parser_reads_them(spark, feed):
     lines, expected = landed(spark, payloads), expected_by_line(enumerate(payloads), feed)
     assert by_line(feed.parse(lines), feed) == expected
     rejected = [(number,) for number in range(len(payloads)) if number not in expected]
-    assert rows_of(unreadable(lines), "line_id") == rejected
+    assert rows_of(feed.sort_out(lines).where("fault IS NOT NULL"), "line_id") == rejected
+    assert rows_of(lines.where(line_fault().isNotNull()), "line_id") == rejected
+
+
+def test_lines_with_a_wrong_token_are_judged_as_a_strict_parser_judges_them(spark):
+    draw = random.Random(0)
+    tokens = '{ "name" : 1.50 , "a" : [ 1 , { "b" : [ ] , "c" : { } } , "]" ] , "" : null }'.split()
+
+    def mutated() -> str:
+        line = list(tokens)
+        for _ in range(draw.randint(1, 2)):
+            place = draw.randrange(len(line) + 1)
+            line[place : place + draw.randint(0, 2)] = draw.choices(tokens, k=draw.randint(0, 2))
+        return draw.choice(["", " "]).join(line)
+
+    payloads = [mutated() for _ in range(5000)]
+    objects = [(number,) for number in expected_by_line(enumerate(payloads), AIRPORT_FEED)]
+    assert 200 < len(objects) < 2000
+    assert rows_of(AIRPORT_FEED.parse(landed(spark, payloads)), "line_id") == objects
+
+
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_no_depth_or_length_of_one_member_affects_the_others(spark, feed):
+    members = ['"x": ' + '[{"a":' * depth + "1" + "}]" * depth for depth in (1, 17, 550, 5_000)]
+    members += [f'"x": {"7" * 1_200}', f'"{"k" * 60_000}": 1']
+    rest = '"altitude": "7", "callsign": 1.50, "latitude": "12.5", "name": 1e2, "heading": 9'
+    payloads = [f"{{{member}, {rest}}}" for member in members]
+    expected = dict.fromkeys(range(len(members)), parse_line(payloads[0], feed))
+    unbalanced = payloads[2].replace("}]", "]}", 1)
+    assert by_line(feed.parse(landed(spark, [*payloads, unbalanced])), feed) == expected
+
+
+def test_undeclared_values_are_kept_as_written(spark):
+    written = ["12345678901234567.5", "1e999", "-0", "9" * 1_200, '{"a" : [1.0]}', "true"]
+    written.append("[" * 1_100 + "]" * 1_100)
+    payloads = [f'{{"x": 0, "\u0078": {value} , "s": "a\\n", "n": null}}' for value in written]
+    parsed = sorted(FLIGHT_FEED.parse(landed(spark, payloads)).select("line_id", "extra").collect())
+    assert [row.extra for row in parsed] == [{"x": text, "s": "a\n", "n": None} for text in written]
 
 
 @pytest.mark.parametrize(
@@ -78,6 +116,25 @@ def test_the_sample_feeds_are_read_as_a_strict_parser_reads_them(
         assert by_line(job(spark, sample_dir), feed) == expected
 
 
+def test_streamed_lines_of_all_feeds_are_stored_or_quarantined_once(spark, small_dir):
+    found = streams.streamed_lines(spark, small_dir).toArrow().to_pylist()
+    expected = []
+    for feed in FEEDS:
+        for line in pq.read_table(f"{small_dir}/{feed.table}.parquet").to_pylist():
+            if line.pop("feed", feed.name) != feed.name:
+                continue
+            taken, fields = line.pop("pulled_at"), parse_line(line["payload"], feed)
+            row = dict.fromkeys(found[0]) | line | {"feed": feed.name, "status": "quarantined"}
+            row |= dict(current_datetime=taken, situationdate=f"{taken:%F}", heure=f"{taken:%H}")
+            if fields is not None:
+                for name in ("latitude", "longitude", "altitude") if feed is AIRPORT_FEED else ():
+                    fields[f"airport_{name}"] = fields.pop(name)
+                row |= fields | {"status": "stored", "file_name": None, "payload": None}
+            expected.append(row)
+    key = itemgetter("feed", "line_id")
+    assert sorted(found, key=key) == sorted(expected, key=key)
+
+
 def test_what_lenient_parsers_accept_is_unreadable(spark):
     payloads = ['{"latitude": NaN}', '{"a": 1,}', '{"a": +1}', '{"a": "\t"}', '{"a": "\\x"}']
     assert FLIGHT_FEED.parse(landed(spark, payloads)).isEmpty()

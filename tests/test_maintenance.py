@@ -1,12 +1,16 @@
 """Loads, merges, compaction and master tables: what they rewrite, and that repeats are harmless."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from airtally.maintenance.loading import load_batches
 from airtally.maintenance.masters import AirlineNameHistory, AirportMaster, FlightStates
+from airtally.maintenance.retention import RetainedFlights
 from airtally.maintenance.rewriting import compact, merge_flights
 from airtally.maintenance.validation import ValidatedFlights
+from airtally.scratch import scratch_folder
 from airtally.sources.deliveries import daily_deliveries, pull_times
 from airtally.sources.snapshots import SnapshotStore
 from airtally.sources.tables import Tables
@@ -78,6 +82,45 @@ def test_a_store_without_landing_times_is_not_rewritten(spark, tmp_path, rewrite
     assert data_files(tmp_path) == stored
 
 
+def test_an_expiry_that_stops_midway_counts_every_row_once(spark, tmp_path, monkeypatch):
+    retained = RetainedFlights(spark, f"{tmp_path}/store", f"{tmp_path}/summary")
+    retained.store.add(flights(spark, flight(1, 5), flight(2, 1440), flight(3, 2880)))
+    kept = {file for file in data_files(tmp_path / "store") if "03-30" not in str(file)}
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(retained.summary, "replace", None)
+        retained.expire()
+    retained.store.add(flights(spark, flight(4, 0, delay=9000)))
+    set_aside = retained.expire()
+    assert rows_of(retained.daily_traffic(), "first_seen", "last_seen", "tier", "row_count") == [
+        (at(0), at(5), "summary", 2),
+        (at(1440), at(1440), "detail", 1),
+        (at(2880), at(2880), "detail", 1),
+    ]
+    assert data_files(tmp_path / "store") == kept
+    assert [folder.exists() for folder in set_aside] == [True, True]
+    everything = set(tmp_path.rglob("*"))
+    assert retained.expire() == [] and set(tmp_path.rglob("*")) == everything
+
+
+def test_expired_files_are_deleted_from_a_store_that_the_process_made(spark):
+    folder = scratch_folder(spark, "retained")
+    retained = RetainedFlights(spark, f"{folder}/store", f"{folder}/summary", days=1)
+    retained.store.add(flights(spark, flight(1), flight(2, 1440)))
+    assert retained.expire() == []
+    assert len(list(Path(folder, "store").rglob("*.parquet"))) == 1
+
+
+def test_an_upsert_that_stops_after_noting_a_move_doubles_no_flight(spark, tmp_path, monkeypatch):
+    states = FlightStates(spark, str(tmp_path))
+    states.upsert(flights(spark, flight(1, 0)))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(states.table, "begin", None)
+        states.upsert(flights(spark, flight(1, 9000)))
+    for minute in (3000, 6000):
+        states.upsert(flights(spark, flight(1, minute)))
+    assert rows_of(states.read(), "first_seen", "last_seen") == [(at(0), at(6000))]
+
+
 def test_rejected_rows_keep_all_their_reasons(spark, tmp_path):
     validated = ValidatedFlights(spark, str(tmp_path))
     validated.add(flights(spark, flight(1), flight(2, route="N/A-BBB", airline_icao=None)))
