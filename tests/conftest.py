@@ -27,14 +27,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _data_folder(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
