@@ -49,25 +49,28 @@ def publish_answers(
     Under the name of a ``publication`` that happens once, wherever an earlier try stopped. Each
     answer is written aside and then moved, as Spark's own overwrite would delete before it writes.
     """
-    root = Location(spark, folder)
-    records = root / "_publications" / folder_name(publication or uuid4().hex)
+    publication = folder_name(publication or uuid4().hex)
 
     def publish(name: str) -> None:
-        ready = records / name
+        target = Location(spark, folder) / name
+        ready = target / "_publications" / publication
         if not ready.exists():
-            attempt = records / f"{name}-{uuid4().hex}"
+            attempt = target / "_publications" / f"_{uuid4().hex}"
             write_csv(answers[name], (attempt / "new").path)
             attempt.move_to(ready)
-        if name != _OVERWRITTEN:
-            for file in fnmatch.filter((ready / "new").names(), "*.csv"):
-                (ready / "new" / file).move_to(root / name / file)
-        elif (ready / "new").exists():
-            (root / name).move_to(ready / "old")
-            (ready / "new").move_to(root / name)
+        if name == _OVERWRITTEN and not (ready / "retired").exists():
+            _move_files(target, ready / "old")
+            (ready / "retired").write_text("")
+        _move_files(ready / "new", target)
 
     run_together(spark, (partial(publish, name) for name in answers))
 
 
+def _move_files(source: Location, target: Location) -> None:
+    for file in fnmatch.filter(source.names(), "*.csv"):
+        (source / file).move_to(target / file)
+
+
 def read_answers(
     spark: SparkSession, schemas: Mapping[str, StructType], folder: str
 ) -> dict[str, DataFrame]:

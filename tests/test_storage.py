@@ -167,7 +167,7 @@ def test_a_publication_happens_once_wherever_it_stops(spark, tmp_path, monkeypat
         move(source, target)
 
     monkeypatch.setattr(Location, "move_to", fragile_move)
-    for answers, publication in [(second, "second")] * 5 + [(first, "first")]:
+    for answers, publication in [(second, "second")] * 10 + [(first, "first")]:
         with suppress(Stopped):
             publish_answers(spark, answers, str(tmp_path), publication)
     published = read_csv(spark, f"{tmp_path}/{name}", first[name].schema)
