@@ -1,17 +1,24 @@
-"""Draw the bounded sample of labelled texts on which a classifier is fitted."""
+"""Fit classifiers on a bounded sample of labelled texts."""
 
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from airtally.llm.frames import uniform_lot
+from airtally.llm.workers import ship_library
 from airtally.operators.lookup import broadcast_if_small
 from airtally.scratch import staged
 
+Model = TypeVar("Model")
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -32,36 +39,67 @@ class Examples(NamedTuple):
     classes: list
 
 
-def draw_examples(documents: DataFrame, labels: DataFrame, bound: SampleBound) -> Examples:
-    """Sample the documents that ``labels`` (``doc_id``, ``label``) names, within ``bound``.
+def fit_on_sample(
+    documents: DataFrame, labels: DataFrame, bound: SampleBound, fit: Callable[[Examples], Model]
+) -> Model:
+    """Sample the documents that ``labels`` (``doc_id``, ``label``) names, and ``fit`` a model.
 
-    Ids are drawn first and broadcast, so no other text is shuffled. The sample doesn't depend on
-    how the rows are partitioned. Copies count once; nulls and empty texts don't count.
+    Ids are drawn first and broadcast, so no other text is shuffled. One task fits the sample, which
+    ``bound`` keeps small, and only the model is fetched. The sample doesn't depend on how the rows
+    are partitioned. Copies count once; nulls and empty texts don't count.
     """
-    labels = labels.select("doc_id", "label").dropna().withColumn("lot", uniform_lot("doc_id"))
-    in_turn = Window.partitionBy("label").orderBy("lot")
+    spark = labels.sparkSession
+    drawn, shares = _draw_ids(labels.select("doc_id", "label").dropna(), bound.rows)
+    text_bytes = bound.text_bytes // shares
+    texts = (
+        documents.select("doc_id", F.col("text").cast("string"))
+        .join(F.broadcast(drawn), "doc_id")
+        .where(F.octet_length("text").between(1, text_bytes // 4))
+        .groupBy("lot", "label")
+        .agg(F.min("text").alias("text"))
+        .withColumns({"size": F.octet_length("text"), "place": F.xxhash64("text", "label")})
+    )
+
+    def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = fit(_as_examples(pa.Table.from_batches(batches)))
+        yield pa.record_batch({"model": [pickle.dumps(model)]})
+
+    with staged(spark, texts) as candidates:
+        sizes = candidates.drop("text").toPandas().sort_values("lot").drop_duplicates("place")
+        if sizes.empty:
+            return fit(Examples(pa.array([], pa.string()), np.empty(0, np.intp), []))
+        chosen = sizes[sizes["size"].astype("int64").groupby(sizes["label"]).cumsum() <= text_bytes]
+        keys = _as_frame(chosen, candidates.select("lot", "place"))
+        sample = candidates.join(F.broadcast(keys), keys.columns).coalesce(1)
+        ship_library(spark)
+        [fitted] = sample.mapInArrow(fit_in_task, "model binary").collect()
+    return pickle.loads(fitted.model)
+
+
+def _as_examples(sample: pa.Table) -> Examples:
+    sample = sample.sort_by("place")
+    classes, positions = np.unique(sample["label"].to_numpy(), return_inverse=True)
+    return Examples(sample["text"].combine_chunks(), positions, classes.tolist())
+
+
+def _draw_ids(labels: DataFrame, rows: int) -> tuple[DataFrame, int]:
+    """Each label's share of ``rows`` ids, those with the least ``lot``; and the label count."""
+    labels = labels.withColumn("lot", uniform_lot("doc_id"))
     with staged(labels.sparkSession, labels.groupBy("label").count()) as sizes:
         shares = max(sizes.count(), 1)
-        rows, text_bytes = bound.rows // shares, bound.text_bytes // shares
-        # Thinning to about twice the quota keeps a frequent label out of any single task.
-        drawn = (
+        if shares > rows:
+            raise ValueError(f"A sample of {rows} rows can't hold {shares} labels")
+        quota = rows // shares
+        # Thinning leaves about twice the quota, without bringing a label's rows together.
+        thinned = (
             labels.join(broadcast_if_small(sizes), "label")
-            .where(F.col("lot") * F.col("count") < 2 * rows + 20)
-            .withColumn("turn", F.row_number().over(in_turn))
-            .where(F.col("turn") <= rows)
+            .where(F.col("lot") * F.col("count") < 2 * quota + 20)
+            .distinct()
+            .toPandas()
         )
-        sample = (
-            documents.select("doc_id", F.col("text").cast("string"))
-            .join(F.broadcast(drawn), "doc_id")
-            .where(F.octet_length("text").between(1, text_bytes // 4))
-            .groupBy("label", "text")
-            .agg(F.min("lot").alias("lot"))
-            .withColumn("turn", F.count("*").over(in_turn))
-            .withColumn("filled", F.sum(F.octet_length("text")).over(in_turn))
-            .where((F.col("turn") <= rows) & (F.col("filled") <= text_bytes))
-            .select("label", "text", F.xxhash64("text", "label").alias("place"))
-            .toArrow()
-            .sort_by("place")
-        )
-    classes, positions = np.unique(sample["label"].to_numpy(), return_inverse=True)
-    return Examples(sample["text"].combine_chunks(), positions, classes.tolist())
+    return _as_frame(thinned.sort_values("lot").groupby("label").head(quota), labels), shares
+
+
+def _as_frame(rows: pd.DataFrame, like: DataFrame) -> DataFrame:
+    table = pa.Table.from_pandas(rows, to_arrow_schema(like.schema), preserve_index=False)
+    return like.sparkSession.createDataFrame(table)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.llm.examples import Examples, SampleBound, draw_examples
+from airtally.llm.examples import Examples, SampleBound, fit_on_sample
 from airtally.llm.words import run_starts
 from airtally.llm.workers import over_texts
 
@@ -65,7 +65,7 @@ class LanguageModel:
 def fit_languages(documents: DataFrame, bound: SampleBound = SampleBound(4_000)) -> LanguageModel:
     """Learn from the ``text`` and non-null ``lang`` of a sample within ``bound``."""
     labels = documents.select("doc_id", F.col("lang").cast("string").alias("label"))
-    return fit_examples(draw_examples(documents, labels, bound))
+    return fit_on_sample(documents, labels, bound, fit_examples)
 
 
 def identify_languages(

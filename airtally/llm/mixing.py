@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.llm.examples import SampleBound, draw_examples
+from airtally.llm.examples import Examples, SampleBound, fit_on_sample
 from airtally.llm.frames import spare_name, uniform_lot
 from airtally.llm.words import spaced_words
 from airtally.llm.workers import over_texts, text_slices
@@ -102,7 +102,10 @@ def fit_domains(
 ) -> DomainModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``domain``) names, within ``bound``."""
     named = labels.select("doc_id", F.col("domain").cast("string").alias("label"))
-    examples = draw_examples(documents, named, bound)
+    return fit_on_sample(documents, named, bound, _fit_examples)
+
+
+def _fit_examples(examples: Examples) -> DomainModel:
     counts = np.zeros((len(examples.classes), _FEATURES))
     for run in text_slices(examples.texts):
         words = spaced_words(examples.texts[run])

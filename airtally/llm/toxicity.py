@@ -7,14 +7,15 @@ few weights, which are broadcast; scoring is then one pass without a shuffle.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.llm.examples import Examples, SampleBound, draw_examples
-from airtally.llm.words import GOLDEN_RATIO, plain_words, scramble, sorted_distinct
+from airtally.llm.examples import Examples, SampleBound, fit_on_sample
+from airtally.llm.words import GOLDEN_RATIO, plain_words, run_starts, scramble, sorted_distinct
 from airtally.llm.workers import over_texts, text_slices
 
 THRESHOLD = 0.7
@@ -23,6 +24,7 @@ THRESHOLD = 0.7
 _PAIR_DISTANCES = (1, 2, 3)
 _FEATURE_BITS = 32
 _SIEVE_BITS = 20
+_TRAINING_SLICE_BYTES = 512 << 10
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,7 @@ def fit_toxicity(
     Null labels are ignored. Without examples of both kinds, the model finds nothing toxic.
     """
     marks = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
-    return fit_examples(draw_examples(documents, marks, bound), settings)
+    return fit_on_sample(documents, marks, bound, partial(fit_examples, settings=settings))
 
 
 def score_toxicity(
@@ -186,13 +188,22 @@ def _present(
     return owners[is_known], places[is_known].astype(np.int32)
 
 
-def _training_rows(texts: pa.Array, min_texts: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The features that enough texts have, and each text's places among them."""
-    slices = [texts[run] for run in text_slices(texts)]
-    seen = np.concatenate([_once_per_text([*_hashed_grams(part)])[1] for part in slices])
+def _vocabulary(slices: list[pa.Array], min_texts: int) -> np.ndarray:
+    """The features that enough texts have. All are gathered in one buffer and sorted in place."""
+    gathered = bytearray()
+    for part in slices:
+        gathered += _once_per_text([*_hashed_grams(part)])[1].tobytes()
+    seen = np.frombuffer(gathered, np.uint32)
     seen.sort()
     later = seen[min_texts - 1 :]
-    vocabulary = sorted_distinct(later[later == seen[: len(later)]])
+    frequent = later[later == seen[: len(later)]]
+    return frequent[run_starts(frequent)]
+
+
+def _training_rows(texts: pa.Array, min_texts: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The vocabulary, and the places of each text's features in it."""
+    slices = [texts[run] for run in text_slices(texts, _TRAINING_SLICE_BYTES)]
+    vocabulary = _vocabulary(slices, min_texts)
     rows = []
     for part in slices:
         owners, places = _present([*_hashed_grams(part)], vocabulary)

@@ -6,7 +6,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from airtally.llm.examples import SampleBound, draw_examples
+from airtally.llm.examples import SampleBound, fit_on_sample
 from airtally.llm.words import plain_words, spaced_words
 from airtally.llm.workers import text_slices
 from tests.llm.corpus import documents, prose, words_of
@@ -47,7 +47,7 @@ def test_a_sample_is_bounded_for_each_label_and_the_same_under_any_partitioning(
     rows += [(560, "unlabelled", None), (561, None, "many"), (None, "nameless", "many")]
     corpus, bound = documents(spark, rows), SampleBound(rows=60, text_bytes=4_500)
     samples = [
-        draw_examples(part, part.selectExpr("doc_id", "lang AS label"), bound)
+        fit_on_sample(part, part.selectExpr("doc_id", "lang AS label"), bound, lambda drawn: drawn)
         for part in (corpus, corpus.coalesce(1))
     ]
     assert samples[0].texts == samples[1].texts
