@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from airtally.llm.frames import uniform_lot
-from airtally.llm.workers import ship_library
+from airtally.llm.workers import ship_library, valid_text
 from airtally.operators.lookup import broadcast_if_small
 from airtally.scratch import staged
 
@@ -52,8 +52,9 @@ def fit_on_sample(
     drawn, shares = _draw_ids(labels.select("doc_id", "label").dropna(), bound.rows)
     text_bytes = bound.text_bytes // shares
     texts = (
-        documents.select("doc_id", F.col("text").cast("string"))
+        documents.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")
+        .withColumn("text", valid_text("text"))
         .where(F.octet_length("text").between(1, text_bytes // 4))
         .groupBy("lot", "label")
         .agg(F.min("text").alias("text"))

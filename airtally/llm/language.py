@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.examples import Examples, SampleBound, fit_on_sample
-from airtally.llm.words import run_starts
 from airtally.llm.workers import over_texts
 
 UNDETERMINED = "und"
 
 _FIELDS = {"lang_pred": "string", "score": "double", "runner_up": "string", "ambiguous": "boolean"}
 _LONGEST_GRAM = 4
+_CHUNK_CHARACTERS = 1 << 18
 _FEATURE_BITS = 18
+_FEATURES = 1 << _FEATURE_BITS
 # The 32-bit multiplier of Fibonacci hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SPACE = ord(" ")
@@ -108,7 +109,7 @@ def fit_examples(examples: Examples) -> LanguageModel:
     Every example is predicted before it is learned, which measures the reliability of the bits.
     """
     codewords = design_codewords(len(examples.classes))
-    weights = np.zeros((1 << _FEATURE_BITS, codewords.shape[1]), np.float32)
+    weights = np.zeros((_FEATURES, codewords.shape[1]), np.float32)
     squares = np.full(len(weights), 1e-3, np.float32)
     right = np.ones(codewords.shape)
     sizes = np.bincount(examples.labels)
@@ -140,18 +141,30 @@ def _letters() -> np.ndarray:
     return np.where(np.strings.isalpha(points.view("<U1")), points, _SPACE)
 
 
-def _gram_profile(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams that hold a letter, and the square roots of their shares."""
-    points = _letters().take(np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4"))
+def _hashed_grams(text: str) -> np.ndarray:
+    """The n-grams that hold a letter and start within the first ``_CHUNK_CHARACTERS``."""
+    points = _letters().take(np.frombuffer(text.encode("utf-32-le"), "<u4"))
     is_letter = points != _SPACE
-    hashes = points * _MULTIPLIER
-    grams = [hashes[is_letter]]
-    holds_letter = is_letter
-    for length in range(1, _LONGEST_GRAM):
-        hashes = (hashes[:-1] ^ points[length:]) * _MULTIPLIER
-        holds_letter = holds_letter[:-1] | is_letter[length:]
-        grams.append(hashes[holds_letter])
-    features = np.sort(np.concatenate(grams) >> 32 - _FEATURE_BITS)
-    starts = run_starts(features)
-    shares = np.diff(starts, append=len(features)) / max(len(features), 1)
-    return features[starts].astype(np.intp), np.sqrt(shares, dtype=np.float32)
+    hashes, holds_letter = np.zeros(len(points) + 1, np.uint32), np.zeros(len(points) + 1, bool)
+    grams = []
+    for last in range(_LONGEST_GRAM):
+        hashes = (hashes[:-1] ^ points[last:]) * _MULTIPLIER
+        holds_letter = holds_letter[:-1] | is_letter[last:]
+        grams.append(hashes[:_CHUNK_CHARACTERS][holds_letter[:_CHUNK_CHARACTERS]])
+    return np.concatenate(grams) >> 32 - _FEATURE_BITS
+
+
+def _gram_profile(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A text's distinct hashed n-grams, and the square roots of their shares.
+
+    Sorting is the fastest way to count them. A long text is counted in chunks, to bound memory.
+    """
+    text = f" {text.lower()} "
+    if len(text) <= _CHUNK_CHARACTERS:
+        features, counts = np.unique(_hashed_grams(text), return_counts=True)
+    else:
+        reach = _CHUNK_CHARACTERS + _LONGEST_GRAM
+        chunks = (text[start : start + reach] for start in range(0, len(text), _CHUNK_CHARACTERS))
+        totals = sum(np.bincount(_hashed_grams(chunk), minlength=_FEATURES) for chunk in chunks)
+        features, counts = np.flatnonzero(totals), totals[totals > 0]
+    return features.astype(np.intp), np.sqrt(counts / max(counts.sum(), 1), dtype=np.float32)

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from airtally.llm.words import joined_bytes
-from airtally.llm.workers import ship_library, text_slices
+from airtally.llm.workers import ship_library, text_slices, valid_text
 
 ID_TYPE = np.dtype("<u4")
 
 _PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids binary"
-_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_BYTES = 192 << 20
+# About what a remembered word takes, and what each of its characters adds with its ids.
+_BYTES_PER_WORD, _BYTES_PER_CHARACTER = 140, 4
 _WORDS_PER_CALL = 1_000
 _PROBE = "It's a PROBE,\n\tof 12.5 wörds:  (more, or less.) Isn't it... so.or,so?"
 
@@ -32,12 +34,13 @@ class TextEncoder:
     """Gives the ids that a tokenizer gives, but tokenizes each distinct word only once.
 
     That shortcut needs a tokenizer that marks the ends of words and drops white space. Any other
-    one is handed the whole texts. Each worker remembers a bounded number of words.
+    one is handed the whole texts. Each worker remembers words up to a bounded size.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
         self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each non-null text, as ``ID_TYPE``."""
@@ -69,8 +72,9 @@ class TextEncoder:
 
     def _look_up(self, words: list[str]) -> pa.Array:
         known = self._known
-        if len(known) > _REMEMBERED_WORDS:
+        if self._known_bytes > _REMEMBERED_BYTES:
             known.clear()
+            self._known_bytes = 0
         found = list(map(known.get, words))
         missing = [at for at, ids in enumerate(found) if ids is None]
         self._learn([words[at] for at in missing])
@@ -80,6 +84,8 @@ class TextEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Words of letters alone are tokenized many at a time and parted at their marked ends."""
+        characters = sum(map(len, words))
+        self._known_bytes += _BYTES_PER_WORD * len(words) + _BYTES_PER_CHARACTER * characters
         plain = [word for word in words if word.isalpha()]
         others = [word for word in words if not word.isalpha()]
         for first in range(0, len(plain), _WORDS_PER_CALL):
@@ -119,7 +125,7 @@ def tokenize_pieces(
                 encoded = encoder.value.encode(batch["text"][run].fill_null(""))
                 yield _cut(batch["doc_id"][run], [ids + ending for ids in encoded], max_length)
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = documents.select(F.col("doc_id").cast("long"), valid_text("text"))
     return texts.mapInArrow(tokenize, _PIECE_COLUMNS)
 
 

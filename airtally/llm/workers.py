@@ -39,6 +39,11 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def valid_text(column: str) -> Column:
+    """The column as text that Python can decode: invalid UTF-8 becomes U+FFFD."""
+    return F.make_valid_utf8(F.col(column).cast("string")).alias(column)
+
+
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of whole texts: at most ``size`` bytes and then one more text."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
@@ -62,4 +67,4 @@ def over_texts(
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[run].fill_null("")) for run in text_slices(texts)])
 
-    return F.arrow_udf(in_slices, result_type)(F.col(column).cast("string"))
+    return F.arrow_udf(in_slices, result_type)(valid_text(column))

@@ -67,6 +67,13 @@ def test_some_mixture_of_two_languages_is_ambiguous(model):
     assert {frozenset(found[::2]) for found in results if found[3]} == {frozenset(["aa", "dd"])}
 
 
+def test_counting_in_chunks_changes_nothing(model, monkeypatch):
+    text = f"{prose(random.Random(5), 30, 'bb')} 123 {prose(random.Random(6), 30, 'cc')}"
+    at_once = model.identify(text, 0.5)
+    monkeypatch.setattr(language, "_CHUNK_CHARACTERS", 7)
+    assert model.identify(text, 0.5) == at_once
+
+
 def test_odd_rows_have_defined_results(spark, model):
     draw = random.Random(4)
     long = f"{prose(draw, 2_000, 'aa')} {prose(draw, 60_000, 'bb')}"

@@ -41,7 +41,7 @@ def packed_fills(spark, lengths: list[int], capacity: int, **options) -> list[in
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_remembered_words_give_the_ids_of_the_whole_text(name, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 500)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 300_000)
     draw = random.Random(0)
     parts = [*"ab.,'  \n\t1ΣİéJ!\u0301\u030c\u00a0\x1c\x85漢😀", "'s", "'ll", "word", "<|endoftext|>"]
     plain = Tokenizer.from_file(tokenizer_path(name))
