@@ -77,8 +77,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of every document lies in the training sequences."""
-    return packing_layout(read_table(spark, data_dir, "documents"))
+    """Where each piece of every document lies in the training sequences, without its ids."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_LENGTH)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,14 +137,14 @@ def domain_model(spark: SparkSession, data_dir: str) -> mixing.DomainModel:
     return mixing.fit_domains(documents, domains)
 
 
-def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents into sequences, with a checksum in place of each piece's ids.
+def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents in pieces that fit a sequence, each with its ``ids`` and their checksum.
 
     ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = tokenize_pieces(documents, tokenizer, END_OF_DOCUMENT, SEQUENCE_LENGTH)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _fold(folds: int) -> Column:
