@@ -7,7 +7,7 @@ folder's labelled documents, so they don't lose the examples that an earlier sta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.llm import jaccard, mixing, quality, queries, toxicity
+from airtally.llm import jaccard, mixing, packing, quality, queries, toxicity
 from airtally.scratch import materialize
 
 
@@ -32,8 +32,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of every document, with its place in a training sequence."""
-    return queries.packing_layout(docs)
+    """Each piece of every document, with its token ids and its place in a training sequence."""
+    return packing.pack_pieces(queries.token_pieces(docs), queries.SEQUENCE_LENGTH)
 
 
 STAGES = [
