@@ -96,7 +96,8 @@ def look_up(
     is_tally = WEIGHT in rows.columns
     side = table.select(*wanted.values()).toDF(*wanted)
     if is_tally:
-        side = tally(side, *wanted, name="copies")
+        # A list that is small enough to broadcast is counted in one task, which saves a shuffle.
+        side = tally(side.coalesce(1) if fits_broadcast(table) else side, *wanted, name="copies")
     found = rows.join(side.hint(_strategy(table)), list(on), how)
     if not is_tally:
         return found
