@@ -17,14 +17,15 @@ class ConcurrentWriteError(RuntimeError):
 
 @contextmanager
 def sole_writer(folder: Location) -> Iterator[None]:
-    """Hold the folder's ``_writer.lock`` for the block, or raise if a living job holds it.
+    """Hold the folder's ``_lock/writer`` for the block, or raise if a living job holds it.
 
     The holder touches the file every few seconds. A newcomer watches it: if it is touched the
     newcomer is refused, and if it lies still for the whole lease, its holder was killed.
     """
-    lock = folder / "_writer.lock"
+    # In a subfolder, so that heartbeats don't look like changes of the folder to its readers.
+    lock = folder / "_lock" / "writer"
     while not lock.create_if_absent():
-        _await_release(lock, folder / "_abandoned")
+        _await_release(lock, folder / "_lock" / "abandoned")
     released = Event()
 
     def keep_alive() -> None:
@@ -48,6 +49,6 @@ def _await_release(lock: Location, abandoned: Location) -> None:
             raise ConcurrentWriteError(f"Another job holds {lock.path}")
         if time.monotonic() > deadline:
             # Two newcomers pick the same name, so only one of them can set the lock aside.
-            lock.move_to(abandoned / f"{seen}.lock")
+            lock.move_to(abandoned / str(seen))
             return
         time.sleep(HEARTBEAT_SECONDS / 10)

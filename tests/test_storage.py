@@ -114,7 +114,7 @@ def test_a_second_writer_is_refused_but_a_killed_one_blocks_nobody(spark, tmp_pa
     with first.writing(), pytest.raises(lock.ConcurrentWriteError):
         second.add(rows)
     monkeypatch.setattr(lock, "LEASE_SECONDS", 0.2)
-    (tmp_path / "_writer.lock").touch()
+    (tmp_path / "_lock" / "writer").touch()
     second.add(rows)
     assert first.read().count() == 1
 
