@@ -28,6 +28,7 @@ _TEXT_BYTES_PER_BUCKET = 32 << 20
 # Stands in for the holders of a shingle that one task has already found to be shared.
 _SEVERAL_SETS = 0
 
+_PACKED_TYPES = {"grams": "<u4", "holders": "<i8", "counts": "<i8"}
 _SUMMARY = pa.schema(
     {
         **dict.fromkeys(["doc_id", "size", *FINGERPRINT, "needed", "shared", "bucket"], pa.int64()),
@@ -107,12 +108,17 @@ def screen(texts: DataFrame, similarity: Similarity) -> Screening:
         for ids, sets in _sets_in(batches, similarity.width):
             yield from _summaries(ids, sets, similarity.ratio, buckets)
 
+    def count_shared(bucket: pa.Table) -> pa.Table:
+        return _count_shared(bucket, buckets)
+
     with staged(spark, texts.mapInArrow(summarise, from_arrow_schema(_SUMMARY))) as summaries:
         packed = summaries.where("bucket IS NOT NULL").select("bucket", "grams", "holders")
         documents = materialize(summaries.where("bucket IS NULL").drop(*packed.columns))
         matches = (
             packed.groupBy("bucket")
-            .applyInArrow(_count_shared, "set_key long, shared long")
+            .applyInArrow(count_shared, "bucket long, holders binary, counts binary")
+            .groupBy("bucket")
+            .applyInArrow(_sum_counts, "set_key long, shared long")
             .union(documents.select("set_key", "shared"))
             .groupBy("set_key")
             .agg(F.sum("shared").alias("shared"))
@@ -172,15 +178,22 @@ def _summaries(
     once = run_starts(grams)
     grams, holders = grams[once], np.where(is_shared, _SEVERAL_SETS, keys[owners])[once]
     # The upper half of a hash picks its bucket, so only the lower half has to be sent.
-    places = ((grams >> 32) % buckets).astype(np.int64)
-    order = np.lexsort((holders, places))
+    yield _summary_rows(**_packed((grams >> 32) % buckets, holders=holders, grams=grams))
+
+
+def _packed(places: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
+    """A row per bucket, with each column's values as bytes. In order of holder they compress."""
+    order = np.lexsort((columns["holders"], places))
     firsts = run_starts(places[order])
-    parts = np.split(order, firsts)[1:]
-    yield _summary_rows(
-        bucket=places[order[firsts]],
-        grams=[grams[part].astype("<u4").tobytes() for part in parts],
-        holders=[holders[part].astype("<i8").tobytes() for part in parts],
-    )
+    rows = {"bucket": pa.array(places[order[firsts]], pa.int64())}
+    for name, values in columns.items():
+        parts = np.split(values[order].astype(_PACKED_TYPES[name]), firsts)[1:]
+        rows[name] = pa.array([part.tobytes() for part in parts], pa.binary())
+    return rows
+
+
+def _unpacked(bucket: pa.Table, name: str) -> np.ndarray:
+    return np.frombuffer(b"".join(bucket[name].to_pylist()), _PACKED_TYPES[name])
 
 
 def _is_shared(ordered_grams: np.ndarray, holders: np.ndarray) -> np.ndarray:
@@ -190,9 +203,16 @@ def _is_shared(ordered_grams: np.ndarray, holders: np.ndarray) -> np.ndarray:
     return np.repeat(differ, np.diff(starts, append=len(holders)))
 
 
-def _count_shared(bucket: pa.Table) -> pa.Table:
-    grams = np.frombuffer(b"".join(bucket["grams"].to_pylist()), "<u4")
+def _count_shared(bucket: pa.Table, buckets: int) -> pa.Table:
+    """How many shared shingles each set has in this bucket, packed into buckets of sets."""
+    grams = _unpacked(bucket, "grams")
     order = np.argsort(grams)
-    holders = np.frombuffer(b"".join(bucket["holders"].to_pylist()), "<i8")[order]
+    holders = _unpacked(bucket, "holders")[order]
     keys, counts = np.unique(holders[_is_shared(grams[order], holders)], return_counts=True)
-    return pa.table({"set_key": keys, "shared": counts})
+    return pa.table(_packed(keys % buckets, holders=keys, counts=counts))
+
+
+def _sum_counts(bucket: pa.Table) -> pa.Table:
+    keys, places = np.unique(_unpacked(bucket, "holders"), return_inverse=True)
+    totals = np.bincount(places, _unpacked(bucket, "counts")).astype(np.int64)
+    return pa.table({"set_key": keys, "shared": totals})
