@@ -3,7 +3,7 @@
 A classifier, fitted to a labelled table, gives each document a posterior over the domains, and the
 document's tokens count towards each domain in that proportion. Projected gradient descent then fits
 a nonnegative sampling rate per document, such that the expected tokens of each domain meet the
-targets in the least-squares sense. Tokens are the runs between white space.
+targets in the least-squares sense. Tokens are words: runs of letters and digits.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airtally.llm.examples import Examples, SampleBound, fit_on_sample
 from airtally.llm.frames import spare_name, uniform_lot
-from airtally.llm.words import spaced_words
+from airtally.llm.words import plain_words
 from airtally.llm.workers import over_texts, text_slices
 from airtally.scratch import materialize
 
@@ -37,7 +37,7 @@ class DomainModel:
 
     def memberships(self, texts: pa.Array) -> pa.StructArray:
         """Each text's ``n_tokens`` and its ``posterior``, in the order of ``domains``."""
-        words = spaced_words(texts)
+        words = plain_words(texts)
         features, owners = (words.hashes % _FEATURES).astype(np.intp), words.owners
         evidence = np.zeros((len(texts), len(self.domains)))
         for domain, table in enumerate(self.log_likelihoods):
@@ -108,7 +108,7 @@ def fit_domains(
 def _fit_examples(examples: Examples) -> DomainModel:
     counts = np.zeros((len(examples.classes), _FEATURES))
     for run in text_slices(examples.texts):
-        words = spaced_words(examples.texts[run])
+        words = plain_words(examples.texts[run])
         features = (words.hashes % _FEATURES).astype(np.intp)
         np.add.at(counts, (examples.labels[run][words.owners], features), 1)
     # Scaled to equal totals first, so that smoothing doesn't favour domains with few examples.

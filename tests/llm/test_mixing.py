@@ -36,6 +36,12 @@ def test_posteriors_are_sure_of_pure_texts_and_soft_for_mixed_ones(model):
     assert empty == {"n_tokens": 0, "posterior": [0.25] * 4}
 
 
+def test_case_and_punctuation_do_not_hide_a_domain(model):
+    text = prose(random.Random(3), 20, "bb")
+    plain, noisy = model.memberships(pa.array([text, text.upper().replace(" ", "#$ ")]))
+    assert plain == noisy
+
+
 def test_expected_tokens_meet_the_targets_although_memberships_are_soft(spark):
     draw = np.random.default_rng(2)
     sizes, posteriors = draw.integers(1, 500, 400), draw.dirichlet([0.4, 0.15, 0.1], 400)
