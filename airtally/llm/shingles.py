@@ -96,8 +96,8 @@ def screen(texts: DataFrame, similarity: Similarity) -> Screening:
 
     In the order of their hashes, two similar sets have many of their first shingles in common. So
     only those prefixes are shuffled, packed into buckets, to count how many of a set's occur in
-    another. A task sends each shingle once, however frequent it is. Counts may come out too high
-    but never too low, so no set with a link is ruled out. ``texts`` must have unique ids.
+    another. A shingle is sent once per slice of texts, however frequent it is. Counts may come out
+    too high but never too low, so no set with a link is ruled out. ``texts`` must have unique ids.
     """
     spark = texts.sparkSession
     ship_library(spark)
