@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.schemas import AIRLINE, DESTINATION, INSTANT, LONG, ORIGIN, TEXT, schema
-from airtally.scratch import is_scratch
 from airtally.sources.files import Location
 from airtally.sources.partitioned import PartitionedTable
 from airtally.sources.snapshots import SnapshotStore
@@ -41,8 +40,7 @@ class RetainedFlights:
     def expire(self) -> list[Location]:
         """Move expired rows into the summary. The files of retained dates are not touched.
 
-        Expired files are deleted if this process made the store, in its scratch space. Any other
-        files are only set aside: the folders returned hold them, for their owner to delete.
+        Returns the folders that now hold the expired files, for the store's owner to delete.
         """
         aside = []
         with self.store.writing(), self.summary.writing():
@@ -54,10 +52,7 @@ class RetainedFlights:
                     self.store.replace(hours, self.store.read([]), change)
                 expired = self.store.retired_by(change)
                 self._add_to_summary(SnapshotStore(self._spark, expired.path), change)
-                if is_scratch(self._spark, expired):
-                    expired.remove()
-                else:
-                    aside.append(expired)
+                aside.append(expired)
 
     def daily_traffic(self) -> DataFrame:
         """Rows per date, airline, route and model, from the ``tier`` that holds the date."""

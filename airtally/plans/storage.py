@@ -134,7 +134,9 @@ def retained_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     retained = RetainedFlights(spark, f"{folder}/flights", f"{folder}/daily_traffic")
     for name, batch in delivery_waves(Tables(spark, data_dir)["flights"], waves=3).items():
         retained.store.add(batch, name)
-        retained.expire()
+        # This job made the store itself, so the expired files are its own to delete.
+        for expired in retained.expire():
+            expired.remove()
     return retained.daily_traffic()
 
 

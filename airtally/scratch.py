@@ -5,7 +5,6 @@ with. Each process works in a subfolder of its own and removes nothing but that.
 """
 
 import atexit
-import posixpath
 import shutil
 import tempfile
 from collections.abc import Iterator
@@ -40,12 +39,6 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_scratch_root(spark)}/{label}-{uuid4().hex}"
 
 
-def is_scratch(spark: SparkSession, location: Location) -> bool:
-    """Whether the location lies in this process's own folder, so that this process made it."""
-    path, own = map(posixpath.normpath, (location.path, _scratch_root(spark)))
-    return path.startswith(f"{own}/")
-
-
 def lasting_folder(spark: SparkSession) -> Location:
     """This process's folder for files that executors may ask for even after ``release_scratch``."""
     return Location(spark, f"{_scratch_root(spark)}-lasting")

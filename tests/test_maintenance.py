@@ -10,7 +10,7 @@ from airtally.maintenance.masters import AirlineNameHistory, AirportMaster, Flig
 from airtally.maintenance.retention import RetainedFlights
 from airtally.maintenance.rewriting import compact, merge_flights
 from airtally.maintenance.validation import ValidatedFlights
-from airtally.scratch import scratch_folder
+from airtally.plans.storage import retained_traffic
 from airtally.sources.deliveries import daily_deliveries, pull_times
 from airtally.sources.snapshots import SnapshotStore
 from airtally.sources.tables import Tables
@@ -102,12 +102,10 @@ def test_an_expiry_that_stops_midway_counts_every_row_once(spark, tmp_path, monk
     assert retained.expire() == [] and set(tmp_path.rglob("*")) == everything
 
 
-def test_expired_files_are_deleted_from_a_store_that_the_process_made(spark):
-    folder = scratch_folder(spark, "retained")
-    retained = RetainedFlights(spark, f"{folder}/store", f"{folder}/summary", days=1)
-    retained.store.add(flights(spark, flight(1), flight(2, 1440)))
-    assert retained.expire() == []
-    assert len(list(Path(folder, "store").rglob("*.parquet"))) == 1
+def test_the_retention_job_deletes_the_expired_files_of_its_own_store(spark, tmp_path):
+    traffic = retained_traffic(spark, write_tables(tmp_path, flights=[flight(1), flight(2, 2880)]))
+    [kept] = [Path(file.removeprefix("file:")) for file in traffic.inputFiles() if "heure=" in file]
+    assert list(kept.parents[2].rglob("*.parquet")) == [kept]
 
 
 def test_an_upsert_that_stops_after_noting_a_move_doubles_no_flight(spark, tmp_path, monkeypatch):
