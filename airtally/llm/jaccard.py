@@ -23,6 +23,7 @@ from airtally.llm.frames import hash_bucket, one_row_per_id, spare_name
 from airtally.llm.set_trie import Block, similar_sets
 from airtally.llm.shingles import FINGERPRINT, Similarity, screen, shingle_postings
 from airtally.operators.lookup import broadcast_if_small
+from airtally.operators.ranking import top_n_per_group
 from airtally.scratch import materialize, staged
 from airtally.session import shuffle_partitions
 
@@ -30,6 +31,7 @@ BLOCK_SHINGLES = 500_000
 
 # Each set weighs this much more than its shingles, which also bounds the number of sets in a block.
 _SET_OVERHEAD = 128
+_ANCHORS = 8
 _HASH_BITS = 56
 _TILE = "leader", "indexed_block", "probe_block"
 # A seat places a set in a tile, and says which parts it plays there.
@@ -134,8 +136,8 @@ class _TileJoin:
         """By tile, each linked set's ``id``, the least set ``root`` it reaches, and its ``links``.
 
         Each block is first joined with itself. Unless links are counted, it also gets the group's
-        least set as an anchor. Sets that reach the anchor are in one component already, so only
-        the strays still have to meet the other blocks.
+        least few sets as anchors, through which most sets reach the same root. Those are in one
+        component already, so only the strays still have to meet the other blocks.
         """
         weight = (F.size("elements") + _SET_OVERHEAD).alias("weight")
         leader = F.explode(F.array_distinct("leaders")).alias("leader")
@@ -143,14 +145,13 @@ class _TileJoin:
         groups = materialize(self._block_counts(members).where("members > 1"))
         members = materialize(self._dealt(members, groups))
 
-        own = members.select("leader", "id", "block")
+        own, split = members.select("leader", "id", "block"), members.where("blocks > 1")
         if not self._counts:
-            anchors = groups.select("leader", "anchor", F.explode(_numbers_below("blocks")))
+            least = top_n_per_group(split, ["leader"], ["id"], _ANCHORS)
+            anchors = least.select("leader", "id", F.explode(_numbers_below("blocks")))
             own = own.union(anchors).distinct()
         seats = own.selectExpr("id", "leader", "block", "block", "true", "true").toDF(*_SEAT)
         within = self._joined(seats)
-
-        split = members.where("blocks > 1")
         if split.isEmpty():
             return within
         seats = self._pairs_of_blocks(split) if self._counts else self._strays(split, within)
@@ -159,9 +160,7 @@ class _TileJoin:
     def _block_counts(self, members: DataFrame) -> DataFrame:
         blocks = F.least(F.ceil(F.sum("weight") / self._block_shingles), F.count("*"))
         return members.groupBy("leader").agg(
-            F.count("*").alias("members"),
-            F.min("id").alias("anchor"),
-            blocks.cast("int").alias("blocks"),
+            F.count("*").alias("members"), blocks.cast("int").alias("blocks")
         )
 
     @staticmethod
@@ -177,9 +176,11 @@ class _TileJoin:
 
     def _strays(self, members: DataFrame, within: DataFrame) -> DataFrame:
         """Seats at which the strays, in blocks of their own, meet every block of their group."""
-        reached = within.selectExpr("leader", "id", "root AS anchor")
-        strays = members.join(reached, reached.columns, "anti").select("leader", "id", "weight")
-        strays = materialize(strays)
+        commonest = F.expr("max_by(root, struct(count, root)) AS root")
+        roots = within.groupBy("leader", "root").count().groupBy("leader").agg(commonest)
+        settled = within.join(broadcast_if_small(materialize(roots)), ["leader", "root"])
+        strays = members.join(settled, ["leader", "id"], "anti")
+        strays = materialize(strays.select("leader", "id", "weight"))
         groups = materialize(self._block_counts(strays))
 
         def meeting(own: DataFrame, others: DataFrame) -> DataFrame:

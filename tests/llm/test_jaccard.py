@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from airtally.llm import jaccard
 from airtally.llm.jaccard import drop_near_duplicates, similarity_classes
 from airtally.llm.set_trie import Block, similar_sets
 from airtally.llm.shingles import Similarity, screen
@@ -89,6 +90,22 @@ def test_groups_that_span_many_blocks_lose_no_link(spark, texts, count_links):
     assert rows_of(found) == [row[: 3 + count_links] for row in plain_classes(texts)]
 
 
+def test_a_crowd_is_not_paired_up_even_if_its_least_member_is_an_outsider(spark, monkeypatch):
+    draw = random.Random(3)
+    text = prose(draw, 60)
+    texts = [f"{text} {prose(draw, 14)}", *(f"{text} end{number}" for number in range(600))]
+    seat, strays = jaccard._opposite_seats, set()
+
+    def seat_and_record(indexed, probes):
+        strays.update(row.id for row in indexed.collect())
+        return seat(indexed, probes)
+
+    monkeypatch.setattr(jaccard, "_opposite_seats", seat_and_record)
+    found = similarity_classes(numbered(spark, texts), count_links=False, block_shingles=5_000)
+    assert rows_of(found.groupBy("component_id").count()) == [(0, 1), (1, 600)]
+    assert strays == {0}
+
+
 def test_other_thresholds_and_widths_are_exact_too(spark, texts):
     found = similarity_classes(numbered(spark, texts), Similarity(0.55, 2))
     assert rows_of(found) == plain_classes(texts, 55, 2)
