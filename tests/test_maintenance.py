@@ -14,7 +14,7 @@ from airtally.plans.storage import retained_traffic
 from airtally.sources.deliveries import daily_deliveries, pull_times
 from airtally.sources.snapshots import SnapshotStore
 from airtally.sources.tables import Tables
-from tests.builders import at, flight, frame, rows_of
+from tests.builders import at, flight, frame, rows_of, write_tables
 from tests.comparison import assert_same_rows, data_files, stated_result
 
 
