@@ -200,6 +200,8 @@ def test_every_flight_gets_one_finite_or_missing_score(results, folders):
 def test_planted_oddities_are_found_and_one_wild_position_is_forgiven(spark):
     oddities = {1: {"latitude": 8.0}, 2: {"altitude": 9000}, 3: {"ground_speed": 200}}
     oddities[4] = {"ground_speed": 200, "aircraft_code": "N/A", "origin_airport_iata": "N/A"}
+    oddities[5] = {"vertical_speed": 2000, "altitude": 60_000}
+    oddities[6] = {"vertical_speed": 2000, "altitude": 3000, "ground_speed": 200}
     rows = [
         flight(number, step * 30, longitude=step * 2.0, ground_speed=440 + number)
         | oddities.get(number, {})
@@ -212,4 +214,4 @@ def test_planted_oddities_are_found_and_one_wild_position_is_forgiven(spark):
         frame(spark, "flights", rows), frame(spark, "airports", airports)
     )
     flagged = rows_of(scored.where("reason IS NOT NULL"), "flight_id", "reason")
-    assert flagged == [(1, "track"), (2, "altitude"), (3, "speed"), (4, "speed")]
+    assert flagged == [(1, "track"), (2, "altitude"), (3, "speed"), (4, "speed"), (5, "altitude")]
