@@ -8,7 +8,7 @@ large they are, a chain takes a logarithmic number, and the number of edges neve
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators.lookup import broadcast_if_small
+from airtally.llm.skew import join_evenly
 from airtally.scratch import materialize
 
 
@@ -24,10 +24,8 @@ def least_connected(edges: DataFrame) -> DataFrame:
         parents = materialize(
             edges.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("root"))
         )
-        lookup = broadcast_if_small(parents)
-        with_parents = edges.join(lookup.toDF("source", "parent"), "source").join(
-            lookup.toDF("target", "above"), "target", "left"
-        )
+        with_parent = join_evenly(edges, parents.toDF("source", "parent"), ["source"])
+        with_parents = join_evenly(with_parent, parents.toDF("target", "above"), ["target"], "left")
         moved = with_parents.selectExpr(
             "if(target = parent, source, parent) AS source",
             "coalesce(above, target) AS target",
@@ -40,4 +38,4 @@ def least_connected(edges: DataFrame) -> DataFrame:
 
 def _downward(edges: DataFrame, *others: str) -> DataFrame:
     ends = "greatest(source, target) AS source", "least(source, target) AS target"
-    return edges.where("source != target").selectExpr(*ends, *others)
+    return edges.where("source != target").selectExpr(*ends, *others).distinct()

@@ -22,6 +22,7 @@ from airtally.llm.components import least_connected
 from airtally.llm.frames import hash_bucket, one_row_per_id, spare_name
 from airtally.llm.set_trie import Block, similar_sets
 from airtally.llm.shingles import FINGERPRINT, Similarity, screen, shingle_postings
+from airtally.llm.skew import join_evenly, salted_join
 from airtally.operators.lookup import broadcast_if_small
 from airtally.operators.ranking import top_n_per_group
 from airtally.scratch import materialize, staged
@@ -68,7 +69,7 @@ def similarity_classes(
         .join(roots.toDF("id", "root"), "id", "left")
         .selectExpr(*FINGERPRINT, "nvl(root, id) AS root", "copies - 1 + nvl(links, 0) AS links")
     )
-    result = screened.documents.join(broadcast_if_small(classes), FINGERPRINT, "left").selectExpr(
+    result = join_evenly(screened.documents, classes, FINGERPRINT, "left").selectExpr(
         "doc_id",
         "size AS n_shingles",
         "nvl(root, doc_id) AS component_id",
@@ -104,10 +105,9 @@ def _ordered_sets(texts: DataFrame, candidates: DataFrame, similarity: Similarit
     element = rarity + F.shiftrightunsigned("gram", 64 - _HASH_BITS)
     part, whole = similarity.ratio.as_integer_ratio()
     overlap = F.expr(f"(size * {part} + {whole} - 1) DIV {whole}")
-    # Written first: a join straight after its aggregation could not split a frequent shingle.
     with staged(texts.sparkSession, counted.where("count > 1")) as shared:
         return materialize(
-            postings.join(shared, "gram")
+            salted_join(postings, shared, ["gram"], counts=shared)
             .select("id", F.struct(element.alias("element"), "leader").alias("entry"))
             .repartition("id")
             .groupBy("id")
@@ -165,7 +165,7 @@ class _TileJoin:
 
     @staticmethod
     def _dealt(members: DataFrame, groups: DataFrame) -> DataFrame:
-        dealt = members.join(broadcast_if_small(groups), "leader")
+        dealt = join_evenly(members, groups, ["leader"])
         return dealt.withColumn("block", hash_bucket("id", F.col("blocks")))
 
     @staticmethod
@@ -178,14 +178,14 @@ class _TileJoin:
         """Seats at which the strays, in blocks of their own, meet every block of their group."""
         commonest = F.expr("max_by(root, struct(count, root)) AS root")
         roots = within.groupBy("leader", "root").count().groupBy("leader").agg(commonest)
-        settled = within.join(broadcast_if_small(materialize(roots)), ["leader", "root"])
+        settled = join_evenly(within, materialize(roots), ["leader", "root"])
         strays = members.join(settled, ["leader", "id"], "anti")
         strays = materialize(strays.select("leader", "id", "weight"))
         groups = materialize(self._block_counts(strays))
 
         def meeting(own: DataFrame, others: DataFrame) -> DataFrame:
             sizes = materialize(others.selectExpr("leader", "blocks AS others").distinct())
-            met = own.join(broadcast_if_small(sizes), "leader")
+            met = join_evenly(own, sizes, ["leader"])
             return met.withColumn("other", F.explode(_numbers_below("others")))
 
         stray_blocks = self._dealt(strays, groups)

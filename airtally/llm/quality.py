@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.frames import spare_name
+from airtally.llm.skew import join_evenly
 from airtally.operators.lookup import broadcast_if_small
 from airtally.scratch import materialize
 
@@ -74,9 +75,9 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
     measured = materialize(measure_texts(documents))
     fences = materialize(adaptive_fences(measured, rules))
     broken = F.array_compact(F.array(*map(_name_if_broken, rules.signals)))
+    grouped = measured.withColumn("group", F.struct("lang", "source"))
     return (
-        measured.withColumn("group", F.struct("lang", "source"))
-        .join(broadcast_if_small(fences), "group", "left")
+        join_evenly(grouped, fences, ["group"], "left")
         .select(*measured.columns, "peers", broken.alias("broken_rules"))
         .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
     )

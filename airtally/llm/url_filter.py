@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.components import least_connected
-from airtally.operators.lookup import broadcast_if_small
+from airtally.llm.skew import join_evenly
 from airtally.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -35,13 +35,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
     A URL that is null or lacks ``://`` has an empty host and path, and is allowed. Repeated pages
     each get their row, repeated rules and links count once, and other columns are ignored.
     """
-    rules = materialize(rules.select("host", "path", "verdict").dropna().distinct())
+    rules = rules.selectExpr("host AS suffix", "path AS rule_path", "verdict")
+    rules = materialize(rules.dropna().distinct())
     numbered = pages.select("page_id", "url", F.monotonically_increasing_id().alias("row"))
-    judged = _with_rule(materialize(numbered), rules).withColumn("alias", alias_key(F.col("url")))
-    blocks = broadcast_if_small(_blocked_aliases(judged, rules, links))
+    judged = materialize(_with_rule(materialize(numbered), rules))
+    blocks = _blocked_aliases(judged, rules, links)
     inherited = F.when(F.col("rule").isNull(), F.col("inherited_rule"))
     verdict = F.coalesce("verdict", F.when(inherited.isNull(), ALLOW).otherwise(BLOCK))
-    return judged.join(blocks, "alias", "left").select(
+    return join_evenly(judged, blocks, ["alias"], "left").select(
         *("page_id", "url", "host", "path", "rule"),
         verdict.alias("verdict"),
         inherited.alias("inherited_rule"),
@@ -124,22 +125,23 @@ def _resolved(target: Column, base: Column) -> Column:
 
 
 def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Distinct rows with the ``host``, ``path``, deciding ``rule`` and ``verdict`` of their URL.
+    """Distinct rows with their URL's ``host``, ``path``, ``alias``, ``rule`` and ``verdict``.
 
     Each URL looks up its host's suffixes, so the list of rules may be of any size.
     """
-    most_labels = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
+    most_labels = rules.agg(F.max(F.size(F.split("suffix", r"\.")))).first()[0] or 1
     located = urls.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     suffixes = [F.substring_index("host", ".", -count) for count in range(1, most_labels + 1)]
-    fits = (F.col("suffix") == F.col("rule_host")) & F.col("path").startswith(F.col("rule_path"))
-    rule = F.concat("rule_host", "rule_path")
+    lookups = located.withColumn("suffix", F.explode(F.array_distinct(F.array(*suffixes))))
+    fits = F.col("path").startswith(F.col("rule_path"))
+    rule = F.concat("suffix", "rule_path")
     rank = F.struct(F.length(rule), F.col("verdict") == ALLOW, rule.alias("rule"), "verdict")
     return (
-        located.withColumn("suffix", F.explode(F.array_distinct(F.array(*suffixes))))
-        .join(broadcast_if_small(rules).toDF("rule_host", "rule_path", "verdict"), fits, "left")
+        join_evenly(lookups, rules, ["suffix"], "left", [fits])
         .groupBy(*located.columns)
         .agg(F.max(rank).alias("best"))
         .select(*located.columns, "best.rule", "best.verdict")
+        .withColumn("alias", alias_key(F.col("url")))
     )
 
 
@@ -149,13 +151,12 @@ def _blocked_aliases(judged: DataFrame, rules: DataFrame, links: DataFrame) -> D
     edges = links.select(*(alias_key(F.col(end)).alias(end) for end in links.columns))
     roots = least_connected(edges).toDF("alias", "root")
     ends = links.select(F.explode(F.array("source", "target")).alias("url")).distinct()
-    known = _with_rule(ends, rules).withColumn("alias", alias_key(F.col("url")))
+    known = _with_rule(ends, rules).unionByName(judged, allowMissingColumns=True)
+    by_rule = known.where(F.col("verdict") == BLOCK).dropna(subset="alias")
     blocked = materialize(
-        known.union(judged.select(*known.columns))
-        .where((F.col("verdict") == BLOCK) & F.col("alias").isNotNull())
-        .join(broadcast_if_small(roots), "alias", "left")
+        join_evenly(by_rule, roots, ["alias"], "left")
         .groupBy(F.coalesce("root", "alias").alias("root"))
         .agg(F.min("rule").alias("inherited_rule"))
     )
-    members = roots.join(broadcast_if_small(blocked), "root").select("alias", "inherited_rule")
+    members = join_evenly(roots, blocked, ["root"]).select("alias", "inherited_rule")
     return materialize(members.union(blocked))
