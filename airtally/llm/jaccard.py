@@ -200,7 +200,7 @@ class _TileJoin:
         prefix = F.slice("elements", 1, F.size("leaders"))
         openers = F.filter(prefix, lambda _, at: F.col("leaders")[at] == F.col("leader"))
         return materialize(
-            seats.join(self._sets, "id")
+            self._sets.join(broadcast_if_small(materialize(seats)), "id")
             .withColumn("openers", openers)
             .drop("leaders")
             # Near copies compress so well that tiles would be merged into few tasks by their bytes.
