@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.local.dir": str(tmp_path_factory.mktemp("local")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # No result may depend on the session's zone, so the tests run in an unusual one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -10,6 +10,7 @@ from airtally.functions.geo import AIRCRAFT, EARTH_RADIUS_KM
 from airtally.operators.nearest_neighbour import nearest_neighbours
 from airtally.operators.nearest_site import site_candidates, with_nearest_site
 from tests.builders import rows_of
+from tests.disk import disk_use
 from tests.plain import great_circle_km
 
 
@@ -82,3 +83,22 @@ def test_the_nearest_site_is_exact_however_far(spark, site_count):
     assert rows_of(found, "id", "site") == [
         (number, closest(at, sites)[1] if sites else None) for number, at in positions.items()
     ]
+
+
+def test_dense_traffic_is_searched_exactly_with_few_bytes_per_point(spark):
+    count = 60_000
+    degrees = np.random.default_rng(1).normal((48, 2), 1.0, (count, 2))
+    traffic = spark.createDataFrame(pa.table([range(count), *degrees.T], ["id", *AIRCRAFT]))
+    with disk_use(spark) as used:
+        found = nearest_neighbours(traffic.selectExpr("*", "1 AS group", "0 AS payload"), 100)
+        nearest = rows_of(found, "id", "nearest.id")
+        assert used() < 300 * count
+    assert [number for number, _ in nearest] == list(range(count))
+    latitude, longitude = np.radians(degrees).T
+    for number in range(0, count, 50):
+        eastward = np.sin((longitude - longitude[number]) / 2) ** 2
+        haversine = np.sin((latitude - latitude[number]) / 2) ** 2
+        haversine += np.cos(latitude) * np.cos(latitude[number]) * eastward
+        km = (2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(haversine))).round(6)
+        km[number] = np.inf
+        assert nearest[number][1] == (km.argmin() if km.min() <= 100 else None)
