@@ -4,6 +4,7 @@
 of their columns, and its rule is to vote for the commonest label among the training cases with the
 same values. An *option* is a case with a ``candidate`` label that got votes. So a case costs one
 lookup per context however many labels there are, and the rules stay in a distributed table.
+Those of frequent contexts are broadcast, so that only the lookups of rare ones are shuffled.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,32 +16,42 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import epoch_day
 from airtally.models.inputs import newest_day, weighted_sum
-from airtally.operators.lookup import WEIGHT, look_up, tally
+from airtally.operators.lookup import WEIGHT, broadcast_limit, look_up, tally
 from airtally.operators.ranking import best_per_group
 from airtally.scratch import materialize
 
 Contexts = Sequence[Sequence[str]]
 
+# More than a rule with a label of ordinary length takes in a broadcast.
+_RULE_BYTES = 128
+
 
 def predict_by_vote(
     cases: DataFrame,
     contexts: Contexts,
     describe: Callable[[DataFrame], DataFrame] = lambda options: options,
+    details: Sequence[str] = (),
 ) -> DataFrame:
     """Each case with its best option as ``predicted``, or else the commonest training label.
 
     How far to trust each rule is learned in a rehearsal: the rules of the earlier training dates
-    predict the last one. ``describe`` may append finite numbers to the options' array ``features``.
+    predict the last one. ``describe`` may append finite numbers to the options' array ``features``,
+    and finds the cases' columns ``details`` beside it.
     """
     training = cases.where("split = 'train'")
-    training = training.withColumn("is_last", epoch_day("pulled_at") == newest_day(training))
-    rules = _rules(training, contexts)
-    rehearsal = _options(training.where("is_last"), contexts, rules.select("context", "earlier.*"))
-    score = _learned_score(describe(rehearsal))
-
-    # With broadcast rules, a case's votes are then counted and compared where they arise.
-    cases = cases.repartition("flight_id")
-    options = describe(_options(cases, contexts, rules.select("context", "overall.*")))
+    is_last = epoch_day("pulled_at") == newest_day(training)
+    rules = _rules(cases.withColumn("is_last", is_last), contexts)
+    # No more contexts can have such a share of all lookups than a broadcast has room for.
+    room = broadcast_limit(cases.sparkSession) / _RULE_BYTES
+    all_lookups = cases.count() * len(contexts)
+    rules = rules.withColumn("is_frequent", F.col("lookups") * room >= all_lookups)
+
+    def options_of(voters: DataFrame, dates: str) -> DataFrame:
+        in_force = rules.select("context", "is_frequent", f"{dates}.*")
+        return describe(_options(voters, contexts, in_force, details))
+
+    score = _learned_score(options_of(training.where(is_last), "earlier").drop(*details))
+    options = options_of(cases, "overall")
     scored = options.select("flight_id", "candidate", score.alias("score"))
     best = best_per_group(scored, ["flight_id"], [F.desc("score"), "candidate"])
     commonest = tally(training, "actual").selectExpr(_commonest(WEIGHT)).scalar()
@@ -58,19 +69,26 @@ def _in_contexts(cases: DataFrame, contexts: Contexts) -> DataFrame:
     return cases.select("*", numbered)
 
 
-def _rules(training: DataFrame, contexts: Contexts) -> DataFrame:
-    """Each context's rule twice, from one count: ``overall``, and from the ``earlier`` dates."""
+def _rules(cases: DataFrame, contexts: Contexts) -> DataFrame:
+    """Each context's rule twice, from one count: ``overall``, and from the ``earlier`` dates.
+
+    Only training cases vote. The others merely add to the context's number of ``lookups``.
+    """
 
     def rule(votes: str) -> Column:
         confidence = f"max({votes}) / (sum({votes}) + 1) AS confidence"
         return F.expr(f"struct({_commonest(votes)} AS candidate, {confidence}) AS {votes}")
 
     return materialize(
-        _in_contexts(training, contexts)
-        .groupBy("context", "actual")
-        .agg(F.expr("count(*) AS overall"), F.expr("count_if(NOT is_last) AS earlier"))
+        _in_contexts(cases, contexts)
+        .groupBy("context", F.expr("if(split = 'train', actual, NULL) AS actual"))
+        .agg(
+            F.expr("count(*) AS lookups"),
+            F.expr("count_if(split = 'train') AS overall"),
+            F.expr("count_if(split = 'train' AND NOT is_last) AS earlier"),
+        )
         .groupBy("context")
-        .agg(rule("overall"), rule("earlier"))
+        .agg(F.expr("sum(lookups) AS lookups"), rule("overall"), rule("earlier"))
     )
 
 
@@ -78,18 +96,42 @@ def _commonest(votes: str) -> str:
     return f"min_by(actual, struct(-{votes}, actual))"
 
 
-def _options(cases: DataFrame, contexts: Contexts, rules: DataFrame) -> DataFrame:
-    votes = look_up(
-        _in_contexts(cases, contexts),
-        rules.where("confidence > 0"),
-        {"context": "context"},
-        {"candidate": "candidate", "confidence": "confidence"},
-        "inner",
+def _votes(cases: DataFrame, contexts: Contexts, rules: DataFrame) -> DataFrame:
+    """Each case once per ``rule`` that votes on it, with its ``candidate`` and ``confidence``.
+
+    The votes of rare contexts come to their case, whose votes then all arise in one task.
+    """
+    frequent = rules.where("is_frequent").drop("is_frequent")
+    rare = rules.where("NOT is_frequent AND confidence > 0")
+
+    def with_frequent(rows: DataFrame) -> DataFrame:
+        vote = {"candidate": "candidate", "confidence": "confidence"}
+        return look_up(_in_contexts(rows, contexts), frequent, {"context": "context"}, vote)
+
+    missed = with_frequent(cases).where("confidence IS NULL").select("flight_id", "rule", "context")
+    by_rule = "map_from_entries(collect_list(struct(rule, struct(candidate, confidence))))"
+    fetched = (
+        missed.join(rare.hint("merge"), "context")
+        .repartition("flight_id")
+        .groupBy("flight_id")
+        .agg(F.expr(f"{by_rule} AS fetched"))
     )
+    supplied = cases.repartition("flight_id").join(fetched.hint("merge"), "flight_id", "left")
+    either = {
+        name: F.expr(f"coalesce({name}, try_element_at(fetched, rule).{name})")
+        for name in ("candidate", "confidence")
+    }
+    return with_frequent(supplied).withColumns(either).where("confidence > 0")
+
+
+def _options(
+    cases: DataFrame, contexts: Contexts, rules: DataFrame, details: Sequence[str]
+) -> DataFrame:
     by_rule = [f"max(if(rule = {rule}, confidence, 0))" for rule in range(len(contexts))]
     features = ", ".join([*by_rule, *(f"sqrt({vote})" for vote in by_rule)])
-    options = votes.groupBy("flight_id", "actual", "candidate")
-    return options.agg(F.expr(f"array({features}) AS features"))
+    options = _votes(cases, contexts, rules).groupBy("flight_id", "actual", "candidate")
+    carried = (F.first(name).alias(name) for name in details)
+    return options.agg(F.expr(f"array({features}) AS features"), *carried)
 
 
 def _learned_score(options: DataFrame) -> Column:

@@ -17,8 +17,7 @@ from airtally.functions.geo import (
 from airtally.models.choice import predict_by_vote
 from airtally.models.inputs import located_airports, newest_day, split
 from airtally.operators.lookup import look_up
-from airtally.operators.ranking import best_per_group
-from airtally.operators.sightings import sightings
+from airtally.operators.sightings import newest_sightings
 from airtally.schemas import AIRLINE, DESTINATION, ORIGIN
 from airtally.scratch import materialize
 
@@ -61,21 +60,19 @@ def predict_destination(flights: DataFrame, raw_airports: DataFrame) -> DataFram
     aircraft's heading and altitude.
     """
     cases = materialize(_cases(flights))
-    approaches = cases.select("flight_id", *AIRCRAFT, "heading", "glide_km")
     airports = located_airports(raw_airports)
 
     def with_approach(options: DataFrame) -> DataFrame:
         located = look_up(options, airports, {"candidate": "iata"}, dict(zip(_AIRPORT, AIRCRAFT)))
         features = F.concat("features", F.array(*_approach_features()))
-        return located.join(approaches, "flight_id").withColumn("features", features)
+        return located.withColumn("features", features)
 
-    return predict_by_vote(cases, _CONTEXTS, with_approach)
+    return predict_by_vote(cases, _CONTEXTS, with_approach, [*AIRCRAFT, "heading", "glide_km"])
 
 
 def _cases(flights: DataFrame) -> DataFrame:
     columns = [AIRLINE, ORIGIN, DESTINATION, "callsign", *AIRCRAFT, "altitude", "heading"]
-    seen = sightings(flights, [*columns, "on_ground"])
-    airborne = seen.where((F.col("on_ground") == 0) & is_valid_position())
+    is_airborne = (F.col("on_ground") == 0) & is_valid_position()
     altitude = F.greatest(F.coalesce("altitude", F.lit(_ASSUMED_ALTITUDE)), F.lit(0))
     touchdown = cartesian_km(point_ahead(AIRCRAFT, F.zeroifnull("heading"), F.col("glide_km")))
     cubes = {
@@ -83,7 +80,7 @@ def _cases(flights: DataFrame) -> DataFrame:
         for name, (edge, offset) in _GRIDS.items()
     }
     return (
-        best_per_group(airborne, ["flight_id"], [F.desc("pulled_at")])
+        newest_sightings(flights, columns, is_airborne)
         .withColumn("actual", known_or_null(DESTINATION))
         .withColumn("split", split("actual", "pulled_at", newest_day(flights)))
         .withColumn("glide_km", altitude * _GLIDE_KM_PER_FOOT)

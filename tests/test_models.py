@@ -11,10 +11,13 @@ from airtally.concurrency import run_together
 from airtally.functions.clock import utc_date
 from airtally.models import aircraft_code, anomalies, destination, forecast, remaining_time
 from airtally.models.phases import flight_phase_clusters
+from airtally.operators.lookup import BROADCAST_LIMIT_SETTING
 from airtally.plans import learning
 from airtally.sources.tables import Tables
 from tests.builders import at, flight, frame, rows_of
 from tests.comparison import ask
+from tests.disk import SHUFFLES, disk_use
+from tests.test_plans import setting
 
 MODELS = [
     learning.predict_destination,
@@ -122,6 +125,43 @@ def test_held_out_labels_are_never_learned(spark, predict, label):
     assert set(rows_of(predict(without_past, airports), "predicted")) == {(None,)}
 
 
+def test_destinations_are_predicted_without_shuffling_every_sighting(spark):
+    count = 300_000
+    tracks = spark.range(count).selectExpr(
+        "id DIV 100 AS flight_id",
+        "timestamp_seconds(id % 100 * 60) AS pulled_at",
+        "rand(1) * 80 AS latitude",
+        "rand(2) * 170 AS longitude",
+    )
+    others = frame(spark, "flights", [flight(0)]).drop(*tracks.columns)
+    flights = tracks.crossJoin(F.broadcast(others))
+    with disk_use(spark, SHUFFLES) as shuffled:
+        result = destination.predict_destination(flights, frame(spark, "airports", []))
+        assert len(result.collect()) == count // 100
+        assert shuffled() < 10 * count
+
+
+def test_a_row_corrected_to_the_ground_gives_way_to_the_sighting_before_it(spark):
+    rows = [
+        flight(1, 0, route="AAA-OLD"),
+        flight(1, 0, delay=5, route="AAA-NEW"),
+        *(flight(number, 30) for number in (1, 2, 3, 3)),
+        flight(1, 30, delay=5, on_ground=1),
+        flight(2, 30, delay=5, latitude=None),
+        flight(3, 30, delay=0, on_ground=1),
+    ]
+    flights = frame(spark, "flights", rows)
+    result = destination.predict_destination(flights, frame(spark, "airports", []))
+    assert rows_of(result, "flight_id", "actual") == [(1, "NEW"), (3, "BBB")]
+
+
+def test_rules_beyond_the_broadcast_limit_vote_alike(spark, results, sample_dir):
+    with setting(spark, BROADCAST_LIMIT_SETTING, "400000"):
+        found = rows_of(learning.predict_destination(spark, sample_dir), "flight_id", "predicted")
+    expected = results[learning.predict_destination, "sample"]
+    assert found == sorted(zip(expected.flight_id, expected.predicted))
+
+
 def test_remaining_minutes_are_unknown_without_earlier_arrivals(spark):
     flights = frame(spark, "flights", [flight(1, 0), flight(1, 45, on_ground=1)])
     result = remaining_time.predict_remaining_minutes(flights, frame(spark, "airports", []))
