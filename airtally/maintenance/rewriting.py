@@ -1,5 +1,6 @@
 """Rewrite hours of the flight store: merge late rows into them, or compact them."""
 
+from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtally.operators.lookup import WEIGHT, tally
+from airtally.operators.sieve import sieve_of, sift
 from airtally.operators.sightings import SIGHTING_KEY, sightings
 from airtally.schemas import AIRCRAFT_REPORT, FLIGHTS
 from airtally.scratch import materialize, staged
@@ -15,6 +17,21 @@ from airtally.sources.snapshots import HOUR, SnapshotStore, stamp
 
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 
+_ROWS_PER_TASK = 500_000
+# A merge adds files to an hour, and packs the hour anew once it has more small ones than this.
+_TOLERATED_FILES = 3
+
+
+def load_sightings(store: SnapshotStore, flights: DataFrame) -> None:
+    """Fill a store for ``merge_flights``: one row per flight and snapshot, the last delivered.
+
+    One shuffle by time brings together both a sighting's deliveries and an hour's rows.
+    """
+    cores = store.spark.sparkContext.defaultParallelism
+    tasks = max(cores, ceil(flights.count() / _ROWS_PER_TASK))
+    by_time = flights.repartitionByRange(tasks, "pulled_at", "flight_id")
+    store.add(sightings(by_time), arranged=True)
+
 
 def merge_flights(store: SnapshotStore, flights: DataFrame) -> DataFrame:
     """Merge rows into a store that holds one row per flight and snapshot; the last delivery wins.
@@ -23,8 +40,9 @@ def merge_flights(store: SnapshotStore, flights: DataFrame) -> DataFrame:
     Returns how many keys of each snapshot were ``inserted``, ``updated`` or ``unchanged``; a row
     that differs in ``landed_at`` alone counts as unchanged.
     """
-    with store.writing():
-        return _merge(store, flights)
+    keys = flights.select(*(F.col(name).cast(store.schema[name].dataType) for name in SIGHTING_KEY))
+    with store.writing(), staged(store.spark, sieve_of(keys, SIGHTING_KEY)) as sieve:
+        return _merge(store, flights, sieve)
 
 
 def compact(store: SnapshotStore, hours: list[str] | None = None) -> DataFrame:
@@ -56,15 +74,13 @@ def repack(table: PartitionedTable, partitions: list[str] | None = None) -> list
     return fragmented
 
 
-def _merge(store: SnapshotStore, flights: DataFrame) -> DataFrame:
+def _merge(store: SnapshotStore, flights: DataFrame, sieve: DataFrame) -> DataFrame:
     hours = store.partitions_of(stamp(flights.select("pulled_at").distinct()))
     content = F.struct(*AIRCRAFT_REPORT.names)
-    # Unlike the outer join below, this one can pick a small batch's rows without a shuffle.
-    stored = (
-        _delivered(store, hours)
-        .join(flights.select(*SIGHTING_KEY).distinct(), list(SIGHTING_KEY), "semi")
-        .select(*SIGHTING_KEY, F.col("landed_at").alias("stored_at"), content.alias("stored"))
-    )
+    near, _ = sift(_delivered(store, hours), SIGHTING_KEY, sieve)
+    met = near.join(flights.select(*SIGHTING_KEY).distinct(), list(SIGHTING_KEY), "semi")
+    stored_at = F.col("landed_at").alias("stored_at")
+    stored = met.select(*SIGHTING_KEY, stored_at, content.alias("stored"))
     comparison = sightings(flights).join(stored, list(SIGHTING_KEY), "left")
     comparison = comparison.select(
         *FLIGHTS.names,
@@ -76,8 +92,8 @@ def _merge(store: SnapshotStore, flights: DataFrame) -> DataFrame:
         winners = stamp(compared.where("wins").select(*FLIGHTS.names))
         changed_hours = store.partitions_of(winners)
         if changed_hours:
-            kept = _delivered(store, changed_hours).join(winners, list(SIGHTING_KEY), "anti")
-            store.replace(changed_hours, kept.unionByName(winners))
+            merged = _merged_hours(store, changed_hours, winners, sieve)
+            store.replace(changed_hours, merged, arranged=True)
         outcome = compared.groupBy("pulled_at").agg(
             F.expr("count_if(is_new) AS inserted"),
             F.expr("count_if(wins AND NOT is_new AND NOT is_same) AS updated"),
@@ -86,6 +102,19 @@ def _merge(store: SnapshotStore, flights: DataFrame) -> DataFrame:
         return materialize(outcome)
 
 
+def _merged_hours(
+    store: SnapshotStore, hours: list[str], winners: DataFrame, sieve: DataFrame
+) -> DataFrame:
+    """The new rows of ``hours``, arranged so that most stored ones pass from file to file."""
+    hours = [hour for hour in hours if (store.root / hour).exists()]
+    fragmented = {hour for hour in hours if _is_fragmented(store, hour, _TOLERATED_FILES)}
+    near, _ = sift(_delivered(store, hours), SIGHTING_KEY, sieve)
+    _, scattered = sift(_delivered(store, sorted(fragmented)), SIGHTING_KEY, sieve)
+    _, packed = sift(_delivered(store, sorted(set(hours) - fragmented)), SIGHTING_KEY, sieve)
+    moved = near.join(winners, list(SIGHTING_KEY), "anti").unionByName(winners)
+    return packed.unionByName(store.balance(moved.unionByName(scattered)))
+
+
 def _compact(store: SnapshotStore, hours: list[str] | None) -> DataFrame:
     deliveries = tally(_delivered(store, hours), *SIGHTING_KEY, "landed_at")
     per_sighting = deliveries.groupBy(*SIGHTING_KEY).agg(
@@ -117,6 +146,6 @@ def _delivered(store: SnapshotStore, hours: list[str] | None) -> DataFrame:
     return store.read(hours).withColumn("landed_at", F.coalesce("landed_at", refusal))
 
 
-def _is_fragmented(table: PartitionedTable, partition: str) -> bool:
+def _is_fragmented(table: PartitionedTable, partition: str, tolerated: int = 1) -> bool:
     files, size = (table.root / partition).usage()
-    return files > 1 and size < files * SMALL_FILE_BYTES
+    return files > tolerated and size < files * SMALL_FILE_BYTES

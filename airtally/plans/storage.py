@@ -8,9 +8,8 @@ from airtally.functions.clock import is_late, utc_date
 from airtally.maintenance.loading import FeedArchive, append_feeds, load_batches
 from airtally.maintenance.masters import AirlineNameHistory, AirportMaster, FlightStates
 from airtally.maintenance.retention import RetainedFlights
-from airtally.maintenance.rewriting import compact, merge_flights
+from airtally.maintenance.rewriting import compact, load_sightings, merge_flights
 from airtally.operators.lookup import tally
-from airtally.operators.sightings import sightings
 from airtally.run import run_traffic
 from airtally.scratch import materialize, scratch_folder
 from airtally.sources.csv_answers import publish_answers, read_answers
@@ -108,7 +107,7 @@ def merge_late_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the punctual rows, merge in the late ones and report the effect on each snapshot."""
     flights = Tables(spark, data_dir)["flights"]
     store = _empty_store(spark)
-    store.add(sightings(flights.where(~is_late())))
+    load_sightings(store, flights.where(~is_late()))
     before = materialize(tally(store.read(), "pulled_at", name="rows_before"))
     outcome = merge_flights(store, flights.where(is_late()))
     after = tally(store.read(), "pulled_at", name="rows_after")

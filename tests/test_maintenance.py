@@ -10,12 +10,13 @@ from airtally.maintenance.masters import AirlineNameHistory, AirportMaster, Flig
 from airtally.maintenance.retention import RetainedFlights
 from airtally.maintenance.rewriting import compact, merge_flights
 from airtally.maintenance.validation import ValidatedFlights
-from airtally.plans.storage import retained_traffic
+from airtally.plans.storage import merge_late_flights, retained_traffic
 from airtally.sources.deliveries import daily_deliveries, pull_times
 from airtally.sources.snapshots import SnapshotStore
 from airtally.sources.tables import Tables
 from tests.builders import at, flight, frame, rows_of, write_tables
 from tests.comparison import assert_same_rows, data_files, stated_result
+from tests.disk import SHUFFLES, disk_use
 
 
 def flights(spark, *rows):
@@ -54,6 +55,31 @@ def test_a_merge_rewrites_only_hours_that_change(spark, tmp_path):
     assert data_files(tmp_path) == stored
 
 
+def test_a_load_and_a_merge_shuffle_the_stored_rows_once(spark, tmp_path):
+    count, callsign_bytes = 50_000, 512
+    noise = ", ".join(f"sha2(string(4 * id + {part}), 512)" for part in range(4))
+    varied = spark.range(count).selectExpr(
+        "id AS flight_id",
+        "timestamp_seconds(id % 2 * 3600) AS pulled_at",
+        "timestamp_seconds(id % 2 * 3600 + if(id < 500, 3600, 60)) AS landed_at",
+        f"concat({noise}) AS callsign",
+    )
+    others = frame(spark, "flights", [flight(0)]).drop(*varied.columns)
+    varied.crossJoin(others).write.parquet(f"{tmp_path}/flights.parquet")
+    with disk_use(spark, SHUFFLES) as shuffled:
+        merged = rows_of(merge_late_flights(spark, str(tmp_path)))
+        assert shuffled() < 1.5 * count * callsign_bytes
+    assert [row[1:] for row in merged] == [(24_750, 250, 0, 0, 25_000)] * 2
+
+
+def test_repeated_merges_keep_every_row_in_few_files(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    for number in range(6):
+        merge_flights(store, flights(spark, flight(number)))
+        assert len(data_files(tmp_path)) <= 4
+    assert rows_of(store.read(), "flight_id") == [(number,) for number in range(6)]
+
+
 def test_compaction_keeps_the_last_delivery_in_one_file_and_then_rests(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path))
     corrected = flight(1, delay=5, altitude=None)
