@@ -19,11 +19,13 @@ from airtally.models.inputs import newest_day, weighted_sum
 from airtally.operators.lookup import WEIGHT, broadcast_limit, look_up, tally
 from airtally.operators.ranking import best_per_group
 from airtally.scratch import materialize
+from airtally.session import tasks_for
 
 Contexts = Sequence[Sequence[str]]
 
 # More than a rule with a label of ordinary length takes in a broadcast.
 _RULE_BYTES = 128
+_CASES_PER_TASK = 100_000
 
 
 def predict_by_vote(
@@ -101,6 +103,8 @@ def _votes(cases: DataFrame, contexts: Contexts, rules: DataFrame) -> DataFrame:
 
     The votes of rare contexts come to their case, whose votes then all arise in one task.
     """
+    # A case is few bytes in a shuffle but many votes after it, so tasks are sized by their cases.
+    tasks = tasks_for(cases.sparkSession, cases.count(), _CASES_PER_TASK)
     frequent = rules.where("is_frequent").drop("is_frequent")
     rare = rules.where("NOT is_frequent AND confidence > 0")
 
@@ -111,12 +115,14 @@ def _votes(cases: DataFrame, contexts: Contexts, rules: DataFrame) -> DataFrame:
     missed = with_frequent(cases).where("confidence IS NULL").select("flight_id", "rule", "context")
     by_rule = "map_from_entries(collect_list(struct(rule, struct(candidate, confidence))))"
     fetched = (
-        missed.join(rare.hint("merge"), "context")
-        .repartition("flight_id")
+        missed.repartition(tasks, "context")
+        .join(rare.hint("merge"), "context")
+        .repartition(tasks, "flight_id")
         .groupBy("flight_id")
         .agg(F.expr(f"{by_rule} AS fetched"))
     )
-    supplied = cases.repartition("flight_id").join(fetched.hint("merge"), "flight_id", "left")
+    dealt = cases.repartition(tasks, "flight_id")
+    supplied = dealt.join(fetched.hint("merge"), "flight_id", "left")
     either = {
         name: F.expr(f"coalesce({name}, try_element_at(fetched, rule).{name})")
         for name in ("candidate", "confidence")

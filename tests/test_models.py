@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airtally.concurrency import run_together
 from airtally.functions.clock import utc_date
 from airtally.models import aircraft_code, anomalies, destination, forecast, remaining_time
+from airtally.models.choice import predict_by_vote
 from airtally.models.phases import flight_phase_clusters
 from airtally.operators.lookup import BROADCAST_LIMIT_SETTING
 from airtally.plans import learning
@@ -162,6 +163,21 @@ def test_rules_beyond_the_broadcast_limit_vote_alike(spark, results, sample_dir)
     assert found == sorted(zip(expected.flight_id, expected.predicted))
 
 
+def test_more_cases_are_voted_on_by_more_tasks_instead_of_larger_ones(spark):
+    cases = spark.range(1_200_000).selectExpr(
+        "id AS flight_id",
+        "timestamp_seconds(0) AS pulled_at",
+        "if(id < 10, 'train', 'test') AS split",
+        "'A' AS actual",
+        "'ONE' AS airline_icao",
+    )
+    described = []
+    predict_by_vote(cases, [["airline_icao"]], lambda options: described.append(options) or options)
+    by_task = rows_of(described[-1].groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(count for [count] in by_task) == 1_200_000
+    assert max(by_task)[0] < 110_000
+
+
 def test_remaining_minutes_are_unknown_without_earlier_arrivals(spark):
     flights = frame(spark, "flights", [flight(1, 0), flight(1, 45, on_ground=1)])
     result = remaining_time.predict_remaining_minutes(flights, frame(spark, "airports", []))
