@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from airtally.llm.frames import uniform_lot
-from airtally.llm.workers import ship_library, valid_text
+from airtally.llm.workers import prepare_for_texts, release_memory, valid_text
 from airtally.operators.lookup import broadcast_if_small
 from airtally.scratch import staged
 
@@ -62,7 +62,8 @@ def fit_on_sample(
     )
 
     def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = fit(_as_examples(pa.Table.from_batches(batches)))
+        model = fit(_as_examples(batches))
+        release_memory()
         yield pa.record_batch({"model": [pickle.dumps(model)]})
 
     with staged(spark, texts) as candidates:
@@ -72,15 +73,18 @@ def fit_on_sample(
         chosen = sizes[sizes["size"].astype("int64").groupby(sizes["label"]).cumsum() <= text_bytes]
         keys = _as_frame(chosen, candidates.select("lot", "place"))
         sample = candidates.join(F.broadcast(keys), keys.columns).coalesce(1)
-        ship_library(spark)
+        prepare_for_texts(spark)
         [fitted] = sample.mapInArrow(fit_in_task, "model binary").collect()
     return pickle.loads(fitted.model)
 
 
-def _as_examples(sample: pa.Table) -> Examples:
-    sample = sample.sort_by("place")
-    classes, positions = np.unique(sample["label"].to_numpy(), return_inverse=True)
-    return Examples(sample["text"].combine_chunks(), positions, classes.tolist())
+def _as_examples(batches: Iterator[pa.RecordBatch]) -> Examples:
+    """Of the copies that sorting takes, only the sorted one is still held during the fit."""
+    sample = pa.concat_batches([*batches]).sort_by("place")
+    release_memory()
+    labels = sample["label"].to_numpy(zero_copy_only=False)
+    classes, positions = np.unique(labels, return_inverse=True)
+    return Examples(sample["text"], positions, classes.tolist())
 
 
 def _draw_ids(labels: DataFrame, rows: int) -> tuple[DataFrame, int]:

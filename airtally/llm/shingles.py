@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from airtally.llm.words import GOLDEN_RATIO, run_starts, scramble, sorted_distinct, spaced_words
-from airtally.llm.workers import ship_library, text_slices
+from airtally.llm.workers import prepare_for_texts, text_slices
 from airtally.scratch import materialize, staged
 
 FINGERPRINT = ["set_key", "set_check"]
@@ -81,7 +81,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 def shingle_postings(texts: DataFrame, width: int) -> DataFrame:
     """A row for each document's ``id`` and each ``gram`` in its set."""
-    ship_library(texts.sparkSession)
+    prepare_for_texts(texts.sparkSession)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _sets_in(batches, width):
@@ -100,7 +100,7 @@ def screen(texts: DataFrame, similarity: Similarity) -> Screening:
     too high but never too low, so no set with a link is ruled out. ``texts`` must have unique ids.
     """
     spark = texts.sparkSession
-    ship_library(spark)
+    prepare_for_texts(spark)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     buckets = ceil(text_bytes / _TEXT_BYTES_PER_BUCKET)
 

@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from airtally.llm.words import joined_bytes
-from airtally.llm.workers import ship_library, text_slices, valid_text
+from airtally.llm.workers import prepare_for_texts, release_memory, text_slices, valid_text
 
 ID_TYPE = np.dtype("<u4")
 
 _PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids binary"
-_REMEMBERED_BYTES = 192 << 20
-# About what a remembered word takes, and what each of its characters adds with its ids.
-_BYTES_PER_WORD, _BYTES_PER_CHARACTER = 140, 4
+# In a table, a word with its ids takes a fifth of what it takes as Python objects.
+_KNOWN_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
+# Room for over a million words.
+_REMEMBERED_BYTES = 36 << 20
+_MOST_CHUNKS = 64
 _WORDS_PER_CALL = 1_000
 _PROBE = "It's a PROBE,\n\tof 12.5 wörds:  (more, or less.) Isn't it... so.or,so?"
 
@@ -39,15 +41,14 @@ class TextEncoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._known = _KNOWN_WORDS.empty_table()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each non-null text, as ``ID_TYPE``."""
         if self._ends_word is None:
             return self._encode_each(texts.to_pylist())
         words, bounds = _split(texts)
-        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        distinct = self._look_up(words.dictionary.cast(pa.string()))
         ids = pa.ListArray.from_arrays(bounds, distinct.take(words.indices))
         return pc.binary_join(ids, b"").to_pylist()
 
@@ -70,22 +71,22 @@ class TextEncoder:
         marks[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
         return marks
 
-    def _look_up(self, words: list[str]) -> pa.Array:
-        known = self._known
-        if self._known_bytes > _REMEMBERED_BYTES:
-            known.clear()
-            self._known_bytes = 0
-        found = list(map(known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        self._learn([words[at] for at in missing])
-        for at in missing:
-            found[at] = known[words[at]]
-        return pa.array(found, pa.binary())
-
-    def _learn(self, words: list[str]) -> None:
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. When there is no room left, all other words are forgotten."""
+        found = self._known.filter(pc.is_in(self._known["word"], words))
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._known = found.combine_chunks()
+        elif self._known["word"].num_chunks > _MOST_CHUNKS:
+            self._known = self._known.combine_chunks()
+        missing = words.filter(pc.invert(pc.is_in(words, found["word"])))
+        learned = self._learn(missing.to_numpy(zero_copy_only=False).tolist())
+        self._known = pa.concat_tables([self._known, learned])
+        both = pa.concat_tables([found, learned])
+        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
+
+    def _learn(self, words: list[str]) -> pa.Table:
         """Words of letters alone are tokenized many at a time and parted at their marked ends."""
-        characters = sum(map(len, words))
-        self._known_bytes += _BYTES_PER_WORD * len(words) + _BYTES_PER_CHARACTER * characters
+        learned: dict[str, bytes] = {}
         plain = [word for word in words if word.isalpha()]
         others = [word for word in words if not word.isalpha()]
         for first in range(0, len(plain), _WORDS_PER_CALL):
@@ -94,10 +95,11 @@ class TextEncoder:
             ends = np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1
             cuts = (ends * ID_TYPE.itemsize).tolist()
             if len(cuts) == len(batch):
-                self._known.update(zip(batch, (ids[a:b] for a, b in zip([0, *cuts], cuts))))
+                learned.update(zip(batch, (ids[a:b] for a, b in zip([0, *cuts], cuts))))
             else:
                 others += batch
-        self._known.update(zip(others, self._encode_each(others)))
+        learned.update(zip(others, self._encode_each(others)))
+        return pa.table({"word": [*learned], "ids": [*learned.values()]}, schema=_KNOWN_WORDS)
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -115,7 +117,7 @@ def tokenize_pieces(
     The tokenizer's file is read where the job is submitted; executors don't need it.
     """
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_for_texts(spark)
     encoder = spark.sparkContext.broadcast(TextEncoder(Path(tokenizer_path).read_text("utf-8")))
     ending = np.array([end_id], ID_TYPE).tobytes()
 
@@ -124,6 +126,7 @@ def tokenize_pieces(
             for run in text_slices(batch["text"]):
                 encoded = encoder.value.encode(batch["text"][run].fill_null(""))
                 yield _cut(batch["doc_id"][run], [ids + ending for ids in encoded], max_length)
+        release_memory()
 
     texts = documents.select(F.col("doc_id").cast("long"), valid_text("text"))
     return texts.mapInArrow(tokenize, _PIECE_COLUMNS)
