compact_store: shuffle the rewritten rows once instead of twice

Symptom: Building and compacting a store from 0.09 GB of flights shuffled 720 MB.
Evidence: The rewrite moved whole rows twice, 222 MB by flight and snapshot to pick the last delivery and then 242 MB by hour to write them.
Fix: One shuffle by hour now serves both; the counts already taken cut large hours by flight and snapshot, and hours crowded with copies still collapse them first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 988 -> 1031 s, shuffle 7.37 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.41 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 4151 -> 4100 s, shuffle 44.44 -> 28.82 GB, spill 0.00 -> 0.00 GB, read 14.66 -> 14.66 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 1544 -> 1544 MB; with hot keys, at 1 GB of input CPU 977 -> 1146 s, shuffle 7.35 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.40 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 403 MB.

@@ -7,17 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airtally.functions.clock import epoch_hour
+from airtally.operators.hours import TASK, deal_by_hour
 from airtally.operators.lookup import WEIGHT, tally
 from airtally.operators.sieve import sieve_of, sift
 from airtally.operators.sightings import SIGHTING_KEY, sightings
 from airtally.schemas import AIRCRAFT_REPORT, FLIGHTS
 from airtally.scratch import materialize, staged
+from airtally.session import advised_task_bytes
 from airtally.sources.partitioned import PartitionedTable
 from airtally.sources.snapshots import HOUR, SnapshotStore, stamp
 
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 
 _ROWS_PER_TASK = 500_000
+# Roughly what the numbers and short codes of one flight row add up to.
+_ROW_BYTES = 100
 # A merge adds files to an hour, and packs the hour anew once it has more small ones than this.
 _TOLERATED_FILES = 3
 
@@ -122,11 +127,13 @@ def _compact(store: SnapshotStore, hours: list[str] | None) -> DataFrame:
     )
     surplus = materialize(
         stamp(per_sighting)
-        .groupBy(*HOUR)
+        .groupBy(*HOUR, epoch_hour("pulled_at").alias("hour"))
         .agg(
             F.expr("sum(copies) AS rows_before"),
             F.expr("sum(copies - versions) AS exact_repeats"),
             F.expr("sum(versions - 1) AS superseded"),
+            F.expr("count(*) AS kept"),
+            F.expr("max(copies) AS most_copies"),
         )
     )
     bloated = set(store.partitions_of(surplus.where("exact_repeats + superseded > 0")))
@@ -136,8 +143,32 @@ def _compact(store: SnapshotStore, hours: list[str] | None) -> DataFrame:
         if hour in bloated or _is_fragmented(store, hour)
     ]
     if untidy:
-        store.replace(untidy, stamp(sightings(store.read(untidy))))
-    return surplus
+        store.replace(untidy, _compacted_hours(store, untidy, surplus), arranged=True)
+    return surplus.select(*HOUR, "rows_before", "exact_repeats", "superseded")
+
+
+def _compacted_hours(store: SnapshotStore, hours: list[str], surplus: DataFrame) -> DataFrame:
+    """The sightings of ``hours``, found by the same shuffle that arranges them for the write.
+
+    Where copies are most of an hour, or those of one sighting would swell a task, they collapse
+    beforehand.
+    """
+    per_task = _rows_per_task(store)
+    counted = {"/".join(f"{name}={row[name]}" for name in HOUR): row for row in surplus.collect()}
+    sizes, crowded = {}, set()
+    for hour in hours:
+        counts = counted[hour]
+        if counts.rows_before > 2 * counts.kept or counts.most_copies > per_task / 10:
+            crowded.add(hour)
+        sizes[counts.hour] = counts.kept if hour in crowded else counts.rows_before
+    rows = store.read(set(hours) - crowded)
+    if crowded:
+        rows = rows.unionByName(sightings(store.read(crowded)))
+    return sightings(stamp(deal_by_hour(rows, sizes, per_task)), within=(*HOUR, TASK))
+
+
+def _rows_per_task(store: SnapshotStore) -> int:
+    return min(_ROWS_PER_TASK, ceil(advised_task_bytes(store.spark) / _ROW_BYTES))
 
 
 def _delivered(store: SnapshotStore, hours: list[str] | None) -> DataFrame:

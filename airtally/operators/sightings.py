@@ -16,19 +16,23 @@ from airtally.scratch import materialize
 SIGHTING_KEY = ("flight_id", "pulled_at")
 
 
-def sightings(flights: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def sightings(
+    flights: DataFrame, columns: Sequence[str] | None = None, within: Sequence[str] = ()
+) -> DataFrame:
     """One row per flight and snapshot: ``columns``, by default all, of its last delivery.
 
     A delivery holds one version of a flight, so rows that tie on ``landed_at`` are equal.
+    ``within`` names columns that follow from the key; rows partitioned by them need no shuffle.
     """
+    key = (*within, *SIGHTING_KEY)
     if columns is None:
-        columns = [name for name in flights.columns if name not in SIGHTING_KEY]
+        columns = [name for name in flights.columns if name not in key]
     # Text doesn't fit Spark's hash aggregation, and picking whole rows is the cheaper way to sort.
     if any(flights.schema[name].dataType == TEXT for name in columns):
-        last = best_per_group(flights, SIGHTING_KEY, [F.desc("landed_at")])
-        return last.select(*SIGHTING_KEY, *columns)
+        last = best_per_group(flights, key, [F.desc("landed_at")])
+        return last.select(*key, *columns)
     picked = (F.expr(f"max_by(`{name}`, landed_at) AS `{name}`") for name in columns)
-    return flights.groupBy(*SIGHTING_KEY).agg(*picked)
+    return flights.groupBy(*key).agg(*picked)
 
 
 def newest_sightings(flights: DataFrame, columns: Sequence[str], wanted: Column) -> DataFrame:

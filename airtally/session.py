@@ -34,6 +34,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def advised_task_bytes(spark: SparkSession) -> int:
+    """How many shuffled bytes adaptive execution aims to give each task of this session."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     """``shuffle_partitions``, or as many more as keep a task's share within ``rows_per_task``."""
     return max(shuffle_partitions(spark), ceil(rows / rows_per_task))

@@ -4,19 +4,25 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from airtally.maintenance.loading import load_batches
 from airtally.maintenance.masters import AirlineNameHistory, AirportMaster, FlightStates
 from airtally.maintenance.retention import RetainedFlights
 from airtally.maintenance.rewriting import compact, merge_flights
 from airtally.maintenance.validation import ValidatedFlights
+from airtally.operators.sightings import sightings
 from airtally.plans.storage import merge_late_flights, retained_traffic
+from airtally.schemas import FLIGHTS
 from airtally.sources.deliveries import daily_deliveries, pull_times
 from airtally.sources.snapshots import SnapshotStore
 from airtally.sources.tables import Tables
 from tests.builders import at, flight, frame, rows_of, write_tables
 from tests.comparison import assert_same_rows, data_files, stated_result
 from tests.disk import SHUFFLES, disk_use
+from tests.test_plans import setting
+
+NOISE_BYTES = 512
 
 
 def flights(spark, *rows):
@@ -94,6 +100,57 @@ def test_compaction_keeps_the_last_delivery_in_one_file_and_then_rests(spark, tm
     assert data_files(tmp_path) == stored
 
 
+def noisy_flights(spark, count: int, flight_id: str, hour: str):
+    """Rows with made-up callsigns of ``NOISE_BYTES`` that no shuffle can compress."""
+    noise = ", ".join(f"sha2(string(4 * id + {part}), 512)" for part in range(4))
+    varied = spark.range(count).selectExpr(
+        f"{flight_id} AS flight_id",
+        f"timestamp_seconds(({hour}) * 3600) AS pulled_at",
+        "timestamp_seconds(86400 + id) AS landed_at",
+        f"concat({noise}) AS callsign",
+    )
+    return varied.crossJoin(flights(spark, flight(0)).drop(*varied.columns))
+
+
+def test_compaction_shuffles_the_stored_rows_once(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    store.add(noisy_flights(spark, 20_000, flight_id="id % 19000", hour="id % 2"))
+    with disk_use(spark, SHUFFLES) as shuffled:
+        assert [row[2:] for row in rows_of(compact(store))] == [(10_000, 0, 500)] * 2
+        assert shuffled() < 1.5 * 20_000 * NOISE_BYTES
+    assert store.read().count() == 19_000 and len(data_files(tmp_path)) == 2
+
+
+def test_compaction_collapses_a_crowd_of_deliveries_before_it_shuffles(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    store.add(noisy_flights(spark, 20_000, flight_id="least(id, 2000)", hour="int(id < 2000)"))
+    with disk_use(spark, SHUFFLES) as shuffled:
+        assert [row[2:] for row in rows_of(compact(store))] == [(18_000, 0, 17_999), (2_000, 0, 0)]
+        assert shuffled() < 0.2 * 20_000 * NOISE_BYTES
+    assert store.read().count() == 2_001
+
+
+def test_compaction_cuts_a_large_hour_evenly_and_keeps_small_ones_whole(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    rows = noisy_flights(spark, 4_400, "id % 4000", hour="if(id % 4000 < 100, 1 + id % 4, 0)")
+    store.add(rows)
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k"):
+        compact(store)
+    assert_same_rows(store.read().select(*rows.columns), sightings(rows))
+    files = rows_of(store.read().groupBy("heure", F.input_file_name()).count(), "heure", "count")
+    assert [hour for hour, _ in files] == ["00"] * 5 + ["01", "02", "03", "04"]
+    assert max(count for _, count in files) < 1_000
+
+
+def test_compaction_treats_null_ids_and_texts_as_values(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    assert rows_of(compact(store)) == []
+    kept = [flight(None, delay=5, airline_icao=None), flight(None, 30), flight(1, callsign="")]
+    store.add(flights(spark, flight(None), *kept, kept[-1]))
+    assert rows_of(compact(store)) == [("2024-03-30", "00", 5, 1, 1)]
+    assert_same_rows(store.read().select(*FLIGHTS.names), flights(spark, *kept))
+
+
 @pytest.mark.parametrize(
     "rewrite",
     [compact, lambda store: merge_flights(store, flights(store.spark, flight(2)))],
