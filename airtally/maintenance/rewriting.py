merge_late_flights: stop reading the same rows again for each step

Symptom: Loading and merging 2.6 million flight rows read 31.1 million, in seven passes over the input and five over the store.
Evidence: The late rows were filtered from the whole input four times, the load read it once more only to sample range bounds, and the store was searched twice for the same candidates.
Fix: The late rows are set aside once, the load places rows by its counts per hour instead of a sample, and the comparison keeps the stored candidates for the rewrite.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1087 -> 999 s, shuffle 2.25 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 4.30 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 589 -> 622 MB; at 6 GB of input CPU 4087 -> 3502 s, shuffle 19.37 -> 17.70 GB, spill 0.00 -> 0.00 GB, read 39.48 -> 27.21 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1009 -> 1010 s, shuffle 2.25 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 4.30 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 589 -> 622 MB.

@@ -3,7 +3,7 @@
 from math import ceil
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +25,8 @@ _ROWS_PER_TASK = 500_000
 _ROW_BYTES = 100
 # A merge adds files to an hour, and packs the hour anew once it has more small ones than this.
 _TOLERATED_FILES = 3
+_EFFECTS = ("inserted", "updated", "unchanged")
+_HOUR_FOLDER = "concat('situationdate=', situationdate, '/heure=', heure)"
 
 
 def load_sightings(store: SnapshotStore, flights: DataFrame) -> None:
@@ -32,10 +34,10 @@ def load_sightings(store: SnapshotStore, flights: DataFrame) -> None:
 
     One shuffle by time brings together both a sighting's deliveries and an hour's rows.
     """
-    cores = store.spark.sparkContext.defaultParallelism
-    tasks = max(cores, ceil(flights.count() / _ROWS_PER_TASK))
-    by_time = flights.repartitionByRange(tasks, "pulled_at", "flight_id")
-    store.add(sightings(by_time), arranged=True)
+    sizes = dict(flights.groupBy(epoch_hour("pulled_at")).count().collect())
+    per_core = ceil(sum(sizes.values()) / store.spark.sparkContext.defaultParallelism)
+    by_time = deal_by_hour(flights, sizes, min(per_core, _ROWS_PER_TASK))
+    store.add(sightings(by_time, within=[TASK]), arranged=True)
 
 
 def merge_flights(store: SnapshotStore, flights: DataFrame) -> DataFrame:
@@ -45,9 +47,14 @@ def merge_flights(store: SnapshotStore, flights: DataFrame) -> DataFrame:
     Returns how many keys of each snapshot were ``inserted``, ``updated`` or ``unchanged``; a row
     that differs in ``landed_at`` alone counts as unchanged.
     """
-    keys = flights.select(*(F.col(name).cast(store.schema[name].dataType) for name in SIGHTING_KEY))
-    with store.writing(), staged(store.spark, sieve_of(keys, SIGHTING_KEY)) as sieve:
-        return _merge(store, flights, sieve)
+    key = [F.col(name).cast(store.schema[name].dataType) for name in SIGHTING_KEY]
+    with (
+        store.writing(),
+        # Several steps need these rows, which may be a small selection from a large table.
+        staged(store.spark, flights.select(*FLIGHTS.names)) as arrived,
+        staged(store.spark, sieve_of(arrived.select(*key), SIGHTING_KEY)) as sieve,
+    ):
+        return _merge(store, arrived, sieve)
 
 
 def compact(store: SnapshotStore, hours: list[str] | None = None) -> DataFrame:
@@ -81,42 +88,50 @@ def repack(table: PartitionedTable, partitions: list[str] | None = None) -> list
 
 def _merge(store: SnapshotStore, flights: DataFrame, sieve: DataFrame) -> DataFrame:
     hours = store.partitions_of(stamp(flights.select("pulled_at").distinct()))
-    content = F.struct(*AIRCRAFT_REPORT.names)
     near, _ = sift(_delivered(store, hours), SIGHTING_KEY, sieve)
-    met = near.join(flights.select(*SIGHTING_KEY).distinct(), list(SIGHTING_KEY), "semi")
-    stored_at = F.col("landed_at").alias("stored_at")
-    stored = met.select(*SIGHTING_KEY, stored_at, content.alias("stored"))
-    comparison = sightings(flights).join(stored, list(SIGHTING_KEY), "left")
-    comparison = comparison.select(
-        *FLIGHTS.names,
-        F.expr("stored_at IS NULL AS is_new"),
-        F.expr("coalesce(landed_at > stored_at, true) AS wins"),
-        content.eqNullSafe(F.col("stored")).alias("is_same"),
-    )
-    with staged(store.spark, comparison) as compared:
-        winners = stamp(compared.where("wins").select(*FLIGHTS.names))
-        changed_hours = store.partitions_of(winners)
+    with staged(store.spark, _comparison(sightings(flights), near)) as compared:
+        changed_hours = store.partitions_of(stamp(compared.where("wins")))
         if changed_hours:
-            merged = _merged_hours(store, changed_hours, winners, sieve)
+            merged = _merged_hours(store, changed_hours, compared, sieve)
             store.replace(changed_hours, merged, arranged=True)
-        outcome = compared.groupBy("pulled_at").agg(
-            F.expr("count_if(is_new) AS inserted"),
-            F.expr("count_if(wins AND NOT is_new AND NOT is_same) AS updated"),
-            F.expr("count_if(NOT wins OR is_same) AS unchanged"),
-        )
-        return materialize(outcome)
+        counts = (F.count_if(F.col("effect") == effect).alias(effect) for effect in _EFFECTS)
+        return materialize(compared.where("effect IS NOT NULL").groupBy("pulled_at").agg(*counts))
+
+
+def _comparison(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Pair the rows by key: the later of each pair, and the ``effect`` of the arrived one.
+
+    Stored rows without a partner are kept, so that the store isn't searched for them again.
+    """
+    key, content = list(SIGHTING_KEY), F.struct(*AIRCRAFT_REPORT.names)
+    new = arrived.select(*key, F.col("landed_at").alias("new_at"), content.alias("new"))
+    old = stored.select(*key, F.col("landed_at").alias("old_at"), content.alias("old"))
+    # An uncompacted store may repeat a key. A row that beats one of them displaces them all.
+    old = old.withColumn("oldest_at", F.min("old_at").over(Window.partitionBy(key)))
+    wins = F.expr("new IS NOT NULL AND coalesce(new_at > old_at, true)")
+    pairs = new.join(old, key, "full").withColumn("wins", wins)
+    return pairs.selectExpr(
+        *key,
+        "if(wins, new_at, old_at) AS landed_at",
+        "if(wins, new, old) AS content",
+        "wins",
+        "wins OR coalesce(new_at <= oldest_at, true) AS is_kept",
+        """CASE WHEN old IS NULL THEN 'inserted'
+                WHEN wins AND new IS DISTINCT FROM old THEN 'updated'
+                WHEN new IS NOT NULL THEN 'unchanged' END AS effect""",
+    )
 
 
 def _merged_hours(
-    store: SnapshotStore, hours: list[str], winners: DataFrame, sieve: DataFrame
+    store: SnapshotStore, hours: list[str], compared: DataFrame, sieve: DataFrame
 ) -> DataFrame:
     """The new rows of ``hours``, arranged so that most stored ones pass from file to file."""
+    kept = stamp(compared.where("is_kept").select("*", "content.*"))
+    moved = kept.where(F.col("wins") | F.expr(_HOUR_FOLDER).isin(hours)).select(*store.schema.names)
     hours = [hour for hour in hours if (store.root / hour).exists()]
     fragmented = {hour for hour in hours if _is_fragmented(store, hour, _TOLERATED_FILES)}
-    near, _ = sift(_delivered(store, hours), SIGHTING_KEY, sieve)
     _, scattered = sift(_delivered(store, sorted(fragmented)), SIGHTING_KEY, sieve)
     _, packed = sift(_delivered(store, sorted(set(hours) - fragmented)), SIGHTING_KEY, sieve)
-    moved = near.join(winners, list(SIGHTING_KEY), "anti").unionByName(winners)
     return packed.unionByName(store.balance(moved.unionByName(scattered)))
 
 

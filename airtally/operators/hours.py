@@ -22,12 +22,13 @@ def deal_by_hour(flights: DataFrame, sizes: Mapping[int, int], rows_per_task: in
     and may share its task with its neighbours. Rows of no counted hour go to the first task.
     """
     spark = flights.sparkSession
-    per_core = sum(sizes.values()) / spark.sparkContext.defaultParallelism
+    # Whole hours fill tasks unevenly, which two tasks per core even out.
+    share = min(rows_per_task, sum(sizes.values()) / (2 * spark.sparkContext.defaultParallelism))
     places, tasks, room = [], 0, 0
     for hour in sorted(sizes.keys() - {None}):
         parts = ceil(sizes[hour] / rows_per_task)
         if sizes[hour] > room:
-            tasks, room = tasks + parts, min(rows_per_task, per_core)
+            tasks, room = tasks + parts, share
         room -= sizes[hour]
         places.append(f"({hour}L, {tasks - parts}, {parts})")
     if not places:

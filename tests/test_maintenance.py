@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airtally.maintenance.loading import load_batches
 from airtally.maintenance.masters import AirlineNameHistory, AirportMaster, FlightStates
 from airtally.maintenance.retention import RetainedFlights
-from airtally.maintenance.rewriting import compact, merge_flights
+from airtally.maintenance.rewriting import compact, load_sightings, merge_flights
 from airtally.maintenance.validation import ValidatedFlights
 from airtally.operators.sightings import sightings
 from airtally.plans.storage import merge_late_flights, retained_traffic
@@ -78,6 +78,46 @@ def test_a_load_and_a_merge_shuffle_the_stored_rows_once(spark, tmp_path):
     assert [row[1:] for row in merged] == [(24_750, 250, 0, 0, 25_000)] * 2
 
 
+@pytest.mark.parametrize("step, passes", [(load_sightings, 2), (merge_flights, 1)])
+def test_loads_and_merges_do_not_keep_recomputing_their_input(spark, tmp_path, step, passes):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        computed.add(1)
+        return row
+
+    rows = flights(spark, *(flight(number, 60 * number) for number in range(10)))
+    store = SnapshotStore(spark, str(tmp_path))
+    step(store, spark.createDataFrame(rows.rdd.map(counted), FLIGHTS))
+    assert computed.value == 10 * passes
+    assert_same_rows(store.read().select(*FLIGHTS.names), rows)
+
+
+@pytest.mark.parametrize("broadcasts", ["10m", "-1"], ids=["sifted", "all_compared"])
+def test_a_merge_keeps_null_ids_and_the_rows_that_it_only_compares(spark, tmp_path, broadcasts):
+    store = SnapshotStore(spark, str(tmp_path))
+    load_sightings(store, flights(spark))
+    stay = [flight(None), flight(2, airline_icao=None), flight(3, 60, delay=99), flight(4, 60)]
+    load_sightings(store, flights(spark, *stay, *stay, flight(1, latitude=float("nan"))))
+    quiet_hour = {path for path in data_files(tmp_path) if "heure=01" in path.parts}
+    win = [flight(None, delay=40), flight(1, delay=40, latitude=float("nan"))]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcasts):
+        assert rows_of(merge_flights(store, flights(spark))) == []
+        outcome = merge_flights(store, flights(spark, *win, *win, flight(3, 60, 40, altitude=1)))
+    assert rows_of(outcome) == [(at(0), 1, 0, 1), (at(60), 0, 0, 1)]
+    assert_same_rows(store.read().select(*FLIGHTS.names), flights(spark, *stay, *win))
+    assert quiet_hour < data_files(tmp_path)
+
+
+def test_a_winning_row_displaces_all_stored_rows_of_a_repeated_key(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    store.add(flights(spark, *(flight(key, delay=delay) for key in (1, 2) for delay in (50, 70))))
+    outcome = merge_flights(store, flights(spark, flight(1, delay=60), flight(2, delay=40)))
+    assert rows_of(outcome) == [(at(0), 0, 0, 4)]
+    stored = rows_of(store.read(), "flight_id", "landed_at")
+    assert stored == [(1, at(60)), (2, at(50)), (2, at(70))]
+
+
 def test_repeated_merges_keep_every_row_in_few_files(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path))
     for number in range(6):
